@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
 from stockflow.functions.sql import register_sql_functions
+from stockflow.storage.folders import Folder
 
 # In the tables with a loaded_at, rows that agree in their first column are exact copies of one another.
 SCHEMAS = {
@@ -78,9 +79,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def register_sources(
-    spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(SCHEMAS), policy: ChannelPolicy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: str, names: Iterable[str] | None = None, policy: ChannelPolicy = DEFAULT_POLICY
 ) -> None:
-    """Make raw tables available to SQL by name, together with the calendar and channel functions."""
+    """Make raw tables, by default all in the folder, available to SQL with the calendar and channel functions."""
+    if names is None:
+        present = Folder(spark, data_dir).names()
+        names = [name for name in SCHEMAS if f"{name}.parquet" in present]
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
     register_sql_functions(spark, policy)

@@ -41,7 +41,7 @@ class StockoutAlertStream(StreamJob):
         return self._state.read([_STRAGGLER]).select(*_MOVEMENT)
 
     def finish(self) -> None:
-        """Settle the steps that still wait. Call it when both streams have ended and the query has stopped."""
+        """Settle the steps that still wait for one of the streams to move on."""
         notes = self._state.notes
         if notes.get("reached"):
             waiting = self._state.read([_WAITING]).select(*_MOVEMENT)

@@ -57,6 +57,9 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(*streams).awaitTermination()
 
+    def finish(self) -> None:
+        """Settle whatever the job holds back for later rows. Call it after the streams and the query have ended."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's stored result."""

@@ -61,4 +61,5 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     # The first centres are drawn partition by partition, so a repeatable result needs a layout set by the data alone.
     laid_out = profiles.repartition(math.ceil(n_skus / _SKUS_PER_TASK), "sku").sortWithinPartitions("sku")
     points = checkpoint(laid_out).withColumn("features", array_to_vector("profile"))
-    return KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points).transform(points)
+    # The default block solver fails when there are fewer distinct profiles than clusters.
+    return KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster").fit(points).transform(points)

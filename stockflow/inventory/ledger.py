@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.channels import RECEIVING_CHANNEL, channel_key
+from stockflow.functions.dates import months_apart
 from stockflow.functions.numbers import total
 from stockflow.operators.rows import once, stack
 from stockflow.operators.series import running_total
@@ -65,25 +66,27 @@ def split_by_period(levels: DataFrame, unit: str) -> DataFrame:
     with the piece that has the stretch's first day.
     """
     months = {"month": 1, "quarter": 3}[unit]
-    periods = F.sequence(F.trunc("day", unit), F.trunc("until", unit), F.make_ym_interval(months=F.lit(months)))
+    steps = F.sequence(F.lit(0), months_apart(unit, "until"), F.lit(months))
     first_day = F.greatest("day", unit)
     last_day = F.least("until", F.date_sub(F.add_months(unit, months), 1))
-    return levels.withColumn(unit, F.explode(periods)).withColumns(
-        {
-            "n_days": F.datediff(last_day, first_day) + 1,
-            **{flow: F.when(F.col("day") >= F.col(unit), F.col(flow)).otherwise(0) for flow in ("shipped", "sold")},
-        }
+    flows = {flow: F.when(F.col("_step") == 0, F.col(flow)).otherwise(0) for flow in ("shipped", "sold")}
+    return (
+        levels.withColumn(unit, F.trunc("day", unit))
+        .withColumn("_step", F.explode(steps))
+        .withColumn(unit, F.add_months(unit, "_step"))
+        .withColumns({"n_days": F.datediff(last_day, first_day) + 1, **flows})
+        .drop("_step")
     )
 
 
-def transfer_legs(transfers: DataFrame, through: date | None = None) -> DataFrame:
+def transfer_legs(transfers: DataFrame, through: date | None) -> DataFrame:
     """Two rows per transfer: ``moved_out`` of one ``channel`` and ``moved_in`` to another, on the day it left."""
     no_qty = F.lit(None).cast("int")
     legs = F.array(
         F.struct("channel", no_qty.alias("moved_in"), F.col("qty").alias("moved_out")),
         F.struct(F.col("to_channel").alias("channel"), F.col("qty").alias("moved_in"), no_qty.alias("moved_out")),
     )
-    return moved(transfers, through=through).select("transfer_id", "sku", "day", F.inline(legs))
+    return moved(transfers, through=through).select("sku", "day", F.inline(legs))
 
 
 def channel_ledger(receipts: DataFrame, lines: DataFrame, transfers: DataFrame, through: date | None) -> DataFrame:
@@ -93,7 +96,7 @@ def channel_ledger(receipts: DataFrame, lines: DataFrame, transfers: DataFrame,
     return stack(
         arrivals.withColumn("channel", F.lit(RECEIVING_CHANNEL)),
         once(departures, "line_id", "sku", "channel", "day", F.col("qty").alias("shipped")),
-        transfer_legs(transfers, through).drop("transfer_id"),
+        transfer_legs(transfers, through),
     )
 
 

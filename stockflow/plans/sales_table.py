@@ -9,25 +9,17 @@ from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
 from stockflow.functions.dates import utc_month
 from stockflow.operators.channels import keep_allowed
 from stockflow.operators.ordering import MONTHLY_KEY
-from stockflow.operators.rows import once
 from stockflow.plans.loads import Load
 from stockflow.storage.stored_table import StoredTable
-from stockflow.storage.workspace import checkpoint
 
 
 def sales_lines(lines: DataFrame, policy: ChannelPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The dated lines of allowed channels, with only what the monthly table needs. Works on streams too."""
+    """What each dated line of an allowed channel adds to a row of the monthly table. Works on streams too."""
     return (
         keep_allowed(lines, policy)
         .where(F.col("shipped_at").isNotNull())
-        .select("line_id", "sku", "channel", utc_month("shipped_at").alias("month"), "qty")
-    )
-
-
-def monthly_totals(distinct_lines: DataFrame) -> DataFrame:
-    """Net ``qty`` and ``n_lines`` per SKU, channel and month. Totals of separate lines add up."""
-    return distinct_lines.groupBy(*MONTHLY_KEY).agg(
-        F.sum("qty").cast("double").alias("qty"), F.count("*").alias("n_lines")
+        .withColumns({"month": utc_month("shipped_at"), "qty": F.col("qty").cast("double"), "n_lines": F.lit(1)})
+        .select("line_id", *MONTHLY_KEY, "qty", "n_lines")
     )
 
 
@@ -46,10 +38,10 @@ class MonthlySalesTable:
         notes = self._table.notes
         if load.is_recorded_in(notes):
             return False
-        new_lines = once(sales_lines(load.rows_of(lines), self._policy), "line_id", *MONTHLY_KEY, "qty")
+        loaded = sales_lines(load.rows_of(lines), self._policy)
         number = F.lit(load.number)
-        changes = monthly_totals(new_lines).withColumns({"first_load": number, "last_load": number})
-        self._table.merge(checkpoint(changes), _add_up, load.recorded_in(notes))
+        changes = loaded.distinct().drop("line_id").withColumns({"first_load": number, "last_load": number})
+        self._table.merge(changes, _add_up, load.recorded_in(notes), self._table.partitions_touched_by(loaded))
         return True
 
     def read(self) -> DataFrame:

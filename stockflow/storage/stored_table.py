@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -111,17 +111,28 @@ class StoredTable:
         version, current = self._latest()
         self._commit(version, current, self.stage(rows), map(str, partitions), notes)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
+    def partitions_touched_by(self, rows: DataFrame) -> list[str]:
+        """The stored partitions to which some of ``rows`` belong."""
+        stored = self._latest()[1].folders
+        if self._part is None or not stored:
+            return list(stored)
+        return [part for (part,) in rows.select(self._part).distinct().collect() if part in stored]
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        notes: Notes | None = None,
+        partitions: Sequence[str] | None = None,
+    ) -> None:
         """Upsert ``changes``, which have the table's columns.
 
         ``combine`` gets the stored rows of the touched partitions stacked with the changes, and returns the rows
-        those partitions are to hold: so it inserts, updates and deletes. ``changes`` is read twice, first to find
-        those partitions, so materialize it if it is costly.
+        those partitions are to hold: so it inserts, updates and deletes. Finding the partitions takes a pass over
+        ``changes``; if that is costly, give as ``partitions`` those touched by the rows they are derived from.
         """
         version, current = self._latest()
-        touched: list[str] = list(current.folders)
-        if touched and self._part is not None:
-            touched = changes.agg(F.collect_set(self._part)).first()[0]
+        touched = self.partitions_touched_by(changes) if partitions is None else partitions
         stacked = self.rows_of(current, touched).unionByName(changes) if touched else changes
         self._commit(version, current, self.stage(combine(stacked)), touched, notes)
 

@@ -9,6 +9,7 @@ from stockflow.functions.columns import known
 from stockflow.operators.rows import stack
 from stockflow.operators.series import with_event_balance
 from stockflow.storage.stored_table import Notes, StoredTable
+from stockflow.storage.workspace import cached
 from stockflow.streaming.job import StreamJob, lacks_batch
 
 # The partitions of the job's one table, which all change in the same commit.
@@ -60,16 +61,16 @@ class StockoutAlertStream(StreamJob):
             movements(receipts, "goods_receipts", "receipt_id", 1), movements(lines, "shipment_lines", "line_id", -1)
         )
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+    def _apply(self, events: DataFrame, batch_id: int) -> None:
         state = self._state
         if not lacks_batch(state, batch_id):
             return
         notes = state.notes
         reached = dict(notes.get("reached", {}))
-        for source, micros in changes.groupBy("source").agg(F.max(F.unix_micros("loaded_at"))).collect():
+        for source, micros in events.groupBy("source").agg(F.max(F.unix_micros("loaded_at"))).collect():
             reached[source] = max(micros, reached.get(source, micros))
         both_reached = min(reached.get(source, _BEGINNING_OF_TIME) for source in self.SOURCES)
-        rows = stack(changes, state.read([_WAITING]).select(*_MOVEMENT)) if notes else changes
+        rows = stack(events, state.read([_WAITING]).select(*_MOVEMENT)) if notes else events
         self._settle(rows, both_reached, {**notes, "batch": batch_id, "reached": reached})
 
     def _settle(self, rows: DataFrame, before: int, notes: Notes) -> None:
@@ -85,16 +86,21 @@ class StockoutAlertStream(StreamJob):
         steps = entries.groupBy("sku", "loaded_at").agg(
             F.sum("change").alias("change"), (F.count("kind") == 0).alias("is_new")
         )
-        in_stock, was_in_stock = F.col("stock") > 0, F.col("stock") > F.col("change")
-        alerts = (
-            with_event_balance(steps, "sku", "loaded_at", "change", "stock")
-            .where(F.col("is_new") & (in_stock != was_in_stock))
-            .select("sku", "loaded_at", F.when(in_stock, "in_stock").otherwise("out_of_stock").alias("alert"), "stock")
-        )
-        balances = entries.groupBy("sku").agg(F.max("loaded_at").alias("loaded_at"), F.sum("change").alias("change"))
-        written = stack(
-            rows.where(known("kind")),
-            balances.withColumn("kind", F.lit(_BALANCE)),
-            alerts.withColumn("kind", F.lit(_ALERT)),
-        )
-        state.replace_partitions(written, [_BALANCE, _WAITING], {**notes, "settled": before})
+        with cached(steps):
+            written = stack(rows.where(known("kind")), _balances(steps), _alerts(steps))
+            state.replace_partitions(written, [_BALANCE, _WAITING], {**notes, "settled": before})
+
+
+def _balances(steps: DataFrame) -> DataFrame:
+    totals = steps.groupBy("sku").agg(F.max("loaded_at").alias("loaded_at"), F.sum("change").alias("change"))
+    return totals.withColumn("kind", F.lit(_BALANCE))
+
+
+def _alerts(steps: DataFrame) -> DataFrame:
+    in_stock, was_in_stock = F.col("stock") > 0, F.col("stock") > F.col("change")
+    alert = F.when(in_stock, "in_stock").otherwise("out_of_stock")
+    return (
+        with_event_balance(steps, "sku", "loaded_at", "change", "stock")
+        .where(F.col("is_new") & (in_stock != was_in_stock))
+        .select("sku", "loaded_at", alert.alias("alert"), "stock", F.lit(_ALERT).alias("kind"))
+    )

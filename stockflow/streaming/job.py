@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,15 +11,6 @@ from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
 from stockflow.sources.tables import SCHEMAS
 from stockflow.storage.stored_table import StoredTable
 
-# A copy of a row may arrive any time later, so ids are remembered for good: on disk, not in the executors' heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder or its subfolders, as a stream with a raw table's declared schema."""
@@ -49,9 +38,13 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. The query stops once it has caught up, unless ``every`` is an interval like "5 minutes"."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = self._events(*streams).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        with _defaults(self.spark, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.store}/checkpoint").start()
+        return (
+            self._events(*streams)
+            .writeStream.foreachBatch(self._apply)
+            .option("checkpointLocation", f"{self.store}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
@@ -68,23 +61,13 @@ class StreamJob(ABC):
     def _events(self, *streams: DataFrame) -> DataFrame:
         """The one stream that the job consumes."""
 
-    def _reduce(self, events: DataFrame) -> DataFrame:
-        """A micro-batch cut down to what ``_apply`` needs."""
-        return events
-
     @abstractmethod
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with a reduced micro-batch."""
+    def _apply(self, events: DataFrame, batch_id: int) -> None:
+        """Bring the stored tables up to date with a micro-batch."""
 
     def _table(self, name: str, partition_by: Column | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.store}/{name}", partition_by)
 
-    def _on_batch(self, events: DataFrame, batch_id: int) -> None:
-        # Writing the batch down runs its stateful steps exactly once, also when it is then skipped. It is read back in
-        # the caller's session, which unlike the stream's own has adaptive execution.
-        inbox = self._table("inbox")
-        self._apply(inbox.rows_of(inbox.stage(self._reduce(events))), batch_id)
-
 
 def lacks_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether a table has yet to get a micro-batch. Commit it with the note ``{"batch": batch_id}``."""
@@ -92,16 +75,3 @@ def lacks_batch(table: StoredTable, batch_id: int) -> bool:
     if latest not in (batch_id - 1, batch_id):
         raise RuntimeError(f"batch {batch_id} cannot follow batch {latest}: the checkpoint is not this table's")
     return latest < batch_id
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for the moment in which a query takes its copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

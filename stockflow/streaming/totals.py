@@ -1,7 +1,6 @@
 """Running totals from streams with late and repeated rows.
 
-No watermark is set, since one would drop late rows and forget ids. Only the ids are streaming state; the totals of
-new rows are added to the stored table, so a hot key costs one row per batch.
+No watermark is set, since one would drop late rows. The totals of each batch's new rows are added to a stored table.
 """
 
 from __future__ import annotations
@@ -13,12 +12,12 @@ from stockflow.functions.channels import RECEIVING_CHANNEL, channel_key
 from stockflow.functions.columns import known
 from stockflow.functions.dates import utc_day
 from stockflow.functions.numbers import money_total
-from stockflow.inventory.ledger import CHANNEL_FLOWS, net_channel_change, transfer_legs
 from stockflow.operators.channels import drop_excluded
 from stockflow.operators.ordering import MONTHLY_KEY
 from stockflow.operators.rows import stack
-from stockflow.plans.sales_table import monthly_totals, sales_lines
-from stockflow.sources.movements import received, shipped
+from stockflow.plans.sales_table import sales_lines
+from stockflow.sources.movements import moved, received, shipped
+from stockflow.streaming.copies import first_deliveries
 from stockflow.streaming.job import StreamJob, lacks_batch
 
 
@@ -32,15 +31,14 @@ class MonthlySalesStream(StreamJob):
         return self._table("sales").read()
 
     def _events(self, lines: DataFrame) -> DataFrame:
-        return sales_lines(lines, self.policy).dropDuplicates(["line_id"])
+        return sales_lines(lines, self.policy)
 
-    def _reduce(self, events: DataFrame) -> DataFrame:
-        return monthly_totals(events)
-
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+    def _apply(self, events: DataFrame, batch_id: int) -> None:
         sales = self._table("sales", partition_by=F.col("month"))
-        if lacks_batch(sales, batch_id):
-            sales.merge(changes, self._add_up, {"batch": batch_id})
+        with first_deliveries(events, "line_id", self.store, batch_id) as lines:
+            if lacks_batch(sales, batch_id):
+                months = sales.partitions_touched_by(events)
+                sales.merge(lines.drop("line_id"), self._add_up, {"batch": batch_id}, months)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
@@ -65,23 +63,24 @@ class DailyRevenueStream(StreamJob):
         return self._table("late").read()
 
     def _events(self, postings: DataFrame) -> DataFrame:
-        return drop_excluded(postings.where(known("posted_at", "amount")), self.policy).dropDuplicates(["posting_id"])
+        return drop_excluded(postings.where(known("posted_at", "amount")), self.policy)
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+    def _apply(self, events: DataFrame, batch_id: int) -> None:
         is_late = F.datediff(utc_day("loaded_at"), utc_day("posted_at")) > self.GRACE_DAYS
         late, totals = self._table("late"), self._table("totals")
-        if lacks_batch(late, batch_id):
-            late.append(changes.where(is_late), {"batch": batch_id})
-        if lacks_batch(totals, batch_id):
-            entries = changes.select(
-                utc_day("posted_at").alias("posted_on"),
-                channel_key().alias("channel"),
-                (~is_late).cast("bigint").alias("n_postings"),
-                F.when(~is_late, F.col("amount")).alias("amount"),
-                is_late.cast("bigint").alias("n_late"),
-                F.when(is_late, F.col("amount")).alias("late_amount"),
-            )
-            totals.merge(entries, self._add_up, {"batch": batch_id})
+        with first_deliveries(events, "posting_id", self.store, batch_id) as postings:
+            if lacks_batch(late, batch_id):
+                late.append(postings.where(is_late), {"batch": batch_id})
+            if lacks_batch(totals, batch_id):
+                entries = postings.select(
+                    utc_day("posted_at").alias("posted_on"),
+                    channel_key().alias("channel"),
+                    (~is_late).cast("bigint").alias("n_postings"),
+                    F.when(~is_late, F.col("amount")).alias("amount"),
+                    is_late.cast("bigint").alias("n_late"),
+                    F.when(is_late, F.col("amount")).alias("late_amount"),
+                )
+                totals.merge(entries, self._add_up, {"batch": batch_id})
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
@@ -103,27 +102,30 @@ class StockBalanceStream(StreamJob):
         return self._table("balances").read()
 
     def _events(self, receipts: DataFrame, lines: DataFrame, transfers: DataFrame) -> DataFrame:
-        def entries(rows: DataFrame, row_id: str, flow: str) -> DataFrame:
-            return rows.select(F.col(row_id).alias("row_id"), "sku", "channel", "day", F.col("qty").alias(flow))
-
-        ledger = stack(
-            entries(received(receipts).withColumn("channel", F.lit(RECEIVING_CHANNEL)), "receipt_id", "received"),
-            entries(shipped(lines).withColumn("channel", channel_key()), "line_id", "shipped"),
-            transfer_legs(transfers).withColumnRenamed("transfer_id", "row_id"),
+        """Every movement as ``qty`` that leaves ``channel``, enters ``to_channel``, or both."""
+        movements = {
+            "receipt": received(receipts).withColumn("to_channel", F.lit(RECEIVING_CHANNEL)),
+            "line": shipped(lines).withColumn("channel", channel_key()),
+            "transfer": moved(transfers),
+        }
+        labelled = (
+            rows.withColumns({"kind": F.lit(kind), "row_id": F.col(f"{kind}_id")}) for kind, rows in movements.items()
         )
-        # Ids repeat between the sources and between the two legs of a transfer, but never within one flow.
-        flow = F.coalesce(*(F.when(known(name), number) for number, name in enumerate(CHANNEL_FLOWS)))
-        return ledger.withColumn("flow", flow).dropDuplicates(["flow", "row_id"])
+        return stack(*labelled).select("kind", "row_id", "sku", "channel", "to_channel", "day", "qty")
 
-    def _reduce(self, events: DataFrame) -> DataFrame:
-        return events.groupBy("sku", "channel").agg(
-            net_channel_change().alias("stock"), F.count("*").alias("n_movements"), F.max("day").alias("last_moved_on")
+    def _apply(self, events: DataFrame, batch_id: int) -> None:
+        qty, kind = F.col("qty").cast("bigint"), F.col("kind")
+        ends = F.array(
+            F.struct("channel", F.when(kind != "receipt", -qty).alias("stock")),
+            F.struct(F.col("to_channel").alias("channel"), F.when(kind != "line", qty).alias("stock")),
         )
-
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
         balances = self._table("balances")
-        if lacks_batch(balances, batch_id):
-            balances.merge(changes, self._add_up, {"batch": batch_id})
+        with first_deliveries(events, "row_id", self.store, batch_id, within=["kind"]) as movements:
+            if lacks_batch(balances, batch_id):
+                entries = movements.select(
+                    "sku", F.inline(ends), F.lit(1).alias("n_movements"), F.col("day").alias("last_moved_on")
+                )
+                balances.merge(entries.where(known("stock")), self._add_up, {"batch": batch_id})
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

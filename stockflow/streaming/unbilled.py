@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.channels import channel_key
@@ -13,8 +13,11 @@ from stockflow.functions.dates import utc_day
 from stockflow.functions.numbers import MONEY
 from stockflow.operators.rows import stack
 from stockflow.storage.stored_table import StoredTable, id_blocks
+from stockflow.streaming.copies import first_deliveries
 from stockflow.streaming.job import StreamJob, lacks_batch
 
+_MICROSECOND = timedelta(microseconds=1)
+
 
 class UnbilledShipmentStream(StreamJob):
     """Sales without a posting from a day before through a week after shipping.
@@ -27,48 +30,55 @@ class UnbilledShipmentStream(StreamJob):
     SOURCES = ("shipment_lines", "revenue_postings")
     # Wholesale is billed monthly, so it is not expected within a week.
     CHANNELS = ("online", "retail")
-    EARLIEST = timedelta(hours=24)
+    EARLIEST = timedelta(hours=-24)
     LATEST = timedelta(hours=168)
 
     def read(self) -> DataFrame:
         """The lines that are unbilled as of now, with the amount ``expected``."""
-        lines = self._open_items.read().where(known("shipped_at"))
-        return lines.select("line_id", "sku", "channel", utc_day("shipped_at").alias("shipped_on"), "expected")
+        expected = (F.col("qty") * F.col("unit_price")).cast(MONEY)
+        return (
+            self._open_items.read()
+            .where(known("shipped_at"))
+            .select("line_id", "sku", "channel", utc_day("shipped_at").alias("shipped_on"), expected.alias("expected"))
+        )
 
     @property
     def _open_items(self) -> StoredTable:
         return self._table("open_items", partition_by=id_blocks("line_id"))
 
     def _events(self, lines: DataFrame, postings: DataFrame) -> DataFrame:
-        expected = (F.col("qty") * F.col("unit_price")).cast(MONEY).alias("expected")
         sales = (
             lines.where(known("shipped_at") & (F.col("qty") > 0) & (F.col("unit_price") > 0))
-            .select("line_id", "sku", channel_key().alias("channel"), "shipped_at", expected)
+            .select("line_id", "sku", channel_key().alias("channel"), "shipped_at", "qty", "unit_price")
             .where(F.col("channel").isin(*self.CHANNELS))
-            # A copy of a line that has been billed and taken out must not open it again.
-            .dropDuplicates(["line_id"])
         )
         return stack(sales, postings.where(known("line_id", "posted_at")).select("line_id", "posted_at"))
 
-    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+    def _apply(self, events: DataFrame, batch_id: int) -> None:
         open_items = self._open_items
-        if lacks_batch(open_items, batch_id):
-            open_items.merge(changes, self._still_open, {"batch": batch_id})
+        # A copy of a line that has been billed and taken out must not open it again.
+        sales = events.where(known("shipped_at")).drop("posted_at")
+        with first_deliveries(sales, "line_id", self.store, batch_id) as new_sales:
+            if lacks_batch(open_items, batch_id):
+                items = stack(new_sales, events.where(known("posted_at")).select("line_id", "posted_at"))
+                open_items.merge(items, self._still_open, {"batch": batch_id}, open_items.partitions_touched_by(events))
 
     def _still_open(self, items: DataFrame) -> DataFrame:
-        lines = items.where(known("shipped_at")).drop("posted_at")
         # The billing window is longer than a day, so if any posting of a day lies in it, that day's first or last does.
         # Keeping just those two bounds the postings of a line by the calendar.
         postings = (
             items.where(known("posted_at"))
             .groupBy("line_id", utc_day("posted_at"))
             .agg(F.array_distinct(F.array(F.min("posted_at"), F.max("posted_at"))).alias("ends"))
-            .select(F.col("line_id").alias("posted_line"), F.explode("ends").alias("posted_at"))
+            .select("line_id", F.explode("ends").alias("posted_at"))
         )
-        same_line = F.col("line_id") == F.col("posted_line")
-        delay = F.unix_micros("posted_at") - F.unix_micros("shipped_at")
-        in_time = delay.between(-self.EARLIEST // timedelta.resolution, self.LATEST // timedelta.resolution)
-        return stack(
-            lines.join(postings, same_line & in_time, "left_anti"),
-            postings.join(lines, same_line, "left_anti").withColumnRenamed("posted_line", "line_id"),
+        line = Window.partitionBy("line_id")
+        delay = F.unix_micros("posted_at") - F.unix_micros("line_shipped_at")
+        billed = F.count_if(delay.between(self.EARLIEST // _MICROSECOND, self.LATEST // _MICROSECOND)).over(line) > 0
+        return (
+            stack(items.where(known("shipped_at")), postings)
+            .withColumn("line_shipped_at", F.max("shipped_at").over(line))
+            .withColumn("billed", billed)
+            .where(F.col("line_shipped_at").isNull() | (known("shipped_at") & ~F.col("billed")))
+            .select(*items.columns)
         )

@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from stockflow.storage.folders import Folder
 from stockflow.storage.stored_table import StoredTable
 from stockflow.streaming.alerts import StockoutAlertStream
+from stockflow.streaming.copies import first_deliveries
 from stockflow.streaming.job import lacks_batch, read_feed
 from stockflow.streaming.shop_reports import ShopReportStream
 from stockflow.streaming.totals import DailyRevenueStream, MonthlySalesStream, StockBalanceStream
 from stockflow.streaming.unbilled import UnbilledShipmentStream
-from tests.support import assert_rows, column, day, instant, source_arrow
+from tests.support import assert_rows, column, day, frame, instant, source_arrow
 
 
 class Feeds:
@@ -51,7 +52,8 @@ class Feeds:
             commit(*arguments)
             raise OSError("power cut")
 
-        with patch.object(Folder, "create_text", commit_and_crash), pytest.raises(StreamingQueryException, match="power cut"):
+        stopped = pytest.raises(StreamingQueryException, match="power cut")
+        with patch.object(Folder, "create_text", commit_and_crash), stopped:
             self.run()
         return self.run()
 
@@ -63,18 +65,18 @@ def test_monthly_sales_count_late_lines_in_their_month_and_copies_once(spark, tm
     feeds.deliver(shipment_lines=[first, first, unknown, {**first, "line_id": 3, "channel": "others"}]).run()
     job = feeds.deliver(shipment_lines=[first, {**first, "line_id": 4, "qty": -5}]).crash_and_resume()
     assert_rows(job.read(), [("A", "Online", day("2023-01-01"), -3.0, 2), (None, "Online", day("2025-06-01"), None, 1)])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_daily_revenue_keeps_late_postings_apart_once(spark, tmp_path):
-    timely = {"posting_id": 1, "channel": " Retail", "posted_at": "2025-03-01", "amount": "1.10", "loaded_at": "2025-03-04 23:59:59"}
-    late = {**timely, "posting_id": 2, "channel": "retail", "amount": "2.20", "loaded_at": "2025-03-05"}
+    late = {"posting_id": 2, "channel": "retail", "posted_at": "2025-03-01", "amount": 2.2, "loaded_at": "2025-03-05"}
+    timely = {**late, "posting_id": 1, "channel": " Retail", "amount": 1.1, "loaded_at": "2025-03-04 23:59:59"}
     feeds = Feeds(spark, tmp_path, DailyRevenueStream)
     feeds.deliver(revenue_postings=[late, {**timely, "posting_id": 3, "channel": None}])
     feeds.deliver(revenue_postings=[timely, late, {**late, "posting_id": 4, "channel": "Others"}])
     job = feeds.crash_and_resume()
     march = day("2025-03-01")
-    assert_rows(job.read(), [(march, "retail", 1, Decimal("1.10"), 1, Decimal("2.20")), (march, None, 1, Decimal("1.10"), 0, 0)])
+    expected = [(march, "retail", 1, Decimal("1.10"), 1, Decimal("2.20")), (march, None, 1, Decimal("1.10"), 0, 0)]
+    assert_rows(job.read(), expected)
     assert column(job.late_postings(), "posting_id") == [2]
 
 
@@ -85,7 +87,8 @@ def test_balances_follow_three_streams_whose_ids_overlap(spark, tmp_path):
     feeds = Feeds(spark, tmp_path, StockBalanceStream)
     feeds.deliver(goods_receipts=[receipt], shipment_lines=[line])
     feeds.deliver(goods_receipts=[receipt], stock_transfers=[transfer, {**transfer, "to_channel": "online "}])
-    assert_rows(feeds.crash_and_resume().read(), [("A", "online", 6, 2, day("2025-01-05")), ("A", None, -3, 2, day("2025-01-09"))])
+    job = feeds.crash_and_resume()
+    assert_rows(job.read(), [("A", "online", 6, 2, day("2025-01-05")), ("A", None, -3, 2, day("2025-01-09"))])
 
 
 def test_alerts_wait_for_the_slower_stream_and_for_the_rest_of_a_step(spark, tmp_path):
@@ -103,8 +106,8 @@ def test_alerts_wait_for_the_slower_stream_and_for_the_rest_of_a_step(spark, tmp
     assert_rows(feeds.run().read(), [alert(1, "in_stock", 5)])
 
     # The rest of the second hour's receipts arrives, so that hour never ran out. Two copies come too.
-    feeds.deliver(goods_receipts=[receipt(3, 2, 3), receipt(2, 2, 1), receipt(1, 1, 5), receipt(4, 5, 4)], shipment_lines=[line(3, 4, 1)])
-    job = feeds.crash_and_resume()
+    feeds.deliver(goods_receipts=[receipt(3, 2, 3), receipt(2, 2, 1), receipt(1, 1, 5), receipt(4, 5, 4)])
+    job = feeds.deliver(shipment_lines=[line(3, 4, 1)]).crash_and_resume()
     assert_rows(job.read(), [alert(1, "in_stock", 5), alert(3, "out_of_stock", 0)])
     assert column(job.stragglers(), "row_id") == [1]
 
@@ -115,7 +118,7 @@ def test_alerts_wait_for_the_slower_stream_and_for_the_rest_of_a_step(spark, tmp
 
 def test_a_line_is_unbilled_until_a_timely_posting_arrives_however_late(spark, tmp_path):
     def line(number):
-        return {"line_id": number, "channel": "Retail", "shipped_at": "2025-03-05 12:00", "qty": 2, "unit_price": "1.25"}
+        return {"line_id": number, "channel": "Retail", "shipped_at": "2025-03-05 12:00", "qty": 2, "unit_price": 1.25}
 
     def posting(number, posted_at):
         return {"line_id": number, "posted_at": f"2025-03-{posted_at}"}
@@ -145,10 +148,22 @@ def test_a_corrected_report_replaces_its_senders_month_and_an_older_one_changes_
     )
     job = feeds.crash_and_resume()
     january, february = day("2025-01-01"), day("2025-02-01")
-    assert_rows(job.read(), [(1, january, "A", 2, 8.0, 0.0), (1, january, "C", 2, None, 0.0), (1, february, "A", 1, 3.0, 0.0)])
+    expected = [(1, january, "A", 2, 8.0, 0.0), (1, january, "C", 2, None, 0.0), (1, february, "A", 1, 3.0, 0.0)]
+    assert_rows(job.read(), expected)
     assert_rows(job.quarantine(), [(1, 1, 5, "too_few_fields", "broken")])
 
 
+def test_copies_are_told_from_their_neighbours_over_the_whole_range_of_ids(spark, tmp_path):
+    def new_ids(batch_id, ids):
+        with first_deliveries(frame(spark, "id BIGINT", *zip(ids)), "id", str(tmp_path), batch_id) as new:
+            return sorted(column(new, "id"))
+
+    earlier, later = [-(2**63), -65, -1, 0, 63, 2**40], [-64, 1, 31, 32, 64, 2**40 + 64, 2**63 - 1]
+    assert new_ids(0, earlier * 2) == earlier
+    assert new_ids(1, earlier + later) == later
+    assert new_ids(2, earlier + later) == []
+
+
 def test_a_table_refuses_the_batches_of_another_checkpoint(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(1), {"batch": 5})

@@ -14,7 +14,7 @@ Result = TypeVar("Result")
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
-    """Run ``job`` for every item in the caller's job group, and return the results in order or raise the first error."""
+    """Run ``job`` for every item in the caller's job group; return the results in order or raise the first error."""
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
         # Each thread needs its own copy of the caller's properties, since Spark keeps the running query's id there.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

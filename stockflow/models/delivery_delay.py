@@ -36,8 +36,11 @@ def predict_delays(revisions: DataFrame, receipts: DataFrame, catalog: DataFrame
     unexplained = F.col("actual_delay") - month_effect
     typical = training.agg(or_zero(F.median(unexplained))).first()[0]
     habits = training.groupBy("likely_supplier").agg(_effect(unexplained - typical, _SUPPLIER_DOUBT).alias("habit"))
-    return lookup(lines.where(F.col("placed_on") >= cutoff), habits, "likely_supplier", spread_by="po_line_id").select(
-        "po_line_id", "supplier_id", (typical + or_zero("habit") + month_effect).alias("predicted_delay"), "actual_delay"
+    prediction = typical + or_zero("habit") + month_effect
+    return (
+        lines.where(F.col("placed_on") >= cutoff)
+        .transform(lookup, habits, "likely_supplier", spread_by="po_line_id")
+        .select("po_line_id", "supplier_id", prediction.alias("predicted_delay"), "actual_delay")
     )
 
 
@@ -80,5 +83,5 @@ def _month_effect(training: DataFrame) -> Column:
 
 
 def _effect(days: Column, doubt: float) -> Column:
-    """Aggregate: the exact median, shrunk towards 0 where there are few lines. It keeps a counter per distinct delay."""
+    """Aggregate: the exact median, shrunk towards 0 where lines are few. It keeps one counter per distinct delay."""
     return F.median(days) * F.count(days) / (F.count(days) + doubt)

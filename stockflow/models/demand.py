@@ -39,16 +39,18 @@ def forecast_demand(lines: DataFrame, catalog: DataFrame, as_of: date, months: S
     ``baseline`` is the mean of the last three of those months, which is what a planner without a model would use.
     """
     through = last_month_end(as_of)
+    is_latest = F.col("month") == first_of_month(through)
     recent = Window.partitionBy("sku").orderBy("month").rowsBetween(1 - _BASELINE_MONTHS, Window.currentRow)
     history = (
         fill_months(monthly_demand(lines, None, through), ["sku"], through, flows=["qty"])
         .transform(with_seasons, catalog, "qty", F.lit(1))
+        .withColumn("seasons", F.when(is_latest, F.col("seasons")))
         .withColumns({name: trailing_level("qty", span) for name, span in _LEVELS.items()})
     )
     level = sum(weight * F.col(name) for name, weight in _fit_blend(history).items())
     return (
         history.withColumn("baseline", F.sum("qty").over(recent) / _BASELINE_MONTHS)
-        .where(F.col("month") == first_of_month(through))
+        .where(is_latest)
         .withColumn("month", F.explode(F.lit(list(months))))
         .select("sku", "month", F.round(at_least_zero(level) * season_of("month"), 6).alias("forecast"), "baseline")
     )
@@ -69,7 +71,7 @@ def forecast_with_actuals(lines: DataFrame, catalog: DataFrame, as_of: date, hor
 def _fit_blend(history: DataFrame) -> dict[str, float]:
     """Weighted least squares from one row of sums. A slight pull to equal shares decides where history cannot."""
     by_month = Window.partitionBy("sku").orderBy("month")
-    outcome = F.struct(F.col("qty").alias("outcome"), season_of("month").alias("season"))
+    outcome = F.struct(F.col("qty").alias("outcome"), "season")
     following = F.array(*(F.lead(outcome, ahead).over(by_month) for ahead in range(1, _TRAINING_HORIZON + 1)))
     examples = history.withColumn("following", following).select(*_LEVELS, F.inline(F.array_compact("following")))
     features = [F.col(name) * F.col("season") for name in _LEVELS]

@@ -1,4 +1,4 @@
-"""How sales respond to price, to judge what a markdown would do for excess stock."""
+"""How sales respond to price, to tell what a markdown would do for excess stock."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.numbers import MONEY, at_least_zero, or_zero, ratio, total
 from stockflow.inventory.ledger import split_by_period, stock_ledger, stock_levels
-from stockflow.models.seasons import season_of, with_seasons
+from stockflow.models.seasons import with_seasons
 
 # A month's pace is judged from this many months on either side, ...
 _NEARBY_MONTHS = 6
@@ -27,7 +27,7 @@ def lost_sales(receipts: DataFrame, lines: DataFrame, catalog: DataFrame, as_of:
     """
     sku = Window.partitionBy("sku")
     nearby = sku.orderBy("month").rowsBetween(-_NEARBY_MONTHS, _NEARBY_MONTHS)
-    average_days = F.col("days_in_stock") * season_of("month")
+    average_days = F.col("days_in_stock") * F.col("season")
     all_time_pace = ratio(F.sum("sold_in_stock").over(sku), F.sum(average_days).over(sku))
     pace = (F.sum("sold_in_stock").over(nearby) + _PRIOR_DAYS * all_time_pace) / (
         F.sum(average_days).over(nearby) + _PRIOR_DAYS
@@ -35,7 +35,7 @@ def lost_sales(receipts: DataFrame, lines: DataFrame, catalog: DataFrame, as_of:
     return (
         _availability(receipts, lines, catalog, as_of)
         .transform(with_seasons, catalog, "sold_in_stock", F.col("days_in_stock"))
-        .withColumn("daily_demand", F.round(pace * season_of("month"), 6))
+        .withColumn("daily_demand", F.round(pace * F.col("season"), 6))
         .where(F.col("days_out") > 0)
         .withColumn("lost_qty", at_least_zero(F.col("daily_demand") * F.col("days_out") - F.col("sold_while_out")))
         .select(

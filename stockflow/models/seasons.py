@@ -17,7 +17,7 @@ _PRIOR_UNITS = 20.0
 
 
 def with_seasons(monthly: DataFrame, catalog: DataFrame, units: str, exposure: Column) -> DataFrame:
-    """Add each SKU's ``seasons``, a map from calendar month to how its demand then compares with the average.
+    """Add ``season``, how demand in the row's month compares with the average, and ``seasons``, a map of all twelve.
 
     ``monthly`` has one row per ``sku`` and ``month``, with the ``units`` sold during ``exposure``: 1 for a whole
     month, or the days on which the SKU could be bought. SKUs without a category share a season.
@@ -40,7 +40,11 @@ def with_seasons(monthly: DataFrame, catalog: DataFrame, units: str, exposure: C
         .groupBy("category")
         .agg(F.map_from_entries(F.collect_list(F.struct("calendar_month", "index"))).alias("seasons"))
     )
-    return lookup(history, materialize(seasons, "seasons"), "category", spread_by="sku").drop("_if_flat", "_say")
+    return (
+        lookup(history, materialize(seasons, "seasons"), "category", spread_by="sku")
+        .withColumn("season", season_of("month"))
+        .drop("_if_flat", "_say")
+    )
 
 
 def season_of(month: ColumnOrName) -> Column:
@@ -51,4 +55,4 @@ def season_of(month: ColumnOrName) -> Column:
 def trailing_level(units: str, months: int) -> Column:
     """A SKU's units per average month over its last ``months`` rows, with the season taken out."""
     recent = Window.partitionBy("sku").orderBy("month").rowsBetween(1 - months, Window.currentRow)
-    return F.sum(units).over(recent) / F.sum(season_of("month")).over(recent)
+    return F.sum(units).over(recent) / F.sum("season").over(recent)

@@ -40,11 +40,14 @@ def smoothed_forecast(
 
 def _fit(values: Column, alpha: float) -> Column:
     def state(sse: Column, level: Column) -> Column:
-        return F.struct(F.lit(float(alpha)).alias("alpha"), sse.alias("sse"), level.alias("forecast"))
+        return F.struct(sse.alias("sse"), level.alias("level"))
 
     def observe(fit: Column, value: Column) -> Column:
-        error = value - fit["forecast"]
-        return state(fit["sse"] + error * error, fit["forecast"] + alpha * error)
+        error = value - fit["level"]
+        return state(fit["sse"] + error**2, fit["level"] + alpha * error)
+
+    def result(fit: Column) -> Column:
+        return F.struct(F.lit(float(alpha)).alias("alpha"), fit["sse"].alias("sse"), fit["level"].alias("forecast"))
 
     # The level starts at the first value, so folding that value in as well changes nothing.
-    return F.aggregate(values, state(F.lit(0.0), values[0]), observe)
+    return F.aggregate(values, state(F.lit(0.0), values[0]), observe, result)

@@ -34,17 +34,19 @@ def stockout_risk(
     """For SKUs in stock at the last month end, the ``risk`` of a day out of stock in the next two months.
 
     A logistic regression learns it from earlier month ends whose outcome was known by then. ``ran_out`` is what the
-    tables show to have happened; it is there to judge the model, which sees nothing after that month end.
+    tables show to have happened; it is there to assess the model, which sees nothing after that month end.
     """
     cutoff = last_month_end(as_of)
     last_month = first_of_month(cutoff)
     outcome_end = first_of_month(cutoff, HORIZON_MONTHS + 1) - timedelta(days=1)
     coming = Window.partitionBy("sku").orderBy("month").rowsBetween(1, HORIZON_MONTHS)
+    coming_seasons = sum(season_of(F.add_months("month", ahead)) for ahead in range(1, HORIZON_MONTHS + 1))
     month_ends = checkpoint(
         _monthly_stock(receipts, lines, outcome_end)
         .withColumn("ran_out", F.max("was_out").over(coming))
         .where(F.col("month") <= last_month)
         .transform(with_seasons, catalog, "sold", F.lit(1))
+        .withColumn("coming_seasons", coming_seasons)
         .join(_open_orders(revisions, cutoff), ["sku", "month"], "left")
         .select("sku", "month", "stock", "ran_out", F.array(*_features()).alias("features"))
         .where(F.col("stock") > 0)
@@ -81,8 +83,7 @@ def _open_orders(revisions: DataFrame, cutoff: date) -> DataFrame:
 def _features() -> list[Column]:
     """What is known of a SKU at a month's end. Quantities enter as logarithms, so their weights form ratios."""
     past_year = Window.partitionBy("sku").orderBy("month").rowsBetween(-11, Window.currentRow)
-    coming_seasons = sum(season_of(F.add_months("month", ahead)) for ahead in range(1, HORIZON_MONTHS + 1))
-    demand = trailing_level("sold", 12) * coming_seasons
+    demand = trailing_level("sold", 12) * F.col("coming_seasons")
     unsupplied_share = F.coalesce(F.col("wait_days") / _HORIZON_DAYS, F.lit(1.0))
     stock = F.greatest("stock", F.lit(0))
     supply = stock + or_zero("expected_units")
@@ -91,7 +92,7 @@ def _features() -> list[Column]:
         F.log1p(supply),
         F.log1p(demand),
         F.log1p(demand * unsupplied_share),
-        F.log1p(trailing_level("sold", 3) * coming_seasons),
+        F.log1p(trailing_level("sold", 3) * F.col("coming_seasons")),
         demand * unsupplied_share / (1 + stock + demand * unsupplied_share),
         demand / (1 + supply + demand),
         unsupplied_share,
@@ -105,7 +106,7 @@ def _fit(examples: DataFrame) -> Column:
     n_examples, n_ran_out = examples.agg(F.count("*"), F.count_if("ran_out")).first()
     if n_ran_out in (0, n_examples):
         return F.lit((n_ran_out + 1) / (n_examples + 2))
-    training = examples.select(array_to_vector("features").alias("features"), F.col("ran_out").cast("int").alias("label"))
+    training = examples.withColumns({"features": array_to_vector("features"), "label": F.col("ran_out").cast("int")})
     model = LogisticRegression(regParam=1e-3).fit(training)
     weights = model.coefficients.toArray().tolist()
     log_odds = model.intercept + sum(weight * F.col("features")[at] for at, weight in enumerate(weights))

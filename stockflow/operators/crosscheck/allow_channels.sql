@@ -1,4 +1,4 @@
 SELECT line_id, order_id, sku, channel, qty
 FROM shipment_lines
-WHERE lower(regexp_replace(channel, '^[\x09-\x0d\x1c-\x20\x85\p{Z}]+|[\x09-\x0d\x1c-\x20\x85\p{Z}]+$', '', 'g'))
+WHERE lower(regexp_replace(channel, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'))
     IN ('online', 'retail', 'wholesale')

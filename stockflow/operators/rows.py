@@ -1,8 +1,8 @@
-"""Choosing and stacking rows: copies, latest versions, and unions of unlike tables."""
+"""Choosing, stacking and extending rows: copies, latest versions, unions of unlike tables, and costly columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,3 +42,12 @@ def stack(*tables: DataFrame) -> DataFrame:
     Grouping a stack does the work of a full outer join in one shuffle, and sums hot keys before that shuffle.
     """
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def with_costly_columns(table: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are worked out once per row.
+
+    With ``withColumns``, Spark copies an expression into every later filter on its column, so text would be parsed
+    several times over. It does not reach into a generator.
+    """
+    return table.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

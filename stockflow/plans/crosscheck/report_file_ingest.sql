@@ -24,5 +24,5 @@ LEFT JOIN typed_texts m ON m.text = cells[list_position(names, 'month')]
 LEFT JOIN typed_texts q ON q.text = cells[list_position(names, 'qty')]
 LEFT JOIN typed_texts r ON r.text = cells[list_position(names, 'returns')]
 WHERE NOT list_contains(names, 'channel')
-    OR lower(regexp_replace(channel, '^[\x09-\x0d\x1c-\x20\x85\p{Z}]+|[\x09-\x0d\x1c-\x20\x85\p{Z}]+$', '', 'g'))
+    OR lower(regexp_replace(channel, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g'))
         IN ('online', 'retail', 'wholesale')

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.numbers import MONEY
 from stockflow.operators.rows import stack
 
 # Sheet column: the dataset and the measure that fill it.
@@ -25,23 +24,15 @@ def stock_sheet(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One row per SKU and month that occurs in any dataset, with the measures summed over channels.
 
     A flow is 0.0 where its dataset has no row, and null where it has only unknown values. Stock is a level, so
-    without a row it is unknown. Revenue is summed in whole cents.
+    without a row it is unknown. Revenue is summed in whole cents, which doubles add exactly.
     """
-    entries = stack(
-        *(
-            datasets[dataset].select(
-                "sku",
-                "month",
-                F.lit(column).alias("column"),
-                F.col(measure).cast(MONEY if column == "revenue" else "double").alias(column),
-            )
-            for column, (dataset, measure) in _COLUMNS.items()
-        )
-    )
-    cells = [
-        F.when(F.bool_or(F.col("column") == column), F.sum(column).cast("double"))
-        .otherwise(None if column == "stock" else 0.0)
-        .alias(column)
-        for column in _COLUMNS
-    ]
-    return entries.where(F.col("sku").isNotNull()).groupBy("sku", "month").agg(*cells)
+    entries, cells = [], []
+    for position, (column, (dataset, measure)) in enumerate(_COLUMNS.items()):
+        value, total = F.col(measure), F.sum(column)
+        if column == "revenue":
+            value, total = F.rint(value * 100), total / 100
+        origin = F.lit(2**position).alias("origin")
+        entries.append(datasets[dataset].select("sku", "month", value.alias(column), origin))
+        has_rows = F.bit_get(F.bit_or("origin"), F.lit(position)) == 1
+        cells.append(F.when(has_rows, total).otherwise(None if column == "stock" else 0.0).alias(column))
+    return stack(*entries).where(F.col("sku").isNotNull()).groupBy("sku", "month").agg(*cells)

@@ -27,6 +27,7 @@ from stockflow.operators.series import running_total
 from stockflow.periods import complete_months, first_of_month
 from stockflow.purchasing.reorder import pack_size, packs_to_cover
 from stockflow.sources.movements import received
+from stockflow.storage.workspace import checkpoint
 
 # Demand is forecast this far beyond the last order month, for orders with long lead times to serve.
 _LOOKAHEAD_MONTHS = 6
@@ -56,7 +57,8 @@ def buying_plan(
         .withColumns({"stock": at_least_zero("stock"), "planned": or_zero(F.try_element_at("arrivals", "month"))})
     )
     budget = usual_monthly_spend(receipts, as_of) if monthly_budget is None else monthly_budget
-    return fund(wanted_packs(outlook, catalog, months[:horizon]), dict.fromkeys(months[:horizon], budget))
+    wanted = checkpoint(wanted_packs(outlook, catalog, months[:horizon]))
+    return fund(wanted, dict.fromkeys(months[:horizon], budget))
 
 
 def usual_monthly_spend(receipts: DataFrame, as_of: date, months: int = 12) -> Decimal:

@@ -14,5 +14,6 @@ points AS (
 SELECT sku, stock, CAST(coalesce(due, 0) AS BIGINT) AS on_order, reorder_point,
     CAST(greatest(ceil(round((reorder_point - stock - on_order) / pack, 9)), 0) AS BIGINT) * pack AS order_qty
 FROM points
-LEFT JOIN (SELECT sku, sum(qty) AS due FROM plan_state WHERE status = 'open' AND due_on > DATE '2025-10-28' GROUP BY ALL)
-    USING (sku)
+LEFT JOIN (
+    SELECT sku, sum(qty) AS due FROM plan_state WHERE status = 'open' AND due_on > DATE '2025-10-28' GROUP BY ALL
+) USING (sku)

@@ -6,7 +6,7 @@ WITH spellings AS (
     UNION ALL SELECT 'budget_rows', channel FROM budget_rows
 )
 SELECT source, channel,
-    lower(regexp_replace(channel, '^[\x09-\x0d\x1c-\x20\x85\p{Z}]+|[\x09-\x0d\x1c-\x20\x85\p{Z}]+$', '', 'g')) AS channel_key,
+    lower(regexp_replace(channel, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')) AS channel_key,
     CASE
         WHEN channel_key IN ('online', 'retail', 'wholesale') THEN 'allowed'
         WHEN channel_key = 'others' THEN 'excluded'

@@ -63,7 +63,7 @@ def cube(lines: DataFrame, catalog: DataFrame, as_of: date, policy: ChannelPolic
         .agg(F.sum("qty").alias("qty"))
     )
     by_order = (
-        lookup(sales.where(known("order_id")).select("order_id", "sku", "channel", "month"), categories, "sku", "order_id")
+        lookup(sales.where(known("order_id")), categories, "sku", spread_by="line_id")
         .select("order_id", *_DIMENSIONS)
         .distinct()
         .repartition("order_id")

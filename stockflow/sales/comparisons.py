@@ -39,7 +39,10 @@ def revenue_bridge(
     volume_effect = (F.col("cur_qty") - F.col("prev_qty")) * F.col("prev_price")
     price_gain = F.col("cur_revenue") * F.col("prev_qty") - F.col("prev_revenue") * F.col("cur_qty")
     return (
-        stack(compared(shipped(lines, *span), "line_id", "qty"), compared(posted(postings, *span), "posting_id", "amount"))
+        stack(
+            compared(shipped(lines, *span), "line_id", "qty"),
+            compared(posted(postings, *span), "posting_id", "amount"),
+        )
         .groupBy("sku", "channel")
         .agg(
             *(total("qty", where=in_period[name]).alias(f"{name}_qty") for name in periods),

@@ -8,14 +8,14 @@ from stockflow.functions.channels import channel_key
 from stockflow.functions.columns import known
 from stockflow.functions.dates import parse_month
 from stockflow.functions.numbers import finite, parse_number
+from stockflow.operators.rows import with_costly_columns
 
 
 def budget_entries(budget: DataFrame) -> DataFrame:
     """The rows with a SKU, a cleaned channel and a readable month. ``qty`` is null unless it is a finite number."""
-    return budget.select(
-        "row_id",
-        "sku",
-        channel_key().alias("channel"),
-        parse_month("month_text").alias("month"),
-        finite(parse_number("qty_text")).alias("qty"),
-    ).where(known("sku", "channel", "month"))
+    keyed = budget.where(known("sku", "channel"))
+    return (
+        with_costly_columns(keyed, {"month": parse_month("month_text"), "qty": parse_number("qty_text")})
+        .where(known("month"))
+        .select("row_id", "sku", channel_key().alias("channel"), "month", finite("qty").alias("qty"))
+    )

@@ -1,6 +1,6 @@
 -- Stock counts with their cleaned channel and UTC day and month.
 SELECT *,
-    lower(regexp_replace(channel, '^[\x09-\x0d\x1c-\x20\x85\p{Z}]+|[\x09-\x0d\x1c-\x20\x85\p{Z}]+$', '', 'g')) AS channel_key,
+    lower(regexp_replace(channel, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')) AS channel_key,
     CAST(timezone('UTC', counted_at) AS DATE) AS day,
     CAST(date_trunc('month', day) AS DATE) AS month
 FROM stock_counts

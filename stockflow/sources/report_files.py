@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
 from stockflow.functions.dates import parse_month
 from stockflow.functions.numbers import parse_number
+from stockflow.operators.rows import with_costly_columns
 
 # What became of a line.
 HEADER = "header"
@@ -16,6 +17,7 @@ REJECTED = "rejected"
 
 VALUE_COLUMNS = ("sku", "channel", "month", "qty", "returns")
 REJECTION_COLUMNS = ("file_id", "sender_id", "line_no", "reason", "raw_text")
+_FILE_COLUMNS = ("file_id", "sender_id", "sent_at")
 
 
 def parse_report_files(files: DataFrame, policy: ChannelPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -30,7 +32,7 @@ def parse_report_files(files: DataFrame, policy: ChannelPolicy = DEFAULT_POLICY)
     Empty lines are numbered but left out, and so are the lines of channels that the policy does not allow. A file
     without a channel column keeps all its lines.
     """
-    lines = _numbered_lines(files).withColumn("fields", F.split("text", "\t"))
+    lines = with_costly_columns(_numbered_lines(files), {"fields": F.split("text", "\t")})
     is_header = F.col("line_no") == 1
     reason = F.coalesce(
         "file_fault",
@@ -42,26 +44,21 @@ def parse_report_files(files: DataFrame, policy: ChannelPolicy = DEFAULT_POLICY)
         .when(is_header, HEADER)
         .when((F.col("channel_at") < 0) | policy.allows(_field("channel")), KEPT)
     )
-    values = {
-        "sku": _field("sku"),
-        "channel": _field("channel"),
-        "month": parse_month(F.get("fields", "month_at")),
-        "qty": _measure("qty"),
-        "returns": _measure("returns"),
-    }
-    is_kept = F.col("outcome") == KEPT
     return (
         lines.where(is_header | (F.col("text") != ""))
         .withColumn("reason", reason)
-        .withColumn("outcome", outcome)
+        .transform(with_costly_columns, {"outcome": outcome})
         .where(F.col("outcome").isNotNull())
+        .withColumns({name: F.when(_is_kept(), _field(name)) for name in VALUE_COLUMNS})
         .select(
-            "file_id",
-            "sender_id",
-            "sent_at",
+            *_FILE_COLUMNS,
             "line_no",
             "outcome",
-            *(F.when(is_kept, value).alias(name) for name, value in values.items()),
+            "sku",
+            "channel",
+            parse_month("month").alias("month"),
+            _measure("qty"),
+            _measure("returns"),
             "reason",
             F.when(F.col("outcome") == REJECTED, F.col("text")).alias("raw_text"),
         )
@@ -82,16 +79,18 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
         .withColumn("header", F.split(F.get("lines", 0), "\t"))
         .withColumns({"width": F.size("header"), **positions})
         .withColumn("file_fault", file_fault)
-        .select(
-            "file_id", "sender_id", "sent_at", "file_fault", "width", *positions, F.posexplode(texts).alias("at", "text")
-        )
+        .select(*_FILE_COLUMNS, "file_fault", "width", *positions, F.posexplode(texts).alias("at", "text"))
         .withColumn("line_no", F.col("at") + 1)
     )
 
 
+def _is_kept() -> Column:
+    return F.col("outcome") == KEPT
+
+
 def _field(name: str) -> Column:
     return F.nullif(F.get("fields", f"{name}_at"), F.lit(""))
 
 
 def _measure(name: str) -> Column:
-    return F.when(F.col(f"{name}_at") < 0, 0.0).otherwise(parse_number(F.get("fields", f"{name}_at")))
+    return F.when(_is_kept() & (F.col(f"{name}_at") < 0), 0.0).otherwise(parse_number(name)).alias(name)

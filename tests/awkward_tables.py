@@ -16,7 +16,7 @@ from tests.support import day, instant, write_tables
 LISTED_SKUS = ["A", "B", "C", "D", "E", "F", "G", "H", "I", "J", "K", "L", "", "茶", "Ａ", "\U0001f375"]
 SKUS = ["A"] * 8 + LISTED_SKUS + ["a", "A ", "unlisted"]
 CHANNELS = ["online"] * 6 + ["retail"] * 3 + ["wholesale", "others", "marketplace", "Staff ", "", " ", "None"]
-CHANNELS += [" Retail ", "　Online\t", "\x1fOTHERS\x85", "WHOLESALE ", "online​", "ＯＮＬＩＮＥ"]
+CHANNELS += [" Retail ", "\u3000Online\t", "\x1fOTHERS\x85", "WHOLESALE\u2028", "online\u200b", "ＯＮＬＩＮＥ"]
 DAYS = """
     2022-12-31 2023-01-01 2023-03-12 2023-07-15 2023-12-31 2024-01-01 2024-02-29 2024-09-30 2024-10-01 2024-10-27
     2024-10-28 2024-11-28 2024-11-29 2024-12-31 2025-01-01 2025-04-30 2025-05-01 2025-06-30 2025-07-01 2025-07-29
@@ -89,11 +89,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         cells = [dice.choice([line] * 8 + [line[:-1], line + ["extra"], []]) for line in cells]
         ending = dice.choice(["\n", "\r\n"])
         text = ending.join("\t".join(line) for line in [names, *cells])
-        return maybe([dice.choice(["", "﻿"]) + text + dice.choice(["", ending])] * 15 + [""])
+        return maybe([dice.choice(["", "\ufeff"]) + text + dice.choice(["", ending])] * 15 + [""])
 
     # Beside the random rows: a SKU with returns only, and one that ships the most an INT holds, twice.
-    lines.append({"sku": "returned", "channel": "retail", "shipped_at": instant("2025-08-01"), "qty": -4, "unit_price": 1})
-    lines += [{"sku": "bulk", "channel": "online", "shipped_at": instant("2025-09-01"), "qty": 2**31 - 1, "unit_price": 9}] * 2
+    sale = {"channel": "online", "shipped_at": instant("2025-09-01"), "unit_price": 9}
+    lines += [{**sale, "sku": "returned", "qty": -4}, *[{**sale, "sku": "bulk", "qty": 2**31 - 1}] * 2]
     receipts = [
         {
             **dated("received_on", as_day=True),

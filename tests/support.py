@@ -83,7 +83,7 @@ def duckdb_result(data_dir: str, sql: str) -> pa.Table:
 def assert_matches_sql(table: DataFrame, data_dir: str, sql: str) -> None:
     """The table has the columns, types and rows that DuckDB computes."""
     found, expected = table.toArrow(), duckdb_result(data_dir, sql)
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(found, rows(expected))
 
 

@@ -28,11 +28,13 @@ def test_periods_end_with_the_last_complete_month(as_of, month_end, quarter_star
 
 
 def test_monthly_dates_fall_back_on_the_end_of_a_short_month():
-    assert periods.same_day_each_month(day("2024-03-30"), 3) == [day("2024-01-30"), day("2024-02-29"), day("2024-03-30")]
+    expected = [day("2024-01-30"), day("2024-02-29"), day("2024-03-30")]
+    assert periods.same_day_each_month(day("2024-03-30"), 3) == expected
 
 
 def test_filled_months_carry_levels_and_have_no_flows(spark):
-    monthly = frame(spark, "sku STRING, month DATE, sold INT, stock INT", (None, "2024-12-01", 2, 8), (None, "2025-02-01", 3, 5))
+    schema = "sku STRING, month DATE, sold INT, stock INT"
+    monthly = frame(spark, schema, (None, "2024-12-01", 2, 8), (None, "2025-02-01", 3, 5))
     filled = [(None, day("2024-12-01"), 2, 8), (None, day("2025-01-01"), 0, 8), (None, day("2025-02-01"), 3, 5)]
     assert_rows(fill_months(monthly, ["sku"], flows=["sold"]), filled)
     assert_rows(fill_months(monthly, ["sku"], day("2025-03-15"), ["sold"]), [*filled, (None, day("2025-03-01"), 0, 5)])
@@ -40,9 +42,7 @@ def test_filled_months_carry_levels_and_have_no_flows(spark):
 
 
 def test_an_event_balance_equals_one_window_over_the_whole_key(spark):
-    events = spark.range(3000).select(
-        (F.col("id") % 3).alias("sku"), F.timestamp_seconds(F.col("id") * 900).alias("at"), (F.col("id") % 7 - 3).alias("qty")
-    )
+    events = spark.range(3000).selectExpr("id % 3 AS sku", "timestamp_seconds(id * 900) AS at", "id % 7 - 3 AS qty")
     whole_key = F.sum("qty").over(Window.partitionBy("sku").orderBy("at"))
     assert_rows(with_event_balance(events, "sku", "at", "qty", "stock"), rows(events.withColumn("stock", whole_key)))
 

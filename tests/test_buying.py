@@ -24,10 +24,12 @@ def test_packs_are_wanted_only_for_shortfalls_that_an_order_can_still_reach(spar
     outlook = frame(
         spark,
         "sku STRING, month DATE, stock BIGINT, forecast DOUBLE, planned BIGINT",
-        *((sku, month, 4, 9.6, planned) for sku in ("A", "sold at a loss") for month, planned in zip(MONTHS, [0, 0, 7, 0])),
+        *((sku, month, 4, 9.6, planned) for sku in ("A", "loser") for month, planned in zip(MONTHS, [0, 0, 7, 0])),
     )
     terms = {"lead_days": 30, "pack_size": 6, "standard_cost": 2}
-    catalog = source(spark, "sku_catalog", {"sku": "A", "list_price": 5, **terms}, {"sku": "sold at a loss", "list_price": 1, **terms})
+    catalog = source(
+        spark, "sku_catalog", {"sku": "A", "list_price": 5, **terms}, {"sku": "loser", "list_price": 1, **terms}
+    )
     # Demand is 10, 9, 10 and 9 units. November's shortfall cannot be helped; the others are 9, 3 and 9.
     assert_rows(
         wanted_packs(outlook, catalog, MONTHS[:3]).select("month", "order_by", "packs", "pack_cost", "pack_margin"),
@@ -37,7 +39,10 @@ def test_packs_are_wanted_only_for_shortfalls_that_an_order_can_still_reach(spar
 
 def test_a_rewarding_late_need_spills_into_an_earlier_budget_ahead_of_a_poor_urgent_one(spark):
     wanted = frame(
-        spark, WANTED, ("good", MONTHS[2], MONTHS[1], 13, 10, 30, 30, 2, 2), ("poor", MONTHS[1], MONTHS[0], 20, 10, 5, 0, 1, 1)
+        spark,
+        WANTED,
+        ("good", MONTHS[2], MONTHS[1], 13, 10, 30, 30, 2, 2),
+        ("poor", MONTHS[1], MONTHS[0], 20, 10, 5, 0, 1, 1),
     )
     assert_rows(
         fund(wanted, dict.fromkeys(MONTHS[:2], Decimal(100))),
@@ -61,7 +66,7 @@ def test_the_plan_is_the_best_for_equal_packs_and_otherwise_within_a_pack_per_mo
         return sum(margin for (_, _, margin), at in zip(packs, choice) if at is not None) if fits else 0
 
     best = max(map(margin_of, itertools.product(*([None, *range(last + 1)] for last, _, _ in packs))))
-    wanted = [(str(sku), MONTHS[3], MONTHS[last], 1, cost, margin, 0, 1, 1) for sku, (last, cost, margin) in enumerate(packs)]
+    wanted = [(str(sku), MONTHS[3], MONTHS[last], 1, *money, 0, 1, 1) for sku, (last, *money) in enumerate(packs)]
     saved = sum(column(fund(frame(spark, WANTED, *wanted), dict(zip(MONTHS, map(Decimal, budgets)))), "margin_saved"))
     allowance = 0 if len(costs) == 1 else len(budgets) * max(margin for _, _, margin in packs)
     assert best - allowance <= saved <= best
@@ -89,5 +94,6 @@ def test_a_whole_plan_keeps_to_budgets_pack_sizes_and_lead_times(spark, request,
 def test_a_reorder_point_that_is_exactly_whole_does_not_cost_an_extra_unit(spark):
     catalog = source(spark, "sku_catalog", {"sku": "A", "lead_days": 90})
     lines = source(spark, "shipment_lines", {"sku": "A", "shipped_at": "2025-10-01", "qty": 20})
-    proposal = reorder_quantities(catalog, source(spark, "goods_receipts"), lines, source(spark, "plan_revisions"), day("2025-10-28"))
+    receipts, revisions = source(spark, "goods_receipts"), source(spark, "plan_revisions")
+    proposal = reorder_quantities(catalog, receipts, lines, revisions, day("2025-10-28"))
     assert_rows(proposal, [("A", -20, 0, 53.0, 73)])

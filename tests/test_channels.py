@@ -11,8 +11,8 @@ from stockflow.functions.channels import WHITESPACE, channel_key
 from tests.support import column, day, frame, rows
 
 ALLOWED = ["online", " Retail ", "WHOLESALE", "\tonline\r\n", "online", "\x1fretail\xa0"]
-EXCLUDED = ["others", "　Others\t"]
-NEITHER = ["marketplace", "other", "others.", "on line", "online​", "ＯＮＬＩＮＥ", "", None]
+EXCLUDED = ["others", "\u3000Others\t"]
+NEITHER = ["marketplace", "other", "others.", "on line", "online\u200b", "ＯＮＬＩＮＥ", "", None]
 
 
 @pytest.fixture
@@ -66,7 +66,7 @@ def test_white_space_is_all_that_unicode_has():
     assert set(WHITESPACE) == {char for char in map(chr, range(sys.maxunicode + 1)) if char.isspace()}
 
 
-@given(st.lists(st.text(WHITESPACE + "aZÉİ​﻿店\U0001f375", max_size=8), min_size=50))
+@given(st.lists(st.text(WHITESPACE + "aZÉİ\u200b\ufeff店\U0001f375", max_size=8), min_size=50))
 def test_the_key_of_any_text_is_that_text_stripped_and_lowered(spark, texts):
     keys = frame(spark, "channel STRING", *zip(texts)).select(channel_key().alias("key"))
     assert column(keys, "key") == [text.strip().lower() for text in texts]

@@ -29,17 +29,28 @@ MONTHS = {
     "2025-10-01T00:30:00+09:00": "2025-09-01",
     "2025-01-31 21:00:00.5-05:00": "2025-02-01",
 }
-NOT_MONTHS = [
-    *(None, "", "junk", "未定", "2025", "202510", "2025/10", "2025-13", "2025-02-30", "2025/2/29", "20250230"),
-    *("28/10/2025", "0000-01-01", "25-10-28", "12025-10-28", "+2025-10-28", "２０２５-10-28", "2025-010-28", "today"),
-    *("2025-10-28 junk", "2025-10-28T", "2025-10-28\n", "\t2025-10-28", "2025-10-28 09:00", "2025-1-5 09:00:00"),
-    *("2025-10-28 24:00:00", "2025-10-28 09:60:00", "2025-10-28T09:00:00+0900", "2025-10-28 09:00:00 UTC"),
-]
+NOT_MONTHS = [None, "", "junk", "未定", "today", "2025", "202510", "2025/10", "25-10-28", "12025-10-28", "+2025-10-28"]
+NOT_MONTHS += ["2025-13", "2025-02-30", "2025/2/29", "20250230", "28/10/2025", "0000-01-01", "2025-010-28"]
+NOT_MONTHS += ["２０２５-10-28", "2025-10-28 junk", "2025-10-28T", "2025-10-28\n", "\t2025-10-28", "2025-10-28 09:00"]
+NOT_MONTHS += ["2025-1-5 09:00:00", "2025-10-28 24:00:00", "2025-10-28 09:60:00"]
+NOT_MONTHS += ["2025-10-28T09:00:00+0900", "2025-10-28 09:00:00 UTC"]
 NUMBERS = {
-    **{"1.5": 1.5, " 2 ": 2.0, "\t3\r\n": 3.0, "+7": 7.0, ".5": 0.5, "5.": 5.0, "007": 7.0, "1e3": 1e3, "-2.5E-1": -0.25},
-    **{"inf": math.inf, " +INF ": math.inf, "-Infinity": -math.inf, "-inFINity": -math.inf},
+    "1.5": 1.5,
+    " 2 ": 2.0,
+    "\t3\r\n": 3.0,
+    "+7": 7.0,
+    ".5": 0.5,
+    "5.": 5.0,
+    "007": 7.0,
+    "1e3": 1000.0,
+    "-2.5E-1": -0.25,
+    "inf": math.inf,
+    " +INF ": math.inf,
+    "-Infinity": -math.inf,
+    "-inFINity": -math.inf,
 }
-NOT_NUMBERS = [None, "", " ", ".", "-", "abc", "1,000", "1_000", "1d", "1f", "0x1p3", "NaN", "1e", "1 2", "１２", "2　"]
+NOT_NUMBERS = [None, "", " ", ".", "-", "abc", "1,000", "1_000", "1d", "1f", "0x1p3", "NaN", "1e", "1 2"]
+NOT_NUMBERS += ["１２", "2\u3000"]
 
 
 def months_of(spark, texts, **options):
@@ -55,7 +66,10 @@ def test_each_spelling_of_a_date_gives_its_month_and_anything_else_null(spark):
     assert dict(zip(expected, months_of(spark, expected))) == expected
 
 
-@given(st.lists(st.datetimes(datetime(1000, 1, 2), datetime(9999, 12, 30)), min_size=20), st.integers(-14 * 60, 14 * 60))
+@given(
+    st.lists(st.datetimes(datetime(1000, 1, 2), datetime(9999, 12, 30)), min_size=20),
+    st.integers(-14 * 60, 14 * 60),
+)
 def test_any_date_survives_every_spelling(spark, moments, offset):
     texts, expected = [], []
     for moment in moments:

@@ -30,7 +30,7 @@ def crash_before_commit():
 
 @pytest.fixture
 def manifest(tmp_path):
-    texts = {"first": "SELECT :today AS today", "second": "SELECT id FROM range(3)", "third": "SELECT 1 AS a WHERE false"}
+    texts = {"first": "SELECT :today AS today", "second": "SELECT id FROM range(3)", "third": "SELECT id FROM range(0)"}
     for name, text in texts.items():
         (tmp_path / f"{name}.sql").write_text(text)
     return {name: tmp_path / f"{name}.sql" for name in texts}
@@ -72,7 +72,8 @@ def test_a_stopped_batch_resumes_without_redoing_what_it_finished(spark, manifes
 
 def test_a_half_written_dataset_or_one_of_another_date_or_query_is_not_kept(spark, manifest, tmp_path):
     def status(as_of):
-        return attempt_batch(spark, {"first": manifest["first"]}, as_of, store=str(tmp_path / "store")).statuses["first"]
+        batch = attempt_batch(spark, {"first": manifest["first"]}, as_of, store=str(tmp_path / "store"))
+        return batch.statuses["first"]
 
     with crash_before_commit():
         assert status(AS_OF) == "failed"
@@ -110,7 +111,8 @@ def test_a_publication_is_replaced_whole_and_only_by_datasets_that_pass_their_ch
 
 def test_a_backfill_sees_only_what_had_been_loaded_and_replaces_only_its_own_dates(spark, tmp_path):
     first, second = day("2025-01-31"), day("2025-02-28")
-    receipts = source(spark, "goods_receipts", {"sku": "A", "received_on": "2025-01-10", "qty": 9, "loaded_at": "2025-02-01"})
+    late_receipt = {"sku": "A", "received_on": "2025-01-10", "qty": 9, "loaded_at": "2025-02-01"}
+    receipts = source(spark, "goods_receipts", late_receipt)
     lines = source(spark, "shipment_lines", {"sku": "A", "shipped_at": "2025-01-31 23:59:59", "qty": 2})
     plan = {"po_line_id": 1, "sku": "A", "due_on": "2025-06-01"}
     revisions = source(
@@ -172,7 +174,7 @@ def test_the_latest_revision_wins_whatever_the_order_of_loads(spark, tmp_path, o
 def test_report_files_are_read_by_their_own_headers_once_and_the_malformed_set_aside(spark, tmp_path):
     # These reports, the broken ones included, are made up for the test.
     bodies = [
-        "﻿month\tsku\tqty\tqty\tmemo\r\n2025/10/5\tA\t1d\t7\t\r\n\r\njunk\t\t 2 \t7\tx\r\n2025-10\tB\r\n",
+        "\ufeffmonth\tsku\tqty\tqty\tmemo\r\n2025/10/5\tA\t1d\t7\t\r\n\r\njunk\t\t 2 \t7\tx\r\n2025-10\tB\r\n",
         "sku\tchannel\tmonth\treturns\nA\t Retail \t202510\t\nA\tothers\t2025-10\t1\nA\t\t2025-10\t1\nA\tb\tc\td\te",
         "SKU\tmonth\nA\t2025-10",
         "sku\tMonth",
@@ -185,7 +187,11 @@ def test_report_files_are_read_by_their_own_headers_once_and_the_malformed_set_a
         store.ingest(delivered)
     assert_rows(
         store.lines(),
-        [(1, 2, "A", None, OCTOBER, None, 0.0), (1, 4, None, None, None, 2.0, 0.0), (2, 2, "A", " Retail ", None, 0.0, None)],
+        [
+            (1, 2, "A", None, OCTOBER, None, 0.0),
+            (1, 4, None, None, None, 2.0, 0.0),
+            (2, 2, "A", " Retail ", None, 0.0, None),
+        ],
     )
     assert_rows(
         store.quarantine().drop("sender_id"),

@@ -42,7 +42,8 @@ def test_the_demand_forecast_beats_the_recent_mean(spark, large_dir):
             FROM demand d WHERE d.month < DATE '2025-10-01' GROUP BY sku
         ) LEFT JOIN demand USING (sku, month)
     """
-    pd.testing.assert_frame_equal(found[["baseline", "actual"]], as_pandas(duckdb_result(large_dir, facts), "sku", "month"))
+    expected = as_pandas(duckdb_result(large_dir, facts), "sku", "month")
+    pd.testing.assert_frame_equal(found[["baseline", "actual"]], expected)
     assert np.isfinite(found.forecast).all() and (found.forecast >= 0).all()
     assert (found.forecast - found.actual).abs().sum() <= 0.9 * (found.baseline - found.actual).abs().sum()
 
@@ -55,7 +56,8 @@ def test_a_new_sku_inherits_the_season_of_its_category(spark):
     lines = source(spark, "shipment_lines", *history, sales("new", 2024, 10), sales("new", 2024, 11))
     catalog = source(spark, "sku_catalog", *({"sku": sku, "category": "toys"} for sku in set(column(lines, "sku"))))
     forecast = forecast_demand(lines, catalog, day("2024-11-30"), [day("2024-12-01"), day("2025-01-01")])
-    assert column(forecast.where(F.col("sku") == "new").orderBy("month"), "forecast") == pytest.approx([3000, 1000], rel=0.1)
+    of_new_sku = forecast.where(F.col("sku") == "new").orderBy("month")
+    assert column(of_new_sku, "forecast") == pytest.approx([3000, 1000], rel=0.1)
 
 
 def test_later_lines_do_not_change_the_forecast(spark, awkward_dir):
@@ -155,7 +157,8 @@ def test_clusters_do_not_depend_on_how_the_lines_are_split(spark, small_dir):
 
 
 def test_a_single_sku_is_its_own_cluster(spark):
-    lines = source(spark, "shipment_lines", *({"sku": "A", "shipped_at": f"2024-0{month}-01", "qty": 25} for month in (3, 5)))
+    sales = [{"sku": "A", "shipped_at": shipped_at, "qty": 25} for shipped_at in ("2024-03-01", "2024-05-01")]
+    lines = source(spark, "shipment_lines", *sales)
     ((sku, total_qty, peak_month, _, distance),) = rows(seasonal_clusters(lines, day("2024-01-01"), day("2024-12-31")))
     assert (sku, total_qty, peak_month, distance) == ("A", 50, 3, 0.0)
 
@@ -165,8 +168,9 @@ def test_lost_sales_are_the_usual_pace_over_the_days_out(spark):
         return [{"sku": "A", "shipped_at": str(day(first_day) + timedelta(number)), "qty": 2} for number in range(days)]
 
     lines = steady_sales("2025-01-01", 41) + steady_sales("2025-03-01", 31)
-    lines += [{"sku": "A", "shipped_at": "2025-02-20", "qty": 6}, {"sku": "never stocked", "shipped_at": "2025-03-30", "qty": 1}]
-    receipts = [{"sku": "A", "received_on": "2024-11-15", "qty": 82}, {"sku": "A", "received_on": "2025-03-01", "qty": 99}]
+    lines.append({"sku": "A", "shipped_at": "2025-02-20", "qty": 6})
+    lines.append({"sku": "never stocked", "shipped_at": "2025-03-30", "qty": 1})
+    receipts = [{"sku": "A", "received_on": when, "qty": qty} for when, qty in [("2024-11-15", 82), ("2025-03-01", 99)]]
     estimate = lost_sales(
         source(spark, "goods_receipts", *receipts),
         source(spark, "shipment_lines", *lines),
@@ -198,5 +202,6 @@ def test_lost_sales_recover_the_seasonal_demand_that_stockouts_hid(spark):
             elif demand:
                 lines.append({"sku": sku, "shipped_at": str(today), "qty": demand})
                 stock -= demand
-    tables = source(spark, "goods_receipts", *receipts), source(spark, "shipment_lines", *lines), source(spark, "sku_catalog")
-    assert sum(column(lost_sales(*tables, day("2024-12-30")), "lost_qty")) == pytest.approx(hidden, rel=0.1)
+    books = source(spark, "goods_receipts", *receipts), source(spark, "shipment_lines", *lines)
+    estimate = lost_sales(*books, source(spark, "sku_catalog"), day("2024-12-30"))
+    assert sum(column(estimate, "lost_qty")) == pytest.approx(hidden, rel=0.1)

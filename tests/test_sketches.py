@@ -12,10 +12,9 @@ from tests.support import day, duckdb_result, rows
 SALES = r"""
     WITH sales AS (
         SELECT DISTINCT line_id, order_id, sku, qty, unit_price, CAST(shipped_at AS DATE) AS day,
-            regexp_extract(lower(l.channel), '^[\s\x0b\x1c-\x1f\x85\pZ]*(online|retail|wholesale)[\s\x0b\x1c-\x1f\x85\pZ]*$', 1)
-                AS cleaned
+            lower(regexp_replace(l.channel, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')) AS cleaned
         FROM shipment_lines l
-        WHERE day <= DATE '2025-10-28' AND qty IS NOT NULL AND cleaned <> ''
+        WHERE day <= DATE '2025-10-28' AND qty IS NOT NULL AND cleaned IN ('online', 'retail', 'wholesale')
     )
 """
 
@@ -49,7 +48,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         )
         GROUP BY ALL
     """
-    expected = {row[:2]: pytest.approx(row[2:], rel=0.05, abs=2) for row in rows(duckdb_result(data_dir, SALES + exact))}
+    counts = rows(duckdb_result(data_dir, SALES + exact))
+    expected = {row[:2]: pytest.approx(row[2:], rel=0.05, abs=2) for row in counts}
     assert {row[:2]: row[2:] for row in rows(approx_distinct_activity(spark, data_dir))} == expected
 
 

@@ -62,7 +62,7 @@ def test_a_null_parameter_fails_only_if_the_query_uses_it(spark):
 @pytest.mark.parametrize("params", [None, {}])
 def test_a_file_may_have_a_byte_order_mark_comments_and_a_semicolon(spark, tmp_path, params):
     path = tmp_path / "4,売上.sql"
-    path.write_text("﻿-- 在庫\r\nSELECT '茶器' AS name, array(1) AS nested; ", encoding="utf-8")
+    path.write_text("\ufeff-- 在庫\r\nSELECT '茶器' AS name, array(1) AS nested; ", encoding="utf-8")
     assert rows(run_sql_file(spark, path, params)) == [("茶器", [1])]
 
 

@@ -48,8 +48,9 @@ def test_a_merge_inserts_updates_and_deletes_and_leaves_other_partitions_alone(s
 
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, table):
     table.replace(frame(spark, SCHEMA, ("a", 1)), {"load": 1})
+    failing = table.read().withColumn("qty", F.raise_error("out of disk").cast("bigint"))
     with pytest.raises(Exception, match="out of disk"):
-        table.replace(spark.range(1).select(F.lit("a").alias("shop"), F.raise_error("out of disk").cast("bigint")), {"load": 2})
+        table.replace(failing, {"load": 2})
     assert_rows(table.read(), [("a", 1)])
     assert table.notes == {"load": 1}
 

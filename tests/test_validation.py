@@ -28,6 +28,7 @@ def test_each_faulty_row_is_quarantined_once_and_whole_with_all_its_faults(spark
 
 def test_a_source_with_other_columns_or_types_fails_before_anything_is_written(spark, catalog, tmp_path):
     receipts = source(spark, "goods_receipts").withColumn("qty", F.lit("3")).withColumnRenamed("sku", "code")
+    sources = {"shipment_lines": source(spark, "shipment_lines"), "goods_receipts": receipts}
     with pytest.raises(SchemaMismatch, match="sku is missing; qty is string, not int; code is not expected"):
-        validate_sources({"shipment_lines": source(spark, "shipment_lines"), "goods_receipts": receipts}, catalog, str(tmp_path))
+        validate_sources(sources, catalog, str(tmp_path))
     assert not list(tmp_path.iterdir())

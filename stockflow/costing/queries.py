@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.costing.fifo import cost_of_sales, stock_by_age
 from stockflow.costing.margin import gross_margin
 from stockflow.costing.moving_average import average_cost
+from stockflow.costing.price_variance import variance_from_standard
 from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
 from stockflow.periods import REPORT_DATE
 from stockflow.sources.tables import read_tables
@@ -34,3 +35,8 @@ def gross_margin_monthly(
 ) -> DataFrame:
     """Gross margin per category, channel and month, at the last purchase price of the time."""
     return gross_margin(*read_tables(spark, data_dir, "shipment_lines", "goods_receipts", "sku_catalog"), as_of, policy)
+
+
+def purchase_price_variance(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
+    """What each supplier's goods cost per month against their standard cost."""
+    return variance_from_standard(*read_tables(spark, data_dir, "goods_receipts", "sku_catalog"), as_of)

@@ -1,4 +1,4 @@
-"""The cleaning operators applied to the source tables in a folder."""
+"""The cleaning operators applied to the source tables in a folder, with whatever columns and types those have."""
 
 from __future__ import annotations
 
@@ -11,25 +11,25 @@ from stockflow.operators.cleaning import clean_table
 from stockflow.operators.conform import with_channel, with_measures, with_month_start
 from stockflow.operators.ordering import with_row_index, write_sorted
 from stockflow.operators.rows import stack
-from stockflow.sources.tables import read_table
+from stockflow.sources.tables import read_as_found
 from stockflow.storage.workspace import new_folder
 
 
 def month_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month that each budget row's hand-typed date falls in; null if it cannot be read."""
-    return with_month_start(read_table(spark, data_dir, "budget_rows").select("row_id", "month_text"), "month_text")
+    return with_month_start(read_as_found(spark, data_dir, "budget_rows").select("row_id", "month_text"), "month_text")
 
 
 def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budget's text, decimal and boolean measures as doubles; null where they cannot be read."""
-    budget = read_table(spark, data_dir, "budget_rows").withColumnRenamed("qty_text", "qty")
+    budget = read_as_found(spark, data_dir, "budget_rows").withColumnRenamed("qty_text", "qty")
     measures = ["qty", "amount", "approved"]
-    return with_measures(budget.select("row_id", *measures), measures)
+    return with_measures(budget, measures).select("row_id", *measures)
 
 
 def default_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goods receipts with the measures that other tables have: those they lack are added as 0.0."""
-    receipts = read_table(spark, data_dir, "goods_receipts").drop("loaded_at")
+    receipts = read_as_found(spark, data_dir, "goods_receipts").drop("loaded_at")
     return with_measures(receipts, ["returns", "qty", "amount", "unit_cost"])
 
 
@@ -37,9 +37,11 @@ def ensure_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts, which have no channel, and transfers, which have one, stacked as one list of bookings."""
 
     def bookings(source: str, record_id: str, booked_on: str) -> DataFrame:
-        table = read_table(spark, data_dir, source).withColumnsRenamed({record_id: "record_id", booked_on: "booked_on"})
-        label = F.lit(source).alias("source")
-        return with_channel(table).select(label, "record_id", "sku", "channel", "booked_on", "qty")
+        return (
+            with_channel(read_as_found(spark, data_dir, source))
+            .withColumnsRenamed({record_id: "record_id", booked_on: "booked_on"})
+            .select(F.lit(source).alias("source"), "record_id", "sku", "channel", "booked_on", "qty")
+        )
 
     return stack(
         bookings("goods_receipts", "receipt_id", "received_on"), bookings("stock_transfers", "transfer_id", "moved_on")
@@ -48,31 +50,31 @@ def ensure_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_channels(spark: SparkSession, data_dir: str, *, policy: ChannelPolicy = DEFAULT_POLICY) -> DataFrame:
     """Revenue postings without those of a denied channel."""
-    postings = read_table(spark, data_dir, "revenue_postings")
-    return drop_excluded(postings, policy).select("posting_id", "line_id", "sku", "channel", "amount")
+    postings = read_as_found(spark, data_dir, "revenue_postings")
+    return with_channel(drop_excluded(postings, policy)).select("posting_id", "line_id", "sku", "channel", "amount")
 
 
 def allow_channels(spark: SparkSession, data_dir: str, *, policy: ChannelPolicy = DEFAULT_POLICY) -> DataFrame:
     """Shipment lines of the allowed channels."""
-    lines = read_table(spark, data_dir, "shipment_lines")
-    return keep_allowed(lines, policy).select("line_id", "order_id", "sku", "channel", "qty")
+    lines = read_as_found(spark, data_dir, "shipment_lines")
+    return with_channel(keep_allowed(lines, policy)).select("line_id", "order_id", "sku", "channel", "qty")
 
 
 def key_sort(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Stock counts sorted by SKU, channel and month, and written in that order to the new folder ``store``."""
-    counts = with_month_start(read_table(spark, data_dir, "stock_counts"), "counted_at")
+    counts = with_month_start(read_as_found(spark, data_dir, "stock_counts"), "counted_at")
     rows = counts.select("sku", "channel", "month", "count_id", "qty")
     return write_sorted(rows, store or new_folder(spark, "sorted-counts"), ties=["count_id"])
 
 
 def sorted_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipment line with its place, from 0, in SKU, channel and month order."""
-    lines = with_month_start(read_table(spark, data_dir, "shipment_lines"), "shipped_at")
+    lines = with_month_start(read_as_found(spark, data_dir, "shipment_lines"), "shipped_at")
     return with_row_index(lines.select("line_id", "sku", "channel", "month"), ties=["line_id"])
 
 
 def clean_monthly_table(spark: SparkSession, data_dir: str, *, policy: ChannelPolicy = DEFAULT_POLICY) -> DataFrame:
     """The hand-typed budget cleaned from end to end: allowed channels, months, measures, order and row index."""
-    budget = read_table(spark, data_dir, "budget_rows").withColumnsRenamed({"month_text": "month", "qty_text": "qty"})
-    raw = budget.select("row_id", "sku", "channel", "month", "qty", "amount")
+    budget = read_as_found(spark, data_dir, "budget_rows")
+    raw = budget.withColumnsRenamed({"month_text": "month", "qty_text": "qty"}).drop("approved", "note")
     return clean_table(raw, ["qty", "amount", "returns"], policy=policy, ties=["row_id"])

@@ -75,6 +75,8 @@ def attempt_batch(
     """
     if not manifest:
         raise ValueError("the manifest names no dataset")
+    if "today" in (params or {}):
+        raise ValueError("the parameter 'today' is set through as_of")
     params = {**(params or {}), "today": (as_of or date.today()).isoformat()}
     store = store or new_folder(spark, "batch")
     statuses = dict.fromkeys(manifest, NOT_RUN)

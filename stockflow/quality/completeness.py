@@ -1,15 +1,20 @@
-"""How late a month's rows reach the warehouse, to tell when its report can be trusted."""
+"""How late a month's rows reach the warehouse, to tell when its report can be trusted and what to restate."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.dates import utc_day
+from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
+from stockflow.functions.dates import utc_day, within_utc_days
+from stockflow.functions.numbers import total
 from stockflow.operators.conform import with_month_start
+from stockflow.operators.ordering import MONTHLY_KEY
 from stockflow.operators.rows import once, stack
+from stockflow.sources.movements import in_allowed_channels, shipped
 from stockflow.sources.tables import MOVEMENT_COLUMNS
 
 # Count: the days after a month's end beyond which it takes a row as late.
@@ -33,6 +38,31 @@ def late_arrivals(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def restated_sales(
+    lines: DataFrame, as_of: date, policy: ChannelPolicy = DEFAULT_POLICY, closing_days: int = 5
+) -> DataFrame:
+    """The monthly sales figures that have changed since their month was closed, ``closing_days`` after its end.
+
+    ``reported_qty`` is the net quantity of a SKU and allowed channel as it stood then, and ``current_qty`` as it stands
+    with the lines loaded through ``as_of``.
+    """
+    loaded = shipped(lines, through=as_of).where(within_utc_days("loaded_at", through=as_of))
+    is_late = F.datediff("loaded_on", F.last_day("month")) > closing_days
+    return (
+        in_allowed_channels(loaded, policy)
+        .transform(once, "line_id", *MONTHLY_KEY, "qty", utc_day("loaded_at").alias("loaded_on"))
+        .groupBy(*MONTHLY_KEY)
+        .agg(
+            total("qty", where=~is_late).alias("reported_qty"),
+            total("qty").alias("current_qty"),
+            total("qty", where=is_late).alias("change"),
+            F.count_if(is_late).alias("n_late_lines"),
+            F.max("loaded_on").alias("last_loaded_on"),
+        )
+        .where(F.col("change") != 0)
+    )
+
+
 def _arrivals(name: str, rows: DataFrame) -> DataFrame:
     columns = MOVEMENT_COLUMNS[name]
     dated = with_month_start(rows.where(F.col(columns.date).isNotNull()), columns.date)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
 from stockflow.operators.rows import stack
+from stockflow.periods import REPORT_DATE
 from stockflow.quality.channel_policy import policy_impact, spelling_audit
-from stockflow.quality.completeness import late_arrivals
+from stockflow.quality.completeness import late_arrivals, restated_sales
 from stockflow.quality.reconciliation import repeated_budget_keys, unmatched_lines
 from stockflow.quality.validation import validate_sources
-from stockflow.sources.tables import MOVEMENT_COLUMNS, read_table, read_tables, table_path
+from stockflow.sources.tables import MOVEMENT_COLUMNS, read_as_found, read_table, read_tables
 from stockflow.storage.workspace import new_folder
 
 # A change under consideration: report the marketplace, and keep staff and outlet sales out of revenue.
@@ -20,8 +23,7 @@ EXTENDED_POLICY = DEFAULT_POLICY.extended(allow=["marketplace"], exclude=["staff
 
 def source_validation(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Faults of the four movement tables by kind, with the faulty rows quarantined in ``store``."""
-    # The files' own schemas are what is being checked, so these reads do not declare one.
-    sources = {name: spark.read.parquet(table_path(data_dir, name)) for name in MOVEMENT_COLUMNS}
+    sources = {name: read_as_found(spark, data_dir, name) for name in MOVEMENT_COLUMNS}
     catalog = read_table(spark, data_dir, "sku_catalog")
     return validate_sources(sources, catalog, store or new_folder(spark, "quarantine"))
 
@@ -37,7 +39,7 @@ def channel_policy_impact(spark: SparkSession, data_dir: str, *, policy: Channel
     policies = {"default": DEFAULT_POLICY, "extended": policy}
 
     def impact_on(name: str) -> DataFrame:
-        impact = policy_impact(read_table(spark, data_dir, name), MOVEMENT_COLUMNS[name].row_id, policies)
+        impact = policy_impact(read_as_found(spark, data_dir, name), MOVEMENT_COLUMNS[name].row_id, policies)
         return impact.select(F.lit(name).alias("source"), "*")
 
     return stack(impact_on("shipment_lines"), impact_on("goods_receipts"))
@@ -49,6 +51,13 @@ def month_close_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals({name: read_table(spark, data_dir, name) for name in names})
 
 
+def sales_restatements(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, policy: ChannelPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The monthly sales figures that late lines have changed since their month was closed."""
+    return restated_sales(read_table(spark, data_dir, "shipment_lines"), as_of, policy)
+
+
 def monthly_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget keys that occur more than once after cleaning, and whether their figures disagree."""
     return repeated_budget_keys(read_table(spark, data_dir, "budget_rows"))

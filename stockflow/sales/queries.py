@@ -11,6 +11,7 @@ from stockflow.periods import REPORT_DATE
 from stockflow.sales.breakdowns import channel_mix, cube
 from stockflow.sales.comparisons import budget_attainment, cohort_sell_through, revenue_bridge
 from stockflow.sales.rankings import abc_xyz, revenue_leaders
+from stockflow.sales.returns import returns_by_month_of_sale
 from stockflow.sales.sketches import activity_sketches, distinct_activity, fast_movers, price_quantiles
 from stockflow.sales.trends import outlying_months, trend_windows
 from stockflow.sources.tables import read_table, read_tables
@@ -80,6 +81,13 @@ def launch_sell_through(spark: SparkSession, data_dir: str, *, as_of: date = REP
     return cohort_sell_through(*tables, date(as_of.year - 2, 1, 1), as_of)
 
 
+def return_rates(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, policy: ChannelPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """How much of each SKU's sales in a channel and month came back, and how soon."""
+    return returns_by_month_of_sale(read_table(spark, data_dir, "shipment_lines"), as_of, policy)
+
+
 def approx_distinct_activity(
     spark: SparkSession,
     data_dir: str,

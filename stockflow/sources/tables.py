@@ -73,6 +73,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns and types that its files have, for the jobs that check or adapt to them."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several raw tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from stockflow import DEFAULT_POLICY, ChannelPolicy, clean_table, drop_excluded, keep_allowed, with_channel
 from stockflow.functions.channels import WHITESPACE, channel_key
-from tests.support import column, day, frame, rows
+from stockflow.operators.queries import allow_channels
+from tests.support import column, day, frame, rows, source
 
 ALLOWED = ["online", " Retail ", "WHOLESALE", "\tonline\r\n", "online", "\x1fretail\xa0"]
 EXCLUDED = ["others", "\u3000Others\t"]
@@ -49,6 +50,11 @@ def test_a_table_without_a_channel_passes_whole_until_it_is_given_one(spark):
     assert keep_allowed(with_channel(table)).isEmpty()
 
 
+def test_the_ready_made_filter_passes_a_stored_table_without_a_channel_whole(spark, tmp_path):
+    source(spark, "shipment_lines", {"sku": "A"}).drop("channel").write.parquet(f"{tmp_path}/shipment_lines.parquet")
+    assert rows(allow_channels(spark, str(tmp_path))) == [(1, None, "A", None, None)]
+
+
 def test_cleaning_does_not_empty_a_table_without_a_channel(spark):
     table = frame(spark, "sku STRING, month STRING, qty STRING", ("B", "junk", "1d"), ("A", "2025/3/9", " 2 "))
     cleaned = clean_table(table, ["qty", "returns"])

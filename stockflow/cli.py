@@ -81,7 +81,7 @@ def _load(args: argparse.Namespace) -> None:
     register_sources(spark, args.data, policy=_policy(args))
     manifest = MANIFEST
     if args.manifest:
-        entries = json.loads(args.manifest.read_text(encoding="utf-8"))
+        entries = _json_object(args.manifest.read_text(encoding="utf-8"))
         manifest = {name: args.manifest.parent / path for name, path in entries.items()}
     batch = attempt_batch(spark, manifest, args.as_of, params=args.params, store=args.store)
     batch.report().show(len(manifest), truncate=False)
@@ -115,7 +115,12 @@ def _stream(args: argparse.Namespace) -> None:
     job.start(*feeds, every=args.every).awaitTermination()
     if args.finish:
         job.finish()
-    _deliver(job.read(), args.out)
+    try:
+        result = job.read()
+    except FileNotFoundError:
+        print(f"No files have landed in {args.data} yet.")
+    else:
+        _deliver(result, args.out)
 
 
 def _as_of(args: argparse.Namespace) -> date:
@@ -126,6 +131,13 @@ def _policy(args: argparse.Namespace) -> ChannelPolicy:
     return ChannelPolicy(args.allow or ALLOWED_CHANNELS, EXCLUDED_CHANNELS if args.exclude is None else args.exclude)
 
 
+def _json_object(text: str) -> dict[str, object]:
+    value = json.loads(text)
+    if not isinstance(value, dict):
+        raise argparse.ArgumentTypeError(f"expected a JSON object, not {text}")
+    return value
+
+
 def _deliver(result: DataFrame, out: str | None) -> None:
     if out:
         result.write.parquet(out)
@@ -142,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         "--allow": {"nargs": "+", "metavar": "CHANNEL", "help": "the allow list, in place of the default"},
         "--exclude": {"nargs": "*", "metavar": "CHANNEL", "help": "the deny list, in place of the default"},
         "--as-of": {**day, "help": "as-of date (default: today)"},
-        "--params": {"type": json.loads, "default": {}, "help": "further SQL parameters, as a JSON object"},
+        "--params": {"type": _json_object, "default": {}, "help": "further SQL parameters, as a JSON object"},
         "--store": {"required": True, "help": "folder in which the job keeps its tables"},
         "--out": {"help": "new folder for the result as Parquet (default: print its first rows)"},
     }

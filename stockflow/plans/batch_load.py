@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from stockflow.operators.rows import stack
 from stockflow.plans.datasets import MANIFEST
-from stockflow.sources.sql_files import Params, read_sql, run_sql, typed_params
+from stockflow.sources.sql_files import Params, SqlFile, read_sql, run_sql, typed_params
 from stockflow.storage.stored_table import StoredTable
 from stockflow.storage.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-Manifest = Mapping[str, str | Path]
+Manifest = Mapping[str, SqlFile]
 
 LOADED = "loaded"
 KEPT = "kept"
@@ -52,7 +52,7 @@ class Batch:
         return (rows if is_stored else self.spark.range(1)).select(
             F.lit(place).alias("load_order"),
             F.lit(name).alias("dataset"),
-            F.lit(Path(self.manifest[name]).name).alias("file_name"),
+            F.lit(Path(str(self.manifest[name])).name).alias("file_name"),
             F.lit(self.statuses[name]).alias("status"),
             (F.count("*") if is_stored else F.lit(None)).cast("bigint").alias("n_rows"),
             F.lit(len(rows.columns) if is_stored else None).cast("int").alias("n_cols"),
@@ -113,7 +113,7 @@ def load_batch(
     return batch
 
 
-def _load_entry(spark: SparkSession, path: str | Path, params: Params, table: StoredTable) -> str:
+def _load_entry(spark: SparkSession, path: SqlFile, params: Params, table: StoredTable) -> str:
     text = read_sql(path)
     recipe = {
         "sql_sha256": hashlib.sha256(text.encode("utf-8")).hexdigest(),

@@ -5,20 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.sources.sql_files import run_sql_file
+from stockflow.sources.sql_files import SqlFile, run_sql_file
 
-SQL_DIR = Path(__file__).parent / "sql"
+SQL_DIR = resources.files(__package__) / "sql"
 
 
 @dataclass(frozen=True)
 class Dataset:
     """A dataset's query, the columns it must return, and those of them that identify a row."""
 
-    path: Path
+    path: SqlFile
     schema: str
     key: tuple[str, ...]
 

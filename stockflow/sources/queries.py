@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from stockflow.periods import REPORT_DATE
 from stockflow.sources.sql_files import Params, run_sql_file
 from stockflow.sources.tables import register_sources
 
-SQL_DIR = Path(__file__).parent / "sql"
+SQL_DIR = resources.files(__package__) / "sql"
 
 # One value for each typing rule. The quotes in the label are data to Spark, like any other character.
 EXAMPLE_PARAMS = MappingProxyType(

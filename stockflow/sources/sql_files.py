@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from datetime import date
+from importlib.resources.abc import Traversable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 Params = Mapping[str, object]
+# A local path, or a file of a package, which may be zipped when it is shipped to a cluster.
+SqlFile = str | Path | Traversable
 
 _DATE_SHAPE = re.compile("....-..-..", re.DOTALL)
 
@@ -36,9 +39,9 @@ def _typed(name: str, value: object) -> date | float | str:
             return str(value)
 
 
-def read_sql(path: str | Path) -> str:
+def read_sql(path: SqlFile) -> str:
     """The text of a UTF-8 SQL file, less the byte-order mark that some editors add and Spark rejects."""
-    return Path(path).read_text(encoding="utf-8-sig")
+    return (Path(path) if isinstance(path, str) else path).read_bytes().decode("utf-8-sig")
 
 
 def run_sql(spark: SparkSession, text: str, params: Params | None = None) -> DataFrame:
@@ -46,6 +49,6 @@ def run_sql(spark: SparkSession, text: str, params: Params | None = None) -> Dat
     return spark.sql(text, args=typed_params(params))
 
 
-def run_sql_file(spark: SparkSession, path: str | Path, params: Params | None = None) -> DataFrame:
+def run_sql_file(spark: SparkSession, path: SqlFile, params: Params | None = None) -> DataFrame:
     """Run the query in a file. File and query errors reach the caller."""
     return run_sql(spark, read_sql(path), params)

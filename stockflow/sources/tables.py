@@ -90,6 +90,8 @@ def register_sources(
     if names is None:
         present = Folder(spark, data_dir).names()
         names = [name for name in SCHEMAS if f"{name}.parquet" in present]
+        if not names:
+            raise FileNotFoundError(f"no source tables in {data_dir}")
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
     register_sql_functions(spark, policy)

@@ -58,6 +58,18 @@ def test_a_load_fails_at_a_missing_file_and_then_resumes(run, tmp_path, capsys):
     assert "kept" in capsys.readouterr().out
 
 
+def test_a_folder_without_tables_is_named_in_the_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockflow.cli.build_session", lambda: spark)
+    with pytest.raises(FileNotFoundError, match="no source tables in /nowhere"):
+        main(["load", "--data", "/nowhere", "--store", str(tmp_path)])
+
+
+def test_a_stream_with_nothing_to_read_says_so(run, tmp_path, capsys):
+    (tmp_path / "data" / "report_files").mkdir()
+    run("stream", "report_files", "--store", tmp_path / "stream")
+    assert "No files have landed" in capsys.readouterr().out
+
+
 def test_a_merged_load_and_a_stream_give_the_same_sales(run, tmp_path):
     (tmp_path / "data" / "shipment_lines").mkdir()
     pq.write_table(source_arrow("shipment_lines", LINES), tmp_path / "data" / "shipment_lines" / "first.parquet")

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 _MOST_SALTED_KEYS = 1000
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left join ``facts`` to ``dimension`` on ``key``.
 
     A dimension under the session's broadcast threshold is left to Spark, which broadcasts it. Beyond that, the rows
-    of the most frequent keys and of the null key are salted by the fact column ``spread_by``, and only those keys'
-    dimension rows are repeated.
+    of the most frequent keys and of the null key are salted, and only those keys' dimension rows are repeated. The
+    salt is a row's input partition, which also spreads exact copies and stays the same when a task is run again.
     """
     if _fits_broadcast(dimension):
         return facts.join(dimension, key, "left")
@@ -22,7 +22,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) ->
     frequent = facts.groupBy(key).count().where(F.col(key).isNotNull()).orderBy(F.desc("count"))
     hot_keys = [row[key] for row in frequent.take(min(salts, _MOST_SALTED_KEYS))]
     is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
-    one_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", one_salt)

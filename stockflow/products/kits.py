@@ -20,7 +20,8 @@ def basic_demand(components: DataFrame, lines: DataFrame, as_of: date) -> DataFr
     """Each basic SKU's monthly units: ``direct_qty`` on lines of its own, and ``kit_qty`` inside kits.
 
     Monthly totals are handed down one level at a time and summed after each, so the work grows with the list of
-    components, and not with the number of paths through it.
+    components, and not with the number of paths through it. The joins are of kinds that adaptive execution can split,
+    should one kit or component make up much of that list.
     """
     sales = materialize(
         once(shipped(lines, through=as_of), "line_id", "sku", "month", "qty")

@@ -39,7 +39,7 @@ def current_codes(catalog: DataFrame) -> DataFrame:
 def _walk_twice_as_far(walks: DataFrame) -> DataFrame:
     """Extend each walk by that of the code it has reached. A code without a walk is the end of a chain."""
     onward = walks.select(F.col("sku").alias("reached"), F.struct("reached", "hops", "ended").alias("onward"))
-    return lookup(walks, onward, "reached", spread_by="sku").select(
+    return lookup(walks, onward, "reached").select(
         "sku",
         F.coalesce("onward.reached", "reached").alias("reached"),
         (F.col("hops") + or_zero("onward.hops")).alias("hops"),
@@ -55,4 +55,4 @@ def family_sales(catalog: DataFrame, lines: DataFrame, as_of: date) -> DataFrame
         current_codes(catalog).join(units, "sku", "left").withColumn("own_qty", or_zero("own_qty")), "families"
     )
     families = members.groupBy("current_sku").agg(F.sum("own_qty").alias("family_qty"))
-    return lookup(members, families, "current_sku", spread_by="sku").select(*members.columns, "family_qty")
+    return lookup(members, families, "current_sku").select(*members.columns, "family_qty")

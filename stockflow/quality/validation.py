@@ -52,7 +52,7 @@ def faulty_rows(name: str, rows: DataFrame, catalog: DataFrame) -> DataFrame:
     }
     faults = F.array_compact(F.array(*(F.when(tests[fault], fault) for fault in FAULTS)))
     return (
-        lookup(rows, catalog.select("sku", F.lit(True).alias("listed")), "sku", spread_by=columns.row_id)
+        lookup(rows, catalog.select("sku", F.lit(True).alias("listed")), "sku")
         .where(F.greatest(*tests.values()))
         .distinct()
         .select(*rows.columns, faults.alias("faults"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy, channel_key
@@ -16,7 +16,7 @@ from stockflow.sources.movements import in_allowed_channels, shipped
 
 # Each dimension of the cube, with what it adds to total_level when it is totalled over.
 _DIMENSIONS = {"category": 4, "channel": 2, "month": 1}
-_CELL = ("total_level", *_DIMENSIONS)
+_LEVELS = range(2 ** len(_DIMENSIONS))
 
 
 def channel_mix(lines: DataFrame, as_of: date, policy: ChannelPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -47,43 +47,48 @@ def cube(lines: DataFrame, catalog: DataFrame, as_of: date, policy: ChannelPolic
     """Net units and exact counts of SKUs and orders for all eight groupings of category, channel and month.
 
     ``total_level`` tells a total from an unknown category. A plain cube with two distinct counts would shuffle every
-    line 24 times. Here each SKU and each order is brought to one task with at most one row per finest cell, and the
-    totals it counts in are worked out there.
+    line 24 times. Here the counts are first made additive, so that only the finest cells are repeated eightfold.
     """
     sales = in_allowed_channels(shipped(lines, through=as_of), policy)
     categories = catalog.select("sku", "category")
-    by_sku = (
+    skus = (
         once(sales, "line_id", "sku", "channel", "month", "qty")
         .groupBy("sku", "channel", "month")
         .agg(F.sum("qty").alias("qty"))
-        .repartition("sku")
         .join(categories, "sku", "left")
-        .select("sku", "qty", _every_cell())
-        .groupBy("sku", *_CELL)
-        .agg(F.sum("qty").alias("qty"))
-    )
-    by_order = (
-        lookup(sales.where(known("order_id")), categories, "sku", spread_by="line_id")
-        .select("order_id", *_DIMENSIONS)
-        .distinct()
-        .repartition("order_id")
-        .select("order_id", _every_cell())
-        .distinct()
     )
+    orders = lookup(sales.where(known("order_id")), categories, "sku").select("order_id", *_DIMENSIONS).distinct()
+    level = F.col("total_level")
     return (
-        stack(by_sku, by_order)
-        .groupBy(*_CELL)
-        .agg(F.sum("qty").alias("qty"), F.count("sku").alias("n_skus"), F.count("order_id").alias("n_orders"))
+        stack(_additive_counts(skus, "sku", F.sum("qty").alias("qty")), _additive_counts(orders, "order_id"))
+        .withColumn("total_level", F.explode(F.lit(list(_LEVELS))))
+        .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _DIMENSIONS.items()})
+        .groupBy("total_level", *_DIMENSIONS)
+        .agg(
+            F.sum("qty").alias("qty"),
+            total(F.col("sku_counts")[level]).alias("n_skus"),
+            total(F.col("order_id_counts")[level]).alias("n_orders"),
+        )
     )
 
 
-def _every_cell() -> Column:
-    """Generator: the eight cells of the cube that a row counts in."""
-    cells = [
-        F.struct(
-            F.lit(level).alias("total_level"),
-            *((F.lit(None) if level & bit else F.col(name)).alias(name) for name, bit in _DIMENSIONS.items()),
-        )
-        for level in range(2 ** len(_DIMENSIONS))
-    ]
-    return F.inline(F.array(*cells))
+def _additive_counts(members: DataFrame, member: str, *sums: Column) -> DataFrame:
+    """Per finest cell, an array by level of how many members have their first row of that level's group in it.
+
+    ``members`` has one row per member and finest cell, so even a member with most of the lines has few rows.
+    """
+    names = list(_DIMENSIONS)
+    is_first = {0: F.lit(True)}
+    # Every pair and single of three dimensions starts one of their rotations, so three sorts serve all levels.
+    for turn in range(len(names)):
+        order = names[turn:] + names[:turn]
+        in_order = Window.partitionBy(member).orderBy(*order)
+        members = members.withColumn(f"before_{turn}", F.lag(F.struct(*order)).over(in_order))
+        before = F.col(f"before_{turn}")
+        level = max(_LEVELS)
+        is_first[level] = before.isNull()
+        for name in order[:-1]:
+            is_first[level - _DIMENSIONS[name]] = is_first[level] | ~before[name].eqNullSafe(F.col(name))
+            level -= _DIMENSIONS[name]
+    counts = F.array(*(F.count_if(is_first[level]) for level in _LEVELS))
+    return members.groupBy(*names).agg(counts.alias(f"{member}_counts"), *sums)

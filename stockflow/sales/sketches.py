@@ -58,7 +58,7 @@ def price_quantiles(
     sales = (
         in_allowed_channels(priced, policy)
         .select("line_id", "sku", "channel", F.year(utc_day("shipped_at")).alias("year"), "unit_price")
-        .transform(lookup, catalog.select("sku", "category"), "sku", "line_id")
+        .transform(lookup, catalog.select("sku", "category"), "sku")
     )
     prices = F.percentile_approx("unit_price", list(_QUANTILES.values()), math.ceil(1 / rank_error))
     return (

@@ -55,11 +55,11 @@ def test_the_latest_row_of_a_key_is_chosen_before_the_shuffle_too(spark):
 
 def test_a_lookup_too_large_to_broadcast_spreads_hot_and_null_keys(spark, without_broadcasts):
     key = F.when(F.col("id") % 10 < 5, 7).when(F.col("id") % 10 < 6, F.col("id"))
-    facts = spark.range(20_000).withColumn("key", key)
+    facts = spark.range(0, 20_000, numPartitions=8).withColumn("key", key)
     dimension = spark.range(1000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = lookup(facts, dimension, "key", spread_by="id")
+        joined = lookup(facts, dimension, "key")
         assert_rows(joined, rows(facts.join(dimension, "key", "left")))
         assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 8000
     finally:

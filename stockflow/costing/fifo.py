@@ -1,9 +1,7 @@
 """First in, first out.
 
-A SKU's received units form a queue, and both reports need the cost of its first *n* units for a few values of *n*.
-A SKU may have any number of receipts, so the queue is measured in two steps: whole days from daily totals, and
-single receipts only within the day on which unit *n* falls. Units are never listed, nor receipts paired with
-shipments.
+A SKU's received units form a queue, in which each receipt is a stretch of positions. The reports work on those
+stretches, so units are never listed, nor receipts paired with shipment lines.
 """
 
 from __future__ import annotations
@@ -11,15 +9,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import known
-from stockflow.functions.numbers import MONEY, at_least_zero, money_total, or_zero, total
+from stockflow.functions.numbers import money_total, total
 from stockflow.inventory.ledger import net_change, stock_ledger
+from stockflow.operators.lookup import lookup
+from stockflow.operators.ordering import with_key_total_before
 from stockflow.operators.rows import once, stack
 from stockflow.operators.series import running_total
 from stockflow.sources.movements import received, shipped
+from stockflow.storage.workspace import materialize
 
 # The last day of each age band but the oldest.
 AGE_LIMITS = (90, 180, 365)
@@ -28,24 +29,34 @@ AGE_LIMITS = (90, 180, 365)
 def cost_of_sales(receipts: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
     """The cost of each SKU's shipped units per month: the n-th unit shipped costs what the n-th received did.
 
-    Returns are ignored. A unit is uncosted if its receipt has no cost, or if there are not that many receipts.
+    Returns are ignored. A unit is uncosted if its receipt has no cost, or if there are not that many receipts. A
+    month's sales are one stretch of the queue too, so each receipt is tested against its SKU's few months only.
     """
-    lots = _lots(receipts, as_of)
     sales = once(shipped(lines, through=as_of).where(F.col("qty") > 0), "line_id", "sku", "month", "qty")
-    months = sales.groupBy("sku", "month").agg(F.sum("qty").alias("qty"))
-    month_ends = _locate_month_ends(months, _daily_totals(lots))
-    by_month = Window.partitionBy("sku").orderBy("month")
-
-    def growth(name: str) -> Column:
-        so_far = or_zero(f"{name}_before") + F.col(f"part_{name}")
-        return so_far - or_zero(F.lag(so_far).over(by_month))
-
-    return _with_part_of_day(month_ends, lots, F.asc("receipt_id")).select(
-        "sku",
-        "month",
-        "qty",
-        growth("value").cast(MONEY).alias("cost"),
-        (F.col("qty") - growth("costed")).alias("uncosted_qty"),
+    months = materialize(
+        sales.groupBy("sku", "month")
+        .agg(F.sum("qty").alias("qty"))
+        .withColumn("sold_before", running_total("qty", ["sku"], "month") - F.col("qty")),
+        "monthly-sales",
+    )
+    overlap_start = F.greatest("received_before", "sold_before")
+    overlap_end = F.least(F.col("received_before") + F.col("units"), F.col("sold_before") + F.col("qty"))
+    costed = (
+        _lots(receipts, as_of)
+        .transform(with_key_total_before, "sku", [F.asc("day"), F.asc("receipt_id")], "units", "received_before")
+        .where(known("unit_cost"))
+        .transform(lookup, months, "sku")
+        .where(known("month") & (overlap_start < overlap_end))
+        .select("sku", "month", "unit_cost", (overlap_end - overlap_start).alias("costed"))
+    )
+    return (
+        stack(months, costed)
+        .groupBy("sku", "month")
+        .agg(
+            F.sum("qty").alias("qty"),
+            money_total(F.col("costed") * F.col("unit_cost")).alias("cost"),
+            (F.sum("qty") - total("costed")).alias("uncosted_qty"),
+        )
     )
 
 
@@ -54,95 +65,32 @@ def stock_by_age(receipts: DataFrame, lines: DataFrame, as_of: date, limits: Seq
 
     The book stock is receipts less shipments, so returns can lift it above all receipts; that rest is ``unknown``.
     """
-    lots = _lots(receipts, as_of)
+    # The stock heads the queue as a debt that receipts pay off, newest first. A lot without a date covers any rest.
+    ends = F.array(
+        F.struct(F.lit(-1).alias("place"), (-F.col("stock")).alias("units")),
+        F.struct(F.lit(1).alias("place"), F.col("stock").alias("units")),
+    )
     stock = stock_ledger(receipts, lines, as_of).groupBy("sku").agg(net_change().alias("stock"))
-    # The row that carries a SKU's stock has no day, so it sorts last and takes whatever the days leave.
-    newer_units = running_total(or_zero("units"), ["sku"], F.desc_nulls_last("day")) - or_zero("units")
-    left_over = F.max("stock").over(Window.partitionBy("sku")) - newer_units
-    whole_day = F.col("take") == F.col("units")
-    layers = (
-        stack(_daily_totals(lots), stock)
-        .withColumn("take", F.least("units", left_over))
-        .where(F.col("take") > 0)
-        .select(
-            "sku",
-            "day",
-            F.col("take").alias("qty"),
-            F.when(~whole_day, F.col("take")).alias("take"),
-            *(F.when(whole_day, F.col(name)).alias(name) for name in ("value", "costed")),
-        )
+    queue = stack(
+        stock.where(F.col("stock") > 0).select("sku", F.inline(ends)),
+        _lots(receipts, as_of).withColumn("place", F.lit(0)),
     )
     return (
-        _with_part_of_day(layers, lots, F.desc("receipt_id"))
+        with_key_total_before(queue, "sku", [F.asc("place"), F.desc("day"), F.desc("receipt_id")], "units", "balance")
+        .where(F.col("balance") < 0)
+        .withColumn("held", F.least("units", -F.col("balance")))
         .groupBy("sku", _age_band(F.datediff(F.lit(as_of), "day"), limits).alias("age_band"))
         .agg(
-            F.sum("qty").alias("qty"),
-            (money_total("value") + money_total("part_value")).cast(MONEY).alias("stock_value"),
-            (F.sum("qty") - total("costed") - total("part_costed")).alias("uncosted_qty"),
+            F.sum("held").alias("qty"),
+            money_total(F.col("held") * F.col("unit_cost")).alias("stock_value"),
+            total("held", where=F.col("unit_cost").isNull()).alias("uncosted_qty"),
         )
     )
 
 
 def _lots(receipts: DataFrame, as_of: date) -> DataFrame:
     arrivals = received(receipts, through=as_of).where(F.col("qty") > 0)
-    return arrivals.select("sku", "day", "receipt_id", F.col("qty").alias("lot_units"), "unit_cost").distinct()
-
-
-def _daily_totals(lots: DataFrame) -> DataFrame:
-    """Per SKU and day: the ``units`` received, their ``value``, and how many of them are ``costed``."""
-    return lots.groupBy("sku", "day").agg(
-        F.sum("lot_units").alias("units"),
-        money_total(F.col("lot_units") * F.col("unit_cost")).alias("value"),
-        total("lot_units", where=known("unit_cost")).alias("costed"),
-    )
-
-
-def _locate_month_ends(months: DataFrame, days: DataFrame) -> DataFrame:
-    """For each month of sales: the ``day`` that received its last unit, how many to ``take`` from it, and all before.
-
-    Month ends and day starts are both positions in the SKU's queue, so one sort by position lines them up.
-    """
-    is_day = known("day")
-    so_far = {name: running_total(name, ["sku"], "day", "month") for name in ("qty", "units", "value", "costed")}
-    before = [(so_far[name] - F.col(name)).alias(f"{name}_before") for name in ("units", "value", "costed")]
-    queue = Window.partitionBy("sku").orderBy("position", "day").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        stack(months, days)
-        .withColumns({"sold": so_far["qty"], "start": F.when(is_day, F.struct("day", *before))})
-        .withColumn("position", F.coalesce("start.units_before", "sold"))
-        .withColumn("start", F.last("start", ignorenulls=True).over(queue))
-        .where(~is_day)
-        .select("sku", "month", "qty", "start.*", (F.col("sold") - F.col("start.units_before")).alias("take"))
-    )
-
-
-def _with_part_of_day(cuts: DataFrame, lots: DataFrame, lot_order: Column) -> DataFrame:
-    """Add ``part_value`` and ``part_costed`` for the first ``take`` units that a SKU received on a ``day``.
-
-    Each cut meets exactly one receipt: that which holds its last unit, or the day's last if the day has too few.
-    """
-    lot_day = ["sku", "day"]
-    within_day = Window.partitionBy(*lot_day).orderBy(lot_order)
-    earlier = within_day.rowsBetween(Window.unboundedPreceding, -1)
-    costed_units = F.when(known("unit_cost"), F.col("lot_units"))
-    queue = lots.select(
-        *(F.col(name).alias(f"lot_{name}") for name in lot_day),
-        "lot_units",
-        "unit_cost",
-        F.lead("receipt_id").over(within_day).isNull().alias("is_last_lot"),
-        or_zero(F.sum("lot_units").over(earlier)).alias("units_ahead"),
-        F.sum(F.col("lot_units") * F.col("unit_cost")).over(earlier).alias("value_ahead"),
-        F.sum(costed_units).over(earlier).alias("costed_ahead"),
-    )
-    reach = F.col("take") - F.col("units_ahead")
-    same_day = (F.col("sku") == F.col("lot_sku")) & (F.col("day") == F.col("lot_day"))
-    ends_in_lot = (reach > 0) & ((reach <= F.col("lot_units")) | F.col("is_last_lot"))
-    from_lot = at_least_zero(F.when(known("unit_cost"), F.least(reach, "lot_units")))
-    return cuts.join(queue, same_day & ends_in_lot, "left").select(
-        *cuts.columns,
-        (or_zero("value_ahead") + from_lot * or_zero("unit_cost")).alias("part_value"),
-        (or_zero("costed_ahead") + from_lot).alias("part_costed"),
-    )
+    return arrivals.select("sku", "day", "receipt_id", F.col("qty").alias("units"), "unit_cost").distinct()
 
 
 def _age_band(age: Column, limits: Sequence[int]) -> Column:

@@ -10,7 +10,7 @@ _MOST_SALTED_KEYS = 1000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left join ``facts`` to ``dimension`` on ``key``.
+    """Left join ``facts`` on ``key`` to a ``dimension``, which has one or a few rows per key.
 
     A dimension under the session's broadcast threshold is left to Spark, which broadcasts it. Beyond that, the rows
     of the most frequent keys and of the null key are salted, and only those keys' dimension rows are repeated. The

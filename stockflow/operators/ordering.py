@@ -1,8 +1,8 @@
 """Total orders over a whole table: sorting, row numbers and running totals.
 
-A window without partitions would send every row to one task. Instead the table is split into ranges of the sort
-key and checkpointed, so that every later read sees the same ranges. One summary row per range then tells each
-range where it starts.
+A window over a whole table, or over a key that holds much of it, would send those rows to one task. Instead the table
+is split into even ranges of the sort order and checkpointed, so that every later read sees the same ranges. One
+summary row per range then tells each range where it starts.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.columns import known
 from stockflow.functions.numbers import or_zero
 from stockflow.operators.schema import require_field, values_of
 from stockflow.storage.workspace import checkpoint
@@ -21,6 +22,9 @@ from stockflow.storage.workspace import checkpoint
 # The key of a monthly table, and so its default order.
 MONTHLY_KEY = ("sku", "channel", "month")
 
+# The column that numbers a table's ranges in sort order.
+RANGE = "_range"
+
 
 def sort_by_keys(table: DataFrame, keys: Sequence[str] = MONTHLY_KEY, ties: Sequence[str] = ()) -> DataFrame:
     """Sort ascending by ``keys`` and then ``ties``, with null and NaN last and texts compared by code point.
@@ -56,13 +60,37 @@ def with_row_index(
     ranges = checkpoint(
         sort_by_keys(table, keys, ties)
         .drop(name)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .withColumns({RANGE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     summaries = _summarize_ranges(ranges, F.count("*").alias("size"), F.min("_place").alias("first_place"))
     starts = accumulate((summary.size if summary else 0 for summary in summaries), initial=0)
     shifts = [start - summary.first_place if summary else 0 for start, summary in zip(starts, summaries)]
     index = F.col("_place") + _by_range(shifts, "bigint")
-    return ranges.select(index.alias(name), "*").drop("_range", "_place")
+    return ranges.select(index.alias(name), "*").drop(RANGE, "_place")
+
+
+def in_ranges(table: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add ``RANGE``, which cuts the table along ``order`` into one even piece per shuffle partition."""
+    return checkpoint(table.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+
+
+def with_key_total_before(table: DataFrame, key: str, order: Sequence[Column], measure: str, name: str) -> DataFrame:
+    """Add the total of ``measure`` over the earlier rows of the same non-null ``key``, however many that key has.
+
+    ``order`` must tell a key's rows apart.
+    """
+    ranges = in_ranges(table, [F.asc(key), *order])
+    earlier_ranges = Window.partitionBy(key).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(key, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first key of a range can have begun before it, so this has at most one row per range.
+    carried = (
+        ranges.groupBy(key, RANGE)
+        .agg(F.sum(measure).alias("_total"))
+        .select(key, RANGE, F.sum("_total").over(earlier_ranges).alias("_carried"))
+        .where(known("_carried"))
+    )
+    total_before = or_zero("_carried") + or_zero(F.sum(measure).over(earlier_rows))
+    return ranges.join(F.broadcast(carried), [key, RANGE], "left").select(*table.columns, total_before.alias(name))
 
 
 def with_totals_before(
@@ -72,23 +100,23 @@ def with_totals_before(
 
     ``order`` must tell all rows apart. Also returns each new column's grand total.
     """
-    ranges = checkpoint(table.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = in_ranges(table, order)
     aggregates = [or_zero(F.sum(measure)).alias(name) for name, measure in sums.items()]
     summaries = _summarize_ranges(ranges, *aggregates)
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     columns, grand_totals = {}, {}
     for name, kind in ranges.agg(*aggregates).dtypes:
         *starts, grand_totals[name] = accumulate((summary[name] if summary else 0 for summary in summaries), initial=0)
         columns[name] = (_by_range(starts, kind) + or_zero(F.sum(sums[name]).over(earlier))).cast(kind)
-    return ranges.withColumns(columns).drop("_range"), grand_totals
+    return ranges.withColumns(columns).drop(RANGE), grand_totals
 
 
 def _summarize_ranges(ranges: DataFrame, *aggregates: Column) -> list[Row | None]:
     """One row per shuffle partition, however large the table is; None for an empty partition."""
-    found = {row["_range"]: row for row in ranges.groupBy("_range").agg(*aggregates).collect()}
+    found = {row[RANGE]: row for row in ranges.groupBy(RANGE).agg(*aggregates).collect()}
     return [found.get(number) for number in range(max(found, default=0) + 1)]
 
 
 def _by_range(values: Sequence[int | Decimal], kind: str) -> Column:
     """The value that belongs to a row's range. The list travels as one literal, which Spark folds to an array."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")[F.col("_range")]
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")[F.col(RANGE)]

@@ -1,20 +1,22 @@
 """The purchase plan's change log as versions with validity periods.
 
-One order line may be revised without limit, so no window spans all its revisions. They are compared within a UTC
-day, and one summary row per day carries the state, the version count and the next change across days.
+One order line may be revised without limit, so no window spans all its revisions. The log is cut into even ranges.
+Revisions are compared within their range, and one summary row per line and range carries the state, the version count
+and the next change across the cuts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.dates import utc_day
+from stockflow.functions.columns import known
 from stockflow.functions.numbers import or_zero
+from stockflow.operators.ordering import RANGE, in_ranges
 from stockflow.operators.rows import latest
 
 _TRACKED = ("status", "due_on", "qty")
-_LINE_DAY = ["po_line_id", "day"]
+_PIECE = ["po_line_id", RANGE]
 
 
 def plan_history(revisions: DataFrame) -> DataFrame:
@@ -23,55 +25,58 @@ def plan_history(revisions: DataFrame) -> DataFrame:
     Periods run from ``valid_from`` up to ``valid_to``, which is null for the last. ``slip_days`` is how far the due
     date has moved since version 1.
     """
-    steps = (
-        revisions.withColumn("day", utc_day("revised_at"))
-        .transform(latest, [*_LINE_DAY, "revised_at"], by=["revision_id"])
-        .select(*_LINE_DAY, "revised_at", F.struct(*_TRACKED).alias("state"))
+    within_piece = Window.partitionBy(*_PIECE).orderBy("revised_at")
+    # The first revision of a piece has nothing before it, so it stays until the summaries tell if it is a change.
+    changes = (
+        latest(revisions, ["po_line_id", "revised_at"], by=["revision_id"])
+        .select("po_line_id", "revised_at", F.struct(*_TRACKED).alias("state"))
+        .transform(in_ranges, [F.asc("po_line_id"), F.asc("revised_at")])
+        .withColumn("before", F.lag("state").over(within_piece))
+        .where(_differs("state", "before"))
     )
-    within_day = Window.partitionBy(*_LINE_DAY).orderBy("revised_at")
-    changes = steps.withColumn("before", F.lag("state").over(within_day)).where(_differs("state", "before"))
     return (
-        changes.join(_day_context(changes), _LINE_DAY)
-        .where(F.col("before").isNotNull() | F.col("first_opens"))
+        changes.join(_piece_context(changes), _PIECE)
+        .where(known("before") | F.col("first_opens"))
         .select(
             "po_line_id",
-            (F.col("earlier_versions") + F.row_number().over(within_day)).cast("int").alias("version"),
+            (F.col("earlier_versions") + F.row_number().over(within_piece)).cast("int").alias("version"),
             "state.*",
             F.col("revised_at").alias("valid_from"),
-            F.coalesce(F.lead("revised_at").over(within_day), "next_opening").alias("valid_to"),
+            F.coalesce(F.lead("revised_at").over(within_piece), "next_opening").alias("valid_to"),
             F.datediff("state.due_on", "first_due_on").alias("slip_days"),
         )
     )
 
 
-def _day_context(changes: DataFrame) -> DataFrame:
-    """What the changes of one line and day need to know about that line's other days."""
-    by_day = Window.partitionBy("po_line_id").orderBy("day")
-    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+def _piece_context(changes: DataFrame) -> DataFrame:
+    """What the changes of one line in one range need to know about that line's other ranges."""
+    line = Window.partitionBy("po_line_id")
+    forwards = line.orderBy(RANGE)
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
     # Running backwards keeps the frame growing; Spark would rescan a shrinking one for every row.
-    later_days = Window.partitionBy("po_line_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    later = line.orderBy(F.desc(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
     n_versions = F.col("n_later_changes") + F.col("first_opens").cast("int")
     opening = F.when(F.col("first_opens"), F.col("first_at")).otherwise(F.col("second_at"))
     return (
-        changes.groupBy(*_LINE_DAY)
+        changes.groupBy(*_PIECE)
         .agg(
             F.min_by("state", "revised_at").alias("first_state"),
             F.max_by("state", "revised_at").alias("last_state"),
             F.min("revised_at").alias("first_at"),
-            F.min(F.when(F.col("before").isNotNull(), F.col("revised_at"))).alias("second_at"),
+            F.min(F.when(known("before"), F.col("revised_at"))).alias("second_at"),
             F.count("before").alias("n_later_changes"),
         )
-        .withColumn("state_before", F.lag("last_state").over(by_day))
+        .withColumn("state_before", F.lag("last_state").over(forwards))
         .withColumn("first_opens", _differs("first_state", "state_before"))
         .select(
-            *_LINE_DAY,
+            *_PIECE,
             "first_opens",
-            or_zero(F.sum(n_versions).over(earlier_days)).alias("earlier_versions"),
-            F.first("first_state.due_on").over(by_day).alias("first_due_on"),
-            F.min(opening).over(later_days).alias("next_opening"),
+            or_zero(F.sum(n_versions).over(earlier)).alias("earlier_versions"),
+            F.first("first_state.due_on").over(forwards).alias("first_due_on"),
+            F.min(opening).over(later).alias("next_opening"),
         )
     )
 
 
-def _differs(state: str, before: str):
+def _differs(state: str, before: str) -> Column:
     return ~F.col(state).eqNullSafe(F.col(before))

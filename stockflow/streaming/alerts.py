@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import known
+from stockflow.operators.ordering import with_key_total_before
 from stockflow.operators.rows import stack
-from stockflow.operators.series import with_event_balance
 from stockflow.storage.stored_table import Notes, StoredTable
-from stockflow.storage.workspace import cached
 from stockflow.streaming.job import StreamJob, lacks_batch
 
 # The partitions of the job's one table, which all change in the same commit.
@@ -81,26 +80,20 @@ class StockoutAlertStream(StreamJob):
         micros = F.unix_micros("loaded_at")
         rows = rows.withColumn("kind", F.when(micros < settled, _STRAGGLER).when(micros >= before, _WAITING))
         due = rows.where(F.col("kind").isNull()).distinct()
-        # A stored balance enters as one more step, at the time of the last one it includes.
+        # A stored balance has no time, so it comes before all steps of its SKU.
         entries = stack(due, state.read([_BALANCE])) if state.exists else due
-        steps = entries.groupBy("sku", "loaded_at").agg(
-            F.sum("change").alias("change"), (F.count("kind") == 0).alias("is_new")
+        steps = (
+            entries.groupBy("sku", "loaded_at")
+            .agg(F.sum("change").alias("change"))
+            .transform(with_key_total_before, "sku", [F.asc_nulls_first("loaded_at")], "change", "stock_before")
         )
-        with cached(steps):
-            written = stack(rows.where(known("kind")), _balances(steps), _alerts(steps))
-            state.replace_partitions(written, [_BALANCE, _WAITING], {**notes, "settled": before})
-
-
-def _balances(steps: DataFrame) -> DataFrame:
-    totals = steps.groupBy("sku").agg(F.max("loaded_at").alias("loaded_at"), F.sum("change").alias("change"))
-    return totals.withColumn("kind", F.lit(_BALANCE))
+        balances = steps.groupBy("sku").agg(F.sum("change").alias("change")).withColumn("kind", F.lit(_BALANCE))
+        written = stack(rows.where(known("kind")), balances, _alerts(steps))
+        state.replace_partitions(written, [_BALANCE, _WAITING], {**notes, "settled": before})
 
 
 def _alerts(steps: DataFrame) -> DataFrame:
-    in_stock, was_in_stock = F.col("stock") > 0, F.col("stock") > F.col("change")
-    alert = F.when(in_stock, "in_stock").otherwise("out_of_stock")
-    return (
-        with_event_balance(steps, "sku", "loaded_at", "change", "stock")
-        .where(F.col("is_new") & (in_stock != was_in_stock))
-        .select("sku", "loaded_at", alert.alias("alert"), "stock", F.lit(_ALERT).alias("kind"))
-    )
+    stock = F.col("stock_before") + F.col("change")
+    alert = F.when(stock > 0, "in_stock").otherwise("out_of_stock")
+    crossings = steps.where(known("loaded_at") & ((stock > 0) != (F.col("stock_before") > 0)))
+    return crossings.select("sku", "loaded_at", alert.alias("alert"), stock.alias("stock"), F.lit(_ALERT).alias("kind"))

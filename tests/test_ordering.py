@@ -9,21 +9,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stockflow import sort_by_keys, with_row_index, write_sorted
-from stockflow.operators.ordering import with_totals_before
+from stockflow.operators.ordering import with_key_total_before, with_totals_before
 from stockflow.operators.queries import clean_monthly_table, key_sort
 from stockflow.operators.schema import SchemaMismatch
-from tests.support import column, frame, physical_plan, rows
+from tests.support import assert_rows, column, frame, physical_plan, rows
 
-
-@pytest.fixture(scope="module", autouse=True)
-def many_ranges(spark):
-    """Keep Spark from merging these small tables into one range, which would hide every border."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 def nulls_last(values):
@@ -82,6 +77,14 @@ def test_totals_before_run_across_ranges(spark):
     assert grand_totals == {"before": sum(amounts), "ids": sum(range(201))}
 
 
+def test_a_hot_keys_running_total_is_spread_over_tasks_and_equals_one_window(spark):
+    events = spark.range(4000).selectExpr("if(id % 4 = 0, id % 40, 20) AS sku", "id", "id % 7 - 3 AS qty")
+    earlier = Window.partitionBy("sku").orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    result = with_key_total_before(events, "sku", [F.desc("id")], "qty", "before")
+    assert_rows(result, rows(events.withColumn("before", F.sum("qty").over(earlier)).fillna(0)))
+    assert max(column(result.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("before")), "n")) < 2000
+
+
 def test_sorted_files_keep_the_order_by_name(spark, awkward_dir, tmp_path):
     returned = rows(key_sort(spark, awkward_dir, store=str(tmp_path / "sorted")))
     files = sorted((tmp_path / "sorted").glob("*.parquet"))

@@ -184,6 +184,10 @@ def _column_types(snapshot: Snapshot) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in StructType.fromJson(snapshot.schema)}
 
 
-def id_blocks(column: str, block_size: int = 1_000_000, partitions: int = 4096) -> Column:
-    """A partitioning for ids handed out in sequence: neighbours share a partition, so a load touches few."""
-    return F.pmod(F.floor(F.col(column) / block_size), F.lit(partitions))
+def id_blocks(column: str) -> Column:
+    """A partitioning for ids handed out in sequence: neighbours share a partition, so a load touches few.
+
+    Blocks widen as ids grow, which gives 4 partitions for a million ids and about 4,000 for a million million.
+    Larger ids start over in the same 4,096.
+    """
+    return F.floor(F.sqrt(F.abs(F.col(column).cast("double"))) / 256) % 4096

@@ -36,7 +36,8 @@ def monthly_demand(lines: DataFrame, since: date | None, through: date) -> DataF
 def forecast_demand(lines: DataFrame, catalog: DataFrame, as_of: date, months: Sequence[date]) -> DataFrame:
     """The expected demand of every SKU that has had any, in each of ``months``, learned from complete months only.
 
-    ``baseline`` is the mean of the last three of those months, which is what a planner without a model would use.
+    ``variance`` is that of the actual demand around the ``forecast``. ``baseline`` is the mean of the last three
+    complete months, which is what a planner without a model would use.
     """
     through = last_month_end(as_of)
     is_latest = F.col("month") == first_of_month(through)
@@ -47,12 +48,14 @@ def forecast_demand(lines: DataFrame, catalog: DataFrame, as_of: date, months: S
         .withColumn("seasons", F.when(is_latest, F.col("seasons")))
         .withColumns({name: trailing_level("qty", span) for name, span in _LEVELS.items()})
     )
-    level = sum(weight * F.col(name) for name, weight in _fit_blend(history).items())
+    blend, dispersion = _fit_blend(history)
+    level = sum(weight * F.col(name) for name, weight in blend.items())
     return (
         history.withColumn("baseline", F.sum("qty").over(recent) / _BASELINE_MONTHS)
         .where(is_latest)
         .withColumn("month", F.explode(F.lit(list(months))))
         .select("sku", "month", F.round(at_least_zero(level) * season_of("month"), 6).alias("forecast"), "baseline")
+        .withColumn("variance", F.col("forecast") * dispersion)
     )
 
 
@@ -68,8 +71,8 @@ def forecast_with_actuals(lines: DataFrame, catalog: DataFrame, as_of: date, hor
     )
 
 
-def _fit_blend(history: DataFrame) -> dict[str, float]:
-    """Weighted least squares from one row of sums. A slight pull to equal shares decides where history cannot."""
+def _fit_blend(history: DataFrame) -> tuple[dict[str, float], float]:
+    """Each level's weight, and the squared error per unit forecast, by weighted least squares on one row of sums."""
     by_month = Window.partitionBy("sku").orderBy("month")
     outcome = F.struct(F.col("qty").alias("outcome"), "season")
     following = F.array(*(F.lead(outcome, ahead).over(by_month) for ahead in range(1, _TRAINING_HORIZON + 1)))
@@ -77,10 +80,13 @@ def _fit_blend(history: DataFrame) -> dict[str, float]:
     features = [F.col(name) * F.col("season") for name in _LEVELS]
     # The variance of counts grows with their mean, so without weights only the best sellers would be fitted.
     weight = 1 / (1 + features[-1])
-    gram, moments = examples.agg(
+    gram, moments, squares, n_examples = examples.agg(
         F.array(*(F.array(*(total(weight * left * right) for right in features)) for left in features)),
         F.array(*(total(weight * feature * F.col("outcome")) for feature in features)),
+        total(weight * F.col("outcome") ** 2),
+        F.count("*"),
     ).first()
-    size = len(_LEVELS)
-    blend = np.linalg.solve(np.array(gram) + np.eye(size), np.array(moments) + 1 / size)
-    return dict(zip(_LEVELS, blend.tolist()))
+    # A slight pull towards equal weights decides where history cannot.
+    blend = np.linalg.solve(np.add(gram, np.eye(len(_LEVELS))), np.add(moments, 1 / len(_LEVELS)))
+    error = max(float(squares - 2 * blend @ moments + blend @ gram @ blend), 0.0)
+    return dict(zip(_LEVELS, blend.tolist())), error / max(n_examples, 1)

@@ -1,6 +1,6 @@
 """Choose the coming months' purchases for all SKUs together, so as to lose the least margin within a monthly budget.
 
-Every pack that would prevent lost sales has a cost, a margin it saves, and a last month in which it can be ordered.
+Every pack that would prevent lost sales has a cost, a margin it is expected to save, and a last month to order it in.
 It can be paid from the budget of that month or any earlier one. If packs could be divided, the best plan would take
 them in order of margin per money spent and pay each as late as possible, leaving the early budgets to urgent needs.
 What a pack finds left of each budget then follows from running totals in that order, so one distributed sort solves
@@ -9,6 +9,7 @@ the whole problem. Keeping to whole packs gives up at most one pack per month ag
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
@@ -25,12 +26,14 @@ from stockflow.operators.ordering import with_totals_before
 from stockflow.operators.rows import once
 from stockflow.operators.series import running_total
 from stockflow.periods import complete_months, first_of_month
-from stockflow.purchasing.reorder import pack_size, packs_to_cover
+from stockflow.purchasing.reorder import SAFETY_FACTOR, pack_size, packs_to_cover
 from stockflow.sources.movements import received
 from stockflow.storage.workspace import checkpoint
 
 # Demand is forecast this far beyond the last order month, for orders with long lead times to serve.
 _LOOKAHEAD_MONTHS = 6
+# The packs that a SKU needs in a month are valued in up to this many lots, so a best seller gets no row per pack.
+_LOTS_PER_MONTH = 8
 
 
 def buying_plan(
@@ -67,48 +70,65 @@ def usual_monthly_spend(receipts: DataFrame, as_of: date, months: int = 12) -> D
     return lots.agg(at_least_zero(F.sum(F.col("qty") * F.col("unit_cost")) / months).cast(MONEY)).first()[0]
 
 
-def wanted_packs(outlook: DataFrame, catalog: DataFrame, order_months: Sequence[date]) -> DataFrame:
-    """The ``packs`` that would fill each SKU's shortfalls, with their ``pack_cost``, ``pack_margin`` and ``order_by``.
+def wanted_packs(
+    outlook: DataFrame, catalog: DataFrame, order_months: Sequence[date], safety_factor: float = SAFETY_FACTOR
+) -> DataFrame:
+    """Lots of ``packs`` that would keep each SKU in stock, with their ``pack_cost``, ``pack_margin`` and ``order_by``.
 
-    ``outlook`` has each SKU's opening ``stock``, and its ``forecast`` and ``planned`` arrivals per ``month``. What is
-    left of a pack serves later months, so only a SKU's very last pack is partly used; it gets a row of its own.
+    ``outlook`` has each SKU's opening ``stock``, and its ``forecast``, that forecast's ``variance`` and its ``planned``
+    arrivals per ``month``. Packs are wanted up to a safety stock. Each further pack is less likely to sell, and
+    ``pack_margin`` counts only the units expected to, so sure sales are funded before anyone's safety stock.
     """
-    buyable = (
-        (F.col("lead_days") >= 0) & (F.col("standard_cost") > 0) & (F.col("list_price") > F.col("standard_cost"))
-    )
-    terms = catalog.where(buyable).select(
-        "sku", "lead_days", pack_size().alias("pack_size"), "standard_cost", "list_price"
-    )
-    by_month = Window.partitionBy("sku").orderBy("month")
-    packs_so_far = packs_to_cover(F.col("short_so_far"))
-    new_packs = packs_so_far - packs_to_cover(F.col("short_so_far") - F.col("shortfall"))
-    last_pack_units = F.col("short_in_all") % F.col("pack_size")
-    part_used = ((last_pack_units > 0) & (packs_so_far == packs_to_cover(F.col("short_in_all")))).cast("bigint")
-    lots = F.array(
-        F.struct((new_packs - part_used).alias("packs"), F.col("pack_size").cast("bigint").alias("units_used")),
-        F.struct(part_used.alias("packs"), last_pack_units.alias("units_used")),
-    )
-    return (
-        outlook.join(terms, "sku")
-        # Demand becomes whole units through its running total, so that slow sellers do not vanish month by month.
-        .withColumn("demand_so_far", F.round(running_total("forecast", ["sku"], "month")).cast("bigint"))
-        .withColumn("demand", F.col("demand_so_far") - or_zero(F.lag("demand_so_far").over(by_month)))
+    buyable = (F.col("lead_days") >= 0) & (F.col("standard_cost") > 0) & (F.col("list_price") > F.col("standard_cost"))
+    terms = catalog.where(buyable).withColumn("pack_size", pack_size())
+    sku = Window.partitionBy("sku")
+    by_month = sku.orderBy("month")
+    safety_stock = safety_factor * F.col("spread")
+    needs = (
+        outlook.withColumnRenamed("forecast", "demand")
+        .join(terms, "sku")
         .transform(with_lost_sales_balance, "planned")
+        .withColumn("spread", F.sqrt(running_total("variance", ["sku"], "month")))
         .where(F.col("lead_days") <= F.datediff("month", F.lit(order_months[0])))
         .withColumn("order_by", month_of(F.date_sub("month", F.col("lead_days"))))
         .where(F.col("order_by") <= order_months[-1])
-        .withColumn("short_so_far", running_total("shortfall", ["sku"], "month"))
-        .withColumn("short_in_all", F.max("short_so_far").over(Window.partitionBy("sku")))
-        .where(new_packs > 0)
-        .select(*terms.columns, "month", "order_by", F.inline(lots))
-        .where(F.col("packs") > 0)
+        # Demand beyond supply, summed over the months that an order can reach; negative while stock is left.
+        .withColumn("gap", running_total("shortfall", ["sku"], "month") - F.col("closing"))
+        .withColumn("packs_so_far", F.max(packs_to_cover(F.col("gap") + safety_stock)).over(by_month))
         .withColumns(
             {
-                "pack_cost": (F.col("pack_size") * F.col("standard_cost")).cast(MONEY),
-                "pack_margin": (F.col("units_used") * (F.col("list_price") - F.col("standard_cost"))).cast(MONEY),
+                "packs_before": or_zero(F.lag("packs_so_far").over(by_month)),
+                "gap": F.max("gap").over(sku),
+                "spread": F.max("spread").over(sku),
             }
         )
     )
+    new_packs = F.col("packs_so_far") - F.col("packs_before")
+    lot_size = F.ceil(new_packs / _LOTS_PER_MONTH)
+    sold = _expected_loss(F.col("first_pack")) - _expected_loss(F.col("first_pack") + F.col("packs"))
+    return (
+        needs.where(new_packs > 0)
+        .withColumn("first_pack", F.explode(F.sequence("packs_before", F.col("packs_so_far") - 1, lot_size)))
+        .withColumn("packs", F.least(lot_size, F.col("packs_so_far") - F.col("first_pack")))
+        .select(
+            "sku",
+            "first_pack",
+            "order_by",
+            "packs",
+            (F.col("pack_size") * F.col("standard_cost")).cast(MONEY).alias("pack_cost"),
+            (sold / F.col("packs") * (F.col("list_price") - F.col("standard_cost"))).cast(MONEY).alias("pack_margin"),
+            "lead_days",
+            "pack_size",
+        )
+        .where(F.col("pack_margin") > 0)
+    )
+
+
+def _expected_loss(packs: Column) -> Column:
+    """The units still lost after buying ``packs``, if the true gap is logistic around ``gap`` with this ``spread``."""
+    uncovered = F.col("gap") - packs * F.col("pack_size")
+    scale = F.col("spread") * (math.sqrt(3) / math.pi)
+    return at_least_zero(uncovered) + or_zero(scale * F.log1p(F.exp(-ratio(F.abs(uncovered), scale))))
 
 
 def fund(wanted: DataFrame, budgets: Mapping[date, Decimal]) -> DataFrame:
@@ -116,7 +136,7 @@ def fund(wanted: DataFrame, budgets: Mapping[date, Decimal]) -> DataFrame:
     months = sorted(budgets)
     cost = (F.col("packs") * F.col("pack_cost")).cast(MONEY)
     due = {f"due_{at}": or_zero(F.when(F.col("order_by") == month, cost)) for at, month in enumerate(months)}
-    priority = [F.desc(ratio("pack_margin", "pack_cost")), F.asc("sku"), F.asc("month"), F.desc("units_used")]
+    priority = [F.desc(ratio("pack_margin", "pack_cost")), F.asc("sku"), F.asc("first_pack")]
     rows, _ = with_totals_before(wanted.withColumns(due), priority, {f"better_{name}": name for name in due})
 
     # From the last month back: better packs are paid first, and what a budget cannot pay moves a month earlier.

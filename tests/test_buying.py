@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from stockflow.purchasing.buying import fund, wanted_packs
@@ -14,35 +15,48 @@ from stockflow.sources.tables import read_table
 from tests.support import assert_rows, column, day, frame, source
 
 MONTHS = [day("2025-11-01"), day("2025-12-01"), day("2026-01-01"), day("2026-02-01")]
+OUTLOOK = "sku STRING, month DATE, stock BIGINT, forecast DOUBLE, variance DOUBLE, planned BIGINT"
 WANTED = (
-    "sku STRING, month DATE, order_by DATE, packs BIGINT, pack_cost DECIMAL(38,2), pack_margin DECIMAL(38,2), "
-    "lead_days INT, pack_size INT, units_used BIGINT"
+    "sku STRING, first_pack BIGINT, order_by DATE, packs BIGINT, pack_cost DECIMAL(38,2), pack_margin DECIMAL(38,2), "
+    "lead_days INT, pack_size INT"
 )
 
 
 def test_packs_are_wanted_only_for_shortfalls_that_an_order_can_still_reach(spark):
-    outlook = frame(
-        spark,
-        "sku STRING, month DATE, stock BIGINT, forecast DOUBLE, planned BIGINT",
-        *((sku, month, 4, 9.6, planned) for sku in ("A", "loser") for month, planned in zip(MONTHS, [0, 0, 7, 0])),
-    )
+    months = list(zip(MONTHS, [10.0, 9.0, 10.0, 9.0], [0, 0, 7, 0]))
+    certain = [(sku, month, 4, demand, 0.0, planned) for sku in ("A", "loser") for month, demand, planned in months]
     terms = {"lead_days": 30, "pack_size": 6, "standard_cost": 2}
     catalog = source(
         spark, "sku_catalog", {"sku": "A", "list_price": 5, **terms}, {"sku": "loser", "list_price": 1, **terms}
     )
-    # Demand is 10, 9, 10 and 9 units. November's shortfall cannot be helped; the others are 9, 3 and 9.
+    # November's shortfall cannot be helped. The others are 9, 3 and 9 units, so half of the fourth pack is left.
     assert_rows(
-        wanted_packs(outlook, catalog, MONTHS[:3]).select("month", "order_by", "packs", "pack_cost", "pack_margin"),
-        [(MONTHS[1], MONTHS[0], 2, 12, 18), (MONTHS[3], MONTHS[2], 1, 12, 18), (MONTHS[3], MONTHS[2], 1, 12, 9)],
+        wanted_packs(frame(spark, OUTLOOK, *certain), catalog, MONTHS[:3]).drop("lead_days", "pack_size"),
+        [
+            ("A", 0, MONTHS[0], 1, 12, 18),
+            ("A", 1, MONTHS[0], 1, 12, 18),
+            ("A", 2, MONTHS[2], 1, 12, 18),
+            ("A", 3, MONTHS[2], 1, 12, 9),
+        ],
     )
 
 
+def test_packs_are_valued_at_what_they_sell_on_average_when_demand_is_uncertain(spark):
+    outlook = frame(spark, OUTLOOK, ("A", MONTHS[0], 700, 1000.0, 200.0**2, 0))
+    terms = {"sku": "A", "lead_days": 0, "pack_size": 10, "standard_cost": 2, "list_price": 3}
+    lots = wanted_packs(outlook, source(spark, "sku_catalog", terms), MONTHS).orderBy("first_pack").collect()
+    gaps = np.random.default_rng(1).normal(300, 200, 100_000)
+    simulated = [np.clip(gaps - 10 * lot.first_pack, 0, 10 * lot.packs).mean() / lot.packs for lot in lots]
+    assert sum(lot.packs for lot in lots) == (300 + 1.65 * 200) / 10
+    assert [float(lot.pack_margin) for lot in lots] == pytest.approx(simulated, abs=0.3)
+
+
 def test_a_rewarding_late_need_spills_into_an_earlier_budget_ahead_of_a_poor_urgent_one(spark):
     wanted = frame(
         spark,
         WANTED,
-        ("good", MONTHS[2], MONTHS[1], 13, 10, 30, 30, 2, 2),
-        ("poor", MONTHS[1], MONTHS[0], 20, 10, 5, 0, 1, 1),
+        ("good", 0, MONTHS[1], 13, 10, 30, 30, 2),
+        ("poor", 0, MONTHS[0], 20, 10, 5, 0, 1),
     )
     assert_rows(
         fund(wanted, dict.fromkeys(MONTHS[:2], Decimal(100))),
@@ -66,7 +80,7 @@ def test_the_plan_is_the_best_for_equal_packs_and_otherwise_within_a_pack_per_mo
         return sum(margin for (_, _, margin), at in zip(packs, choice) if at is not None) if fits else 0
 
     best = max(map(margin_of, itertools.product(*([None, *range(last + 1)] for last, _, _ in packs))))
-    wanted = [(str(sku), MONTHS[3], MONTHS[last], 1, *money, 0, 1, 1) for sku, (last, *money) in enumerate(packs)]
+    wanted = [(str(sku), 0, MONTHS[last], 1, *money, 0, 1) for sku, (last, *money) in enumerate(packs)]
     saved = sum(column(fund(frame(spark, WANTED, *wanted), dict(zip(MONTHS, map(Decimal, budgets)))), "margin_saved"))
     allowance = 0 if len(costs) == 1 else len(budgets) * max(margin for _, _, margin in packs)
     assert best - allowance <= saved <= best

@@ -35,11 +35,12 @@ def sort_by_keys(table: DataFrame, keys: Sequence[str] = MONTHLY_KEY, ties: Sequ
     order = [values_of(require_field(table, name)).asc_nulls_last() for name in (*keys, *ties)]
     if not order:
         return table
-    # With the input partition as its last key, a run of equal rows is spread over as many ranges as it needs.
+    # With the input partition as its last key, a run of equal rows is spread over as many ranges as it needs. The
+    # order of arrival may differ when a task is run again, so it must not decide a range. Both steps share one shuffle.
     return (
         table.withColumns({"_source": F.spark_partition_id(), "_arrival": F.monotonically_increasing_id()})
         .repartitionByRange(*order, "_source")
-        .sortWithinPartitions(*order, "_arrival")
+        .orderBy(*order, "_source", "_arrival")
         .drop("_source", "_arrival")
     )
 

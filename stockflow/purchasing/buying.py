@@ -47,9 +47,9 @@ def buying_plan(
 ) -> DataFrame:
     """The orders to place on the first day of each of the next ``horizon`` months, per SKU.
 
-    Needs are forecast demand beyond stock and open orders. Goods serve from the first month that begins once their
-    lead time is over. Margin is list price less standard cost; SKUs without a margin or a lead time are not bought.
-    The budget defaults to the mean monthly value of the last twelve complete months' receipts.
+    Needs are forecast demand and a safety stock, beyond stock and open orders. Goods serve from the first month that
+    begins once their lead time is over. Margin is list price less standard cost; SKUs without a margin or a lead time
+    are not bought. The budget defaults to the mean monthly value of the last twelve complete months' receipts.
     """
     months = [first_of_month(as_of, ahead) for ahead in range(1, horizon + _LOOKAHEAD_MONTHS + 1)]
     stock = stock_ledger(receipts, lines, as_of).groupBy("sku").agg(net_change().alias("stock"))

@@ -43,6 +43,12 @@ def test_keys_sort_by_code_point_with_nulls_last_and_ties_in_input_order(spark):
     assert column(sort_by_keys(table, ties=["id"]), "id") == [6, 4, 5, 3, 2, 1, 8, 7, 0]
 
 
+def test_a_sort_takes_one_shuffle_and_a_limit_after_it_gets_the_first_rows(spark):
+    ordered = sort_by_keys(spark.range(1000).select((F.col("id") * 37 % 1000).cast("double").alias("key")), ["key"])
+    assert physical_plan(ordered).count("rangepartitioning(") == 1
+    assert rows(ordered.limit(300).agg(F.max("key"))) == [(299,)]
+
+
 def test_nan_ties_with_null(spark):
     table = frame(spark, "id INT, rate DOUBLE", (3, math.nan), (2, None), (1, math.nan), (4, math.inf))
     assert column(sort_by_keys(table, ["rate"], ["id"]), "id") == [4, 1, 2, 3]

@@ -83,7 +83,8 @@ def _load(args: argparse.Namespace) -> None:
     if args.manifest:
         entries = _json_object(args.manifest.read_text(encoding="utf-8"))
         manifest = {name: args.manifest.parent / path for name, path in entries.items()}
-    batch = attempt_batch(spark, manifest, args.as_of, params=args.params, store=args.store)
+    inputs = f"{args.data} {_policy(args)}"
+    batch = attempt_batch(spark, manifest, args.as_of, params=args.params, store=args.store, inputs=inputs)
     batch.report().show(len(manifest), truncate=False)
     if batch.error is not None:
         raise SystemExit(1)

@@ -66,12 +66,14 @@ def attempt_batch(
     *,
     params: Params | None = None,
     store: str | None = None,
+    inputs: str = "",
 ) -> Batch:
     """Load entries in order until one fails, and return the error instead of raising it.
 
     ``as_of`` is bound as ``:today`` beside any further ``params``; it defaults to the local date, read once. Each
     dataset is stored under ``store`` and registered as a temporary view. One that is already there, from the same
-    SQL text and parameters, is kept rather than computed again.
+    SQL text, parameters and ``inputs``, is kept rather than computed again. ``inputs`` is any text that names what
+    else the results depend on, such as the data folder and the channel policy.
     """
     if not manifest:
         raise ValueError("the manifest names no dataset")
@@ -85,7 +87,7 @@ def attempt_batch(
     for name, path in manifest.items():
         table = StoredTable(spark, f"{store}/{name}")
         try:
-            statuses[name] = _load_entry(spark, path, params, table)
+            statuses[name] = _load_entry(spark, path, params, inputs, table)
         except Exception as failure:
             log.error("dataset %s failed in %s: %s", name, path, failure)
             statuses[name], error = FAILED, failure
@@ -105,19 +107,21 @@ def load_batch(
     *,
     params: Params | None = None,
     store: str | None = None,
+    inputs: str = "",
 ) -> Batch:
     """``attempt_batch``, raising the error of the entry that failed."""
-    batch = attempt_batch(spark, manifest, as_of, params=params, store=store)
+    batch = attempt_batch(spark, manifest, as_of, params=params, store=store, inputs=inputs)
     if batch.error is not None:
         raise batch.error
     return batch
 
 
-def _load_entry(spark: SparkSession, path: SqlFile, params: Params, table: StoredTable) -> str:
+def _load_entry(spark: SparkSession, path: SqlFile, params: Params, inputs: str, table: StoredTable) -> str:
     text = read_sql(path)
     recipe = {
         "sql_sha256": hashlib.sha256(text.encode("utf-8")).hexdigest(),
         "params": {name: repr(value) for name, value in typed_params(params).items()},
+        "inputs": inputs,
     }
     if table.notes.get("recipe") == recipe:
         return KEPT

@@ -14,7 +14,7 @@ from stockflow.operators.conform import with_channel, with_measures
 from stockflow.operators.rows import stack
 from stockflow.operators.schema import check_schema
 from stockflow.plans.datasets import DATASETS, query_datasets
-from stockflow.storage.stored_table import StoredTable
+from stockflow.storage.stored_table import Snapshot, StoredTable
 
 _KEY = ("sku", "channel", "to_channel", "month")
 _MEASURES = ("qty", "amount")
@@ -52,7 +52,7 @@ def publish(spark: SparkSession, as_of: date, folder: str) -> DataFrame:
     for name, rows in datasets.items():
         check_schema(rows, StructType.fromDDL(DATASETS[name].schema), name)
 
-    def stage_and_audit(name: str):
+    def stage_and_audit(name: str) -> Snapshot:
         staged = tables[name].stage(to_common_shape(datasets[name]))
         check_key(tables[name].rows_of(staged), DATASETS[name].key, name)
         return staged

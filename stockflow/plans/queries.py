@@ -74,7 +74,7 @@ def dataset_batch_load(
 ) -> DataFrame:
     """Load the six datasets under one as-of date, keep each as a view of its name, and report their shapes."""
     register_sources(spark, data_dir, DATASET_SOURCES, policy)
-    return load_batch(spark, manifest, as_of, store=store).report().drop("status")
+    return load_batch(spark, manifest, as_of, store=store, inputs=f"{data_dir} {policy}").report().drop("status")
 
 
 def monthly_stock_sheet(

@@ -52,7 +52,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._part = None if partition_by is None else F.coalesce(partition_by.cast("string"), F.lit("null"))
+        self._part = None if partition_by is None else _partition_name(partition_by)
 
     @property
     def exists(self) -> bool:
@@ -112,9 +112,9 @@ class StoredTable:
         self._commit(version, current, self.stage(rows), map(str, partitions), notes)
 
     def partitions_touched_by(self, rows: DataFrame) -> list[str]:
-        """The stored partitions to which some of ``rows`` belong."""
+        """The stored partitions to which some of ``rows`` belong. Rows stored without a partitioning could be any."""
         stored = self._latest()[1].folders
-        if self._part is None or not stored:
+        if self._part is None or not stored or _UNPARTITIONED in stored:
             return list(stored)
         return [part for (part,) in rows.select(self._part).distinct().collect() if part in stored]
 
@@ -176,6 +176,11 @@ class StoredTable:
         self._folder.create_text(_commit_name(version + 1), json.dumps(asdict(snapshot)))
 
 
+def _partition_name(value: Column) -> Column:
+    """Null and empty values get a name of ours, since Spark would give their folder one that matches neither."""
+    return F.coalesce(F.nullif(value.cast("string"), F.lit("")), F.lit("none"))
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:08d}.json"
 

@@ -46,7 +46,7 @@ def test_a_sql_file_runs_with_json_parameters(run, tmp_path):
     assert_rows(pq.read_table(tmp_path / "out"), [(14.0, JANUARY)])
 
 
-def test_a_load_fails_at_a_missing_file_and_then_resumes(run, tmp_path, capsys):
+def test_a_load_fails_at_a_missing_file_and_resumes_only_under_the_same_policy(run, tmp_path, capsys):
     (tmp_path / "manifest.json").write_text(json.dumps({"units": "units.sql", "skus": "skus.sql"}))
     (tmp_path / "units.sql").write_text("SELECT qty FROM shipment_lines")
     arguments = "load", "--manifest", tmp_path / "manifest.json", "--as-of", "2025-01-01", "--store", tmp_path / "store"
@@ -56,6 +56,8 @@ def test_a_load_fails_at_a_missing_file_and_then_resumes(run, tmp_path, capsys):
     (tmp_path / "skus.sql").write_text("SELECT sku FROM sku_catalog")
     run(*arguments)
     assert "kept" in capsys.readouterr().out
+    run(*arguments, "--allow", "pop-up")
+    assert "kept" not in capsys.readouterr().out
 
 
 def test_a_folder_without_tables_is_named_in_the_error(spark, tmp_path, monkeypatch):

@@ -11,6 +11,7 @@ from stockflow import with_channel, with_measures, with_month_start
 from stockflow.operators.schema import SchemaMismatch
 from tests.support import column, day, frame, rows
 
+# All of these texts, the garbled ones included, are made up for the tests.
 MONTHS = {
     "2025-10-28": "2025-10-01",
     " 2025-1-5 ": "2025-01-01",

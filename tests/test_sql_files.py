@@ -46,6 +46,7 @@ def test_date_shaped_text_that_is_no_date_is_rejected(value):
 
 
 def test_parameters_reach_spark_as_typed_data(spark):
+    # The attempt at injection is made up for the test.
     params = {"d": "2025-10-28", "n": True, "s": "x' OR '1'='1 ${env:HOME}", "unused": 1}
     result = run_sql(spark, "SELECT :d AS d, :n AS n, :s AS s, ':s' AS literal -- :absent", params)
     assert result.dtypes == [("d", "date"), ("n", "double"), ("s", "string"), ("literal", "string")]

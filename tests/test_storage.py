@@ -46,6 +46,13 @@ def test_a_merge_inserts_updates_and_deletes_and_leaves_other_partitions_alone(s
     assert_rows(before, [("same", 1), ("a/b: 100%", 2), ("gone", 3)])
 
 
+def test_a_merge_finds_the_rows_that_were_stored_without_a_partitioning(spark, table, tmp_path):
+    StoredTable(spark, str(tmp_path / "table")).replace(frame(spark, SCHEMA, ("a", 1), ("", 2)))
+    for _ in range(2):
+        table.merge(frame(spark, SCHEMA, ("", 5)), add_up)
+    assert_rows(table.read(), [("a", 1), ("", 12)])
+
+
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, table):
     table.replace(frame(spark, SCHEMA, ("a", 1)), {"load": 1})
     failing = table.read().withColumn("qty", F.raise_error("out of disk").cast("bigint"))

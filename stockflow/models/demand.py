@@ -2,7 +2,7 @@
 
 Demand is the units shipped before returns. A month's forecast is its season times a blend of the SKU's short- and
 long-run level. The blend is one regression over every SKU and past month: each past month is an origin from which
-the following ones are predicted.
+the following ones are predicted. SKUs that the catalog marks as replaced fade out, so they get weights of their own.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.columns import known
 from stockflow.functions.numbers import at_least_zero, or_zero, total
 from stockflow.models.seasons import season_of, trailing_level, with_seasons
 from stockflow.operators.rows import once
@@ -44,18 +45,21 @@ def forecast_demand(lines: DataFrame, catalog: DataFrame, as_of: date, months: S
     recent = Window.partitionBy("sku").orderBy("month").rowsBetween(1 - _BASELINE_MONTHS, Window.currentRow)
     history = (
         fill_months(monthly_demand(lines, None, through), ["sku"], through, flows=["qty"])
+        .join(catalog.select("sku", "replaced_by"), "sku", "left")
+        .select("sku", "month", "qty", known("replaced_by").alias("replaced"))
         .transform(with_seasons, catalog, "qty", F.lit(1))
+        # Only the latest month needs the whole map, and the others sort faster without it.
         .withColumn("seasons", F.when(is_latest, F.col("seasons")))
         .withColumns({name: trailing_level("qty", span) for name, span in _LEVELS.items()})
     )
-    blend, dispersion = _fit_blend(history)
-    level = sum(weight * F.col(name) for name, weight in blend.items())
+    fit = _fit_blends(history)
+    level = sum(fit[name] * F.col(name) for name in _LEVELS)
     return (
         history.withColumn("baseline", F.sum("qty").over(recent) / _BASELINE_MONTHS)
         .where(is_latest)
         .withColumn("month", F.explode(F.lit(list(months))))
-        .select("sku", "month", F.round(at_least_zero(level) * season_of("month"), 6).alias("forecast"), "baseline")
-        .withColumn("variance", F.col("forecast") * dispersion)
+        .withColumn("forecast", F.round(at_least_zero(level) * season_of("month"), 6))
+        .select("sku", "month", "forecast", (F.col("forecast") * fit["dispersion"]).alias("variance"), "baseline")
     )
 
 
@@ -71,22 +75,34 @@ def forecast_with_actuals(lines: DataFrame, catalog: DataFrame, as_of: date, hor
     )
 
 
-def _fit_blend(history: DataFrame) -> tuple[dict[str, float], float]:
-    """Each level's weight, and the squared error per unit forecast, by weighted least squares on one row of sums."""
+def _fit_blends(history: DataFrame) -> Column:
+    """The fit that applies to a row, by weighted least squares. At most two rows of sums are collected."""
     by_month = Window.partitionBy("sku").orderBy("month")
     outcome = F.struct(F.col("qty").alias("outcome"), "season")
     following = F.array(*(F.lead(outcome, ahead).over(by_month) for ahead in range(1, _TRAINING_HORIZON + 1)))
-    examples = history.withColumn("following", following).select(*_LEVELS, F.inline(F.array_compact("following")))
     features = [F.col(name) * F.col("season") for name in _LEVELS]
     # The variance of counts grows with their mean, so without weights only the best sellers would be fitted.
     weight = 1 / (1 + features[-1])
-    gram, moments, squares, n_examples = examples.agg(
-        F.array(*(F.array(*(total(weight * left * right) for right in features)) for left in features)),
-        F.array(*(total(weight * feature * F.col("outcome")) for feature in features)),
-        total(weight * F.col("outcome") ** 2),
-        F.count("*"),
-    ).first()
-    # A slight pull towards equal weights decides where history cannot.
-    blend = np.linalg.solve(np.add(gram, np.eye(len(_LEVELS))), np.add(moments, 1 / len(_LEVELS)))
-    error = max(float(squares - 2 * blend @ moments + blend @ gram @ blend), 0.0)
-    return dict(zip(_LEVELS, blend.tolist())), error / max(n_examples, 1)
+    gram = F.array(*(F.array(*(total(weight * left * right) for right in features)) for left in features))
+    groups = (
+        history.withColumn("following", following)
+        .select("replaced", *_LEVELS, F.inline_outer(F.array_compact("following")))
+        .groupBy("replaced")
+        .agg(
+            gram.alias("gram"),
+            F.array(*(total(weight * feature * F.col("outcome")) for feature in features)).alias("moments"),
+            total(weight * F.col("outcome") ** 2).alias("squares"),
+            F.count("outcome").alias("n_examples"),
+        )
+        .collect()
+    )
+    unfitted = F.struct(*(F.lit(0.0).alias(name) for name in (*_LEVELS, "dispersion")))
+    return F.coalesce(*(F.when(F.col("replaced") == sums.replaced, _solve(sums)) for sums in groups), unfitted)
+
+
+def _solve(sums: Row) -> Column:
+    """Each level's weight, and the squared error per unit forecast. A pull to equal weights settles what is open."""
+    blend = np.linalg.solve(np.add(sums.gram, np.eye(len(_LEVELS))), np.add(sums.moments, 1 / len(_LEVELS)))
+    error = sums.squares - 2 * blend @ sums.moments + blend @ sums.gram @ blend
+    fit = {**dict(zip(_LEVELS, blend)), "dispersion": max(error, 0) / max(sums.n_examples, 1)}
+    return F.struct(*(F.lit(float(value)).alias(name) for name, value in fit.items()))

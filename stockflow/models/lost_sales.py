@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.columns import known
 from stockflow.functions.numbers import MONEY, at_least_zero, or_zero, ratio, total
 from stockflow.inventory.ledger import split_by_period, stock_ledger, stock_levels
 from stockflow.models.seasons import with_seasons
@@ -18,7 +19,7 @@ _PRIOR_DAYS = 30.0
 
 
 def lost_sales(receipts: DataFrame, lines: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
-    """One row per SKU and month with days out of stock, from its launch on.
+    """One row per SKU and month with days out of stock, from its launch on and, if it was replaced, to its last sale.
 
     A day is in stock if the opening stock plus that day's receipts is above 0; judging by the closing stock would put
     the sale of the last unit among the days out. ``daily_demand`` is learned from the days in stock alone, in the
@@ -55,12 +56,14 @@ def lost_sales(receipts: DataFrame, lines: DataFrame, catalog: DataFrame, as_of:
 def _availability(receipts: DataFrame, lines: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
     """Per SKU and month: the days in and out of stock, and the units sold on each kind."""
     launched = F.coalesce(F.col("day") >= F.col("launched_on"), F.lit(True))
-    since_launch = (
+    last_sale = F.max(F.when(F.col("sold") > 0, F.col("day"))).over(Window.partitionBy("sku"))
+    on_offer = (
         stock_levels(stock_ledger(receipts, lines, as_of), as_of)
-        .join(catalog.select("sku", "launched_on", "list_price"), "sku", "left")
+        .join(catalog.select("sku", "launched_on", "replaced_by", "list_price"), "sku", "left")
         .withColumns(
             {
                 "day": F.greatest("day", "launched_on"),
+                "until": F.least("until", F.when(known("replaced_by"), last_sale)),
                 **{flow: or_zero(F.when(launched, F.col(flow))) for flow in ("shipped", "sold")},
             }
         )
@@ -69,7 +72,7 @@ def _availability(receipts: DataFrame, lines: DataFrame, catalog: DataFrame, as_
     first_day_in_stock = F.col("stock") + F.col("shipped") > 0
     days_in_stock = first_day_in_stock.cast("int") + or_zero(F.when(F.col("stock") > 0, F.col("n_days") - 1))
     return (
-        split_by_period(since_launch, "month")
+        split_by_period(on_offer, "month")
         .groupBy("sku", "list_price", "month")
         .agg(
             F.sum(days_in_stock).cast("int").alias("days_in_stock"),

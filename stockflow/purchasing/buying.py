@@ -48,8 +48,8 @@ def buying_plan(
     """The orders to place on the first day of each of the next ``horizon`` months, per SKU.
 
     Needs are forecast demand and a safety stock, beyond stock and open orders. Goods serve from the first month that
-    begins once their lead time is over. Margin is list price less standard cost; SKUs without a margin or a lead time
-    are not bought. The budget defaults to the mean monthly value of the last twelve complete months' receipts.
+    begins once their lead time is over. Margin is list price less standard cost. SKUs that are replaced, or lack a
+    margin or a lead time, are not bought. The budget defaults to the mean monthly value of the last year's receipts.
     """
     months = [first_of_month(as_of, ahead) for ahead in range(1, horizon + _LOOKAHEAD_MONTHS + 1)]
     stock = stock_ledger(receipts, lines, as_of).groupBy("sku").agg(net_change().alias("stock"))
@@ -80,7 +80,7 @@ def wanted_packs(
     ``pack_margin`` counts only the units expected to, so sure sales are funded before anyone's safety stock.
     """
     buyable = (F.col("lead_days") >= 0) & (F.col("standard_cost") > 0) & (F.col("list_price") > F.col("standard_cost"))
-    terms = catalog.where(buyable).withColumn("pack_size", pack_size())
+    terms = catalog.where(buyable & F.col("replaced_by").isNull()).withColumn("pack_size", pack_size())
     sku = Window.partitionBy("sku")
     by_month = sku.orderBy("month")
     safety_stock = safety_factor * F.col("spread")
@@ -137,7 +137,8 @@ def fund(wanted: DataFrame, budgets: Mapping[date, Decimal]) -> DataFrame:
     cost = (F.col("packs") * F.col("pack_cost")).cast(MONEY)
     due = {f"due_{at}": or_zero(F.when(F.col("order_by") == month, cost)) for at, month in enumerate(months)}
     priority = [F.desc(ratio("pack_margin", "pack_cost")), F.asc("sku"), F.asc("first_pack")]
-    rows, _ = with_totals_before(wanted.withColumns(due), priority, {f"better_{name}": name for name in due})
+    affordable = wanted.where(F.col("pack_cost") <= max(budgets.values()))
+    rows, _ = with_totals_before(affordable.withColumns(due), priority, {f"better_{name}": name for name in due})
 
     # From the last month back: better packs are paid first, and what a budget cannot pay moves a month earlier.
     rows = rows.withColumns({"better_unpaid": F.lit(0), "unpaid": F.lit(0)})

@@ -24,11 +24,10 @@ WANTED = (
 
 def test_packs_are_wanted_only_for_shortfalls_that_an_order_can_still_reach(spark):
     months = list(zip(MONTHS, [10.0, 9.0, 10.0, 9.0], [0, 0, 7, 0]))
-    certain = [(sku, month, 4, demand, 0.0, planned) for sku in ("A", "loser") for month, demand, planned in months]
-    terms = {"lead_days": 30, "pack_size": 6, "standard_cost": 2}
-    catalog = source(
-        spark, "sku_catalog", {"sku": "A", "list_price": 5, **terms}, {"sku": "loser", "list_price": 1, **terms}
-    )
+    skus = {"A": {}, "sold at a loss": {"list_price": 1}, "retired": {"replaced_by": "A"}}
+    certain = [(sku, month, 4, demand, 0.0, planned) for sku in skus for month, demand, planned in months]
+    terms = {"lead_days": 30, "pack_size": 6, "standard_cost": 2, "list_price": 5}
+    catalog = source(spark, "sku_catalog", *({"sku": sku, **terms, **special} for sku, special in skus.items()))
     # November's shortfall cannot be helped. The others are 9, 3 and 9 units, so half of the fourth pack is left.
     assert_rows(
         wanted_packs(frame(spark, OUTLOOK, *certain), catalog, MONTHS[:3]).drop("lead_days", "pack_size"),
@@ -68,6 +67,11 @@ def test_a_rewarding_late_need_spills_into_an_earlier_budget_ahead_of_a_poor_urg
     )
 
 
+def test_a_pack_that_no_budget_can_pay_does_not_block_the_others(spark):
+    wanted = frame(spark, WANTED, ("dear", 0, MONTHS[0], 1, 101, 900, 0, 1), ("cheap", 0, MONTHS[0], 1, 100, 1, 0, 1))
+    assert column(fund(wanted, {MONTHS[0]: Decimal(100)}), "sku") == ["cheap"]
+
+
 @pytest.mark.parametrize(("seed", "costs"), [(1, [10]), (2, [10]), (3, [4, 7, 9])])
 def test_the_plan_is_the_best_for_equal_packs_and_otherwise_within_a_pack_per_month_of_it(spark, seed, costs):
     dice = random.Random(seed)

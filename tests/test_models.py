@@ -186,6 +186,17 @@ def test_lost_sales_are_the_usual_pace_over_the_days_out(spark):
     )
 
 
+def test_a_replaced_sku_loses_nothing_after_its_last_sale(spark):
+    skus = {"current": None, "retired": "current"}
+    estimate = lost_sales(
+        source(spark, "goods_receipts", *({"sku": sku, "received_on": "2025-01-01", "qty": 5} for sku in skus)),
+        source(spark, "shipment_lines", *({"sku": sku, "shipped_at": "2025-01-10", "qty": 5} for sku in skus)),
+        source(spark, "sku_catalog", *({"sku": sku, "replaced_by": successor} for sku, successor in skus.items())),
+        day("2025-01-30"),
+    )
+    assert_rows(estimate.select("sku", "days_out", "lost_qty"), [("current", 20, 10.0)])
+
+
 def test_lost_sales_recover_the_seasonal_demand_that_stockouts_hid(spark):
     dice = np.random.default_rng(3)
     lines, receipts, hidden = [], [], 0

@@ -9,45 +9,29 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.numbers import total
 from stockflow.operators.iteration import repeat_until_stable
+from stockflow.operators.lookup import lookup
 from stockflow.operators.rows import once, stack
 from stockflow.sources.movements import shipped
 from stockflow.storage.workspace import materialize
 
-_LEVELS_PER_PLAN = 8
-
 
 def basic_demand(components: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
     """Each basic SKU's monthly units: ``direct_qty`` on lines of its own, and ``kit_qty`` inside kits.
 
     Monthly totals are handed down one level at a time and summed after each, so the work grows with the list of
-    components, and not with the number of paths through it. The joins are of kinds that adaptive execution can split,
-    should one kit or component make up much of that list.
+    components, and not with the number of paths through it.
     """
-    sales = materialize(
-        once(shipped(lines, through=as_of), "line_id", "sku", "month", "qty")
-        .groupBy("sku", "month")
-        .agg(F.sum("qty").alias("qty")),
-        "monthly-sales",
-    )
     contents, depth = kit_contents(components)
-    kits = contents.select("sku").distinct()
-    # A basic SKU contains itself once, so what has reached it simply waits there for the deeper levels.
-    basics = contents.select(F.col("component").alias("sku")).distinct().join(kits, "sku", "left_anti")
-    steps = materialize(stack(contents, basics.withColumns({"component": F.col("sku"), "units": F.lit(1)})), "kits")
-    in_kits = sales.join(kits, "sku", "left_semi")
-    for level in range(1, depth + 1):
-        in_kits = (
-            in_kits.join(steps, "sku")
-            .groupBy(F.col("component").alias("sku"), "month")
-            .agg(F.sum(F.col("qty") * F.col("units")).alias("qty"))
-        )
-        if level % _LEVELS_PER_PLAN == 0:
-            in_kits = materialize(in_kits, "kit-demand")
-    direct = sales.join(kits, "sku", "left_anti")
+    sales = once(shipped(lines, through=as_of), "line_id", "sku", "month", "qty")
+    levels = [materialize(sales.groupBy("sku", "month").agg(F.sum("qty").alias("qty")), "monthly-sales")]
+    for _ in range(depth):
+        levels.append(materialize(_hand_down(levels[-1], contents), "kit-demand"))
+    is_direct = F.col("level") == 0
     return (
-        stack(direct.withColumnRenamed("qty", "direct_qty"), in_kits.withColumnRenamed("qty", "kit_qty"))
+        stack(*(demand.withColumn("level", F.lit(level)) for level, demand in enumerate(levels)))
         .groupBy("sku", "month")
-        .agg(total("direct_qty").alias("direct_qty"), total("kit_qty").alias("kit_qty"))
+        .agg(total("qty", where=is_direct).alias("direct_qty"), total("qty", where=~is_direct).alias("kit_qty"))
+        .join(contents.select("sku").distinct(), "sku", "left_anti")
     )
 
 
@@ -64,8 +48,24 @@ def kit_contents(components: DataFrame) -> tuple[DataFrame, int]:
         .agg(F.max("qty").alias("units"))
     )
     endless, depth = repeat_until_stable(listed.select("sku", "component"), _peel)
-    return listed.join(endless.select("sku").distinct(), "sku", "left_anti"), depth
+    finite = _flag_kits(listed, "sku", among=endless).where(F.col("is_kit").isNull()).drop("is_kit")
+    return materialize(finite, "kits"), depth
+
+
+def _hand_down(demand: DataFrame, contents: DataFrame) -> DataFrame:
+    """The monthly demand for components that follows from the monthly demand for their kits."""
+    return (
+        lookup(contents, demand, "sku")
+        .where(F.col("month").isNotNull())
+        .groupBy(F.col("component").alias("sku"), "month")
+        .agg(F.sum(F.col("qty") * F.col("units")).alias("qty"))
+    )
 
 
 def _peel(entries: DataFrame) -> DataFrame:
-    return entries.join(entries.select(F.col("sku").alias("component")).distinct(), "component", "left_semi")
+    return _flag_kits(entries, "component", among=entries).where(F.col("is_kit")).drop("is_kit")
+
+
+def _flag_kits(entries: DataFrame, column: str, among: DataFrame) -> DataFrame:
+    """Add ``is_kit``: true if the SKU in ``column`` has entries ``among`` the given ones, otherwise null."""
+    return lookup(entries, among.select(F.col("sku").alias(column), F.lit(True).alias("is_kit")).distinct(), column)

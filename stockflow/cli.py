@@ -11,9 +11,10 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.functions.channels import ALLOWED_CHANNELS, EXCLUDED_CHANNELS, ChannelPolicy
+from stockflow.functions.sql import register_sql_functions
 from stockflow.plans.batch_load import attempt_batch
 from stockflow.plans.current_plan import CurrentPlanTable
 from stockflow.plans.datasets import DATASET_SOURCES, MANIFEST
@@ -70,15 +71,13 @@ def _run(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     """Run a SQL file on the source tables. The as-of date is bound as :today."""
-    spark = build_session()
-    register_sources(spark, args.data, policy=_policy(args))
+    spark = _sql_session(args)
     _deliver(run_sql_file(spark, args.file, {"today": _as_of(args).isoformat(), **args.params}), args.out)
 
 
 def _load(args: argparse.Namespace) -> None:
     """Load a manifest of SQL files, or resume a load that stopped."""
-    spark = build_session()
-    register_sources(spark, args.data, policy=_policy(args))
+    spark = _sql_session(args)
     manifest = MANIFEST
     if args.manifest:
         entries = _json_object(args.manifest.read_text(encoding="utf-8"))
@@ -124,6 +123,16 @@ def _stream(args: argparse.Namespace) -> None:
         _deliver(result, args.out)
 
 
+def _sql_session(args: argparse.Namespace) -> SparkSession:
+    """A session for the user's own SQL, which sees Spark's catalog and the tables of any data folder."""
+    spark = build_session()
+    if args.data:
+        register_sources(spark, args.data, policy=_policy(args))
+    else:
+        register_sql_functions(spark, _policy(args))
+    return spark
+
+
 def _as_of(args: argparse.Namespace) -> date:
     return args.as_of or date.today()
 
@@ -167,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **shared[option])
         return subparser
 
-    sources = ("--data", "--allow", "--exclude")
+    policy = ("--allow", "--exclude")
+    sources = ("--data", *policy)
     command(_list)
 
     run = command(_run, *sources, "--as-of", "--out")
@@ -176,10 +186,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--dates", nargs="+", **day, help="the as-of dates of a backfill")
     run.add_argument("--monthly-budget", type=Decimal, help="the buying budget of a purchase plan")
 
-    command(_sql, *sources, "--as-of", "--params", "--out").add_argument("file", type=Path)
+    sql = command(_sql, *policy, "--as-of", "--params", "--out")
+    sql.add_argument("file", type=Path)
 
-    load = command(_load, *sources, "--as-of", "--params", "--store")
+    load = command(_load, *policy, "--as-of", "--params", "--store")
     load.add_argument("--manifest", type=Path, help="JSON object of dataset names and SQL files (default: the six)")
+    for with_own_sql in (sql, load):
+        with_own_sql.add_argument("--data", help="folder of the source tables (default: only Spark's catalog)")
 
     command(_publish, *sources, "--as-of", "--store", "--out")
 

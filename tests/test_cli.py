@@ -46,6 +46,14 @@ def test_a_sql_file_runs_with_json_parameters(run, tmp_path):
     assert_rows(pq.read_table(tmp_path / "out"), [(14.0, JANUARY)])
 
 
+def test_sql_on_catalog_tables_needs_no_data_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockflow.cli.build_session", lambda: spark)
+    spark.sql("SELECT explode(array(' Retail ', 'others')) AS channel").createOrReplaceTempView("tills")
+    (tmp_path / "query.sql").write_text("SELECT channel FROM tills WHERE is_allowed_channel(channel)")
+    main(["sql", str(tmp_path / "query.sql"), "--out", str(tmp_path / "out")])
+    assert_rows(pq.read_table(tmp_path / "out"), [(" Retail ",)])
+
+
 def test_a_load_fails_at_a_missing_file_and_resumes_only_under_the_same_policy(run, tmp_path, capsys):
     (tmp_path / "manifest.json").write_text(json.dumps({"units": "units.sql", "skus": "skus.sql"}))
     (tmp_path / "units.sql").write_text("SELECT qty FROM shipment_lines")

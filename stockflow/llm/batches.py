@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
@@ -30,15 +30,24 @@ def text_spans(texts: pa.Array, max_bytes: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
-def gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Join consecutive batches until they hold ``max_bytes``."""
+def run_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The row numbers at which the values of ``keys`` change, from 0."""
+    values = np.stack([rows[key].to_numpy() for key in keys])
+    return np.flatnonzero(np.append(True, (values[:, 1:] != values[:, :-1]).any(axis=0)))
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup sorted batches into chunks of about ``max_bytes`` that never part rows with equal ``keys``."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
         if size >= max_bytes:
-            yield pa.concat_batches(held)
-            held, size = [], 0
+            rows = pa.concat_batches(held)
+            last = run_starts(rows, keys)[-1]
+            held, size = [rows[last:]], 0
+            if last:
+                yield rows[:last]
     if held:
         yield pa.concat_batches(held)
 

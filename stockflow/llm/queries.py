@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.decontamination import find_contamination
 from stockflow.llm.expressions import is_held_out
+from stockflow.llm.extraction import extract_main_text
 from stockflow.llm.language import identify_languages, train_language_model
 from stockflow.llm.licenses import scan_licenses
+from stockflow.llm.line_dedup import remove_repeated_runs
+from stockflow.llm.lm_scoring import score_documents, train_recurrent_model
+from stockflow.llm.near_dedup import near_duplicate_groups
+from stockflow.llm.neighbours import build_index, search
+from stockflow.llm.piece_model import load_piece_model
+from stockflow.llm.pieces import encode_texts
 from stockflow.llm.sharding import assign_shards
 from stockflow.sources.tables import read_as_found
 from stockflow.storage.workspace import materialize
@@ -21,6 +28,24 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, their number, and whether they decode to its text."""
+    encoded = encode_texts(read_as_found(spark, data_dir, "documents"), load_piece_model(model_path))
+    return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_pieces"), "round_trip")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all other embeddings, by cosine, for each embedding whose id is divisible by 50."""
+    vectors = read_as_found(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article text and its length."""
+    extracted = extract_main_text(read_as_found(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, the strictest one's category, and the sentences that show them."""
     docs = read_as_found(spark, data_dir, "documents")
@@ -59,3 +84,29 @@ def sharding(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without later copies of runs of lines with 50 words or more, and how many lines went."""
+    docs = read_as_found(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_runs(docs, count_as="n_lines_removed")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under a Jaccard similarity of 0.85 on three-word shingles, and whether it leads it."""
+    return near_duplicate_groups(read_as_found(spark, data_dir, "documents"), shingle_words=3, threshold=0.85)
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a recurrent model that has not seen the held-out tenth."""
+    docs, held_out = read_as_found(spark, data_dir, "documents"), is_held_out(10)
+    model = train_recurrent_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -1,9 +1,9 @@
 """Extract the article of a web page by a minimum cut. Pages are independent, so nothing is shuffled.
 
 A linear classifier gives each block of text its log-odds of being content. These become the capacities of its edges
-to a content terminal and a boilerplate terminal. Blocks that follow each other are joined by an edge that is the
-stronger the closer they are in the tree, so a short line or a link between paragraphs goes with them, and a stray
-sentence among links goes with those. The maximum flow gives the labelling of least total cost.
+to a content terminal and a boilerplate terminal. Blocks that follow each other, or are close in the tree, are joined by
+smoothness edges. So a short line or a link between paragraphs goes with them, and a stray sentence among links goes
+with those. The maximum flow gives the labelling of least total cost.
 """
 
 from __future__ import annotations
@@ -21,20 +21,22 @@ from stockflow.llm.html_blocks import Block, text_blocks
 
 # Capacities are whole hundredths, so that the flow is exact.
 _CAPACITY_UNIT = 100
-# The length at which a block's size speaks neither for nor against it, and that beyond which it adds nothing.
-_NEUTRAL_CHARS, _LONG_CHARS = 60, 600
+# A block's length counts between the outer two of these, and at the middle one speaks neither for nor against it.
+_SHORT_CHARS, _NEUTRAL_CHARS, _LONG_CHARS = 25, 80, 600
+_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
 
 class BlockWeights(NamedTuple):
     """The log-odds that each feature of a block adds, and last the costs of labelling related blocks differently."""
 
     log_length: float = 1.0
+    prose_tag: float = 1.3
     ends_sentence: float = 0.5
     link_share: float = -5.0
-    is_title: float = 3.0
+    is_title: float = 1.5
     is_notice: float = -3.5
     in_article: float = 4.5
-    beside_article: float = -4.5
+    beside_article: float = -5.0
     in_boilerplate: float = -14.0
     in_side_box: float = -14.0
     adjacency: float = 0.25
@@ -107,7 +109,8 @@ def _log_odds(blocks: list[Block], weights: BlockWeights) -> Iterator[float]:
     for text, link_share, element, _ in blocks:
         inside = element.in_article if by_tag else element.named_article
         yield (
-            weights.log_length * math.log(min(len(text), _LONG_CHARS) / _NEUTRAL_CHARS)
+            weights.log_length * math.log(min(max(len(text), _SHORT_CHARS), _LONG_CHARS) / _NEUTRAL_CHARS)
+            + weights.prose_tag * (element.block_tag in _PROSE_TAGS)
             + weights.ends_sentence * text.endswith((".", "!", "?", "。"))
             + weights.link_share * link_share
             + weights.is_title * (element.block_tag == "h1")
@@ -128,7 +131,18 @@ def _wrappers(blocks: list[Block]) -> set[str]:
 
 
 def _smoothness(blocks: list[Block], weights: BlockWeights) -> Iterator[tuple[int, int, int]]:
-    """Neighbours in the text are tied, and most strongly if they are two steps apart in the tree, as siblings are."""
-    for at, block in enumerate(blocks[1:]):
-        closeness = (2 / max(block.distance, 2)) ** 2
-        yield at, at + 1, round(_CAPACITY_UNIT * (weights.adjacency + weights.proximity * closeness))
+    """Tie each block to the one before it, and to the nearest earlier one in the tree, the more so for a sibling.
+
+    No edge crosses a border that the markup draws, so an advert cannot pull down the paragraphs around it.
+    """
+    regions = [(at.in_article, at.in_boilerplate, at.side_box) for _, _, at, _ in blocks]
+    latest = {}
+    for at, (block, region) in enumerate(zip(blocks, regions)):
+        if at and regions[at - 1] == region:
+            yield at - 1, at, round(_CAPACITY_UNIT * weights.adjacency)
+        for steps_up, box in enumerate(block.boxes):
+            if (region, box) in latest:
+                other, steps_down = latest[region, box]
+                yield other, at, round(_CAPACITY_UNIT * weights.proximity * (2 / max(steps_up + steps_down, 2)) ** 2)
+                break
+        latest.update({(region, box): (at, steps) for steps, box in enumerate(block.boxes)})

@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from functools import cache
+from itertools import count
 from typing import NamedTuple
 
 # Elements that end the block before them and start a new one.
@@ -43,6 +44,8 @@ _BOILERPLATE_WORDS = frozenset(
 # A class that starts with one of these describes the page or its topic, not the element.
 _MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
+_NEAR_BOXES = 4
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     rf"""(?P<text>[^<]+|<(?![a-z/!?]))
@@ -74,12 +77,12 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A run of text, the element that holds most of it, and the steps in the tree from the block before."""
+    """A run of text, the element that holds most of it, and the numbers of its nearest boxes, from the inside out."""
 
     text: str
     link_share: float
     element: Element
-    distance: int
+    boxes: list[int]
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -103,7 +106,7 @@ class _BlockReader:
         self._stack = [Element()]
         self._open_tags: Counter[str] = Counter()
         self._runs: list[tuple[str, Element]] = []
-        self._last_depth = self._shallowest = 0
+        self._boxes, self._box_numbers = [0], count(1)
         self._child = cache(_child)
 
     def add_text(self, text: str) -> None:
@@ -120,6 +123,8 @@ class _BlockReader:
         elif tag not in _VOID_TAGS and not (attributes.endswith("/") and tag not in _BLOCK_TAGS):
             self._stack.append(self._child(self._stack[-1], tag, attributes if _TELLING.search(attributes) else ""))
             self._open_tags[tag] += 1
+            if tag in _BLOCK_TAGS:
+                self._boxes[self._stack[-1].depth :] = [next(self._box_numbers)]
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -129,7 +134,6 @@ class _BlockReader:
             self._open_tags[closed.tag] -= 1
             if closed.tag == tag:
                 break
-        self._shallowest = min(self._shallowest, self._stack[-1].depth)
 
     def end_block(self) -> None:
         if not self._runs:
@@ -139,9 +143,8 @@ class _BlockReader:
         if text := " ".join(whole.split()):
             holder = max(runs, key=lambda run: len(run[0].strip()))[1]
             linked = sum(len(run.strip()) for run, element in runs if element.in_link)
-            distance = self._last_depth + holder.depth - 2 * min(self._shallowest, holder.depth)
-            self.blocks.append(Block(text, min(1, linked / len(text)), holder, distance))
-            self._last_depth = self._shallowest = holder.depth
+            boxes = self._boxes[max(holder.depth + 1 - _NEAR_BOXES, 0) : holder.depth + 1]
+            self.blocks.append(Block(text, min(1, linked / len(text)), holder, boxes[::-1]))
 
 
 def _marks(attributes: str) -> tuple[bool, str, set[str]]:

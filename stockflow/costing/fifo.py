@@ -45,7 +45,7 @@ def cost_of_sales(receipts: DataFrame, lines: DataFrame, as_of: date) -> DataFra
         _lots(receipts, as_of)
         .transform(with_key_total_before, "sku", [F.asc("day"), F.asc("receipt_id")], "units", "received_before")
         .where(known("unit_cost"))
-        .transform(lookup, months, "sku")
+        .transform(lookup, months, "sku", ["receipt_id"])
         .where(known("month") & (overlap_start < overlap_end))
         .select("sku", "month", "unit_cost", (overlap_end - overlap_start).alias("costed"))
     )

@@ -39,7 +39,7 @@ def predict_delays(revisions: DataFrame, receipts: DataFrame, catalog: DataFrame
     prediction = typical + or_zero("habit") + month_effect
     return (
         lines.where(F.col("placed_on") >= cutoff)
-        .transform(lookup, habits, "likely_supplier")
+        .transform(lookup, habits, "likely_supplier", ["po_line_id"])
         .select("po_line_id", "supplier_id", prediction.alias("predicted_delay"), "actual_delay")
     )
 
@@ -56,7 +56,7 @@ def _first_terms(revisions: DataFrame, receipts: DataFrame, catalog: DataFrame)
         earliest(revisions, ["po_line_id"], by=REVISION_ORDER)
         .where(known("due_on"))
         .join(first_goods, "po_line_id", "left")
-        .transform(lookup, usual_suppliers, "sku")
+        .transform(lookup, usual_suppliers, "sku", ["po_line_id"])
         .select(
             "po_line_id",
             "supplier_id",
@@ -74,7 +74,7 @@ def _month_effect(training: DataFrame) -> Column:
     medians = training.groupBy("likely_supplier").agg(F.median("actual_delay").alias("usual_delay"))
     beyond_usual = F.col("actual_delay") - F.col("usual_delay")
     effects = dict(
-        lookup(training, medians, "likely_supplier")
+        lookup(training, medians, "likely_supplier", ["po_line_id"])
         .groupBy("due_month")
         .agg(or_zero(_effect(beyond_usual, _MONTH_DOUBT)))
         .collect()

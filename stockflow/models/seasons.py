@@ -41,7 +41,7 @@ def with_seasons(monthly: DataFrame, catalog: DataFrame, units: str, exposure: C
         .agg(F.map_from_entries(F.collect_list(F.struct("calendar_month", "index"))).alias("seasons"))
     )
     return (
-        lookup(history, materialize(seasons, "seasons"), "category")
+        lookup(history, materialize(seasons, "seasons"), "category", ["sku"])
         .withColumn("season", season_of("month"))
         .drop("_if_flat", "_say")
     )

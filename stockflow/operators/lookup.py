@@ -2,35 +2,55 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Every key beyond this many of the most frequent holds under a thousandth of the rows.
-_MOST_SALTED_KEYS = 1000
+# The most bytes, as JSON, of a dimension that is broadcast. No row has fewer than eight.
+_BROADCAST_BYTES = 16 << 20
+# A key with less than one in this many rows is never salted, however many partitions there are.
+_MOST_HOT_KEYS = 1000
+
+# Each hot key, null included, and the number of salts to spread it over.
+HotKeys = Mapping[object, int]
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, row_id: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """Left join ``facts`` on ``key`` to a ``dimension``, which has one or a few rows per key.
 
-    A dimension under the session's broadcast threshold is left to Spark, which broadcasts it. Beyond that, the rows
-    of the most frequent keys and of the null key are salted, and only those keys' dimension rows are repeated. The
-    salt is a row's input partition, which also spreads exact copies and stays the same when a task is run again.
+    A dimension that is measured to be small is broadcast, unless the session forbids broadcasts. Otherwise only the
+    ``hot_keys`` are salted, and only their dimension rows are repeated. A loop finds them once and passes them as
+    ``hot``, and then no job runs here. The salt hashes ``row_id`` and the input partition, which spreads copies too.
     """
-    if _fits_broadcast(dimension):
+    if hot is None:
+        if _fits_broadcast(dimension):
+            return facts.join(F.broadcast(dimension), key, "left")
+        hot = hot_keys(facts, key)
+    if not hot:
         return facts.join(dimension, key, "left")
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = facts.groupBy(key).count().where(F.col(key).isNotNull()).orderBy(F.desc("count"))
-    hot_keys = [row[key] for row in frequent.take(min(salts, _MOST_SALTED_KEYS))]
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
-    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salts = F.coalesce(*(F.when(F.col(key).eqNullSafe(value), count) for value, count in hot.items()), F.lit(1))
     return (
-        facts.withColumn("_salt", one_salt)
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], "left")
+        facts.withColumn("_salt", F.pmod(F.hash(*row_id, F.spark_partition_id()), salts))
+        .join(dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [key, "_salt"], "left")
         .drop("_salt")
     )
 
 
+def hot_keys(facts: DataFrame, key: str) -> HotKeys:
+    """The keys with more rows than a task's fair share, each with two salts for every share that it holds."""
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.groupBy(key).agg(F.count("*").alias("_rows"))
+    shares = counts.select(key, (F.col("_rows") / counts.agg(F.sum("_rows")).scalar()).alias("_share"))
+    found = shares.where(F.col("_share") * min(partitions, _MOST_HOT_KEYS) > 1).collect()
+    return {value: math.ceil(2 * share * partitions) for value, share in found}
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    sizes = table.select(F.greatest(F.octet_length(F.to_json(F.struct("*"))), F.lit(8)).alias("size"))
+    return (sizes.limit(_BROADCAST_BYTES // 8).agg(F.sum("size")).first()[0] or 0) < _BROADCAST_BYTES

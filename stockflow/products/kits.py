@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.numbers import total
 from stockflow.operators.iteration import repeat_until_stable
-from stockflow.operators.lookup import lookup
+from stockflow.operators.lookup import HotKeys, hot_keys, lookup
 from stockflow.operators.rows import once, stack
 from stockflow.sources.movements import shipped
 from stockflow.storage.workspace import materialize
@@ -24,8 +25,9 @@ def basic_demand(components: DataFrame, lines: DataFrame, as_of: date) -> DataFr
     contents, depth = kit_contents(components)
     sales = once(shipped(lines, through=as_of), "line_id", "sku", "month", "qty")
     levels = [materialize(sales.groupBy("sku", "month").agg(F.sum("qty").alias("qty")), "monthly-sales")]
+    large_kits = hot_keys(contents, "sku")
     for _ in range(depth):
-        levels.append(materialize(_hand_down(levels[-1], contents), "kit-demand"))
+        levels.append(materialize(_hand_down(levels[-1], contents, large_kits), "kit-demand"))
     is_direct = F.col("level") == 0
     return (
         stack(*(demand.withColumn("level", F.lit(level)) for level, demand in enumerate(levels)))
@@ -47,25 +49,27 @@ def kit_contents(components: DataFrame) -> tuple[DataFrame, int]:
         .groupBy(F.col("kit_sku").alias("sku"), F.col("component_sku").alias("component"))
         .agg(F.max("qty").alias("units"))
     )
-    endless, depth = repeat_until_stable(listed.select("sku", "component"), _peel)
+    peel = partial(_peel, common_parts=hot_keys(listed, "component"))
+    endless, depth = repeat_until_stable(listed.select("sku", "component"), peel)
     finite = _flag_kits(listed, "sku", among=endless).where(F.col("is_kit").isNull()).drop("is_kit")
     return materialize(finite, "kits"), depth
 
 
-def _hand_down(demand: DataFrame, contents: DataFrame) -> DataFrame:
+def _hand_down(demand: DataFrame, contents: DataFrame, large_kits: HotKeys) -> DataFrame:
     """The monthly demand for components that follows from the monthly demand for their kits."""
     return (
-        lookup(contents, demand, "sku")
+        lookup(contents, demand, "sku", ["component"], large_kits)
         .where(F.col("month").isNotNull())
         .groupBy(F.col("component").alias("sku"), "month")
         .agg(F.sum(F.col("qty") * F.col("units")).alias("qty"))
     )
 
 
-def _peel(entries: DataFrame) -> DataFrame:
-    return _flag_kits(entries, "component", among=entries).where(F.col("is_kit")).drop("is_kit")
+def _peel(entries: DataFrame, common_parts: HotKeys) -> DataFrame:
+    return _flag_kits(entries, "component", among=entries, hot=common_parts).where(F.col("is_kit")).drop("is_kit")
 
 
-def _flag_kits(entries: DataFrame, column: str, among: DataFrame) -> DataFrame:
+def _flag_kits(entries: DataFrame, column: str, among: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add ``is_kit``: true if the SKU in ``column`` has entries ``among`` the given ones, otherwise null."""
-    return lookup(entries, among.select(F.col("sku").alias(column), F.lit(True).alias("is_kit")).distinct(), column)
+    kits = among.select(F.col("sku").alias(column), F.lit(True).alias("is_kit")).distinct()
+    return lookup(entries, kits, column, ["sku", "component"], hot)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import known
 from stockflow.functions.numbers import or_zero
 from stockflow.operators.iteration import repeat_until_stable
-from stockflow.operators.lookup import lookup
+from stockflow.operators.lookup import HotKeys, hot_keys, lookup
 from stockflow.operators.rows import once
 from stockflow.sources.movements import shipped
 from stockflow.storage.workspace import materialize
@@ -26,7 +27,8 @@ def current_codes(catalog: DataFrame) -> DataFrame:
     first_hops = catalog.where(known("replaced_by")).select(
         "sku", F.col("replaced_by").alias("reached"), F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended")
     )
-    walks, _ = repeat_until_stable(first_hops, _walk_twice_as_far, unfinished=~F.col("ended"))
+    step = partial(_walk_twice_as_far, hubs=hot_keys(first_hops, "reached"))
+    walks, _ = repeat_until_stable(first_hops, step, unfinished=~F.col("ended"))
     looped = ~F.coalesce("ended", F.lit(True))
     return catalog.join(walks, "sku", "left").select(
         "sku",
@@ -36,15 +38,20 @@ def current_codes(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _walk_twice_as_far(walks: DataFrame) -> DataFrame:
-    """Extend each walk by that of the code it has reached. A code without a walk is the end of a chain."""
+def _walk_twice_as_far(walks: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Extend each open walk by that of the code it has reached. A code without a walk is the end of a chain.
+
+    Walks pile up at the ends of chains, so those that have ended stay out of the join. Codes that replace very many
+    others are salted, and adaptive execution splits any pile-up on the way.
+    """
     onward = walks.select(F.col("sku").alias("reached"), F.struct("reached", "hops", "ended").alias("onward"))
-    return lookup(walks, onward, "reached").select(
+    extended = lookup(walks.where(~F.col("ended")), onward, "reached", ["sku"], hubs).select(
         "sku",
         F.coalesce("onward.reached", "reached").alias("reached"),
         (F.col("hops") + or_zero("onward.hops")).alias("hops"),
         F.coalesce("onward.ended", F.lit(True)).alias("ended"),
     )
+    return extended.unionByName(walks.where(F.col("ended")))
 
 
 def family_sales(catalog: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
@@ -55,4 +62,4 @@ def family_sales(catalog: DataFrame, lines: DataFrame, as_of: date) -> DataFrame
         current_codes(catalog).join(units, "sku", "left").withColumn("own_qty", or_zero("own_qty")), "families"
     )
     families = members.groupBy("current_sku").agg(F.sum("own_qty").alias("family_qty"))
-    return lookup(members, families, "current_sku").select(*members.columns, "family_qty")
+    return lookup(members, families, "current_sku", ["sku"]).select(*members.columns, "family_qty")

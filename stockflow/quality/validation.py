@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockflow.concurrency import side_by_side
+from stockflow.functions.columns import known
 from stockflow.functions.numbers import total
 from stockflow.operators.lookup import lookup
 from stockflow.operators.rows import stack
 from stockflow.operators.schema import check_schema
 from stockflow.sources.tables import MOVEMENT_COLUMNS, SCHEMAS
 from stockflow.storage.stored_table import StoredTable
+from stockflow.storage.workspace import materialize
 
 FAULTS = ("null_sku", "unlisted_sku", "null_date", "null_measure")
 
+# Unlisted SKUs are broadcast as hash buckets, so as no more than this many numbers.
+_SKU_BUCKETS = 1 << 22
+
 
 def validate_sources(sources: Mapping[str, DataFrame], catalog: DataFrame, quarantine: str) -> DataFrame:
     """One row of counts per source: ``n_rows`` is ``n_repeats`` plus ``n_rejected`` plus ``n_accepted``.
@@ -42,7 +47,11 @@ def read_quarantine(spark: SparkSession, quarantine: str, name: str) -> DataFram
 
 
 def faulty_rows(name: str, rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each faulty row of a movement table once and whole, with the list of its ``faults``."""
+    """Each faulty row of a movement table once and whole, with the list of its ``faults``.
+
+    Sound rows are set aside in the scan, so their wide columns are not shuffled. Only a row with a null, or whose SKU
+    shares a hash bucket with an unlisted one, is looked up in the catalog.
+    """
     columns = MOVEMENT_COLUMNS[name]
     tests = {
         "null_sku": F.col("sku").isNull(),
@@ -51,12 +60,16 @@ def faulty_rows(name: str, rows: DataFrame, catalog: DataFrame) -> DataFrame:
         "null_measure": F.col(columns.measure).isNull(),
     }
     faults = F.array_compact(F.array(*(F.when(tests[fault], fault) for fault in FAULTS)))
-    return (
-        lookup(rows, catalog.select("sku", F.lit(True).alias("listed")), "sku")
-        .where(F.greatest(*tests.values()))
+    listed = catalog.select("sku", F.lit(True).alias("listed"))
+    bucket = F.pmod(F.xxhash64("sku"), F.lit(_SKU_BUCKETS))
+    unlisted = rows.select("sku").distinct().join(listed, "sku", "left").where(F.col("listed").isNull())
+    suspects = (
+        rows.join(F.broadcast(unlisted.select(bucket.alias("bucket")).distinct()), bucket == F.col("bucket"), "left")
+        .where(known("bucket") | ~known("sku", columns.date, columns.measure))
         .distinct()
-        .select(*rows.columns, faults.alias("faults"))
     )
+    checked = lookup(materialize(suspects, "suspect-rows"), listed, "sku", [columns.row_id])
+    return checked.where(F.greatest(*tests.values())).select(*rows.columns, faults.alias("faults"))
 
 
 def _summary(name: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def cube(lines: DataFrame, catalog: DataFrame, as_of: date, policy: ChannelPolic
         .agg(F.sum("qty").alias("qty"))
         .join(categories, "sku", "left")
     )
-    orders = lookup(sales.where(known("order_id")), categories, "sku").select("order_id", *_DIMENSIONS).distinct()
+    ordered = lookup(sales.where(known("order_id")), categories, "sku", ["order_id"])
+    orders = ordered.select("order_id", *_DIMENSIONS).distinct()
     level = F.col("total_level")
     return (
         stack(_additive_counts(skus, "sku", F.sum("qty").alias("qty")), _additive_counts(orders, "order_id"))

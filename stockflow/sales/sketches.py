@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
 from stockflow.functions.columns import known
 from stockflow.functions.dates import utc_day, within_utc_days
+from stockflow.functions.numbers import exact
 from stockflow.operators.lookup import lookup
 from stockflow.operators.rows import once
 from stockflow.sources.movements import in_allowed_channels, shipped
@@ -52,19 +53,24 @@ def price_quantiles(
 ) -> DataFrame:
     """The 10th, 50th and 90th percentile of selling prices per category, allowed channel and year.
 
-    Each is a price that occurs in the group, and whose rank is off by at most ``rank_error`` of the lines.
+    Each is a price that occurs in the group, and whose rank is almost surely off by less than ``rank_error`` of the
+    lines. The sketch holds whole cents, which unlike doubles can stand for every price.
     """
     priced = lines.where((F.col("qty") > 0) & known("unit_price") & within_utc_days("shipped_at", through=as_of))
     sales = (
         in_allowed_channels(priced, policy)
         .select("line_id", "sku", "channel", F.year(utc_day("shipped_at")).alias("year"), "unit_price")
-        .transform(lookup, catalog.select("sku", "category"), "sku")
+        .transform(lookup, catalog.select("sku", "category"), "sku", ["line_id"])
     )
-    prices = F.percentile_approx("unit_price", list(_QUANTILES.values()), math.ceil(1 / rank_error))
+    # A KLL sketch of size k is off by more than 3 / k once in a hundred times, and by twice that practically never.
+    sketch = F.kll_sketch_agg_bigint((F.col("unit_price") * 100).cast("bigint"), math.ceil(6 / rank_error))
+    cents = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) for name, rank in _QUANTILES.items()}
     return (
         once(sales, "line_id", "category", "channel", "year", "unit_price")
         .groupBy("category", "channel", "year")
-        .agg(F.count("*").alias("n_lines"), *(prices[at].alias(name) for at, name in enumerate(_QUANTILES)))
+        .agg(F.count("*").alias("n_lines"), sketch.alias("sketch"))
+        .withColumns({name: (exact(value) / 100).cast("decimal(18,2)") for name, value in cents.items()})
+        .drop("sketch")
     )
 
 

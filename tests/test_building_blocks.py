@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockflow import periods
 from stockflow.concurrency import side_by_side
-from stockflow.operators.lookup import lookup
+from stockflow.operators.lookup import hot_keys, lookup
 from stockflow.operators.rows import latest
 from stockflow.operators.series import fill_months
 from stockflow.products.kits import basic_demand
@@ -48,17 +48,31 @@ def test_the_latest_row_of_a_key_is_chosen_before_the_shuffle_too(spark):
 
 def test_a_lookup_too_large_to_broadcast_spreads_hot_and_null_keys(spark, without_broadcasts):
     key = F.when(F.col("id") % 10 < 5, 7).when(F.col("id") % 10 < 6, F.col("id"))
-    facts = spark.range(0, 20_000, numPartitions=8).withColumn("key", key)
+    facts = spark.range(0, 20_000, numPartitions=1).withColumn("key", key)
     dimension = spark.range(1000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = lookup(facts, dimension, "key")
+        joined = lookup(facts, dimension, "key", ["id"])
         assert_rows(joined, rows(facts.join(dimension, "key", "left")))
         assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 8000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_only_keys_beyond_a_fair_share_are_salted_and_in_proportion(spark, without_broadcasts):
+    even = spark.range(8000).withColumn("key", F.col("id") % 100)
+    assert "Generate" not in physical_plan(lookup(even, even.select("key").distinct(), "key", ["id"]))
+    skewed = even.withColumn("key", F.when(F.col("id") < 4000, -1).when(F.col("id") >= 6000, F.col("key")))
+    assert hot_keys(skewed, "key") == {-1: 8, None: 4}
+
+
+def test_a_dimension_is_broadcast_only_if_it_measures_small(spark):
+    facts = spark.range(10**6)
+    for width, is_broadcast in [(10, True), (20_000, False)]:
+        dimension = spark.range(10**6).where("id < 1000").withColumn("text", F.repeat(F.lit("x"), width))
+        assert ("Broadcast" in physical_plan(lookup(facts, dimension, "id", ["id"]))) == is_broadcast
+
+
 def test_jobs_side_by_side_keep_their_order_and_pass_on_errors(spark):
     assert side_by_side(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

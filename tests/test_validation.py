@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import re
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators.schema import SchemaMismatch
-from stockflow.quality.validation import read_quarantine, validate_sources
-from tests.support import assert_rows, source
+from stockflow.quality.validation import faulty_rows, read_quarantine, validate_sources
+from stockflow.storage.workspace import materialize
+from tests.support import assert_rows, column, physical_plan, source
 
 
 @pytest.fixture
@@ -32,3 +36,14 @@ def test_a_source_with_other_columns_or_types_fails_before_anything_is_written(s
     with pytest.raises(SchemaMismatch, match="sku is missing; qty is string, not int; code is not expected"):
         validate_sources(sources, catalog, str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_the_notes_of_sound_rows_are_never_shuffled(spark, catalog, without_broadcasts):
+    sound = {"sku": "A", "shipped_at": "2025-01-01", "qty": 1, "note": "sound"}
+    lines = source(spark, "shipment_lines", *[sound] * 50, {**sound, "sku": "B", "note": "faulty"})
+    with patch("stockflow.quality.validation.materialize", side_effect=materialize) as stored:
+        assert column(faulty_rows("shipment_lines", lines, catalog), "note") == ["faulty"]
+    suspects = stored.call_args.args[0]
+    # The one exchange with notes is that of the suspects, to drop their copies.
+    assert len(re.findall(r"\) Exchange\nInput .*note", physical_plan(suspects))) == 1
+    assert column(suspects, "note") == ["faulty"]

@@ -28,6 +28,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._entry(subfolder)))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def modified(self, name: str) -> int:
+        """When a file or folder last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._entry(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._entry(name))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -28,6 +28,7 @@ from stockflow.storage.folders import Folder
 
 _PART = "part"
 _UNPARTITIONED = "all"
+_MAX_FOLDERS = 16
 
 Notes = Mapping[str, Any]
 
@@ -64,6 +65,11 @@ class StoredTable:
         """The notes as of the latest commit."""
         return self._latest()[1].notes
 
+    @property
+    def partitions(self) -> list[str]:
+        """The names of the partitions that hold committed rows."""
+        return list(self._latest()[1].folders)
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The committed rows, or those of some partitions. Later commits do not change the result."""
         version, snapshot = self._latest()
@@ -80,13 +86,16 @@ class StoredTable:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def stage(self, rows: DataFrame) -> Snapshot:
-        """Write rows to a new folder without making them visible, so that they can be checked first."""
+    def stage(self, rows: DataFrame, partition: str = _UNPARTITIONED) -> Snapshot:
+        """Write rows to a new folder without making them visible, so that they can be checked first.
+
+        In a table without ``partition_by``, they all go to the named ``partition``.
+        """
         name = f"data-{uuid.uuid4().hex}"
         target = f"{self._folder.path}/{name}"
         if self._part is None:
             rows.write.parquet(target)
-            return Snapshot(rows.schema.jsonValue(), {_UNPARTITIONED: [name]})
+            return Snapshot(rows.schema.jsonValue(), {partition: [name]})
         # Rebalancing gathers small partitions into few files, and splits a large one over many tasks.
         rows.withColumn(_PART, self._part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
         written = (entry for entry in self._folder.names(name) if entry.startswith(f"{_PART}="))
@@ -136,6 +145,23 @@ class StoredTable:
         stacked = self.rows_of(current, touched).unionByName(changes) if touched else changes
         self._commit(version, current, self.stage(combine(stacked)), touched, notes)
 
+    def compact(self, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Fold the newest folders of each partition that appends have left with many, by ``combine`` if it is given.
+
+        An older folder is taken in only once the newer ones have half its size, so rows are rewritten ever more rarely.
+        """
+        version, current = self._latest()
+        kept, folded = dict(current.folders), {}
+        for part, names in current.folders.items():
+            if len(names) > _MAX_FOLDERS:
+                sizes = [self._folder.size(name) for name in names]
+                cut = min([len(names) - 2, *(at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :]))])
+                kept[part], folded[part] = names[:cut], names[cut:]
+        if folded:
+            rows = self.rows_of(replace(current, folders=folded))
+            staged = self.stage(rows if combine is None else combine(rows))
+            self._commit(version, replace(current, folders=kept), staged, (), None)
+
     def unused_folders(self) -> list[str]:
         """Data folders that the latest commit does not use. While no job writes, they are safe to remove."""
         live = {name for names in self._latest()[1].folders.values() for name in names}

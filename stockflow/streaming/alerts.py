@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import known
+from stockflow.functions.dates import SECONDS_PER_DAY, utc_day
 from stockflow.operators.ordering import with_key_total_before
 from stockflow.operators.rows import stack
 from stockflow.storage.stored_table import Notes, StoredTable
+from stockflow.storage.workspace import materialize
 from stockflow.streaming.job import StreamJob, lacks_batch
 
-# The partitions of the job's one table, which all change in the same commit.
+# The partitions of the job's one table, which all change in the same commit. Waiting rows have one per day.
 _ALERT = "alert"
 _BALANCE = "balance"
-_WAITING = "waiting"
+_WAITING = "waiting_"
 _STRAGGLER = "straggler"
 
 _MOVEMENT = ("source", "row_id", "sku", "loaded_at", "change")
 _BEGINNING_OF_TIME = -(2**63)
+_MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 
 class StockoutAlertStream(StreamJob):
@@ -28,6 +33,8 @@ class StockoutAlertStream(StreamJob):
     it, so it does not matter where batches are cut or which stream is ahead. Until then its rows wait, which is also
     where their copies meet them. A row from before that point can only be a copy, unless its feed broke the order; it
     is not booked, but kept among the ``stragglers``.
+
+    A batch sorts and stores only the SKUs that it settles, and rewrites only the days of waiting rows that it reaches.
     """
 
     SOURCES = ("goods_receipts", "shipment_lines")
@@ -40,12 +47,19 @@ class StockoutAlertStream(StreamJob):
         """The rows that arrived after their step had been settled."""
         return self._state.read([_STRAGGLER]).select(*_MOVEMENT)
 
+    def advance(self, source: str, to: datetime) -> None:
+        """Declare that an idle feed has delivered all rows loaded before an instant. Call it while no query runs."""
+        if source not in self.SOURCES:
+            raise ValueError(f"{source} is none of {self.SOURCES}")
+        if not self._state.exists:
+            raise FileNotFoundError(f"no batch has been stored in {self.store}")
+        micros = (to.astimezone(UTC) - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+        self._move_on(self._state.read([]), {source: micros}, {})
+
     def finish(self) -> None:
         """Settle the steps that still wait for one of the streams to move on."""
-        notes = self._state.notes
-        if notes.get("reached"):
-            waiting = self._state.read([_WAITING]).select(*_MOVEMENT)
-            self._settle(waiting, max(notes["reached"].values()) + 1, notes)
+        if reached := self._state.notes.get("reached"):
+            self._settle(self._state.read([]), max(reached.values()) + 1, {})
 
     @property
     def _state(self) -> StoredTable:
@@ -61,35 +75,45 @@ class StockoutAlertStream(StreamJob):
         )
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
-        state = self._state
-        if not lacks_batch(state, batch_id):
-            return
-        notes = state.notes
-        reached = dict(notes.get("reached", {}))
-        for source, micros in events.groupBy("source").agg(F.max(F.unix_micros("loaded_at"))).collect():
-            reached[source] = max(micros, reached.get(source, micros))
+        if lacks_batch(self._state, batch_id):
+            latest = events.groupBy("source").agg(F.max(F.unix_micros("loaded_at")))
+            self._move_on(events, dict(latest.collect()), {"batch": batch_id})
+
+    def _move_on(self, arrivals: DataFrame, latest: dict[str, int], notes: Notes) -> None:
+        reached = dict(self._state.notes.get("reached", {}))
+        reached.update({source: max(micros, reached.get(source, micros)) for source, micros in latest.items()})
         both_reached = min(reached.get(source, _BEGINNING_OF_TIME) for source in self.SOURCES)
-        rows = stack(events, state.read([_WAITING]).select(*_MOVEMENT)) if notes else events
-        self._settle(rows, both_reached, {**notes, "batch": batch_id, "reached": reached})
+        self._settle(arrivals, both_reached, {**notes, "reached": reached})
 
-    def _settle(self, rows: DataFrame, before: int, notes: Notes) -> None:
-        """Book the rows loaded before an instant, given in microseconds, and let the others wait."""
+    def _settle(self, arrivals: DataFrame, before: int, notes: Notes) -> None:
+        """Book the new and the waiting rows loaded before an instant, given in microseconds; let the others wait."""
         state = self._state
-        settled = notes.get("settled", _BEGINNING_OF_TIME)
+        settled = state.notes.get("settled", _BEGINNING_OF_TIME)
         before = max(before, settled)
-        micros = F.unix_micros("loaded_at")
-        rows = rows.withColumn("kind", F.when(micros < settled, _STRAGGLER).when(micros >= before, _WAITING))
+        days = {name: int(name.removeprefix(_WAITING)) for name in state.partitions if name.startswith(_WAITING)}
+        reopened = [name for name, day in days.items() if max(settled, day * _MICROS_PER_DAY) < before]
+        rows = (stack(arrivals, state.read(reopened)) if reopened else arrivals).select(*_MOVEMENT)
+
+        micros, waiting = F.unix_micros("loaded_at"), F.concat(F.lit(_WAITING), F.unix_date(utc_day("loaded_at")))
+        rows = rows.withColumn("kind", F.when(micros < settled, _STRAGGLER).when(micros >= before, waiting))
         due = rows.where(F.col("kind").isNull()).distinct()
-        # A stored balance has no time, so it comes before all steps of its SKU.
-        entries = stack(due, state.read([_BALANCE])) if state.exists else due
-        steps = (
-            entries.groupBy("sku", "loaded_at")
-            .agg(F.sum("change").alias("change"))
-            .transform(with_key_total_before, "sku", [F.asc_nulls_first("loaded_at")], "change", "stock_before")
-        )
-        balances = steps.groupBy("sku").agg(F.sum("change").alias("change")).withColumn("kind", F.lit(_BALANCE))
-        written = stack(rows.where(known("kind")), balances, _alerts(steps))
-        state.replace_partitions(written, [_BALANCE, _WAITING], {**notes, "settled": before})
+        steps = entries = materialize(due.groupBy("sku", "loaded_at").agg(F.sum("change").alias("change")), "steps")
+        if state.exists:
+            # A stored balance has no time, so it comes before all steps of its SKU.
+            entries = stack(steps, _balances(state.read([_BALANCE]).join(steps, "sku", "left_semi")).drop("kind"))
+        running = with_key_total_before(entries, "sku", [F.asc_nulls_first("loaded_at")], "change", "stock_before")
+        written = stack(rows.where(known("kind")), _balances(steps), _alerts(running))
+        state.replace_partitions(written, reopened, {**notes, "settled": before})
+        state.compact(_fold_balances)
+
+
+def _balances(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("sku").agg(F.sum("change").alias("change")).withColumn("kind", F.lit(_BALANCE))
+
+
+def _fold_balances(rows: DataFrame) -> DataFrame:
+    is_balance = F.col("kind") == _BALANCE
+    return stack(rows.where(~is_balance), _balances(rows.where(is_balance)))
 
 
 def _alerts(steps: DataFrame) -> DataFrame:

@@ -18,26 +18,39 @@ from stockflow.storage.stored_table import StoredTable, id_blocks
 from stockflow.streaming.job import lacks_batch
 
 
+class SeenIds:
+    """What earlier micro-batches delivered of the ids in ``events``. Ids are unique among rows equal ``within``."""
+
+    def __init__(self, events: DataFrame, row_id: str, store: str, within: Sequence[str] = ()) -> None:
+        self._table = StoredTable(events.sparkSession, f"{store}/seen_ids", partition_by=id_blocks("_word"))
+        self._key = [*within, "_word"]
+        self._word = F.shiftright(row_id, 6)
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(row_id).bitwiseAND(63).cast("int"))
+        self._blocks = self._table.partitions_touched_by(events.withColumn("_word", self._word))
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``seen`` to some of the batch's rows: whether their id has been recorded."""
+        if not self._blocks:
+            return rows.withColumn("seen", F.lit(False))
+        matched = rows.withColumn("_word", self._word).join(self._table.read(self._blocks), self._key, "left")
+        return matched.select(*rows.columns, (or_zero("_bits").bitwiseAND(self._bit) != 0).alias("seen"))
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        """Record the ids of some of the batch's rows. Do it last, so that a batch run again gets the same marks."""
+
+        def set_bits(words: DataFrame) -> DataFrame:
+            return words.groupBy(*self._key).agg(F.bit_or("_bits").alias("_bits"))
+
+        if lacks_batch(self._table, batch_id):
+            bits = rows.withColumn("_word", self._word).select(*self._key, self._bit.alias("_bits"))
+            self._table.merge(bits, set_bits, {"batch": batch_id}, self._blocks)
+
+
 @contextmanager
 def first_deliveries(
     events: DataFrame, row_id: str, store: str, batch_id: int, within: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
-    """The rows of a micro-batch whose ``row_id`` is new, each once. Ids are unique among rows equal ``within``.
-
-    The ids are recorded only after the ``with`` block has succeeded, so a batch that is run again gets the same rows
-    for the tables it had not reached.
-    """
-    seen = StoredTable(events.sparkSession, f"{store}/seen_ids", partition_by=id_blocks("_word"))
-    key = [*within, "_word"]
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(row_id).bitwiseAND(63).cast("int"))
-    placed = events.withColumn("_word", F.shiftright(row_id, 6))
-    new, blocks = placed.distinct(), seen.partitions_touched_by(placed)
-    if blocks:
-        new = new.join(seen.read(blocks), key, "left").where(or_zero("_bits").bitwiseAND(bit) == 0)
-    yield new.select(*events.columns)
-
-    def set_bits(words: DataFrame) -> DataFrame:
-        return words.groupBy(*key).agg(F.bit_or("_bits").alias("_bits"))
-
-    if lacks_batch(seen, batch_id):
-        seen.merge(placed.select(*key, bit.alias("_bits")), set_bits, {"batch": batch_id}, blocks)
+    """The rows of a micro-batch whose ``row_id`` is new, each once. They are recorded when the block has succeeded."""
+    seen = SeenIds(events, row_id, store, within)
+    yield seen.mark(events.distinct()).where(~F.col("seen")).drop("seen")
+    seen.record(events, batch_id)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
 from stockflow.sources.tables import SCHEMAS
 from stockflow.storage.stored_table import StoredTable
+from stockflow.storage.workspace import cached
 
 
 def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self._events(*streams)
-            .writeStream.foreachBatch(self._apply)
+            .writeStream.foreachBatch(self._read_and_apply)
             .option("checkpointLocation", f"{self.store}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -65,6 +66,11 @@ class StreamJob(ABC):
     def _apply(self, events: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with a micro-batch."""
 
+    def _read_and_apply(self, events: DataFrame, batch_id: int) -> None:
+        # Every table that a batch goes to would otherwise read its files again.
+        with cached(events):
+            self._apply(events, batch_id)
+
     def _table(self, name: str, partition_by: Column | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.store}/{name}", partition_by)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import known
 from stockflow.functions.numbers import finite
 from stockflow.sources.report_files import KEPT, REJECTED, REJECTION_COLUMNS, parse_report_files
-from stockflow.storage.workspace import cached
 from stockflow.streaming.job import StreamJob, lacks_batch
 
 
@@ -34,16 +33,16 @@ class ShopReportStream(StreamJob):
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
         quarantine, figures = self._table("quarantine"), self._table("figures", partition_by=F.col("month"))
-        with cached(events) as lines:
-            if lacks_batch(quarantine, batch_id):
-                rejected = lines.where(F.col("outcome") == REJECTED)
-                quarantine.append(rejected.select(*REJECTION_COLUMNS), {"batch": batch_id})
-            if lacks_batch(figures, batch_id):
-                usable = lines.where((F.col("outcome") == KEPT) & known("sku", "month"))
-                reported = usable.groupBy("sender_id", "month", "sku", "file_id", "sent_at").agg(
-                    *(F.sum(finite(measure)).alias(measure) for measure in ("qty", "returns"))
-                )
-                figures.merge(reported, _latest_file_only, {"batch": batch_id}, figures.partitions_touched_by(usable))
+        if lacks_batch(quarantine, batch_id):
+            rejected = events.where(F.col("outcome") == REJECTED)
+            quarantine.append(rejected.select(*REJECTION_COLUMNS), {"batch": batch_id})
+            quarantine.compact()
+        if lacks_batch(figures, batch_id):
+            usable = events.where((F.col("outcome") == KEPT) & known("sku", "month"))
+            reported = usable.groupBy("sender_id", "month", "sku", "file_id", "sent_at").agg(
+                *(F.sum(finite(measure)).alias(measure) for measure in ("qty", "returns"))
+            )
+            figures.merge(reported, _latest_file_only, {"batch": batch_id}, figures.partitions_touched_by(usable))
 
 
 def _latest_file_only(rows: DataFrame) -> DataFrame:

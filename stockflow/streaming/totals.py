@@ -17,6 +17,7 @@ from stockflow.operators.ordering import MONTHLY_KEY
 from stockflow.operators.rows import stack
 from stockflow.plans.sales_table import sales_lines
 from stockflow.sources.movements import moved, received, shipped
+from stockflow.storage.workspace import cached
 from stockflow.streaming.copies import first_deliveries
 from stockflow.streaming.job import StreamJob, lacks_batch
 
@@ -68,9 +69,10 @@ class DailyRevenueStream(StreamJob):
     def _apply(self, events: DataFrame, batch_id: int) -> None:
         is_late = F.datediff(utc_day("loaded_at"), utc_day("posted_at")) > self.GRACE_DAYS
         late, totals = self._table("late"), self._table("totals")
-        with first_deliveries(events, "posting_id", self.store, batch_id) as postings:
+        with first_deliveries(events, "posting_id", self.store, batch_id) as new, cached(new) as postings:
             if lacks_batch(late, batch_id):
                 late.append(postings.where(is_late), {"batch": batch_id})
+                late.compact()
             if lacks_batch(totals, batch_id):
                 entries = postings.select(
                     utc_day("posted_at").alias("posted_on"),
@@ -93,13 +95,16 @@ class DailyRevenueStream(StreamJob):
 
 
 class StockBalanceStream(StreamJob):
-    """The live book stock per SKU and cleaned channel, with its number of movements and the day of the latest."""
+    """The live book stock per SKU and cleaned channel, with its number of movements and the day of the latest.
+
+    A batch stores only the changes to the balances that it touches. They are folded into the rest now and then.
+    """
 
     SOURCES = ("goods_receipts", "shipment_lines", "stock_transfers")
 
     def read(self) -> DataFrame:
         """The balances."""
-        return self._table("balances").read()
+        return self._add_up(self._table("balances").read())
 
     def _events(self, receipts: DataFrame, lines: DataFrame, transfers: DataFrame) -> DataFrame:
         """Every movement as ``qty`` that leaves ``channel``, enters ``to_channel``, or both."""
@@ -125,7 +130,8 @@ class StockBalanceStream(StreamJob):
                 entries = movements.select(
                     "sku", F.inline(ends), F.lit(1).alias("n_movements"), F.col("day").alias("last_moved_on")
                 )
-                balances.merge(entries.where(known("stock")), self._add_up, {"batch": batch_id})
+                balances.append(self._add_up(entries.where(known("stock"))), {"batch": batch_id})
+                balances.compact(self._add_up)
 
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:

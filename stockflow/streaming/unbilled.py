@@ -13,7 +13,7 @@ from stockflow.functions.dates import utc_day
 from stockflow.functions.numbers import MONEY
 from stockflow.operators.rows import stack
 from stockflow.storage.stored_table import StoredTable, id_blocks
-from stockflow.streaming.copies import first_deliveries
+from stockflow.streaming.copies import SeenIds
 from stockflow.streaming.job import StreamJob, lacks_batch
 
 _MICROSECOND = timedelta(microseconds=1)
@@ -24,7 +24,7 @@ class UnbilledShipmentStream(StreamJob):
 
     A posting can be loaded any time after its date, so a watermarked join would report lines that it gave up on too
     soon. Instead the stored table holds the open items: lines until a timely posting takes them out again, and
-    postings until their line has come.
+    postings until their line has come, whether or not that line is one to be billed.
     """
 
     SOURCES = ("shipment_lines", "revenue_postings")
@@ -47,38 +47,45 @@ class UnbilledShipmentStream(StreamJob):
         return self._table("open_items", partition_by=id_blocks("line_id"))
 
     def _events(self, lines: DataFrame, postings: DataFrame) -> DataFrame:
-        sales = (
-            lines.where(known("shipped_at") & (F.col("qty") > 0) & (F.col("unit_price") > 0))
-            .select("line_id", "sku", channel_key().alias("channel"), "shipped_at", "qty", "unit_price")
-            .where(F.col("channel").isin(*self.CHANNELS))
+        is_sale = (F.col("qty") > 0) & (F.col("unit_price") > 0) & F.col("channel").isin(*self.CHANNELS)
+        # Other lines come without a date. They open nothing, but end the wait of their postings.
+        all_lines = lines.withColumn("channel", channel_key()).select(
+            "line_id", "sku", "channel", F.when(is_sale, F.col("shipped_at")).alias("shipped_at"), "qty", "unit_price"
         )
-        return stack(sales, postings.where(known("line_id", "posted_at")).select("line_id", "posted_at"))
+        return stack(all_lines, postings.where(known("line_id", "posted_at")).select("line_id", "posted_at"))
 
     def _apply(self, events: DataFrame, batch_id: int) -> None:
-        open_items = self._open_items
-        # A copy of a line that has been billed and taken out must not open it again.
-        sales = events.where(known("shipped_at")).drop("posted_at")
-        with first_deliveries(sales, "line_id", self.store, batch_id) as new_sales:
-            if lacks_batch(open_items, batch_id):
-                items = stack(new_sales, events.where(known("posted_at")).select("line_id", "posted_at"))
-                open_items.merge(items, self._still_open, {"batch": batch_id}, open_items.partitions_touched_by(events))
+        open_items, seen = self._open_items, SeenIds(events, "line_id", self.store)
+        lines = events.where(F.col("posted_at").isNull())
+        if lacks_batch(open_items, batch_id):
+            blocks = open_items.partitions_touched_by(events)
+            stored = open_items.read(blocks) if blocks else events.limit(0)
+            marked = seen.mark(stack(lines.distinct(), _first_and_last_postings(stack(stored, events))))
+            # A copy of a line that has been billed and taken out must not open it again.
+            items = stack(stored.where(known("shipped_at")), marked.where(known("posted_at") | ~F.col("seen")))
+            open_items.replace_partitions(self._still_open(items).select(*events.columns), blocks, {"batch": batch_id})
+        seen.record(lines, batch_id)
 
     def _still_open(self, items: DataFrame) -> DataFrame:
-        # The billing window is longer than a day, so if any posting of a day lies in it, that day's first or last does.
-        # Keeping just those two bounds the postings of a line by the calendar.
-        postings = (
-            items.where(known("posted_at"))
-            .groupBy("line_id", utc_day("posted_at"))
-            .agg(F.array_distinct(F.array(F.min("posted_at"), F.max("posted_at"))).alias("ends"))
-            .select("line_id", F.explode("ends").alias("posted_at"))
-        )
         line = Window.partitionBy("line_id")
         delay = F.unix_micros("posted_at") - F.unix_micros("line_shipped_at")
         billed = F.count_if(delay.between(self.EARLIEST // _MICROSECOND, self.LATEST // _MICROSECOND)).over(line) > 0
+        has_come = F.bool_or(F.col("posted_at").isNull() | F.col("seen")).over(line)
         return (
-            stack(items.where(known("shipped_at")), postings)
-            .withColumn("line_shipped_at", F.max("shipped_at").over(line))
-            .withColumn("billed", billed)
-            .where(F.col("line_shipped_at").isNull() | (known("shipped_at") & ~F.col("billed")))
-            .select(*items.columns)
+            items.withColumn("line_shipped_at", F.max("shipped_at").over(line))
+            .withColumns({"billed": billed, "line_has_come": has_come})
+            .where(~F.col("line_has_come") | (known("shipped_at") & ~F.col("billed")))
         )
+
+
+def _first_and_last_postings(items: DataFrame) -> DataFrame:
+    """The billing window is longer than a day, so if any posting of a day lies in it, that day's first or last does.
+
+    Keeping just those two bounds the postings of a line by the calendar.
+    """
+    return (
+        items.where(known("posted_at"))
+        .groupBy("line_id", utc_day("posted_at"))
+        .agg(F.array_distinct(F.array(F.min("posted_at"), F.max("posted_at"))).alias("ends"))
+        .select("line_id", F.explode("ends").alias("posted_at"))
+    )

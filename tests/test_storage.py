@@ -118,3 +118,16 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster_session("hdfs:///shared/")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None))
+
+
+def test_compaction_folds_small_new_folders_and_leaves_a_large_old_one(spark, table, monkeypatch):
+    monkeypatch.setattr("stockflow.storage.stored_table._MAX_FOLDERS", 3)
+    table.append(spark.range(100_000).select(F.lit("north").alias("shop"), F.col("id").alias("qty")), {"batch": 0})
+    large = set(table.read().inputFiles())
+    for _ in range(3):
+        table.append(frame(spark, SCHEMA, ("north", -1)))
+        table.compact(add_up)
+    files = set(table.read().inputFiles())
+    assert large < files and len(files - large) == 1
+    assert_rows(table.read().where("qty < 0"), [("north", -3)])
+    assert table.notes == {"batch": 0}

@@ -44,6 +44,16 @@ class Feeds:
         self.job.catch_up(*(read_feed(self.spark, name, self.folder / name, 1) for name in self.job_type.SOURCES))
         return self.job
 
+    def stored(self, name):
+        return StoredTable(self.spark, self.folder / "store" / name).read()
+
+    def rows_written(self, name):
+        """Run the job, and count the rows that it writes to one of its tables."""
+        before = set((self.folder / "store" / name).rglob("*.parquet"))
+        self.run()
+        written = set((self.folder / "store" / name).rglob("*.parquet")) - before
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
     def crash_and_resume(self):
         """Stop right after a batch's first commit, before Spark has noted the batch as done, and start again."""
         commit = Folder.create_text
@@ -91,6 +101,50 @@ def test_balances_follow_three_streams_whose_ids_overlap(spark, tmp_path):
     assert_rows(job.read(), [("A", "online", 6, 2, day("2025-01-05")), ("A", None, -3, 2, day("2025-01-09"))])
 
 
+def test_a_batch_writes_only_the_balances_it_touches_until_they_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockflow.storage.stored_table._MAX_FOLDERS", 2)
+    receipts = [{"receipt_id": at, "sku": str(at % 50), "received_on": "2025-01-01", "qty": 1} for at in range(52)]
+    feeds = Feeds(spark, tmp_path, StockBalanceStream)
+    assert feeds.deliver(goods_receipts=receipts[:50]).rows_written("balances") == 50
+    assert feeds.deliver(goods_receipts=receipts[50:51]).rows_written("balances") == 1
+    job = feeds.deliver(goods_receipts=receipts[51:]).run()
+    assert feeds.stored("balances").count() == 50
+    assert sorted(column(job.read(), "stock")) == [1] * 48 + [2] * 2
+
+
+def test_alerts_rewrite_no_other_balance_or_waiting_row_and_pass_an_idle_feed_on_request(spark, tmp_path, monkeypatch):
+    def receipt(number, loaded_on, qty):
+        return {"receipt_id": number, "sku": str(number % 50), "qty": qty, "loaded_at": f"2025-01-{loaded_on:02}"}
+
+    feeds = Feeds(spark, tmp_path, StockoutAlertStream)
+    assert feeds.deliver(goods_receipts=[receipt(number, 1, 1) for number in range(50)]).rows_written("state") == 50
+    assert feeds.deliver(goods_receipts=[receipt(50, 2, 1)]).rows_written("state") == 1
+    assert feeds.job.read().isEmpty()
+    feeds.job.advance("shipment_lines", instant("2025-02-01"))
+    assert feeds.job.read().count() == 50
+    # One changed balance, and one new waiting row.
+    assert feeds.deliver(goods_receipts=[receipt(100, 3, -2)]).rows_written("state") == 2
+
+    monkeypatch.setattr("stockflow.storage.stored_table._MAX_FOLDERS", 1)
+    feeds.job.finish()
+    assert_rows(feeds.job.read().where("stock < 1"), [("0", instant("2025-01-03"), "out_of_stock", 0)])
+    assert_rows(feeds.stored("state").groupBy("kind").count(), [("alert", 51), ("balance", 50)])
+
+
+def test_no_posting_is_kept_once_its_line_has_been_seen(spark, tmp_path):
+    sale = {"channel": "retail", "shipped_at": "2025-03-05", "qty": 1, "unit_price": 1}
+    lines = [sale, {**sale, "channel": "wholesale"}, {**sale, "qty": -1}]
+
+    def postings(*line_ids):
+        return [{"line_id": line_id, "posted_at": "2025-03-06"} for line_id in line_ids]
+
+    feeds = Feeds(spark, tmp_path, UnbilledShipmentStream)
+    feeds.deliver(shipment_lines=lines, revenue_postings=postings(1, 2, 4, 5)).run()
+    assert sorted(column(feeds.stored("open_items"), "line_id")) == [4, 5]
+    feeds.deliver(shipment_lines=[{"line_id": 4}], revenue_postings=postings(1, 3)).crash_and_resume()
+    assert column(feeds.stored("open_items"), "line_id") == [5]
+
+
 def test_alerts_wait_for_the_slower_stream_and_for_the_rest_of_a_step(spark, tmp_path):
     def receipt(number, hour, qty):
         return {"receipt_id": number, "sku": "A", "qty": qty, "loaded_at": f"2025-01-01 {hour:02}:00"}

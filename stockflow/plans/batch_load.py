@@ -1,7 +1,7 @@
 """The main load: run a manifest of SQL files in order under one as-of date, and keep every result by name.
 
 Each dataset is stored as soon as it is computed. That makes a bad query fail at its own entry rather than at some
-later use, and lets a stopped batch resume in the same folder.
+later use, and lets a stopped batch resume in the same folder. Once a batch has finished, the next starts afresh.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stockflow.operators.rows import stack
 from stockflow.plans.datasets import MANIFEST
 from stockflow.sources.sql_files import Params, SqlFile, read_sql, run_sql, typed_params
+from stockflow.storage.folders import Folder
 from stockflow.storage.stored_table import StoredTable
 from stockflow.storage.workspace import new_folder
 
@@ -31,6 +32,9 @@ KEPT = "kept"
 FAILED = "failed"
 NOT_RUN = "not_run"
 
+# The subfolder of a store that has one small file for every batch that finished there.
+_FINISHED = "_finished"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -71,29 +75,32 @@ def attempt_batch(
     """Load entries in order until one fails, and return the error instead of raising it.
 
     ``as_of`` is bound as ``:today`` beside any further ``params``; it defaults to the local date, read once. Each
-    dataset is stored under ``store`` and registered as a temporary view. One that is already there, from the same
-    SQL text, parameters and ``inputs``, is kept rather than computed again. ``inputs`` is any text that names what
-    else the results depend on, such as the data folder and the channel policy.
+    dataset is stored under ``store`` and registered as a temporary view. One that an unfinished batch left there,
+    from the same SQL text, parameters and ``inputs``, is kept rather than computed again. ``inputs`` is any text that
+    names what else the results depend on, such as the data folder and the channel policy.
     """
     if not manifest:
         raise ValueError("the manifest names no dataset")
     if "today" in (params or {}):
         raise ValueError("the parameter 'today' is set through as_of")
     params = {**(params or {}), "today": (as_of or date.today()).isoformat()}
-    store = store or new_folder(spark, "batch")
+    folder = Folder(spark, store or new_folder(spark, "batch"))
+    number = 1 + sum(name.isdigit() for name in folder.names(_FINISHED))
     statuses = dict.fromkeys(manifest, NOT_RUN)
     datasets: dict[str, DataFrame] = {}
     error = None
     for name, path in manifest.items():
-        table = StoredTable(spark, f"{store}/{name}")
+        table = StoredTable(spark, f"{folder.path}/{name}")
         try:
-            statuses[name] = _load_entry(spark, path, params, inputs, table)
+            statuses[name] = _load_entry(spark, path, params, inputs, number, table)
         except Exception as failure:
             log.error("dataset %s failed in %s: %s", name, path, failure)
             statuses[name], error = FAILED, failure
             break
         log.info("dataset %s %s from %s", name, statuses[name], path)
         datasets[name] = table.read()
+    if error is None:
+        folder.create_text(f"{_FINISHED}/{number}", params["today"])
     # Views come last, so that a dataset named like a source cannot change what a later entry reads.
     for name, rows in datasets.items():
         rows.createOrReplaceTempView("`" + name.replace("`", "``") + "`")
@@ -116,12 +123,13 @@ def load_batch(
     return batch
 
 
-def _load_entry(spark: SparkSession, path: SqlFile, params: Params, inputs: str, table: StoredTable) -> str:
+def _load_entry(spark: SparkSession, path: SqlFile, params: Params, inputs: str, batch: int, table: StoredTable) -> str:
     text = read_sql(path)
     recipe = {
         "sql_sha256": hashlib.sha256(text.encode("utf-8")).hexdigest(),
         "params": {name: repr(value) for name, value in typed_params(params).items()},
         "inputs": inputs,
+        "batch": batch,
     }
     if table.notes.get("recipe") == recipe:
         return KEPT

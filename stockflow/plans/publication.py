@@ -1,8 +1,8 @@
-"""Publish the six datasets in one common shape, one stored table each: write, audit, and only then commit."""
+"""Publish the six datasets in one common shape: write each as a Parquet table, audit them, and commit all at once."""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from stockflow.concurrency import side_by_side
 from stockflow.operators.conform import with_channel, with_measures
-from stockflow.operators.rows import stack
 from stockflow.operators.schema import check_schema
 from stockflow.plans.datasets import DATASETS, query_datasets
 from stockflow.storage.stored_table import Snapshot, StoredTable
@@ -44,28 +43,26 @@ def check_key(rows: DataFrame, key: tuple[str, ...], label: str) -> None:
 def publish(spark: SparkSession, as_of: date, folder: str) -> DataFrame:
     """Replace the publication in ``folder`` by the datasets as of a date, and return it as read back.
 
-    If any dataset has the wrong columns or types, or repeats a key, none is published. The sources must be
-    registered (``register_sources``).
+    If any dataset has the wrong columns or types, or repeats a key, or if the job stops, the earlier publication stays
+    as it is. The sources must be registered (``register_sources``).
     """
     datasets = query_datasets(spark, as_of)
-    tables = {name: StoredTable(spark, f"{folder}/{name}") for name in datasets}
+    publication = StoredTable(spark, folder)
     for name, rows in datasets.items():
         check_schema(rows, StructType.fromDDL(DATASETS[name].schema), name)
 
     def stage_and_audit(name: str) -> Snapshot:
-        staged = tables[name].stage(to_common_shape(datasets[name]))
-        check_key(tables[name].rows_of(staged), DATASETS[name].key, name)
+        rows = to_common_shape(datasets[name]).select(F.lit(name).alias("dataset"), "*")
+        staged = publication.stage(rows, partition=name)
+        check_key(publication.rows_of(staged), DATASETS[name].key, name)
         return staged
 
-    notes = {"as_of": as_of.isoformat(), "publication": uuid.uuid4().hex}
-    for table, staged in zip(tables.values(), side_by_side(spark, stage_and_audit, tables)):
-        table.publish(staged, notes)
+    tables = side_by_side(spark, stage_and_audit, datasets)
+    folders = {name: table.folders[name] for name, table in zip(datasets, tables)}
+    publication.publish(Snapshot(tables[0].schema, folders), {"as_of": as_of.isoformat()})
     return read_publication(spark, folder)
 
 
-def read_publication(spark: SparkSession, folder: str) -> DataFrame:
-    """All published rows, each with the name of its ``dataset``. Tables of different runs are never mixed."""
-    tables = {name: StoredTable(spark, f"{folder}/{name}") for name in DATASETS}
-    if len({table.notes.get("publication") for table in tables.values()}) > 1:
-        raise RuntimeError(f"the publication in {folder} stopped between two of its tables; publish it again")
-    return stack(*(table.read().select(F.lit(name).alias("dataset"), "*") for name, table in tables.items()))
+def read_publication(spark: SparkSession, folder: str, names: Iterable[str] = tuple(DATASETS)) -> DataFrame:
+    """The published rows of all or some datasets, each with the name of its ``dataset``, and all from the same run."""
+    return StoredTable(spark, folder).read(names)

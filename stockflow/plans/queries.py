@@ -18,7 +18,7 @@ from stockflow.plans.current_plan import CurrentPlanTable
 from stockflow.plans.datasets import DATASET_SOURCES, MANIFEST, query_datasets
 from stockflow.plans.loads import loads_cut_at
 from stockflow.plans.report_ingest import ReportLineStore
-from stockflow.plans.stock_sheet import stock_sheet
+from stockflow.plans.stock_sheet import exact_revenue, stock_sheet
 from stockflow.sources.tables import read_table, read_tables, register_sources
 from stockflow.storage.workspace import new_folder
 
@@ -82,7 +82,8 @@ def monthly_stock_sheet(
 ) -> DataFrame:
     """The six datasets side by side, per SKU and month."""
     register_sources(spark, data_dir, DATASET_SOURCES, policy)
-    return stock_sheet(query_datasets(spark, as_of))
+    revenue = exact_revenue(spark.table("revenue_postings"), as_of, policy)
+    return stock_sheet({**query_datasets(spark, as_of), "revenue": revenue})
 
 
 def asof_backfill(

@@ -11,6 +11,7 @@ from stockflow.operators.channels import keep_allowed
 from stockflow.operators.ordering import MONTHLY_KEY
 from stockflow.plans.loads import Load
 from stockflow.storage.stored_table import StoredTable
+from stockflow.storage.workspace import cached
 
 
 def sales_lines(lines: DataFrame, policy: ChannelPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -38,10 +39,10 @@ class MonthlySalesTable:
         notes = self._table.notes
         if load.is_recorded_in(notes):
             return False
-        loaded = sales_lines(load.rows_of(lines), self._policy)
         number = F.lit(load.number)
-        changes = loaded.distinct().drop("line_id").withColumns({"first_load": number, "last_load": number})
-        self._table.merge(changes, _add_up, load.recorded_in(notes), self._table.partitions_touched_by(loaded))
+        with cached(sales_lines(load.rows_of(lines), self._policy)) as loaded:
+            changes = loaded.distinct().drop("line_id").withColumns({"first_load": number, "last_load": number})
+            self._table.merge(changes, _add_up, load.recorded_in(notes), self._table.partitions_touched_by(loaded))
         return True
 
     def read(self) -> DataFrame:

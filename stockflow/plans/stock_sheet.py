@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.rows import stack
+from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
+from stockflow.functions.dates import utc_month, within_utc_days
+from stockflow.operators.channels import drop_excluded
+from stockflow.operators.rows import once, stack
 
 # Sheet column: the dataset and the measure that fill it.
 _COLUMNS = {
@@ -20,19 +24,23 @@ _COLUMNS = {
 }
 
 
+def exact_revenue(postings: DataFrame, as_of: date, policy: ChannelPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The postings behind the revenue dataset, as decimals. Its own doubles could not be added up exactly."""
+    counted = drop_excluded(postings.where(within_utc_days("posted_at", through=as_of)), policy)
+    return once(counted, "posting_id", "sku", utc_month("posted_at").alias("month"), "amount")
+
+
 def stock_sheet(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """One row per SKU and month that occurs in any dataset, with the measures summed over channels.
 
     A flow is 0.0 where its dataset has no row, and null where it has only unknown values. Stock is a level, so
-    without a row it is unknown. Revenue is summed in whole cents, which doubles add exactly.
+    without a row it is unknown. Measures are summed in their own type, and only then become doubles.
     """
     entries, cells = [], []
     for position, (column, (dataset, measure)) in enumerate(_COLUMNS.items()):
-        value, total = F.col(measure), F.sum(column)
-        if column == "revenue":
-            value, total = F.rint(value * 100), total / 100
         origin = F.lit(2**position).alias("origin")
-        entries.append(datasets[dataset].select("sku", "month", value.alias(column), origin))
+        entries.append(datasets[dataset].select("sku", "month", F.col(measure).alias(column), origin))
         has_rows = F.bit_get(F.bit_or("origin"), F.lit(position)) == 1
+        total = F.sum(column).cast("double")
         cells.append(F.when(has_rows, total).otherwise(None if column == "stock" else 0.0).alias(column))
     return stack(*entries).where(F.col("sku").isNotNull()).groupBy("sku", "month").agg(*cells)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
 from stockflow.functions.sql import register_sql_functions
+from stockflow.operators.schema import SchemaMismatch
 from stockflow.storage.folders import Folder
 
 # In the tables with a loaded_at, rows that agree in their first column are exact copies of one another.
@@ -44,8 +46,12 @@ SCHEMAS = {
         "approved BOOLEAN, note STRING"
     ),
     "report_files": "file_id BIGINT, sender_id BIGINT, sent_at TIMESTAMP_LTZ, body STRING",
+    "buying_budgets": "entry_id BIGINT, buyer_id BIGINT, month DATE, amount DECIMAL(18,2)",
 }
 
+# No result depends on these columns, so files may lack them.
+_OPTIONAL_COLUMNS = {"note", "title"}
+
 
 class MovementColumns(NamedTuple):
     """The columns that identify, date and measure a row of a movement table."""
@@ -69,8 +75,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table under its declared schema, which saves the job that would infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A raw table under its declared schema. A column that the files lack is an error, since it would read as null."""
+    path = table_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    found = _stored_columns(spark, path, Folder(spark, data_dir).modified(f"{name}.parquet"))
+    if missing := [column for column in table.columns if column not in found | _OPTIONAL_COLUMNS]:
+        raise SchemaMismatch(f"{path} has no column {', '.join(missing)}")
+    return table
+
+
+@lru_cache(maxsize=256)
+def _stored_columns(spark: SparkSession, path: str, modified: int) -> frozenset[str]:
+    """Reading a footer takes a job, so that is done once for each time at which a table was ``modified``."""
+    return frozenset(column.lower() for column in spark.read.parquet(path).columns)
 
 
 def read_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

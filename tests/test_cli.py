@@ -58,13 +58,15 @@ def test_a_load_fails_at_a_missing_file_and_resumes_only_under_the_same_policy(r
     (tmp_path / "manifest.json").write_text(json.dumps({"units": "units.sql", "skus": "skus.sql"}))
     (tmp_path / "units.sql").write_text("SELECT qty FROM shipment_lines")
     arguments = "load", "--manifest", tmp_path / "manifest.json", "--as-of", "2025-01-01", "--store", tmp_path / "store"
-    with pytest.raises(SystemExit, match="1"):
-        run(*arguments)
-    assert "failed" in capsys.readouterr().out
+    for policy in (["--allow", "pop-up"], []):
+        with pytest.raises(SystemExit, match="1"):
+            run(*arguments, *policy)
+        printed = capsys.readouterr().out
+        assert "failed" in printed and "kept" not in printed
     (tmp_path / "skus.sql").write_text("SELECT sku FROM sku_catalog")
     run(*arguments)
     assert "kept" in capsys.readouterr().out
-    run(*arguments, "--allow", "pop-up")
+    run(*arguments)
     assert "kept" not in capsys.readouterr().out
 
 

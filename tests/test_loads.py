@@ -14,6 +14,7 @@ from stockflow.plans.current_plan import CurrentPlanTable
 from stockflow.plans.datasets import MANIFEST
 from stockflow.plans.loads import Load, loads_cut_at
 from stockflow.plans.publication import RepeatedKey, publish, read_publication
+from stockflow.plans.queries import dataset_batch_load, sales_monthly
 from stockflow.plans.report_ingest import ReportLineStore
 from stockflow.plans.sales_table import MonthlySalesTable
 from stockflow.storage.folders import Folder
@@ -72,8 +73,8 @@ def test_a_stopped_batch_resumes_without_redoing_what_it_finished(spark, manifes
 
 def test_a_half_written_dataset_or_one_of_another_date_or_query_is_not_kept(spark, manifest, tmp_path):
     def status(as_of):
-        batch = attempt_batch(spark, {"first": manifest["first"]}, as_of, store=str(tmp_path / "store"))
-        return batch.statuses["first"]
+        unfinished = {**manifest, "second": tmp_path / "absent.sql"}
+        return attempt_batch(spark, unfinished, as_of, store=str(tmp_path / "store")).statuses["first"]
 
     with crash_before_commit():
         assert status(AS_OF) == "failed"
@@ -82,6 +83,22 @@ def test_a_half_written_dataset_or_one_of_another_date_or_query_is_not_kept(spar
     assert status(day("2025-10-29")) == "loaded"
 
 
+def test_a_finished_batch_is_loaded_afresh(spark, tmp_path):
+    def sales_rows(skus):
+        lines = [{"sku": sku, "channel": "online", "shipped_at": "2025-10-01", "qty": 1} for sku in skus]
+        data = write_tables(tmp_path / "data", shipment_lines=lines)
+        return dataset_batch_load(spark, data, store=str(tmp_path / "store")).where("dataset = 'sales'").first().n_rows
+
+    assert [sales_rows("A"), sales_rows("ABC")] == [1, 3]
+
+
+def test_a_source_that_lacks_a_column_fails_by_name_instead_of_giving_an_empty_dataset(spark, tmp_path):
+    lines = source(spark, "shipment_lines", {"sku": "A", "shipped_at": "2025-10-01", "qty": 1})
+    lines.drop("channel", "note").write.parquet(str(tmp_path / "shipment_lines.parquet"))
+    with pytest.raises(SchemaMismatch, match="shipment_lines.parquet has no column channel$"):
+        sales_monthly(spark, str(tmp_path))
+
+
 def test_a_publication_is_replaced_whole_and_only_by_datasets_that_pass_their_checks(spark, tmp_path):
     receipts = [{"sku": "A", "received_on": "2025-10-02", "qty": None}]
     revisions = [{"po_line_id": 1, "revised_at": "2025-09-01", "sku": "A", "due_on": "2025-10-02", "qty": 5}]
@@ -100,13 +117,14 @@ def test_a_publication_is_replaced_whole_and_only_by_datasets_that_pass_their_ch
         faulty.write_text(text)
         with patch.dict(MANIFEST, invent_eom=faulty), pytest.raises(error, match="invent_eom"):
             publish(spark, AS_OF, folder)
+    with crash_before_commit(), pytest.raises(OSError, match="power cut"):
+        publish(spark, AS_OF, folder)
     assert_rows(read_publication(spark, folder), earlier)
 
-    assert_rows(publish(spark, AS_OF, folder), [revenue, ("purchase", "A", None, None, OCTOBER, None, 0.0)])
-    sales = StoredTable(spark, f"{folder}/sales")
-    sales.replace(sales.read(), {"publication": "one that stopped after its first table"})
-    with pytest.raises(RuntimeError, match="publish it again"):
-        read_publication(spark, folder)
+    with patch.object(Folder, "create_text", autospec=True, side_effect=Folder.create_text) as commit:
+        assert_rows(publish(spark, AS_OF, folder), [revenue, ("purchase", "A", None, None, OCTOBER, None, 0.0)])
+    assert commit.call_count == 1
+    assert_rows(read_publication(spark, folder, ["revenue"]), [revenue])
 
 
 def test_a_backfill_sees_only_what_had_been_loaded_and_replaces_only_its_own_dates(spark, tmp_path):

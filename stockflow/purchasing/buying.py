@@ -1,15 +1,11 @@
-"""Choose the coming months' purchases for all SKUs together, so as to lose the least margin within a monthly budget.
+"""Choose the coming months' purchases for all SKUs together, so as to lose the least margin within monthly budgets.
 
-Every pack that would prevent lost sales has a cost, a margin it is expected to save, and a last month to order it in.
-It can be paid from the budget of that month or any earlier one. If packs could be divided, the best plan would take
-them in order of margin per money spent and pay each as late as possible, leaving the early budgets to urgent needs.
-What a pack finds left of each budget then follows from running totals in that order, so one distributed sort solves
-the whole problem. Keeping to whole packs gives up at most one pack per month against that bound.
+An order serves from the day it is due until the next month's order is, so each SKU's horizon follows from its own lead
+time. This module finds the packs that each order should hold, and ``funding`` decides which of them are bought.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
@@ -17,23 +13,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.dates import month_of
-from stockflow.functions.numbers import MONEY, at_least_zero, money_total, or_zero, ratio
+from stockflow.functions.columns import known
+from stockflow.functions.dates import month_of, months_apart
+from stockflow.functions.numbers import MONEY, at_least_zero, money_total, or_zero, total
 from stockflow.inventory.ledger import net_change, stock_ledger
-from stockflow.inventory.monitoring import planned_arrivals, with_lost_sales_balance
 from stockflow.models.demand import forecast_demand
-from stockflow.operators.ordering import with_totals_before
-from stockflow.operators.rows import once
-from stockflow.operators.series import running_total
-from stockflow.periods import complete_months, first_of_month
+from stockflow.operators.rows import stack
+from stockflow.periods import first_of_month
+from stockflow.purchasing.funding import fund
+from stockflow.purchasing.plan import incoming_orders
 from stockflow.purchasing.reorder import SAFETY_FACTOR, pack_size, packs_to_cover
-from stockflow.sources.movements import received
-from stockflow.storage.workspace import checkpoint
-
-# Demand is forecast this far beyond the last order month, for orders with long lead times to serve.
-_LOOKAHEAD_MONTHS = 6
-# The packs that a SKU needs in a month are valued in up to this many lots, so a best seller gets no row per pack.
-_LOTS_PER_MONTH = 8
 
 
 def buying_plan(
@@ -42,133 +31,93 @@ def buying_plan(
     lines: DataFrame,
     revisions: DataFrame,
     as_of: date,
-    monthly_budget: Decimal | None = None,
-    horizon: int = 6,
+    budgets: Mapping[date, Decimal],
 ) -> DataFrame:
-    """The orders to place on the first day of each of the next ``horizon`` months, per SKU.
+    """The orders to place on the first day of each of the consecutive months that have ``budgets``, per SKU.
 
-    Needs are forecast demand and a safety stock, beyond stock and open orders. Goods serve from the first month that
-    begins once their lead time is over. Margin is list price less standard cost. SKUs that are replaced, or lack a
-    margin or a lead time, are not bought. The budget defaults to the mean monthly value of the last year's receipts.
+    Needs are forecast demand and a safety stock, beyond stock and open orders. Margin is list price less standard
+    cost. SKUs that are replaced, or lack a margin or a lead time, are not bought.
     """
-    months = [first_of_month(as_of, ahead) for ahead in range(1, horizon + _LOOKAHEAD_MONTHS + 1)]
-    stock = stock_ledger(receipts, lines, as_of).groupBy("sku").agg(net_change().alias("stock"))
+    months = sorted(budgets)
+    in_order = F.sort_array(F.collect_list(F.struct("month", "forecast", "variance")))
     outlook = (
-        forecast_demand(lines, catalog, as_of, months)
-        .join(stock, "sku", "left")
-        .join(planned_arrivals(revisions, as_of), "sku", "left")
-        .withColumns({"stock": at_least_zero("stock"), "planned": or_zero(F.try_element_at("arrivals", "month"))})
+        forecast_demand(lines, catalog, as_of, [first_of_month(months[0], ahead) for ahead in range(12)])
+        .groupBy("sku")
+        .agg(in_order["forecast"].alias("forecasts"), in_order["variance"].alias("variances"))
+        .join(stock_ledger(receipts, lines, as_of).groupBy("sku").agg(net_change().alias("stock")), "sku", "left")
     )
-    budget = usual_monthly_spend(receipts, as_of) if monthly_budget is None else monthly_budget
-    wanted = checkpoint(wanted_packs(outlook, catalog, months[:horizon]))
-    return fund(wanted, dict.fromkeys(months[:horizon], budget))
+    return fund(wanted_packs(outlook, incoming_orders(revisions, as_of), catalog, months), budgets)
 
 
-def usual_monthly_spend(receipts: DataFrame, as_of: date, months: int = 12) -> Decimal:
-    """The mean value of the goods received per month, over the latest complete months."""
-    lots = once(received(receipts, *complete_months(as_of, months)), "receipt_id", "qty", "unit_cost")
-    return lots.agg(at_least_zero(F.sum(F.col("qty") * F.col("unit_cost")) / months).cast(MONEY)).first()[0]
+def granted_budgets(entries: DataFrame, months: Sequence[date]) -> dict[date, Decimal]:
+    """The money granted to all buyers for each month, net of cuts and never below zero."""
+    dated = entries.withColumn("month", month_of("month")).where(F.col("month").isin(*months))
+    granted = dict(dated.groupBy("month").agg(money_total("amount")).collect())
+    return {month: max(granted.get(month, Decimal(0)), Decimal(0)) for month in months}
 
 
 def wanted_packs(
-    outlook: DataFrame, catalog: DataFrame, order_months: Sequence[date], safety_factor: float = SAFETY_FACTOR
+    outlook: DataFrame,
+    incoming: DataFrame,
+    catalog: DataFrame,
+    order_months: Sequence[date],
+    safety_factor: float = SAFETY_FACTOR,
 ) -> DataFrame:
-    """Lots of ``packs`` that would keep each SKU in stock, with their ``pack_cost``, ``pack_margin`` and ``order_by``.
+    """Per SKU and last month to ``order_by``, the packs from ``next_pack`` up to ``end_pack`` that keep it in stock.
 
-    ``outlook`` has each SKU's opening ``stock``, and its ``forecast``, that forecast's ``variance`` and its ``planned``
-    arrivals per ``month``. Packs are wanted up to a safety stock. Each further pack is less likely to sell, and
-    ``pack_margin`` counts only the units expected to, so sure sales are funded before anyone's safety stock.
+    ``outlook`` has each SKU's opening ``stock``, and its ``forecasts`` and their ``variances`` for the twelve months
+    from the first order month on, which later years repeat. ``incoming`` has the ``qty`` that is ``due_on`` a day.
+    ``gap`` is the expected demand that only new orders can serve, and ``spread`` its standard deviation.
     """
-    buyable = (F.col("lead_days") >= 0) & (F.col("standard_cost") > 0) & (F.col("list_price") > F.col("standard_cost"))
-    terms = catalog.where(buyable & F.col("replaced_by").isNull()).withColumn("pack_size", pack_size())
-    sku = Window.partitionBy("sku")
-    by_month = sku.orderBy("month")
-    safety_stock = safety_factor * F.col("spread")
-    needs = (
-        outlook.withColumnRenamed("forecast", "demand")
-        .join(terms, "sku")
-        .transform(with_lost_sales_balance, "planned")
-        .withColumn("spread", F.sqrt(running_total("variance", ["sku"], "month")))
-        .where(F.col("lead_days") <= F.datediff("month", F.lit(order_months[0])))
-        .withColumn("order_by", month_of(F.date_sub("month", F.col("lead_days"))))
-        .where(F.col("order_by") <= order_months[-1])
-        # Demand beyond supply, summed over the months that an order can reach; negative while stock is left.
-        .withColumn("gap", running_total("shortfall", ["sku"], "month") - F.col("closing"))
-        .withColumn("packs_so_far", F.max(packs_to_cover(F.col("gap") + safety_stock)).over(by_month))
-        .withColumns(
-            {
-                "packs_before": or_zero(F.lag("packs_so_far").over(by_month)),
-                "gap": F.max("gap").over(sku),
-                "spread": F.max("spread").over(sku),
-            }
-        )
+    start, end = order_months[0], first_of_month(order_months[-1], 1)
+    has_due_date = F.col("lead_days").between(0, (date.max - end).days)
+    has_margin = (F.col("standard_cost") > 0) & (F.col("list_price") > F.col("standard_cost"))
+    terms = catalog.where(has_due_date & has_margin & F.col("replaced_by").isNull())
+
+    # Stock is lowest just before goods arrive, so only the due dates of open and of new orders need looking at.
+    new_orders = terms.select("sku", "lead_days", F.explode(F.lit([*order_months, end])).alias("ordered_on")).select(
+        "sku", "ordered_on", F.date_add("ordered_on", F.col("lead_days")).alias("day")
     )
-    new_packs = F.col("packs_so_far") - F.col("packs_before")
-    lot_size = F.ceil(new_packs / _LOTS_PER_MONTH)
-    sold = _expected_loss(F.col("first_pack")) - _expected_loss(F.col("first_pack") + F.col("packs"))
+    open_orders = incoming.select("sku", "qty", F.greatest("due_on", F.lit(start)).alias("day"))
+    arrivals = stack(new_orders, open_orders).groupBy("sku", "day")
+    arrivals = arrivals.agg(total("qty").alias("qty"), F.max("ordered_on").alias("ordered_on"))
+
+    sku = Window.partitionBy("sku")
+    by_day = sku.orderBy("day")
+    supply = at_least_zero("stock") + F.sum("qty").over(by_day) - F.col("qty")
+    too_soon = F.datediff("day", F.lit(start)) <= F.col("lead_days")
+    lost_anyway = at_least_zero(F.max(F.when(too_soon, F.col("deficit"))).over(by_day))
+    covering = packs_to_cover(F.round(F.col("gap") + safety_factor * F.col("spread"), 6))
     return (
-        needs.where(new_packs > 0)
-        .withColumn("first_pack", F.explode(F.sequence("packs_before", F.col("packs_so_far") - 1, lot_size)))
-        .withColumn("packs", F.least(lot_size, F.col("packs_so_far") - F.col("first_pack")))
+        arrivals.join(terms, "sku")
+        .join(outlook, "sku")
+        .withColumn("deficit", _accrued("forecasts", start) - supply)
+        .withColumn("gap", F.max(F.when(~too_soon, F.col("deficit"))).over(by_day) - lost_anyway)
+        .where(known("ordered_on") & ~too_soon)
+        .withColumn("spread", F.sqrt(_accrued("variances", start)))
+        .withColumn("end_pack", F.max(covering).over(by_day))
         .select(
             "sku",
-            "first_pack",
-            "order_by",
-            "packs",
-            (F.col("pack_size") * F.col("standard_cost")).cast(MONEY).alias("pack_cost"),
-            (sold / F.col("packs") * (F.col("list_price") - F.col("standard_cost"))).cast(MONEY).alias("pack_margin"),
+            F.add_months("ordered_on", -1).alias("order_by"),
+            or_zero(F.lag("end_pack").over(by_day)).alias("next_pack"),
+            "end_pack",
+            F.max("gap").over(sku).alias("gap"),
+            F.max("spread").over(sku).alias("spread"),
+            pack_size().alias("pack_size"),
+            (pack_size() * F.col("standard_cost")).cast(MONEY).alias("pack_cost"),
+            (F.col("list_price") - F.col("standard_cost")).cast(MONEY).alias("unit_margin"),
             "lead_days",
-            "pack_size",
         )
-        .where(F.col("pack_margin") > 0)
+        .where(F.col("next_pack") < F.col("end_pack"))
     )
 
 
-def _expected_loss(packs: Column) -> Column:
-    """The units still lost after buying ``packs``, if the true gap is logistic around ``gap`` with this ``spread``."""
-    uncovered = F.col("gap") - packs * F.col("pack_size")
-    scale = F.col("spread") * (math.sqrt(3) / math.pi)
-    return at_least_zero(uncovered) + or_zero(scale * F.log1p(F.exp(-ratio(F.abs(uncovered), scale))))
-
-
-def fund(wanted: DataFrame, budgets: Mapping[date, Decimal]) -> DataFrame:
-    """Spend each order month's budget on the most rewarding of ``wanted_packs``; one row per SKU and order month."""
-    months = sorted(budgets)
-    cost = (F.col("packs") * F.col("pack_cost")).cast(MONEY)
-    due = {f"due_{at}": or_zero(F.when(F.col("order_by") == month, cost)) for at, month in enumerate(months)}
-    priority = [F.desc(ratio("pack_margin", "pack_cost")), F.asc("sku"), F.asc("first_pack")]
-    affordable = wanted.where(F.col("pack_cost") <= max(budgets.values()))
-    rows, _ = with_totals_before(affordable.withColumns(due), priority, {f"better_{name}": name for name in due})
-
-    # From the last month back: better packs are paid first, and what a budget cannot pay moves a month earlier.
-    rows = rows.withColumns({"better_unpaid": F.lit(0), "unpaid": F.lit(0)})
-    for at in reversed(range(len(months))):
-        room = F.lit(budgets[months[at]]).cast(MONEY) - F.col(f"better_due_{at}") - F.col("better_unpaid")
-        owed = F.col(f"due_{at}") + F.col("unpaid")
-        paid = F.least(owed, at_least_zero(room))
-        rows = rows.withColumns({f"paid_{at}": paid, "unpaid": owed - paid, "better_unpaid": at_least_zero(-room)})
-
-    orders = [
-        F.struct(
-            F.lit(month).alias("order_month"),
-            F.call_function("div", F.col(f"paid_{at}"), F.col("pack_cost")).alias("bought"),
-            F.lit(budgets[month]).cast(MONEY).alias("month_budget"),
-        )
-        for at, month in enumerate(months)
-    ]
-    return (
-        rows.select("sku", "lead_days", "pack_size", "pack_cost", "pack_margin", F.inline(F.array(*orders)))
-        .where(F.col("bought") > 0)
-        .groupBy("sku", "order_month", F.date_add("order_month", F.col("lead_days")).alias("due_on"), "month_budget")
-        .agg(
-            F.sum("bought").alias("packs"),
-            F.sum(_times_bought("pack_size")).alias("order_qty"),
-            money_total(_times_bought("pack_cost")).alias("spend"),
-            money_total(_times_bought("pack_margin")).alias("margin_saved"),
-        )
-        .select("sku", "order_month", "due_on", "packs", "order_qty", "spend", "margin_saved", "month_budget")
-    )
+def _accrued(monthly: str, start: date) -> Column:
+    """The sum of a yearly cycle of monthly values from ``start`` to the eve of ``day``, a month's days being equal."""
+    months = months_apart(F.lit(start), "day")
 
+    def first(count: Column | int) -> Column:
+        return F.aggregate(F.slice(monthly, 1, count), F.lit(0.0), lambda so_far, value: so_far + value)
 
-def _times_bought(per_pack: str) -> Column:
-    return F.col("bought") * F.col(per_pack)
+    part_of_month = (F.dayofmonth("day") - 1) / F.dayofmonth(F.last_day("day"))
+    return F.floor(months / 12) * first(12) + first(months % 12) + F.col(monthly)[months % 12] * part_of_month

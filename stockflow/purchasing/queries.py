@@ -7,8 +7,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.periods import REPORT_DATE
-from stockflow.purchasing.buying import buying_plan
+from stockflow.periods import REPORT_DATE, first_of_month
+from stockflow.purchasing.backtest import policy_outcomes
+from stockflow.purchasing.buying import buying_plan, granted_budgets
 from stockflow.purchasing.history import plan_history
 from stockflow.purchasing.plan import backlog
 from stockflow.purchasing.reorder import reorder_quantities
@@ -45,5 +46,18 @@ def reorder_proposal(spark: SparkSession, data_dir: str, *, as_of: date = REPORT
 def purchase_plan_optimization(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, monthly_budget: Decimal | None = None
 ) -> DataFrame:
-    """The next half-year's orders that lose the least margin within a monthly budget, pack sizes and lead times."""
-    return buying_plan(*read_tables(spark, data_dir, *_BUYING_INPUTS), as_of, monthly_budget)
+    """The next half-year's orders that lose the least margin within monthly budgets, pack sizes and lead times.
+
+    The budgets are those granted in ``buying_budgets``, unless one ``monthly_budget`` is given for all months.
+    """
+    months = [first_of_month(as_of, ahead) for ahead in range(1, 7)]
+    if monthly_budget is None:
+        budgets = granted_budgets(read_table(spark, data_dir, "buying_budgets"), months)
+    else:
+        budgets = dict.fromkeys(months, monthly_budget)
+    return buying_plan(*read_tables(spark, data_dir, *_BUYING_INPUTS), as_of, budgets)
+
+
+def reorder_policy_backtest(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
+    """The demand served and the stock held over the last 21 months, had each SKU kept one to three months of cover."""
+    return policy_outcomes(*read_tables(spark, data_dir, "sku_catalog", "shipment_lines"), as_of)

@@ -174,4 +174,5 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             {"sender_id": dice.randrange(3), "sent_at": instant(dice.choice(DAYS[::6])), "body": report_body()}
             for _ in range(70)
         ],
+        buying_budgets=[{"month": maybe(DUE_DAYS), "amount": maybe([*PRICES, "-50"])} for _ in range(60)],
     )

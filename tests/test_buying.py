@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 from collections import Counter
 from decimal import Decimal
@@ -8,93 +9,140 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from stockflow.purchasing.buying import fund, wanted_packs
+from stockflow.periods import first_of_month
+from stockflow.purchasing import funding
+from stockflow.purchasing.buying import granted_budgets, wanted_packs
+from stockflow.purchasing.funding import fund
 from stockflow.purchasing.queries import purchase_plan_optimization
 from stockflow.purchasing.reorder import reorder_quantities
 from stockflow.sources.tables import read_table
 from tests.support import assert_rows, column, day, frame, source
 
-MONTHS = [day("2025-11-01"), day("2025-12-01"), day("2026-01-01"), day("2026-02-01")]
-OUTLOOK = "sku STRING, month DATE, stock BIGINT, forecast DOUBLE, variance DOUBLE, planned BIGINT"
+MONTHS = [first_of_month(day("2025-11-01"), ahead) for ahead in range(6)]
+AMPLE = dict.fromkeys(MONTHS, Decimal(10**6))
+OUTLOOK = "sku STRING, stock BIGINT, forecasts ARRAY<DOUBLE>, variances ARRAY<DOUBLE>"
+INCOMING = "sku STRING, due_on DATE, qty INT"
 WANTED = (
-    "sku STRING, first_pack BIGINT, order_by DATE, packs BIGINT, pack_cost DECIMAL(38,2), pack_margin DECIMAL(38,2), "
-    "lead_days INT, pack_size INT"
+    "sku STRING, order_by DATE, next_pack BIGINT, end_pack BIGINT, gap DOUBLE, spread DOUBLE, pack_size INT, "
+    "pack_cost DECIMAL(38,2), unit_margin DECIMAL(38,2), lead_days INT"
 )
+CERTAIN = [0.0] * 12
+
+
+def need(sku, month, packs, cost, margin, gap=None, spread=0):
+    """Packs of one unit, which by default are all sure to sell."""
+    return (sku, MONTHS[month], 0, packs, packs if gap is None else gap, spread, 1, cost, margin, 0)
+
+
+def plan(spark, needs, *budgets):
+    return fund(frame(spark, WANTED, *needs).coalesce(2), dict(zip(MONTHS, map(Decimal, budgets))))
 
 
 def test_packs_are_wanted_only_for_shortfalls_that_an_order_can_still_reach(spark):
-    months = list(zip(MONTHS, [10.0, 9.0, 10.0, 9.0], [0, 0, 7, 0]))
     skus = {"A": {}, "sold at a loss": {"list_price": 1}, "retired": {"replaced_by": "A"}}
-    certain = [(sku, month, 4, demand, 0.0, planned) for sku in skus for month, demand, planned in months]
+    unit_a_day = frame(spark, OUTLOOK, *((sku, 4, [30, 31, 31, 28, 31, *[0] * 7], CERTAIN) for sku in skus))
     terms = {"lead_days": 30, "pack_size": 6, "standard_cost": 2, "list_price": 5}
     catalog = source(spark, "sku_catalog", *({"sku": sku, **terms, **special} for sku, special in skus.items()))
-    # November's shortfall cannot be helped. The others are 9, 3 and 9 units, so half of the fourth pack is left.
-    assert_rows(
-        wanted_packs(frame(spark, OUTLOOK, *certain), catalog, MONTHS[:3]).drop("lead_days", "pack_size"),
-        [
-            ("A", 0, MONTHS[0], 1, 12, 18),
-            ("A", 1, MONTHS[0], 1, 12, 18),
-            ("A", 2, MONTHS[2], 1, 12, 18),
-            ("A", 3, MONTHS[2], 1, 12, 9),
-        ],
-    )
+    # November's shortfall cannot be helped. After it, 30 units lack by 31 December, 41 by 11 January and 52 by 3 March.
+    wanted = wanted_packs(unit_a_day, frame(spark, INCOMING, ("A", "2026-01-11", 40)), catalog, MONTHS[:3])
+    expected = [(MONTHS[0], 0, 5), (MONTHS[1], 5, 7), (MONTHS[2], 7, 9)]
+    assert_rows(wanted, [("A", *packs, 52, 0, 6, 12, 3, 30) for packs in expected])
+
+
+def test_any_lead_time_gets_half_a_year_of_orders_which_serve_from_the_day_they_are_due(spark):
+    outlooks = {0: [300, *[0] * 11], 1: [300, *[0] * 11], 340: [100] * 12, 730: [100] * 12}
+    outlook = frame(spark, OUTLOOK, *((str(lead), 0, months, CERTAIN) for lead, months in outlooks.items()))
+    terms = ({"sku": str(lead), "lead_days": lead, "standard_cost": 1, "list_price": 2} for lead in outlooks)
+    orders = fund(wanted_packs(outlook, frame(spark, INCOMING), source(spark, "sku_catalog", *terms), MONTHS), AMPLE)
+    # From 7 October to 6 April there are 25/31 + 5 + 5/30 months, and from 1 November to 30 April 5 + 29/30.
+    assert_rows(orders.groupBy("sku").sum("order_qty"), [("0", 300), ("1", 290), ("340", 598), ("730", 597)])
 
 
 def test_packs_are_valued_at_what_they_sell_on_average_when_demand_is_uncertain(spark):
-    outlook = frame(spark, OUTLOOK, ("A", MONTHS[0], 700, 1000.0, 200.0**2, 0))
+    outlook = frame(spark, OUTLOOK, ("A", 700, [1000] * 12, [200**2] * 12))
     terms = {"sku": "A", "lead_days": 0, "pack_size": 10, "standard_cost": 2, "list_price": 3}
-    lots = wanted_packs(outlook, source(spark, "sku_catalog", terms), MONTHS).orderBy("first_pack").collect()
+    wanted = wanted_packs(outlook, frame(spark, INCOMING), source(spark, "sku_catalog", terms), MONTHS[:1])
+    assert column(wanted, "end_pack") == [(300 + 1.65 * 200) / 10]
     gaps = np.random.default_rng(1).normal(300, 200, 100_000)
-    simulated = [np.clip(gaps - 10 * lot.first_pack, 0, 10 * lot.packs).mean() / lot.packs for lot in lots]
-    assert sum(lot.packs for lot in lots) == (300 + 1.65 * 200) / 10
-    assert [float(lot.pack_margin) for lot in lots] == pytest.approx(simulated, abs=0.3)
+    for packs in (8, 30, 63):
+        (saved,) = column(fund(wanted, {MONTHS[0]: Decimal(20 * packs)}), "margin_saved")
+        assert float(saved) / packs == pytest.approx(np.clip(gaps, 0, 10 * packs).mean() / packs, abs=0.3)
 
 
 def test_a_rewarding_late_need_spills_into_an_earlier_budget_ahead_of_a_poor_urgent_one(spark):
-    wanted = frame(
-        spark,
-        WANTED,
-        ("good", 0, MONTHS[1], 13, 10, 30, 30, 2),
-        ("poor", 0, MONTHS[0], 20, 10, 5, 0, 1),
-    )
     assert_rows(
-        fund(wanted, dict.fromkeys(MONTHS[:2], Decimal(100))),
-        [
-            ("good", MONTHS[1], day("2025-12-31"), 10, 20, 100, 300, 100),
-            ("good", MONTHS[0], day("2025-12-01"), 3, 6, 30, 90, 100),
-            ("poor", MONTHS[0], day("2025-11-01"), 7, 7, 70, 35, 100),
-        ],
+        plan(spark, [need("good", 1, 13, 10, 30), need("poor", 0, 20, 10, 5)], 100, 100).drop("due_on", "order_qty"),
+        [("good", MONTHS[1], 10, 100, 300, 100), ("good", MONTHS[0], 3, 30, 90, 100), ("poor", MONTHS[0], 7, 70, 35, 100)],
     )
 
 
-def test_a_pack_that_no_budget_can_pay_does_not_block_the_others(spark):
-    wanted = frame(spark, WANTED, ("dear", 0, MONTHS[0], 1, 101, 900, 0, 1), ("cheap", 0, MONTHS[0], 1, 100, 1, 0, 1))
-    assert column(fund(wanted, {MONTHS[0]: Decimal(100)}), "sku") == ["cheap"]
+@pytest.mark.parametrize(
+    ("needs", "saved"),
+    [
+        ([need("dear", 0, 1, 101, 900), need("cheap", 0, 1, 100, 1)], 1),
+        ([need("A", 0, 2, 60, 120), need("B", 0, 1, 40, 70)], 190),
+        ([need("A", 0, 1, 1, 3), need("B", 0, 1, 100, 200), need("C", 0, 99, 1, "1.90")], Decimal("191.10")),
+    ],
+)
+def test_a_pack_that_does_not_fit_leaves_its_money_to_others(spark, needs, saved):
+    assert sum(column(plan(spark, needs, 100), "margin_saved")) == saved
 
 
-@pytest.mark.parametrize(("seed", "costs"), [(1, [10]), (2, [10]), (3, [4, 7, 9])])
-def test_the_plan_is_the_best_for_equal_packs_and_otherwise_within_a_pack_per_month_of_it(spark, seed, costs):
+@pytest.mark.parametrize(("seed", "costs"), [(1, [10]), (2, [10]), *((seed, [2, 4, 7, 9]) for seed in range(3, 13))])
+def test_the_plan_lacks_of_the_best_at_most_what_its_unspent_money_could_save(spark, seed, costs):
     dice = random.Random(seed)
-    budgets = [10, 20, 10]
-    packs = [(dice.randrange(3), dice.choice(costs), dice.randrange(1, 30)) for _ in range(8)]
+    budgets = [10, 20]
+    packs = [(dice.randrange(2), dice.choice(costs), dice.randrange(1, 30)) for _ in range(11)]
 
     def margin_of(choice):
-        spent = [sum(cost for (_, cost, _), at in zip(packs, choice) if at == month) for month in range(3)]
+        spent = [sum(cost for (_, cost, _), at in zip(packs, choice) if at == month) for month in range(2)]
         fits = all(amount <= budget for amount, budget in zip(spent, budgets))
         return sum(margin for (_, _, margin), at in zip(packs, choice) if at is not None) if fits else 0
 
     best = max(map(margin_of, itertools.product(*([None, *range(last + 1)] for last, _, _ in packs))))
-    wanted = [(str(sku), 0, MONTHS[last], 1, *money, 0, 1) for sku, (last, *money) in enumerate(packs)]
-    saved = sum(column(fund(frame(spark, WANTED, *wanted), dict(zip(MONTHS, map(Decimal, budgets)))), "margin_saved"))
-    allowance = 0 if len(costs) == 1 else len(budgets) * max(margin for _, _, margin in packs)
-    assert best - allowance <= saved <= best
+    orders = plan(spark, [need(str(sku), last, 1, *money) for sku, (last, *money) in enumerate(packs)], *budgets).collect()
+    passed_over = [pack for sku, pack in enumerate(packs) if str(sku) not in {order.sku for order in orders}]
+    unspent = [budget - sum(row.spend for row in orders if row.order_month == at) for at, budget in zip(MONTHS, budgets)]
+    assert min(unspent) >= 0 and all(cost > max(unspent[: last + 1]) for last, cost, _ in passed_over)
+    # Money that is left, or that went to lesser packs, could at best have earned what the best pack passed over does.
+    rate = max(margin / cost for _, cost, margin in passed_over)
+    forgone = rate * float(sum(unspent)) + sum(max(rate * int(row.spend) - int(row.margin_saved), 0) for row in orders)
+    saved = sum(order.margin_saved for order in orders)
+    assert (best - forgone if len(costs) > 1 else best) <= saved <= best
+
+
+@pytest.mark.parametrize(("thresholds", "page"), [(64, 1000), (3, 4)])
+def test_thresholds_and_pages_give_the_plan_of_going_pack_by_pack(spark, monkeypatch, thresholds, page):
+    monkeypatch.setattr(funding, "_THRESHOLDS", thresholds)
+    monkeypatch.setattr(funding, "_PAGE", page)
+    dice = random.Random(1)
+    terms = {str(sku): (dice.randint(2, 40), dice.randint(1, 60), dice.uniform(5, 90), dice.randint(1, 9)) for sku in range(20)}
+
+    def reward(sku, pack):
+        cost, margin, gap, spread = terms[sku]
+        scale = spread * math.sqrt(3) / math.pi
+        return margin / cost * scale * (np.logaddexp(0, (gap - pack) / scale) - np.logaddexp(0, (gap - pack - 1) / scale))
+
+    left, bought = 7001, Counter()
+    for sku, _ in sorted(itertools.product(terms, range(100)), key=lambda pack: -reward(*pack)):
+        if terms[sku][0] <= left:
+            left -= terms[sku][0]
+            bought[sku] += 1
+    orders = plan(spark, [need(sku, 0, 100, *rest) for sku, rest in terms.items()], 7001)
+    assert_rows(orders.select("sku", "packs"), bought.items())
+
+
+def test_a_months_budget_is_the_sum_of_its_grants_and_cuts(spark):
+    entries = [("2025-11-01", 70), ("2025-11-20", -20), ("2025-11-01", None), (None, 9), ("2025-12-01", -5)]
+    table = source(spark, "buying_budgets", *({"month": month, "amount": amount} for month, amount in entries))
+    assert granted_budgets(table, MONTHS[:3]) == dict(zip(MONTHS, [50, 0, 0]))
 
 
 @pytest.mark.parametrize(("folder", "budget"), [("small_dir", Decimal(5000)), ("awkward_dir", None)])
 def test_a_whole_plan_keeps_to_budgets_pack_sizes_and_lead_times(spark, request, folder, budget):
     data_dir = request.getfixturevalue(folder)
-    plan = purchase_plan_optimization(spark, data_dir, monthly_budget=budget)
-    orders = plan.join(read_table(spark, data_dir, "sku_catalog"), "sku").collect()
+    whole = purchase_plan_optimization(spark, data_dir, monthly_budget=budget)
+    orders = whole.join(read_table(spark, data_dir, "sku_catalog"), "sku").collect()
     spent = Counter()
     for order in orders:
         assert order.order_qty == order.packs * max(order.pack_size or 1, 1) > 0
@@ -104,9 +152,9 @@ def test_a_whole_plan_keeps_to_budgets_pack_sizes_and_lead_times(spark, request,
         assert day("2025-11-01") <= order.order_month <= day("2026-04-01")
         spent[order.order_month] += order.spend
     assert len({(order.sku, order.order_month) for order in orders}) == len(orders) > 0
-    assert max(spent.values()) <= orders[0].month_budget
+    assert all(spent[order.order_month] <= order.month_budget for order in orders)
     if budget:
-        assert len(spent) == 6 and min(spent.values()) > budget * Decimal("0.8")
+        assert len(spent) == 6 and min(spent.values()) > budget * Decimal("0.99")
 
 
 def test_a_reorder_point_that_is_exactly_whole_does_not_cost_an_extra_unit(spark):

@@ -48,8 +48,11 @@ def sort_by_keys(table: DataFrame, keys: Sequence[str] = MONTHLY_KEY, ties: Sequ
 def write_sorted(
     table: DataFrame, folder: str, keys: Sequence[str] = MONTHLY_KEY, ties: Sequence[str] = ()
 ) -> DataFrame:
-    """Sort a table into a new Parquet folder whose files, read in name order, keep that order; return the rows."""
-    ordered = sort_by_keys(table, keys, ties)
+    """Sort a table into a new Parquet folder whose files, read in name order, keep that order; return the rows.
+
+    Both come from one checkpoint of the sort, since reading the files back would not keep their order.
+    """
+    ordered = checkpoint(sort_by_keys(table, keys, ties))
     ordered.write.parquet(str(folder))
     return ordered
 

@@ -92,7 +92,9 @@ def test_a_hot_keys_running_total_is_spread_over_tasks_and_equals_one_window(spa
 
 
 def test_sorted_files_keep_the_order_by_name(spark, awkward_dir, tmp_path):
-    returned = rows(key_sort(spark, awkward_dir, store=str(tmp_path / "sorted")))
+    result = key_sort(spark, awkward_dir, store=str(tmp_path / "sorted"))
+    assert "Exchange" not in physical_plan(result)
+    returned = rows(result)
     files = sorted((tmp_path / "sorted").glob("*.parquet"))
     assert len(files) > 1
     assert [row for file in files for row in rows(pq.read_table(file))] == returned == sorted(returned, key=nulls_last)

@@ -79,9 +79,11 @@ def in_transit(transfers: DataFrame, as_of: date) -> DataFrame:
         moved(transfers.where(known("channel", "to_channel")), through=through)
         .withColumn("month_ends", month_ends)
         .where(F.col("month_ends") > 0)
+        .groupBy("sku", "to_channel", "month", "month_ends")
+        .agg(F.count("*").alias("count"), F.sum("qty").alias("qty"), F.min("moved_on").alias("moved_on"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("month_ends") - 1)))
         .groupBy(F.last_day(F.add_months("month", "step")).alias("month_end"), "sku", "to_channel")
-        .agg(F.count("*").alias("n_transfers"), F.sum("qty").alias("qty"), F.min("moved_on").alias("first_moved_on"))
+        .agg(F.sum("count").alias("n_transfers"), F.sum("qty").alias("qty"), F.min("moved_on").alias("first_moved_on"))
         .withColumn("oldest_days", F.datediff("month_end", "first_moved_on"))
         .drop("first_moved_on")
     )

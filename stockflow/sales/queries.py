@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
 from stockflow.periods import REPORT_DATE
+from stockflow.sales.baskets import bought_together
 from stockflow.sales.breakdowns import channel_mix, cube
 from stockflow.sales.comparisons import budget_attainment, cohort_sell_through, revenue_bridge
 from stockflow.sales.rankings import abc_xyz, revenue_leaders
@@ -114,3 +115,10 @@ def approx_heavy_skus(
 ) -> DataFrame:
     """The SKUs that make up a large share of each channel's shipment lines, with approximate counts."""
     return fast_movers(read_table(spark, data_dir, "shipment_lines"), as_of, policy)
+
+
+def skus_bought_together(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, policy: ChannelPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """The pairs of SKUs that share at least three orders, with their support, confidence and lift."""
+    return bought_together(read_table(spark, data_dir, "shipment_lines"), as_of, policy)

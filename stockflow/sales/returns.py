@@ -19,27 +19,38 @@ def returns_by_month_of_sale(lines: DataFrame, as_of: date, policy: ChannelPolic
     """Per SKU, allowed channel and month of sale: the units sold, how many of them came back, and how soon.
 
     A purchase is an order's lines of one SKU in one channel, dated by the first that shipped. No more units can come
-    back than it had, and lines without an order cannot be traced. ``days_to_return`` is the mean time to a purchase's
-    first return.
+    back than it had. ``days_to_return`` is the mean time to a purchase's first return.
+
+    Lines without an order, and returns beyond their purchase, are the ``untraced`` units, so that the totals agree with
+    the source. Such a line counts in its own month, and such an excess in that of the purchase's first return.
     """
-    traceable = in_allowed_channels(shipped(lines, through=as_of).where(known("order_id")), policy)
-    is_sale, is_return = F.col("qty") > 0, F.col("qty") < 0
-    returned = F.sum(F.least("returned", "sold"))
-    return (
-        once(traceable, "line_id", "order_id", "sku", "channel", "day", "qty")
-        .groupBy("order_id", "sku", "channel")
+    booked = in_allowed_channels(shipped(lines, through=as_of), policy)
+    is_sale, is_return, has_order = F.col("qty") > 0, F.col("qty") < 0, known("order_id")
+    purchases = (
+        once(booked, "line_id", "order_id", "sku", "channel", "day", "qty")
+        .groupBy("order_id", "sku", "channel", F.when(~has_order, month_of("day")))
         .agg(
-            total("qty", where=is_sale).alias("sold"),
+            total("qty", where=is_sale & has_order).alias("sold"),
+            total("qty", where=is_sale & ~has_order).alias("untraced_sold"),
             (-total("qty", where=is_return)).alias("returned"),
             F.min(F.when(is_sale, F.col("day"))).alias("sold_on"),
             F.min(F.when(is_return, F.col("day"))).alias("returned_on"),
         )
-        .where(F.col("sold") > 0)
-        .groupBy("sku", "channel", month_of("sold_on").alias("month"))
+    )
+    excess = F.col("returned") - F.col("sold")
+    # A purchase is entered once on the day of its sale, and once more if it has an excess.
+    days, at_sale = F.array("sold_on", F.when(excess > 0, F.col("returned_on"))), F.col("entry") == 0
+    sold, returned = total("sold", where=at_sale), total(F.least("returned", "sold"), where=at_sale)
+    return (
+        purchases.select("*", F.posexplode(days).alias("entry", "day"))
+        .where(known("day"))
+        .groupBy("sku", "channel", month_of("day").alias("month"))
         .agg(
-            F.sum("sold").alias("sold_qty"),
+            sold.alias("sold_qty"),
             returned.alias("returned_qty"),
-            ratio(returned, F.sum("sold")).alias("return_rate"),
-            F.avg(F.datediff("returned_on", "sold_on")).alias("days_to_return"),
+            ratio(returned, sold).alias("return_rate"),
+            F.avg(F.when(at_sale & has_order, F.datediff("returned_on", "sold_on"))).alias("days_to_return"),
+            total("untraced_sold", where=at_sale).alias("untraced_sold_qty"),
+            total(excess, where=~at_sale).alias("untraced_returned_qty"),
         )
     )

@@ -156,6 +156,15 @@ def test_clusters_do_not_depend_on_how_the_lines_are_split(spark, small_dir):
     assert_rows(seasonal_clusters(lines.repartition(7), *period), rows(seasonal_clusters(lines, *period)))
 
 
+def test_clusters_are_found_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("stockflow.models.clusters._SKUS_PER_TASK", 10)
+    sales = [{"sku": str(sku), "shipped_at": f"2024-0{1 + sku % 3}-01", "qty": 100 + sku} for sku in range(60)]
+    lines = source(spark, "shipment_lines", *sales, *({**sale, "shipped_at": "2024-09-01", "qty": 5} for sale in sales))
+    found = seasonal_clusters(lines, day("2024-01-01"), day("2024-12-31"), clusters=3)
+    sizes = rows(found.groupBy("cluster", "peak_month").count())
+    assert sorted((cluster, size) for cluster, _, size in sizes) == [(0, 20), (1, 20), (2, 20)]
+
+
 def test_a_single_sku_is_its_own_cluster(spark):
     sales = [{"sku": "A", "shipped_at": shipped_at, "qty": 25} for shipped_at in ("2024-03-01", "2024-05-01")]
     lines = source(spark, "shipment_lines", *sales)
@@ -181,7 +190,7 @@ def test_lost_sales_are_the_usual_pace_over_the_days_out(spark):
         estimate,
         [
             ("A", day("2025-02-01"), 10, 18, 20, 6, 2.0, 30.0, Decimal("45.00")),
-            ("never stocked", day("2025-03-01"), 0, 2, 0, 1, None, 0.0, None),
+            ("never stocked", day("2025-03-01"), 0, 2, 0, 1, None, None, None),
         ],
     )
 

@@ -49,12 +49,13 @@ def test_the_channel_mix_has_a_column_for_each_channel_of_the_policy(spark):
     assert_rows(mix, [(1, 3, 5, 16, 25, 0.25)])
 
 
-def test_a_return_counts_in_the_month_of_its_sale_and_no_more_than_was_sold(spark):
+def test_a_return_counts_in_the_month_of_its_sale_and_untraced_units_make_up_the_totals(spark):
     moves = [(1, "01-30", 4), (1, "02-09", -1), (2, "01-10", 1), (2, "01-12", -3), (3, "02-01", -2), (None, "01-10", 9)]
     sale = {"sku": "A", "channel": "online"}
     records = [{**sale, "order_id": order, "shipped_at": f"2025-{when}", "qty": qty} for order, when, qty in moves]
     rates = returns_by_month_of_sale(source(spark, "shipment_lines", *records), day("2025-02-28"))
-    assert_rows(rates, [("A", "online", JANUARY, 5, 2, 0.4, 6.0)])
+    february = ("A", "online", day("2025-02-01"), 0, 0, None, None, 0, 2)
+    assert_rows(rates, [("A", "online", JANUARY, 5, 2, 0.4, 6.0, 9, 2), february])
 
 
 def test_only_lines_loaded_between_the_close_and_the_as_of_date_restate_a_month(spark):

@@ -26,8 +26,11 @@ def stored(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
 
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow table of at most ``rows`` rows for broadcast if that is within bounds; else it is shuffled."""
-    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+    """Mark a narrow table of at most ``rows`` rows for broadcast if that is within bounds.
+
+    A larger one is shuffled and hashed by partition, which still spares the wide side of the join a sort.
+    """
+    return table.hint("broadcast" if rows <= BROADCAST_ROWS else "shuffle_hash")
 
 
 def join_counted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], total: int) -> DataFrame:

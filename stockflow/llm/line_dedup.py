@@ -2,9 +2,9 @@
 
 1. Lines that occur twice get an id, and the stretches of such lines are the sequences to index. Texts are not shuffled.
 2. Prefix doubling ranks their suffixes: each pass sorts the pairs of a suffix's rank and that of the suffix one
-   depth on. It ends when every suffix is sorted as deep as it takes to make a run long enough to delete.
+   depth on. It ends when every suffix is sorted as deep as its head, the lines on which a deletion can depend.
 3. The suffix array, with equal suffixes as one entry, gets the longest common prefix (LCP) of each entry with the one
-   before. An interval in which that prefix is long enough lists all the places where one run starts.
+   before. An interval in which the LCP stays at some length lists all the places of one run of that many lines.
 4. All but the first place of an interval are copies. Copies that overlap or touch chain up to maximal runs.
 """
 
@@ -25,7 +25,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     A line is deleted if it lies in a run of whole lines, with at least ``min_words`` words, that stands in a document
     with a smaller id or ends earlier in the same one. So the first copy stays, and ``min_words=1`` deletes every
     repeated line. Lines end at ``\\n`` and compare exactly but for a final ``\\r``. Blank lines are passed over, and go
-    only from within a run. Null and empty texts have no runs. Documents without an id are left out, and of those that
+    only between deleted lines. Null and empty texts have no runs. Documents without an id are left out, and of those that
     share one the greatest text counts.
     """
     return _repeated_runs(one_per_id(docs.select("doc_id", "text")), min_words)[0]
@@ -52,7 +52,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, count_as: str | N
         edited = edited.withField(count_as, F.coalesce(removed, F.lit(0)).cast("bigint"))
     return (
         docs.select("doc_id", F.struct("*").alias("doc"))
-        .join(broadcast_if_small(cuts.hint("shuffle_hash"), n_runs), "doc_id", "left")
+        .join(broadcast_if_small(cuts, n_runs), "doc_id", "left")
         .select(edited.alias("doc"))
         .select("doc.*")
     )
@@ -70,9 +70,17 @@ def _repeated_runs(docs: DataFrame, min_words: int) -> tuple[DataFrame, int]:
 
     starts, n_starts = stored(suffixes.where(F.col("head").isNotNull()), "run-starts")
     originals = materialize(_first_of_intervals(starts), "lcp-intervals")
-    placed = join_counted(starts.withColumn("length", F.size("head")).drop("head"), originals, ["rank"], n_starts)
-    after_original = F.col("position") >= F.col("original.position") + F.col("length")
-    return stored(_chained(placed.where((F.col("doc_id") != F.col("original.doc_id")) | after_original)), "line-runs")
+
+    def lies_earlier(run: Column) -> Column:
+        return (run["doc_id"] != F.col("doc_id")) | (run["position"] + run["length"] <= F.col("position"))
+
+    copies = (
+        join_counted(starts.drop("head"), originals, ["rank"], n_starts)
+        .withColumn("length", F.array_max(F.filter("originals", lies_earlier)["length"]))
+        .where(F.col("length").isNotNull())
+        .select("doc_id", "position", "length", "line", F.element_at("line_numbers", F.col("length")).alias("last"))
+    )
+    return stored(_chained(copies), "line-runs")
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
@@ -99,25 +107,24 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 def _suffixes(lines: DataFrame, min_words: int) -> DataFrame:
     """One suffix per line of each stretch that has enough words.
 
-    Its ``head`` is the ids of its fewest first lines that have ``min_words`` words, or null if the stretch ends sooner.
+    Every run with enough words is covered by the shortest such runs that start, or that end, at one of its lines. A
+    suffix's ``head`` is the ids of the longest of these that starts with it, and ``shortest`` the length of the least.
+    Neither exceeds ``min_words`` lines. The head is null if the stretch ends too soon.
     """
     in_stretch = Window.partitionBy("doc_id", "stretch")
-    onward = in_stretch.orderBy("words_before").rangeBetween(0, min_words - 1)
+    until_enough = in_stretch.orderBy("words_before").rangeBetween(0, min_words - 1)
+    while_needed = in_stretch.orderBy(F.col("words_before") + F.col("words")).rangeBetween(0, min_words - 1)
+    least, most = (F.collect_list(F.struct("rank", "line")).over(frame) for frame in (until_enough, while_needed))
+    # One of the two lists is the start of the other, so the greater is the longer.
+    head = F.when(F.col("stretch_words") - F.col("words_before") >= min_words, F.greatest(least, most))
     in_order = Window.partitionBy("doc_id").orderBy("position")
     return (
         lines.withColumn("stretch", F.col("position") - F.row_number().over(in_order))
-        .withColumn("words_before", F.sum("words").over(in_order) - F.col("words"))
+        .withColumn("words_before", F.sum("words").over(in_stretch.orderBy("position")) - F.col("words"))
         .withColumn("stretch_words", F.sum("words").over(in_stretch))
         .where(F.col("stretch_words") >= min_words)
-        .select(
-            "doc_id",
-            "stretch",
-            "position",
-            "line",
-            "rank",
-            F.when(F.sum("words").over(onward) >= min_words, F.collect_list("rank").over(onward)).alias("head"),
-            (F.max("line").over(onward) + 1).alias("end_line"),
-        )
+        .select("doc_id", "stretch", "position", "line", "rank", F.size(least).alias("shortest"), head.alias("head"))
+        .withColumns({"head": F.col("head.rank"), "line_numbers": F.col("head.line")})
     )
 
 
@@ -132,27 +139,31 @@ def _doubled(suffixes: DataFrame, depth: int, total: int) -> DataFrame:
 
 
 def _first_of_intervals(starts: DataFrame) -> DataFrame:
-    """For each rank, its number of suffixes ``n`` and the first place, ``original``, in its LCP interval.
+    """For each rank, its number of suffixes ``n``, and as ``originals`` the first place in each of its LCP intervals.
 
     The suffix array is cut into even ranges. An interval may cross their borders, so each range finds the first place
     in its own part, and the parts are united by the prefix that they share.
     """
-    entries = starts.groupBy("rank", "head").agg(
+    entries = starts.groupBy("rank", "head", "shortest").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "position")).alias("first")
     )
-    in_order = Window.partitionBy(RANGE).orderBy("rank")
     agreements = F.zip_with("head", "previous", lambda one, other: one.eqNullSafe(other))
+    opens = F.col("lcp") < F.col("length")
     parts = materialize(
         in_ranges(entries, [F.asc("rank")])
-        .withColumn("previous", F.coalesce(F.lag("head").over(in_order), F.array()))
+        .withColumn("previous", F.coalesce(F.lag("head").over(Window.partitionBy(RANGE).orderBy("rank")), F.array()))
         .withColumn("lcp", F.array_position(F.array_append(agreements, False), False) - 1)
-        .withColumn("interval", F.max(F.when(F.col("lcp") < F.size("head"), F.col("rank"))).over(in_order))
-        .select("rank", "n", "interval", "head", F.min("first").over(Window.partitionBy(RANGE, "interval")).alias("first")),
+        .withColumn("length", F.explode(F.sequence("shortest", F.size("head"))))
+        .withColumn("part", F.max(F.when(opens, F.col("rank"))).over(Window.partitionBy(RANGE, "length").orderBy("rank")))
+        .withColumn("first", F.min("first").over(Window.partitionBy(RANGE, "length", "part")))
+        .select("rank", "n", "length", "part", "first", F.when(opens, F.slice("head", 1, "length")).alias("prefix")),
         "suffix-array",
     )
-    openers = parts.where(F.col("rank") == F.col("interval"))
-    united = openers.select("interval", F.min("first").over(Window.partitionBy("head")).alias("original"))
-    return parts.join(united, "interval").select("rank", "n", "original")
+    united = parts.where(F.col("prefix").isNotNull()).select(
+        "length", "part", F.min("first").over(Window.partitionBy("prefix")).alias("original")
+    )
+    originals = F.collect_list(F.struct("length", "original.doc_id", "original.position")).alias("originals")
+    return parts.join(united, ["length", "part"]).groupBy("rank", "n").agg(originals)
 
 
 def _chained(copies: DataFrame) -> DataFrame:
@@ -162,6 +173,6 @@ def _chained(copies: DataFrame) -> DataFrame:
         copies.withColumn("after_gap", F.col("position") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy("doc_id", "run")
-        .agg(F.min("line").alias("first_line"), F.max("end_line").alias("end_line"))
+        .agg(F.min("line").alias("first_line"), (F.max("last") + 1).alias("end_line"))
         .drop("run")
     )

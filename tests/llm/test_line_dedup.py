@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -24,6 +25,8 @@ def brute_force(docs, min_words):
                     first = first_places.setdefault(tuple(line for _, line, _ in filled[start:end]), (doc, end))
                     if first <= (doc, start):
                         gone.update(range(filled[start][0], filled[end - 1][0] + 1))
+        for (one, *_), (other, *_) in itertools.pairwise(filled):
+            gone.update(range(one, other) if {one, other} <= gone else ())
         yield doc, text and "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)
 
 
@@ -31,8 +34,9 @@ def brute_force(docs, min_words):
 def test_random_texts_of_few_lines_match_brute_force(spark, monkeypatch, many_partitions, min_words):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     dice = random.Random(min_words)
-    lines = ["a", "a\r", "b", "c d", "e f g", "", " "]
-    texts = [None, "", "\n"] + ["\n".join(dice.choices(lines, k=dice.randint(1, 25))) for _ in range(300)]
+    lines = ["a", "a\r", "b", "c d", "e f g", "", " "] * 30 + [f"rare {number}" for number in range(5000)]
+    weights = [0.005 if line.startswith("rare") else 1 for line in lines]
+    texts = [None, "", "\n"] + ["\n".join(dice.choices(lines, weights, k=dice.randint(1, 25))) for _ in range(300)]
     texts += [texts[10]] * 150
     docs = with_clashing_columns(documents(spark, texts, (5, texts[5]), (None, texts[6])))
     found = remove_repeated_runs(docs, min_words, count_as="n")

@@ -6,6 +6,7 @@ fixed size, so it is broadcast, and texts are scored where they lie without any
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,14 +22,19 @@ from stockflow.storage.workspace import materialize
 
 UNDETERMINED = "und"
 
+_FIELDS = ("lang_pred", "score", "coverage")
 _LETTER = r"\p{L}"
-_SPAN_BYTES = 1 << 17
+_SPAN_BYTES = 1 << 20
+_BLOCK_CHARS = 1 << 17
 # The largest matrix that is collected and broadcast: 128 MB, or 256 languages at the default number of buckets.
 _MAX_CELLS = 1 << 25
 
 
 class LanguageModel(NamedTuple):
-    """Log-probabilities of each language, and of each n-gram bucket (columns) given a language (rows)."""
+    """Log-probabilities of each language, and of each n-gram bucket (columns) given a language (rows).
+
+    A last column of zeros belongs to the spare bucket, which stands for no n-gram.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
@@ -51,8 +57,8 @@ def train_language_model(
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
                 counts[lang][buckets] += len(texts)
                 for span in text_spans(texts, _SPAN_BYTES):
-                    grams, _ = _hashed_grams(texts[span], longest_gram, bucket_bits)
-                    counts[lang][:buckets] += np.bincount(grams.ravel(), minlength=buckets)[:buckets]
+                    for grams, _ in _hashed_grams(texts[span], longest_gram, bucket_bits):
+                        counts[lang][:buckets] += np.bincount(grams.ravel(), minlength=buckets)[:buckets]
         for lang, row in counts.items():
             seen = np.flatnonzero(row)
             yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": row[seen]})
@@ -69,19 +75,22 @@ def train_language_model(
     rows = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()
     counts = np.full((len(languages), buckets), smoothing)
     counts[rows, found["bucket"].to_numpy()] += found["n"].to_numpy()
-    log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    log_likelihoods = np.pad(np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32), [(0, 0), (0, 1)])
     return LanguageModel(languages, np.log(documents / documents.sum()), log_likelihoods, longest_gram, bucket_bits)
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:
-    """A struct of the likeliest language ``lang_pred`` of a whole text and its posterior probability ``score``.
+    """A struct of the likeliest language ``lang_pred`` of a whole text, its posterior ``score``, and its ``coverage``.
+
+    The posterior only compares the known languages, so it is high for almost any long text. Coverage is the share of
+    the text that the language explains better than chance, and is low for unknown scripts and for noise.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if the model learned no language.
+    A text that is null or has no letter gets ``und`` and zeros, as does every text if the model learned no language.
     Ties go to the language that sorts first.
     """
     shared = share(spark, model)
 
-    @F.arrow_udf("lang_pred STRING, score DOUBLE")
+    @F.arrow_udf("lang_pred STRING, score DOUBLE, coverage DOUBLE")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         local = shared()
         for texts in batches:
@@ -91,27 +100,34 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column | str =
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (see ``language_of``) to every row, in place of any columns of those names."""
+    """Add the three fields of ``language_of`` to every row, in place of any columns of those names."""
     guess = language_of(docs.sparkSession, model)
-    return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
+    return docs.withColumns({name: guess[name] for name in _FIELDS})
 
 
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
-    choice, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+    choice, figures = np.full(len(texts), len(model.languages)), np.zeros((2, len(texts)))
     if model.languages:
+        joint = np.repeat(model.log_priors[:, None], len(texts), axis=1)
+        explained, lengths = np.zeros_like(joint), np.zeros(len(texts))
+        by_chance = -model.longest_gram * model.bucket_bits * math.log(2)
         # The n-grams are a sparse matrix of texts by buckets, which is multiplied with each language's row.
-        grams, offsets = _hashed_grams(texts, model.longest_gram, model.bucket_bits)
-        evidence = [run_sums(np.append(row, np.float32(0))[grams].sum(axis=0), offsets) for row in model.log_likelihoods]
-        joint = np.stack(evidence, axis=1) + model.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
-        choice, score = np.where(has_letter, joint.argmax(axis=1), choice), np.where(has_letter, posterior, score)
+        for grams, offsets in _hashed_grams(texts, model.longest_gram, model.bucket_bits):
+            lengths += np.diff(offsets)
+            for language, row in enumerate(model.log_likelihoods):
+                per_character = row.take(grams).sum(axis=0)
+                joint[language] += run_sums(per_character, offsets)
+                explained[language] += run_sums(per_character > by_chance, offsets, np.int32)
+        read = np.flatnonzero(pc.match_substring_regex(texts, _LETTER).fill_null(False))
+        choice[read] = joint.argmax(axis=0)[read]
+        figures[0, read] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)[read]
+        figures[1, read] = explained[choice[read], read] / lengths[read]
     names = pa.array([*model.languages, UNDETERMINED]).take(choice)
-    return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
+    return pa.StructArray.from_arrays([names, *figures], _FIELDS)
 
 
-def _hashed_grams(texts: pa.Array, longest: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the n-gram of each length (rows) at each character (columns), and the texts' offsets.
+def _hashed_grams(texts: pa.Array, longest: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the bucket of the n-gram of each length (rows) at each character, and the texts' offsets there.
 
     Texts are lower-cased and padded with a space. An n-gram that would reach into the next text gets the spare bucket
     ``2 ** bits``.
@@ -119,11 +135,12 @@ def _hashed_grams(texts: pa.Array, longest: int, bits: int) -> tuple[np.ndarray,
     padded = [f" {text} " for text in pc.utf8_lower(texts.fill_null("")).to_pylist()]
     offsets = offsets_of([len(text) for text in padded])
     characters = np.frombuffer(("".join(padded) + " " * longest).encode("utf-32-le"), np.uint32)
-    size = offsets[-1]
-    grams, state = np.empty((longest, size), np.intp), np.ones(size, np.uint32)
-    for extra in range(longest):
-        state = (state ^ (state >> np.uint32(15)) ^ characters[extra : size + extra]) * np.uint32(0x9E3779B1)
-        grams[extra] = state >> np.uint32(32 - bits)
-        for back in range(1, extra + 1):
-            grams[extra, np.maximum(offsets[1:] - back, 0)] = 1 << bits
-    return grams, offsets
+    for start in range(0, offsets[-1], _BLOCK_CHARS):
+        size = min(_BLOCK_CHARS, offsets[-1] - start)
+        grams, state = np.empty((longest, size), np.intp), np.ones(size, np.uint32)
+        for extra in range(longest):
+            state = (state ^ (state >> np.uint32(15)) ^ characters[start + extra :][:size]) * np.uint32(0x9E3779B1)
+            grams[extra] = state >> np.uint32(32 - bits)
+            too_late = (offsets[1:, None] - start - np.arange(1, extra + 1)).ravel()
+            grams[extra, too_late[(too_late >= 0) & (too_late < size)]] = 1 << bits
+        yield grams, (offsets - start).clip(0, size)

@@ -9,7 +9,7 @@ from stockflow.llm.language import identify_languages, train_language_model
 from stockflow.llm.queries import language_id
 from stockflow.sources.tables import read_as_found
 from tests.llm.corpus import documents, with_clashing_columns
-from tests.support import frame, physical_plan, rows
+from tests.support import column, frame, physical_plan, rows
 
 LABELLED = [("the cat sat", "en"), ("a hat", "en"), ("a hat", "en"), ("die Katze saß", "de"), ("猫が座った", "ja")]
 
@@ -26,7 +26,9 @@ def grams(text):
     return [padded[at : at + size] for size in range(1, 5) for at in range(len(padded) - size + 1)]
 
 
-def test_predictions_are_those_of_plain_naive_bayes(spark, model):
+def test_predictions_are_those_of_plain_naive_bayes(spark, model, monkeypatch):
+    monkeypatch.setattr("stockflow.llm.language._BLOCK_CHARS", 2)
+
     def predict(text):
         joint = {}
         for lang, n_documents in Counter(lang for _, lang in LABELLED).items():
@@ -50,12 +52,17 @@ def test_odd_rows_each_get_an_answer_and_long_texts_are_read_to_the_end(spark, m
     assert found[4] == found[5] and found[4][0] == "en"
 
 
+def test_coverage_tells_an_unknown_script_from_a_known_language(spark, model):
+    known, unknown = column(identify_languages(documents(spark, ["that cat", "кошка" * 20]), model), "coverage")
+    assert known == 1 and unknown < 0.1
+
+
 def test_a_tie_goes_to_the_first_language_and_no_training_gives_no_language(spark):
     twins = frame(spark, "text STRING, lang STRING", ("same", "nn"), ("same", "nb"))
     docs = documents(spark, ["same"])
-    assert rows(identify_languages(docs, train_language_model(twins))) == [(0, "same", "nb", 0.5)]
+    assert rows(identify_languages(docs, train_language_model(twins))) == [(0, "same", "nb", 0.5, 1.0)]
     untrained = train_language_model(twins.limit(0))
-    assert rows(identify_languages(docs, untrained)) == [(0, "same", "und", 0.0)]
+    assert rows(identify_languages(docs, untrained)) == [(0, "same", "und", 0.0, 0.0)]
     assert identify_languages(documents(spark, []), untrained).isEmpty()
 
 
@@ -64,3 +71,4 @@ def test_held_out_documents_get_their_language(spark, small_dir):
     held_out = found[found.held_out]
     assert 0.15 < len(held_out) / len(found) < 0.25
     assert (held_out.lang == held_out.lang_pred).mean() >= 0.98
+    assert held_out.coverage.min() > 0.5

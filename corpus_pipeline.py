@@ -24,14 +24,16 @@ from stockflow.sources.tables import read_as_found
 from stockflow.storage.workspace import materialize
 
 MIN_LANGUAGE_SCORE = 0.65
+MIN_LANGUAGE_COVERAGE = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are in no clear language, by a model of the labelled ones.
+    """Drop the texts that are null, have no letter, or are not clearly in one of the languages of the labelled ones.
 
     A document needs no ``lang`` of its own to stay. If none has one, no language is known and all go.
     """
-    return docs.where(language_of(spark, train_language_model(docs))["score"] >= MIN_LANGUAGE_SCORE)
+    guess = language_of(spark, train_language_model(docs))
+    return docs.where((guess["score"] >= MIN_LANGUAGE_SCORE) & (guess["coverage"] >= MIN_LANGUAGE_COVERAGE))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.expressions import let
 from stockflow.llm.joins import broadcast_if_small, one_per_id, stored
+from stockflow.operators.lookup import lookup
 from stockflow.storage.workspace import materialize
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
 WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 
+# The most rows of the broadcast Bloom filter, of 64 bits each. Ten million shingles let 1% of all others through.
+_FILTER_ROWS = 1 << 21
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 5
@@ -36,15 +40,13 @@ def find_contamination(
     """
     docs = one_per_id(docs.select("doc_id", "text"))
     windows = materialize(_windows(benchmark, window_words), "benchmark-windows")
-    tokens, n_tokens = stored(_window_shingles(windows, shingle_words), "window-shingles")
-    sightings = materialize(_sightings(docs, tokens, n_tokens), "shingle-sightings")
-    candidates, n_candidates = stored(_candidates(sightings, tokens, n_tokens), "window-candidates")
+    tokens = _window_shingles(windows, shingle_words)
+    sightings = materialize(_sightings(docs, tokens), "shingle-sightings")
+    candidates, n_candidates = stored(_candidates(sightings, tokens), "window-candidates")
     occurrences = materialize(_verified(docs, candidates, n_candidates, windows), "window-occurrences")
 
     items = (
-        occurrences.select("doc_id", "window")
-        .distinct()
-        .join(windows, "window")
+        lookup(occurrences.select("doc_id", "window").distinct(), windows, "window", ["doc_id"])
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
@@ -92,27 +94,30 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _sightings(docs: DataFrame, tokens: DataFrame, n_tokens: int) -> DataFrame:
-    """Every place where a document has one of the benchmark's shingles, from the only pass over all words.
+def _sightings(docs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Every place where a document may have one of the benchmark's shingles, from the only pass over all words.
 
-    Each document's first place is kept too, with a null shingle if it has none, to carry its number of words.
+    A Bloom filter of bounded size picks them, so the corpus is not shuffled however large the benchmark is. Each
+    document's first place is kept too, to carry its number of words.
     """
     # There are at most as many widths as a shingle has words.
     widths = [row.width for row in tokens.select("width").distinct().collect()] or [1]
-    wanted = broadcast_if_small(tokens.select("shingle").distinct(), n_tokens)
     hashes = [F.xxhash64(_phrase(F.col("words"), F.col("position"), F.lit(width))) for width in widths]
+    slot = F.shiftrightunsigned("shingle", 32) % _FILTER_ROWS
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {low}) & 63))" for low in (0, 6, 12)))
+    bloom_filter = tokens.groupBy(slot.alias("slot")).agg(F.bit_or(mask).alias("bits"))
     return (
         docs.select("doc_id", _words().alias("words"))
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))))
         .select("doc_id", F.size("words").alias("n_words"), "position", F.array(*hashes).alias("hashes"))
-        .withColumn("hash", F.explode_outer("hashes"))
-        .join(wanted, F.col("hash") == F.col("shingle"), "left")
-        .where(F.col("shingle").isNotNull() | (F.col("position") == 0))
+        .withColumn("shingle", F.explode_outer("hashes"))
+        .join(F.broadcast(bloom_filter), slot == F.col("slot"), "left")
+        .where((F.col("bits").bitwiseAND(mask) == mask) | (F.col("position") == 0))
         .select("doc_id", "n_words", "position", "shingle")
     )
 
 
-def _candidates(sightings: DataFrame, tokens: DataFrame, n_tokens: int) -> DataFrame:
+def _candidates(sightings: DataFrame, tokens: DataFrame) -> DataFrame:
     """Per document, the ``places`` at which a window would lie, given where its rarest shingle was seen."""
     frequencies = sightings.groupBy("shingle").agg(F.count("*").alias("frequency"))
     by_rarity = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "shingle", "offset", "length")
@@ -126,7 +131,7 @@ def _candidates(sightings: DataFrame, tokens: DataFrame, n_tokens: int) -> DataF
     )
     start = F.col("position") - F.col("offset")
     return (
-        sightings.join(broadcast_if_small(prefixes, n_tokens), "shingle")
+        lookup(sightings, materialize(prefixes, "window-prefixes"), "shingle", ["doc_id"])
         .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places"))
@@ -139,12 +144,14 @@ def _verified(docs: DataFrame, candidates: DataFrame, n_candidates: int, windows
     def cut_out(words: Column) -> Column:
         return F.transform("places", lambda at: at.withField("window", _phrase(words, at["start"], at["length"])))
 
-    return (
+    passages = materialize(
         docs.join(broadcast_if_small(candidates.select("doc_id"), n_candidates), "doc_id", "left_semi")
         .join(candidates, "doc_id")
-        .select("doc_id", F.inline_outer(let(_words(), cut_out)))
-        .join(windows, "window", "left_semi")
+        .select("doc_id", F.inline_outer(let(_words(), cut_out))),
+        "candidate-passages",
     )
+    known = windows.select("window", F.lit(True).alias("is_window")).distinct()
+    return lookup(passages, known, "window", ["doc_id"]).where("is_window").drop("is_window")
 
 
 def _hit_spans(occurrences: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ def test_each_planted_fault_goes_and_clean_documents_come_out_whole(spark, tmp_p
         f"{prose(6, 30)} {item[:71]} {prose(7, 30)}",
         "404 !!!",
         None,
+        "猫が座った" * 20,
     ]
-    docs = frame(spark, SCHEMA, *((at, text, "en" if at else None, "web", 0) for at, text in enumerate(texts)))
+    docs = frame(spark, SCHEMA, *((at, text, "en" if at % 10 else None, "web", 0) for at, text in enumerate(texts)))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "item_id BIGINT, text STRING", (1, item)).write.parquet(str(tmp_path / "benchmark.parquet"))
     decoded = decode_pieces(run(spark, str(tmp_path)), load_piece_model())

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.columns import known
 from stockflow.llm.expressions import let
 from stockflow.llm.joins import broadcast_if_small, join_counted, one_per_id, stored
 from stockflow.operators.ordering import RANGE, in_ranges
@@ -25,8 +26,8 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     A line is deleted if it lies in a run of whole lines, with at least ``min_words`` words, that stands in a document
     with a smaller id or ends earlier in the same one. So the first copy stays, and ``min_words=1`` deletes every
     repeated line. Lines end at ``\\n`` and compare exactly but for a final ``\\r``. Blank lines are passed over, and go
-    only between deleted lines. Null and empty texts have no runs. Documents without an id are left out, and of those that
-    share one the greatest text counts.
+    only between deleted lines. Null and empty texts have no runs. Documents without an id are left out, and of those
+    that share one the greatest text counts.
     """
     return _repeated_runs(one_per_id(docs.select("doc_id", "text")), min_words)[0]
 
@@ -68,7 +69,7 @@ def _repeated_runs(docs: DataFrame, min_words: int) -> tuple[DataFrame, int]:
         suffixes = _doubled(suffixes, depth, total)
         depth *= 2
 
-    starts, n_starts = stored(suffixes.where(F.col("head").isNotNull()), "run-starts")
+    starts, n_starts = stored(suffixes.where(known("head")), "run-starts")
     originals = materialize(_first_of_intervals(starts), "lcp-intervals")
 
     def lies_earlier(run: Column) -> Column:
@@ -77,7 +78,7 @@ def _repeated_runs(docs: DataFrame, min_words: int) -> tuple[DataFrame, int]:
     copies = (
         join_counted(starts.drop("head"), originals, ["rank"], n_starts)
         .withColumn("length", F.array_max(F.filter("originals", lies_earlier)["length"]))
-        .where(F.col("length").isNotNull())
+        .where(known("length"))
         .select("doc_id", "position", "length", "line", F.element_at("line_numbers", F.col("length")).alias("last"))
     )
     return stored(_chained(copies), "line-runs")
@@ -98,7 +99,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
     described = F.filter(F.transform(F.split("text", "\n"), describe), lambda line: line["words"] > 0)
     numbered = docs.select("doc_id", F.posexplode_outer(described).alias("position", "found"))
-    lines, total = stored(numbered.where(F.col("position").isNotNull()).select("doc_id", "position", "found.*"), "lines")
+    lines, total = stored(numbered.where(known("position")).select("doc_id", "position", "found.*"), "lines")
     counts = lines.groupBy("hash", "check").agg(F.count("*").alias("n")).where("n > 1")
     ids = materialize(counts.withColumn("rank", F.monotonically_increasing_id()), "line-ids")
     return join_counted(lines, ids, ["hash", "check"], total).select("doc_id", "position", "line", "words", "rank")
@@ -148,18 +149,18 @@ def _first_of_intervals(starts: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min(F.struct("doc_id", "position")).alias("first")
     )
     agreements = F.zip_with("head", "previous", lambda one, other: one.eqNullSafe(other))
-    opens = F.col("lcp") < F.col("length")
+    opens, by_length = F.col("lcp") < F.col("length"), Window.partitionBy(RANGE, "length").orderBy("rank")
     parts = materialize(
         in_ranges(entries, [F.asc("rank")])
         .withColumn("previous", F.coalesce(F.lag("head").over(Window.partitionBy(RANGE).orderBy("rank")), F.array()))
         .withColumn("lcp", F.array_position(F.array_append(agreements, False), False) - 1)
         .withColumn("length", F.explode(F.sequence("shortest", F.size("head"))))
-        .withColumn("part", F.max(F.when(opens, F.col("rank"))).over(Window.partitionBy(RANGE, "length").orderBy("rank")))
+        .withColumn("part", F.max(F.when(opens, F.col("rank"))).over(by_length))
         .withColumn("first", F.min("first").over(Window.partitionBy(RANGE, "length", "part")))
         .select("rank", "n", "length", "part", "first", F.when(opens, F.slice("head", 1, "length")).alias("prefix")),
         "suffix-array",
     )
-    united = parts.where(F.col("prefix").isNotNull()).select(
+    united = parts.where(known("prefix")).select(
         "length", "part", F.min("first").over(Window.partitionBy("prefix")).alias("original")
     )
     originals = F.collect_list(F.struct("length", "original.doc_id", "original.position")).alias("originals")

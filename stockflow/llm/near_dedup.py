@@ -48,7 +48,8 @@ def near_duplicate_groups(
     """
     docs = one_per_id(docs.select(F.col("doc_id").cast("bigint"), "text")).withColumnRenamed("doc_id", "node")
     sketch = partial(_sketches, shingle_words=shingle_words, registers=bands * band_registers)
-    sketches, total = stored(docs.mapInArrow(sketch, "node BIGINT, size BIGINT, digest BINARY, sketch BINARY"), "sketches")
+    columns = "node BIGINT, size BIGINT, digest BINARY, sketch BINARY"
+    sketches, total = stored(docs.mapInArrow(sketch, columns), "sketches")
     filled = sketches.where("size > 0")
     copies, n_copies = stored(_equal_sets(filled, total), "equal-sets")
     distinct = without(filled, broadcast_if_small(copies.select("node"), n_copies), "node")
@@ -60,7 +61,7 @@ def near_duplicate_groups(
 
     # A set with a third of all documents as copies is looked up once.
     of_copies = copies.groupBy("first").agg(F.count("*").alias("n"))
-    of_copies = materialize(of_copies.join(components.withColumnRenamed("node", "first"), "first", "left"), "copy-roots")
+    of_copies = materialize(of_copies.join(components.toDF("first", "root"), "first", "left"), "copy-roots")
     copy_roots = join_counted(copies, of_copies, ["first"], n_copies).select("node", F.coalesce("root", "first"))
     component = F.coalesce("root", "node")
     return sketches.join(components.union(copy_roots), "node", "left").select(
@@ -161,6 +162,7 @@ def _are_similar(members: pa.RecordBatch, one: np.ndarray, other: np.ndarray, th
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     common = np.empty(len(one), np.int64)
     for start, end in pairwise([*np.flatnonzero(np.diff(one, prepend=-1)), len(one)]):
-        shared = pc.is_in(sets.take(other[start:end]).values, sets[one[start]].values)
-        common[start:end] = run_sums(shared.to_numpy(zero_copy_only=False), offsets_of(sizes[other[start:end]]), np.int64)
+        partners = other[start:end]
+        shared = pc.is_in(sets.take(partners).values, sets[one[start]].values).to_numpy(zero_copy_only=False)
+        common[start:end] = run_sums(shared, offsets_of(sizes[partners]), np.int64)
     return threshold.denominator * common >= threshold.numerator * (sizes[one] + sizes[other] - common)

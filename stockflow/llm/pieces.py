@@ -72,7 +72,8 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
 def _decode(model: PieceModel, ids: pa.Array) -> pa.Array:
     flat = ids.flatten().fill_null(-1).to_numpy()
     surfaces = pa.array([b"", *model.surfaces, b""]).take(flat.clip(-1, len(model.surfaces)) + 1)
-    joined = pc.binary_join(lists(surfaces, offsets_of(ids.value_lengths().fill_null(0).to_numpy()), ids.is_null()), b"")
+    offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    joined = pc.binary_join(lists(surfaces, offsets, ids.is_null()), b"")
     return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
 
 
@@ -148,7 +149,7 @@ def _edges(model: PieceModel, text: np.ndarray, lengths: np.ndarray) -> tuple[np
 
 
 def _suffix_array(padded: np.ndarray, size: int, depth: int) -> np.ndarray:
-    """Sort suffixes eight bytes at a time, up to the end of their word or ``depth`` bytes, past which no piece looks."""
+    """Sort suffixes eight bytes at a time, to the end of their word or ``depth`` bytes, past which no piece looks."""
     eight_bytes = np.ndarray(size + depth, ">u8", padded, strides=(1,)).astype(np.uint64)
     word_ends = np.flatnonzero(padded[:size] == _WORD_END)
     bytes_left = np.repeat(word_ends, np.diff(word_ends, prepend=-1)) - np.arange(size)

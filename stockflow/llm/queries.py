@@ -23,7 +23,7 @@ from stockflow.storage.workspace import materialize
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, from a model that has not seen the held-out fifth."""
-    docs = read_as_found(spark, data_dir, "documents").select("doc_id", "text", "lang", is_held_out(5).alias("held_out"))
+    docs = read_as_found(spark, data_dir, "documents").withColumn("held_out", is_held_out(5))
     model = train_language_model(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "coverage")
 

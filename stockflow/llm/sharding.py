@@ -9,6 +9,7 @@ tasks as it has ranges.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from itertools import count, groupby
 
 import numpy as np
@@ -71,7 +72,7 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     in_order.write.partitionBy("shard").parquet(str(folder))
 
 
-def _by_range(starts: list[int] | np.ndarray, values: pa.Array, kind: str):
+def _by_range(starts: list[int] | np.ndarray, values: pa.Array, kind: str) -> Callable[[str], Column]:
     """A function of the key column that gives the value of the range, known by its start, in which a key lies."""
     starts = np.asarray(starts, np.int64)
 

@@ -31,8 +31,8 @@ def test_each_planted_fault_goes_and_clean_documents_come_out_whole(spark, tmp_p
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "item_id BIGINT, text STRING", (1, item)).write.parquet(str(tmp_path / "benchmark.parquet"))
     decoded = decode_pieces(run(spark, str(tmp_path)), load_piece_model())
-    expected = [clean, texts[1], prose(5, 30), texts[3]]
-    assert_rows(decoded.select("doc_id", "text", "n_chars"), [(at, text, len(text)) for at, text in enumerate(expected)])
+    expected = [(at, text, len(text)) for at, text in enumerate([clean, texts[1], prose(5, 30), texts[3]])]
+    assert_rows(decoded.select("doc_id", "text", "n_chars"), expected)
 
 
 @pytest.mark.parametrize(

@@ -24,8 +24,8 @@ def lost_sales(receipts: DataFrame, lines: DataFrame, catalog: DataFrame, as_of:
     A day is in stock if the opening stock plus that day's receipts is above 0; judging by the closing stock would put
     the sale of the last unit among the days out. ``daily_demand`` is learned from the days in stock alone, in the
     season of the SKU's category, and is null for a SKU that never had one. ``lost_qty`` is that demand over the days
-    out, less what was ``sold_while_out`` all the same, and ``lost_revenue`` values it at the list price. Where the demand
-    is unknown, so are both.
+    out, less what was ``sold_while_out`` all the same, and ``lost_revenue`` values it at the list price. Where the
+    demand is unknown, so are both.
     """
     sku = Window.partitionBy("sku")
     nearby = sku.orderBy("month").rowsBetween(-_NEARBY_MONTHS, _NEARBY_MONTHS)

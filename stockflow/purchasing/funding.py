@@ -99,9 +99,10 @@ def _advanced(needs: DataFrame, packs: Column) -> DataFrame:
 
 def _next_in_line(needs: DataFrame) -> list[Row]:
     """A page of the most rewarding lots. A need's sure packs are equal, and so one lot; every other pack is its own."""
-    unsure = F.greatest("next_pack", F.least("end_pack", F.floor((F.col("gap") - _CERTAIN * _scale()) / F.col("pack_size"))))
-    single = F.sequence(F.least(unsure, F.col("end_pack") - 1), F.least(unsure + _PAGE, F.col("end_pack") - 1))
-    lots = F.when(unsure < F.col("end_pack"), F.array_union(F.array("next_pack"), single)).otherwise(F.array("next_pack"))
+    sure_packs = F.floor((F.col("gap") - _CERTAIN * _scale()) / F.col("pack_size"))
+    unsure = F.greatest("next_pack", F.least("end_pack", sure_packs))
+    singles = F.sequence(unsure, F.least(unsure + _PAGE, "end_pack"))
+    lots = F.array_remove(F.array_union(F.array("next_pack"), singles), F.col("end_pack"))
     return (
         needs.orderBy(_reward(F.col("next_pack")).desc(), "sku", "next_pack")
         .limit(_PAGE)

@@ -26,7 +26,7 @@ _BLOCK_SKUS = 100
 def bought_together(
     lines: DataFrame, as_of: date, policy: ChannelPolicy = DEFAULT_POLICY, min_orders: int = 3
 ) -> DataFrame:
-    """Both directions of each pair of SKUs sold in at least ``min_orders`` same orders, with support, confidence, lift."""
+    """Both directions of each pair of SKUs that share ``min_orders`` orders, with support, confidence and lift."""
     sales = in_allowed_channels(shipped(lines, through=as_of).where(known("order_id") & (F.col("qty") > 0)), policy)
     items = materialize(sales.select("order_id", "sku").distinct(), "order-items")
     sizes = materialize(items.groupBy("order_id").agg(F.count("*").alias("size")), "order-sizes")

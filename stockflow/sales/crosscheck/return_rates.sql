@@ -15,7 +15,8 @@ entries AS (
     SELECT sku, channel, month, sold, least(coalesce(returned, 0), sold) AS returned, returned_on - sold_on AS days
     FROM sales LEFT JOIN taken_back USING (order_id, sku, channel)
     UNION ALL BY NAME
-    SELECT sku, channel, CAST(date_trunc('month', returned_on) AS DATE) AS month, returned - coalesce(sold, 0) AS lost_back
+    SELECT sku, channel, CAST(date_trunc('month', returned_on) AS DATE) AS month,
+        returned - coalesce(sold, 0) AS lost_back
     FROM taken_back LEFT JOIN sales USING (order_id, sku, channel)
     WHERE returned > coalesce(sold, 0)
     UNION ALL BY NAME

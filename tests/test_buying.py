@@ -72,7 +72,11 @@ def test_packs_are_valued_at_what_they_sell_on_average_when_demand_is_uncertain(
 def test_a_rewarding_late_need_spills_into_an_earlier_budget_ahead_of_a_poor_urgent_one(spark):
     assert_rows(
         plan(spark, [need("good", 1, 13, 10, 30), need("poor", 0, 20, 10, 5)], 100, 100).drop("due_on", "order_qty"),
-        [("good", MONTHS[1], 10, 100, 300, 100), ("good", MONTHS[0], 3, 30, 90, 100), ("poor", MONTHS[0], 7, 70, 35, 100)],
+        [
+            ("good", MONTHS[1], 10, 100, 300, 100),
+            ("good", MONTHS[0], 3, 30, 90, 100),
+            ("poor", MONTHS[0], 7, 70, 35, 100),
+        ],
     )
 
 
@@ -100,9 +104,10 @@ def test_the_plan_lacks_of_the_best_at_most_what_its_unspent_money_could_save(sp
         return sum(margin for (_, _, margin), at in zip(packs, choice) if at is not None) if fits else 0
 
     best = max(map(margin_of, itertools.product(*([None, *range(last + 1)] for last, _, _ in packs))))
-    orders = plan(spark, [need(str(sku), last, 1, *money) for sku, (last, *money) in enumerate(packs)], *budgets).collect()
+    needs = [need(str(sku), last, 1, *money) for sku, (last, *money) in enumerate(packs)]
+    orders = plan(spark, needs, *budgets).collect()
     passed_over = [pack for sku, pack in enumerate(packs) if str(sku) not in {order.sku for order in orders}]
-    unspent = [budget - sum(row.spend for row in orders if row.order_month == at) for at, budget in zip(MONTHS, budgets)]
+    unspent = [budgets[at] - sum(row.spend for row in orders if row.order_month == MONTHS[at]) for at in range(2)]
     assert min(unspent) >= 0 and all(cost > max(unspent[: last + 1]) for last, cost, _ in passed_over)
     # Money that is left, or that went to lesser packs, could at best have earned what the best pack passed over does.
     rate = max(margin / cost for _, cost, margin in passed_over)
@@ -116,12 +121,16 @@ def test_thresholds_and_pages_give_the_plan_of_going_pack_by_pack(spark, monkeyp
     monkeypatch.setattr(funding, "_THRESHOLDS", thresholds)
     monkeypatch.setattr(funding, "_PAGE", page)
     dice = random.Random(1)
-    terms = {str(sku): (dice.randint(2, 40), dice.randint(1, 60), dice.uniform(5, 90), dice.randint(1, 9)) for sku in range(20)}
+    terms = {
+        str(sku): (dice.randint(2, 40), dice.randint(1, 60), dice.uniform(5, 90), dice.randint(1, 9))
+        for sku in range(20)
+    }
 
     def reward(sku, pack):
         cost, margin, gap, spread = terms[sku]
         scale = spread * math.sqrt(3) / math.pi
-        return margin / cost * scale * (np.logaddexp(0, (gap - pack) / scale) - np.logaddexp(0, (gap - pack - 1) / scale))
+        lost_without, lost_with = (scale * np.logaddexp(0, (gap - packs) / scale) for packs in (pack, pack + 1))
+        return margin / cost * (lost_without - lost_with)
 
     left, bought = 7001, Counter()
     for sku, _ in sorted(itertools.product(terms, range(100)), key=lambda pack: -reward(*pack)):

@@ -63,7 +63,7 @@ def test_transfer_monthly(report):
         transfer("2025-10-05", 1, channel="retail", to_channel="online"),
         transfer("2025-10-05", 4, channel="Online"),
         transfer("2025-09-30", None, sku=None, to_channel=""),
-        transfer("2025-10-05", 9, to_channel="　ONLINE"),
+        transfer("2025-10-05", 9, to_channel="\u3000ONLINE"),
         transfer("2025-10-05", 9, channel=None),
         transfer(TOO_LATE, 9),
         transfer(None, 9),
@@ -92,7 +92,7 @@ def test_monthly_stock_sheet(report):
     postings += [posting("2025-09-09", "-1000000000000000", channel=None), posting("2025-09-09", 9, channel="others")]
     result = report(
         "monthly_stock_sheet",
-        shipment_lines=[line("2025-09-01", 2), line("2025-09-01", 1, channel="others"), line("2025-09-01", 9, sku=None)],
+        shipment_lines=[line("2025-09-01", 2), line("2025-09-01", 1, channel="others"), *unbookable(line)],
         revenue_postings=[*postings, posting(TOO_LATE, 9)],
         goods_receipts=[receipt("2025-09-01", 10)],
         plan_revisions=[revision(1, "2025-09-01", 6, "2025-12-24")],
@@ -103,8 +103,8 @@ def test_monthly_stock_sheet(report):
 
 
 def test_channel_policy_audit(report):
-    lines = [*twice("line_id", line(None, 1, channel=" Retail\t")), line(None, 1, channel=None), line(None, 1, channel="")]
-    counts = [{"channel": "OTHERS"}, {"channel": "online​"}]
+    lines = twice("line_id", {"channel": " Retail\t"}) + [{"channel": None}, {"channel": ""}]
+    counts = [{"channel": "OTHERS"}, {"channel": "online\u200b"}]
     assert_rows(
         report("channel_policy_audit", shipment_lines=lines, stock_counts=counts),
         [
@@ -112,13 +112,14 @@ def test_channel_policy_audit(report):
             ("shipment_lines", None, None, "missing", 1, 0.25),
             ("shipment_lines", "", "", "unlisted", 1, 0.25),
             ("stock_counts", "OTHERS", "others", "excluded", 1, 0.5),
-            ("stock_counts", "online​", "online​", "unlisted", 1, 0.5),
+            ("stock_counts", "online\u200b", "online\u200b", "unlisted", 1, 0.5),
         ],
     )
 
 
 def test_channel_policy_impact(report):
-    lines = [line(None, qty, channel=name) for name, qty in [("Marketplace", 2), ("staff ", 4), ("others", 8), (None, 16)]]
+    units = {"Marketplace": 2, "staff ": 4, "others": 8, None: 16}
+    lines = [line(None, qty, channel=name) for name, qty in units.items()]
     result = report(
         "channel_policy_impact",
         shipment_lines=[*twice("line_id", line(TOO_LATE, 1)), *lines],
@@ -145,8 +146,9 @@ def test_month_close_completeness(report):
 
 
 def test_monthly_key_conflicts(report):
-    entries = [("Staff", "2025-9-5", "2"), ("staff ", "9/30/2025", " 2.0 "), ("staff", "2025-10-01T00:30:00+09:00", "1e1")]
-    entries += [("staff", "20250901", "inf"), ("staff", "2025-10", "1"), ("", "2025-08", "1d"), ("", "2025/8/9", None)]
+    entries = [("Staff", "2025-9-5", "2"), ("staff ", "9/30/2025", " 2.0 ")]
+    entries += [("staff", "2025-10-01T00:30:00+09:00", "1e1"), ("staff", "20250901", "inf")]
+    entries += [("staff", "2025-10", "1"), ("", "2025-08", "1d"), ("", "2025/8/9", None)]
     entries += [(None, "2025-08", "1"), ("staff", "junk", "1")] * 2
     budget = [{"sku": "A", "channel": name, "month_text": month, "qty_text": qty} for name, month, qty in entries]
     expected = [("A", "staff", SEP, 4, 1, 4, 2, 2, 10), ("A", "", AUG, 2, 6, 7, 0, None, None)]
@@ -255,7 +257,8 @@ def test_open_purchase_backlog(report):
         revision(5, "2025-09-01", None, None),
         revision(6, "2025-09-01", 1, None),
     ]
-    receipts = [*twice("receipt_id", receipt("2025-10-01", 7, po_line_id=1, sku=None)), receipt(TOO_LATE, 5, po_line_id=2)]
+    receipts = twice("receipt_id", receipt("2025-10-01", 7, po_line_id=1, sku=None))
+    receipts += [receipt(TOO_LATE, 5, po_line_id=2)]
     receipts += [receipt("2025-10-28", -1, po_line_id=1), receipt("2025-10-28", 1, po_line_id=6)]
     assert_rows(
         report("open_purchase_backlog", plan_revisions=revisions, goods_receipts=receipts).drop("sku", "supplier_id"),

@@ -7,3 +7,4 @@ SELECT a.sku, b.sku AS other_sku, count(*) AS n_orders, n_orders / a.all_orders
     n_orders / a.own_orders AS confidence, confidence / (b.own_orders / a.all_orders) AS lift
 FROM items a JOIN items b ON a.order_id = b.order_id AND a.sku <> b.sku
 GROUP BY a.sku, b.sku, a.own_orders, b.own_orders, a.all_orders
+HAVING count(*) >= 3

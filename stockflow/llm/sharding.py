@@ -31,14 +31,16 @@ def assign_shards(
     size: ColumnOrName,
     group: ColumnOrName = "text",
     record_id: str = "doc_id",
-    tolerance: float = 0.02,
+    tolerance: float = 0.001,
+    whole_groups: float = 0.02,
     range_rows: int = 2_000_000,
 ) -> DataFrame:
     """Add each record's ``shard`` (from 0) and its ``slot`` there (from 0, without gaps), replacing such columns.
 
-    A shard's total ``size`` differs from the mean by at most ``tolerance`` times the mean, or by the largest record if
-    that is more. Records of one ``group`` are neighbours, and share a shard unless the group itself exceeds that
-    allowance. No task numbers much more than ``range_rows`` records of one range.
+    Records of one ``group`` are neighbours. They share a shard unless they are more than the largest record and than
+    ``whole_groups`` times the mean shard. A shard's total ``size`` differs from the mean by at most ``tolerance`` times
+    the mean, or by the record or whole group at its border if that is more. No task numbers much more than
+    ``range_rows`` records of one range.
 
     Every row is kept: repeated rows get consecutive slots, a null group or id is a value like any other, and a size
     that is null or below 1 counts as 1. The result does not depend on how the input is partitioned.
@@ -53,7 +55,7 @@ def assign_shards(
     splitters = np.zeros(1, np.int64)
     for attempt in count():
         ranges = _measure(keys, splitters)
-        pieces = _pieces_needed(ranges, shards, tolerance, range_rows)
+        pieces = _pieces_needed(ranges, shards, tolerance, whole_groups, range_rows)
         if not any(pieces):
             break
         splitters = np.union1d(splitters, _sampled_splitters(keys, ranges, pieces, attempt))
@@ -99,11 +101,11 @@ def _is_one_group(found: Row) -> bool:
     return found.low >> _ID_BITS == found.high >> _ID_BITS
 
 
-def _pieces_needed(ranges: list[Row], shards: int, tolerance: float, range_rows: int) -> list[int]:
+def _pieces_needed(ranges: list[Row], shards: int, tolerance: float, whole_groups: float, range_rows: int) -> list[int]:
     """Into how many pieces to cut each range: 0 unless it has too many rows, or is too large to lie on a border."""
     total = sum(found.size for found in ranges)
     slack = tolerance * total / shards
-    group_slack = max([slack, *(found.largest for found in ranges)])
+    group_slack = max([whole_groups * total / shards, *(found.largest for found in ranges)])
     pieces, before = [], 0
     for found in ranges:
         borders = ((before + found.size) * shards - 1) // total - before * shards // total

@@ -4,11 +4,14 @@
 2. Documents that agree in all registers of a band share a bucket. Within it they are related unless the joint
    likelihood of their sketches rules out the threshold. Chains of related documents form families.
 3. Only the members of families are shingled again, and linked on their full sets.
+
+A passage that very many documents share crowds some buckets. Those are first rid of the documents that have too much
+text of their own to be similar to any other, which takes a count of shingles and no comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -17,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.batches import lists, offsets_of, ranges, run_sums, scrambled, split_words, text_spans, utf8_bytes
@@ -54,10 +57,13 @@ def near_duplicate_groups(
     copies, n_copies = stored(_equal_sets(filled, total), "equal-sets")
     distinct = without(filled, broadcast_if_small(copies.select("node"), n_copies), "node")
 
-    buckets = _bucket_members(distinct, bands, band_registers, total)
-    families = connected_components(link_groups(buckets, partial(_may_be_similar, threshold=threshold)))
-    verify = partial(_are_similar, threshold=Fraction(str(threshold)).limit_denominator(10**6))
-    components = connected_components(link_groups(_family_members(docs, families, sketches, shingle_words), verify))
+    exactly = Fraction(str(threshold)).limit_denominator(10**6)
+    sets_of = partial(_with_sets, docs=docs, shingle_words=shingle_words)
+    buckets, n_members = _in_blocks(_thinned(_buckets(distinct, bands, band_registers, total), sets_of, exactly))
+    sketched = materialize(distinct.drop("digest").join(broadcast_if_small(buckets, n_members), "node"), "buckets")
+    families = connected_components(link_groups(sketched, partial(_may_be_similar, threshold=threshold)))
+    relatives = materialize(sets_of(*_family_members(families, sketches)), "family-sets")
+    components = connected_components(link_groups(relatives, partial(_are_similar, threshold=exactly)))
 
     # A set with a third of all documents as copies is looked up once.
     of_copies = copies.groupBy("first").agg(F.count("*").alias("n"))
@@ -112,8 +118,8 @@ def _equal_sets(sketches: DataFrame, total: int) -> DataFrame:
     return members.where(F.col("node") != F.col("first")).select("node", "first")
 
 
-def _bucket_members(sketches: DataFrame, bands: int, band_registers: int, total: int) -> DataFrame:
-    """The members of the buckets that have several. Of buckets with the same members, one stands for all."""
+def _buckets(sketches: DataFrame, bands: int, band_registers: int, total: int) -> DataFrame:
+    """The ``n`` members of each bucket that has several. Of buckets with the same members, one stands for all."""
     band_bytes = 2 * band_registers
     bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * band_bytes + 1, band_bytes))
     banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
@@ -125,14 +131,48 @@ def _bucket_members(sketches: DataFrame, bands: int, band_registers: int, total:
         .groupBy("n", "least", "members")
         .agg(F.min("group").alias("group"))
     )
-    members = join_counted(banded, materialize(shared.select("group", "n"), "buckets"), ["group"], total * bands)
-    blocks = F.ceil(F.col("n") / _BLOCK_MEMBERS).alias("blocks")
-    members, count = stored(members.select("group", "node", blocks), "bucket-members")
-    return materialize(sketches.drop("digest").join(broadcast_if_small(members, count), "node"), "bucket-sketches")
+    sizes = materialize(shared.select("group", "n"), "bucket-sizes")
+    return materialize(join_counted(banded, sizes, ["group"], total * bands), "bucket-members")
+
+
+def _thinned(members: DataFrame, sets_of: Callable[[DataFrame, int], DataFrame], threshold: Fraction) -> DataFrame:
+    """Take out of crowded buckets every document that shares too few shingles with all the rest of the crowd."""
+    is_crowded = F.col("n") > _BLOCK_MEMBERS
+    crowd, count = stored(members.where(is_crowded).select("node").distinct(), "crowd")
+    if not count:
+        return members.drop("n")
+    loners, n_loners = stored(
+        sets_of(crowd, count)
+        .select("node", F.size("set").cast("bigint").alias("size"), F.explode("set").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .agg(F.count("*").alias("own"))
+        .where((F.col("size") - F.col("own")) * threshold.denominator < F.col("size") * threshold.numerator)
+        .select("node", F.lit(True).alias("is_loner")),
+        "loners",
+    )
+    marked = members.join(broadcast_if_small(loners, n_loners), "node", "left")
+    return marked.where(~is_crowded | F.col("is_loner").isNull()).select("group", "node")
+
+
+def _in_blocks(members: DataFrame, *demands: Column) -> tuple[DataFrame, int]:
+    """The members of groups of several, with as many ``blocks`` as their number or any aggregate in ``demands`` asks."""
+    blocks = F.ceil(F.greatest(F.lit(1), F.count("*") / _BLOCK_MEMBERS, *demands)).alias("blocks")
+    sizes = materialize(members.groupBy("group").agg(F.count("*").alias("n"), blocks).where("n > 1"), "group-sizes")
+    sized = join_counted(members, sizes, ["group"], sizes.agg(F.sum("n")).first()[0] or 0)
+    return stored(sized.select("group", "node", "blocks"), "group-members")
+
+
+def _family_members(families: DataFrame, sketches: DataFrame) -> tuple[DataFrame, int]:
+    members = families.union(families.select("root", "root").distinct()).toDF("node", "group")
+    sized = materialize(members.join(sketches.select("node", "size"), "node"), "family-members")
+    return _in_blocks(sized, F.sum("size") / _BLOCK_SHINGLES)
 
 
-def _family_members(docs: DataFrame, families: DataFrame, sketches: DataFrame, shingle_words: int) -> DataFrame:
-    """The members of each family with their full sets."""
+def _with_sets(members: DataFrame, count: int, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the full ``set`` of shingles to each of ``count`` members."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,13 +180,8 @@ def _family_members(docs: DataFrame, families: DataFrame, sketches: DataFrame, s
                 shingles, offsets = shingle_sets(batch["text"][span], shingle_words)
                 yield batch[span].drop_columns("text").append_column("set", lists(shingles.view(np.int64), offsets))
 
-    roots = families.select(F.col("root").alias("node"), "root").distinct()
-    members, count = stored(families.union(roots).join(sketches.select("node", "size"), "node"), "family-members")
-    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_MEMBERS, F.sum("size") / _BLOCK_SHINGLES))
-    sizes = materialize(members.groupBy("root").agg(F.count("*").alias("n"), blocks.alias("blocks")), "family-sizes")
-    members = join_counted(members, sizes, ["root"], count).select("node", F.col("root").alias("group"), "blocks")
-    texts = docs.join(broadcast_if_small(members, count), "node").select("group", "node", "blocks", "text")
-    return materialize(texts.mapInArrow(shingle, "group BIGINT, node BIGINT, blocks BIGINT, set ARRAY<BIGINT>"), "sets")
+    texts = docs.join(broadcast_if_small(members, count), "node").select(*members.columns, "text")
+    return texts.mapInArrow(shingle, f"{members.schema.toDDL()}, set ARRAY<BIGINT>")
 
 
 def _may_be_similar(members: pa.RecordBatch, one: np.ndarray, other: np.ndarray, threshold: float) -> np.ndarray:

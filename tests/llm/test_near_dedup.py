@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from stockflow.llm.queries import near_dedup as near_dedup_query
 from stockflow.llm.set_sketch import estimate_similarity, merged, sketch_sets
 from stockflow.sources.tables import read_as_found
 from tests.llm.corpus import documents, edited, least_reachable, prose, with_clashing_columns, words_of
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, column, frame, rows
 
 
 def brute_force(docs, width, percent):
@@ -88,6 +89,15 @@ def test_groups_match_brute_force_with_large_groups_and_odd_rows(spark, monkeypa
     assert_rows(near_duplicate_groups(docs), brute_force(enumerate(texts), 5, 80))
 
 
+def test_a_passage_that_all_documents_share_leaves_no_crowded_bucket_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_BLOCK_MEMBERS", 2)
+    texts = [f"{prose(0, 80)} {prose(seed, 30)}" for seed in range(1, 400)]
+    with patch.object(near_dedup, "link_groups", side_effect=link_groups) as linked:
+        found = near_duplicate_groups(documents(spark, [*texts, edited(texts[7], 1, 1)]))
+    assert_rows(found.where("NOT kept").select("doc_id", "component_id"), [(399, 7)])
+    assert set(column(linked.call_args_list[0].args[0], "blocks")) == {1}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 

@@ -104,10 +104,9 @@ def _article(page: str, weights: BlockWeights) -> str:
 
 def _log_odds(blocks: list[Block], weights: BlockWeights) -> Iterator[float]:
     wrappers = _wrappers(blocks)
-    plain = [at for _, _, at, _ in blocks if at.side_box in wrappers and not at.in_boilerplate]
-    by_tag, by_name = any(at.in_article for at in plain), any(at.named_article for at in plain)
+    plain = [block for block in blocks if block.element.side_box in wrappers and not block.element.in_boilerplate]
+    mark = _article_mark(plain)
     for text, link_share, element, _ in blocks:
-        inside = element.in_article if by_tag else element.named_article
         yield (
             weights.log_length * math.log(min(max(len(text), _SHORT_CHARS), _LONG_CHARS) / _NEUTRAL_CHARS)
             + weights.prose_tag * (element.block_tag in _PROSE_TAGS)
@@ -115,18 +114,32 @@ def _log_odds(blocks: list[Block], weights: BlockWeights) -> Iterator[float]:
             + weights.link_share * link_share
             + weights.is_title * (element.block_tag == "h1")
             + weights.is_notice * text.startswith(("©", "Copyright "))
-            + (weights.in_article if inside else weights.beside_article * (by_tag or by_name))
+            + (0 if mark is None else weights.in_article if getattr(element, mark) else weights.beside_article)
             + weights.in_boilerplate * element.in_boilerplate
             + weights.in_side_box * (element.side_box not in wrappers)
         )
 
 
+def _article_mark(blocks: list[Block]) -> str | None:
+    """The most specific mark that encloses the title or a third of the text. On less, it marks mere teasers."""
+    total = sum(map(_own_chars, blocks))
+    for mark in ("in_article", "in_main", "named_article"):
+        marked = [block for block in blocks if getattr(block.element, mark)]
+        if 3 * sum(map(_own_chars, marked)) > total or any(block.element.block_tag == "h1" for block in marked):
+            return mark
+    return None
+
+
+def _own_chars(block: Block) -> int:
+    return round(len(block.text) * (1 - block.link_share))
+
+
 def _wrappers(blocks: list[Block]) -> set[str]:
     """Some sites wrap the page in a form or an ill-named box. That has the title, and more text than lies in no box."""
     candidates = [block for block in blocks if not block.element.in_boilerplate]
     chars: Counter[str] = Counter()
-    for text, link_share, element, _ in candidates:
-        chars[element.side_box] += round(len(text) * (1 - link_share))
+    for block in candidates:
+        chars[block.element.side_box] += _own_chars(block)
     return {"", *(at.side_box for _, _, at, _ in candidates if at.block_tag == "h1" and chars[at.side_box] > chars[""])}
 
 
@@ -135,7 +148,7 @@ def _smoothness(blocks: list[Block], weights: BlockWeights) -> Iterator[tuple[in
 
     No edge crosses a border that the markup draws, so an advert cannot pull down the paragraphs around it.
     """
-    regions = [(at.in_article, at.in_boilerplate, at.side_box) for _, _, at, _ in blocks]
+    regions = [(at.in_article, at.in_main, at.in_boilerplate, at.side_box) for _, _, at, _ in blocks]
     latest = {}
     for at, (block, region) in enumerate(zip(blocks, regions)):
         if at and regions[at - 1] == region:

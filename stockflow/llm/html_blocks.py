@@ -29,8 +29,7 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags and ARIA roles, and then words of class names and ids, that mark the article or what surrounds it.
-_ARTICLE_ROLES = frozenset({"article", "main"})
+# Tags and ARIA roles that mark boilerplate, and then words of class names and ids that mark the article or boilerplate.
 _BOILERPLATE_ROLES = frozenset(
     "alert alertdialog aside banner complementary contentinfo dialog footer menu menubar nav navigation search".split()
 )
@@ -71,6 +70,7 @@ class Element(NamedTuple):
     unseen: bool = False
     in_link: bool = False
     in_article: bool = False
+    in_main: bool = False
     named_article: bool = False
     in_boilerplate: bool = False
     side_box: str = ""
@@ -160,7 +160,7 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
     hidden, role, words = _marks(attributes) if attributes and tag not in ("html", "body") else (False, "", set())
     named_article = parent.named_article or bool(words & _ARTICLE_WORDS)
     # A header within the article holds its title.
-    outside = not (parent.in_article or named_article)
+    outside = not (parent.in_article or parent.in_main or named_article)
     is_side_box = tag == "form" or words & _BOILERPLATE_WORDS or (outside and "header" in words)
     return Element(
         tag,
@@ -168,7 +168,8 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
         parent.depth + (tag in _BLOCK_TAGS),
         parent.unseen or hidden or tag in _UNSEEN_TAGS,
         parent.in_link or tag == "a",
-        parent.in_article or bool({tag, role} & _ARTICLE_ROLES),
+        parent.in_article or "article" in (tag, role),
+        parent.in_main or "main" in (tag, role),
         named_article,
         parent.in_boilerplate or bool({tag, role} & _BOILERPLATE_ROLES) or (outside and tag == "header"),
         tag + attributes if is_side_box else parent.side_box,

@@ -41,6 +41,8 @@ PAGES = {
         f"<div>{LINKS}<p>Follow us.</p>{LINKS}</div><div>&copy; 2020 {prose(4, 12)}.</div>",
         f"Heading\n\n{ONE}\n\nA short line\n\n{TWO}",
     ),
+    "article among other text": (f"<main><article><p>{ONE}</article><div><p>{NOISE}</div></main>", ONE),
+    "teasers as articles": (f"<div><p>{ONE}<p>{TWO}</div><article><a href=x>Read next</a> today</article>", BOTH),
     "table layout": (f"<table><tr><td>{LINKS}<td><P>{ONE}<P>{TWO}<tr><td><a href=x>Imprint</a></table>", BOTH),
     "wrapped in a form": (
         f"<form>{LINKS}<h1>Title</h1><p>{ONE}</p><div class=sidebar>{NOISE}</div></form>",

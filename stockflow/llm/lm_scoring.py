@@ -26,6 +26,7 @@ from stockflow.storage.workspace import materialize
 _SPAN_BYTES = 1 << 22
 _HEAD_WORDS = 1 << 18
 _PENDING_WORDS = 1 << 20
+_SCORED_TOKENS = 1 << 23
 _ENDINGS = 1 << 16
 # The sixteenths of the documents that each stage of training reads, and its learning rate. Tasks' parameters are
 # averaged after each stage. Early stages are short, since tasks drift apart most while the network is still untrained.
@@ -107,9 +108,7 @@ def score_documents(docs: DataFrame, model: RecurrentModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shared()
-        for batch in batches:
-            read = [_read_counts(local, rows, words) for rows, words in _split([batch])]
-            rows, symbols = pa.concat_batches([rows for rows, _ in read]), np.concatenate([run for _, run in read])
+        for rows, symbols in _gathered(_read_counts(local, *span) for span in _split(batches)):
             context = gru.log_likelihoods(local.network, symbols, offsets_of(rows["n_tokens"].to_numpy()))
             yield rows.append_column("log_symbols", pa.array(context / math.log(10)))
 
@@ -143,6 +142,19 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch[span], split_words(batch["text"][span])
 
 
+def _gathered(parts: Iterator[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Scoring takes a step per token of the longest document, so many documents should share those steps."""
+    rows, symbols = [], []
+    for more_rows, more_symbols in parts:
+        if sum(map(len, symbols)) >= _SCORED_TOKENS:
+            yield pa.concat_batches(rows), np.concatenate(symbols)
+            rows, symbols = [], []
+        rows.append(more_rows)
+        symbols.append(more_symbols)
+    if rows:
+        yield pa.concat_batches(rows), np.concatenate(symbols)
+
+
 def _endings(words: Words) -> np.ndarray:
     """The last two bytes of each distinct word, as a number."""
     data, offsets = utf8_bytes(words.distinct)
@@ -218,7 +230,7 @@ def _read_counts(model: RecurrentModel, docs: pa.RecordBatch, words: Words) -> t
     n_words, n_rare = np.diff(words.offsets), run_sums(is_rare, words.offsets, np.int64)
     log_counts = run_sums(np.log10(counts + model.smoothing)[words.codes], words.offsets)
     rows = {
-        "doc_id": docs["doc_id"],
+        "doc_id": docs["doc_id"].to_numpy().copy(),
         "n_tokens": n_words + 1,
         "known": n_words - n_rare + (model.documents > 0),
         "log_counts": log_counts + math.log10(model.documents + model.smoothing),

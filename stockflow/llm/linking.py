@@ -37,7 +37,8 @@ def link_groups(members: DataFrame, test: PairTest) -> DataFrame:
     anchors, n_anchors = stored(least.select("draw", F.lit(True).alias("anchor")), "anchors")
     marked = members.join(broadcast_if_small(anchors, n_anchors), draw == F.col("draw"), "left").fillna(False, "anchor")
     own_blocks = F.when(F.col("anchor"), _up_to("blocks")).otherwise(F.array("home"))
-    first = materialize(_link_tiles(_dealt(marked, own_blocks, F.array(F.lit(0)), True, True), test), "block-links")
+    in_blocks = _dealt(marked, own_blocks, F.array(F.lit(0)), seeks=True, sought=True)
+    first = materialize(_link_tiles(in_blocks, test), "block-links")
 
     links = first.where(F.col("node") != F.col("root")).select("node", "root")
     strays = first.where("stray").select("group", "node")
@@ -47,8 +48,9 @@ def link_groups(members: DataFrame, test: PairTest) -> DataFrame:
     stray_blocks = F.ceil(F.max("blocks") * F.count("stray") / F.count("*")).alias("stray_blocks")
     open_groups, n_open = stored(flagged.groupBy("group").agg(stray_blocks).where("stray_blocks > 0"), "open-groups")
     involved = flagged.join(broadcast_if_small(open_groups, n_open), "group").withColumn("anchor", F.lit(False))
-    seekers = _dealt(involved.where("stray"), _up_to("blocks"), F.array(F.pmod(draw, F.col("stray_blocks"))), True, False)
-    sought = _dealt(involved, F.array("home"), _up_to("stray_blocks"), False, True)
+    own_stray_block = F.array(F.pmod(draw, F.col("stray_blocks")))
+    seekers = _dealt(involved.where("stray"), _up_to("blocks"), own_stray_block, seeks=True, sought=False)
+    sought = _dealt(involved, F.array("home"), _up_to("stray_blocks"), seeks=False, sought=True)
     second = _link_tiles(seekers.unionByName(sought), test)
     return links.unionByName(second.where(F.col("node") != F.col("root")).select("node", "root"))
 
@@ -97,5 +99,7 @@ def _spanning_stars(rows: pa.RecordBatch, test: PairTest) -> pa.RecordBatch:
     anchors_reached = np.bincount(component, anchor, len(rows))[component]
     anchors_in_tile = np.repeat(np.add.reduceat(anchor, starts, dtype=np.int64), sizes)
     stray = (blocks > 1) & (block == home) & (2 * anchors_reached <= anchors_in_tile)
-    stars = pa.record_batch({"group": rows["group"], "node": nodes, "root": nodes[component], "stray": stray})
-    return stars.filter(stray | (nodes != nodes[component]))
+    least = nodes.copy()
+    np.minimum.at(least, component, nodes)
+    stars = pa.record_batch({"group": rows["group"], "node": nodes, "root": least[component], "stray": stray})
+    return stars.filter(stray | (nodes != least[component]))

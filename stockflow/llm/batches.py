@@ -16,6 +16,17 @@ from pyspark.sql import SparkSession
 
 Model = TypeVar("Model")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python tasks 4 MB of rows at a time from now on, unless the session has a size of its own.
+
+    By default a batch of documents has up to 64 MB, and every core holds several copies of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model of bounded size. A task calls the result to get it."""

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from stockflow.llm.batches import lists, offsets_of, ranges, run_sums, share, text_spans, utf8_bytes
 from stockflow.llm.piece_model import SPACE_MARK, PieceModel
 
-_SPAN_BYTES = 3 << 20
-_LATTICE_BYTES = 1 << 19
-_REMEMBERED_WORDS = 1 << 19
+_SPAN_BYTES = 1 << 20
+_LATTICE_BYTES = 3 << 17
+_REMEMBERED_WORDS = 200_000
 # UTF-8 never uses this byte, so no piece matches across the end of a word.
 _WORD_END = 0xFF
 # Deep inside very long words there are so few edges per position that a plain loop is cheaper than a numpy call.

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.batches import use_small_batches
 from stockflow.llm.decontamination import find_contamination
 from stockflow.llm.joins import broadcast_if_small, one_per_id, stored, without
 from stockflow.llm.language import language_of, train_language_model
@@ -32,6 +33,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A document needs no ``lang`` of its own to stay. If none has one, no language is known and all go.
     """
+    use_small_batches(spark)
     guess = language_of(spark, train_language_model(docs))
     return docs.where((guess["score"] >= MIN_LANGUAGE_SCORE) & (guess["coverage"] >= MIN_LANGUAGE_COVERAGE))
 
@@ -47,6 +49,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group with a similarity of 0.8 on five-word shingles, keep the least id. Texts without words stay."""
+    use_small_batches(spark)
     return _drop(docs, near_duplicate_groups(docs).where(~F.col("kept")))
 
 
@@ -57,6 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each ``text`` by its ``piece_ids``, and say whether they ``round_trip``; null for a null text."""
+    use_small_batches(spark)
     return encode_texts(docs, load_piece_model()).drop("text")
 
 

@@ -33,12 +33,15 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     return table.hint("broadcast" if rows <= BROADCAST_ROWS else "shuffle_hash")
 
 
-def join_counted(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
+def join_counted(rows: DataFrame, total: int, per_key: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
     """Inner join ``total`` rows to a table with one row per key, whose column ``n`` counts the rows of that key.
 
-    Rows of hot keys stay where they are and meet their partner by broadcast; only the others are shuffled.
+    That table is broadcast if its ``size``, in narrow rows, is within bounds. Beyond that only its hot keys are, whose
+    rows so stay where they are, and the others are shuffled.
     """
     keys = list(keys)
+    if size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(per_key), keys)
     is_hot = F.col("n") > max(total // _HOT_KEYS, _HARMLESS_ROWS)
     hot = per_key.where(is_hot)
     others = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti").join(per_key.where(~is_hot), keys)

@@ -75,8 +75,9 @@ def _repeated_runs(docs: DataFrame, min_words: int) -> tuple[DataFrame, int]:
     def lies_earlier(run: Column) -> Column:
         return (run["doc_id"] != F.col("doc_id")) | (run["position"] + run["length"] <= F.col("position"))
 
+    # Each original is of the shortest run that starts, or that ends, at some line.
     copies = (
-        join_counted(starts.drop("head"), originals, ["rank"], n_starts)
+        join_counted(starts.drop("head"), n_starts, originals, 2 * total, ["rank"])
         .withColumn("length", F.array_max(F.filter("originals", lies_earlier)["length"]))
         .where(known("length"))
         .select("doc_id", "position", "length", "line", F.element_at("line_numbers", F.col("length")).alias("last"))
@@ -101,8 +102,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     numbered = docs.select("doc_id", F.posexplode_outer(described).alias("position", "found"))
     lines, total = stored(numbered.where(known("position")).select("doc_id", "position", "found.*"), "lines")
     counts = lines.groupBy("hash", "check").agg(F.count("*").alias("n")).where("n > 1")
-    ids = materialize(counts.withColumn("rank", F.monotonically_increasing_id()), "line-ids")
-    return join_counted(lines, ids, ["hash", "check"], total).select("doc_id", "position", "line", "words", "rank")
+    ids = stored(counts.withColumn("rank", F.monotonically_increasing_id()), "line-ids")
+    return join_counted(lines, total, *ids, ["hash", "check"]).select("doc_id", "position", "line", "words", "rank")
 
 
 def _suffixes(lines: DataFrame, min_words: int) -> DataFrame:
@@ -135,8 +136,8 @@ def _doubled(suffixes: DataFrame, depth: int, total: int) -> DataFrame:
     paired = materialize(suffixes.withColumn("next_rank", following), "rank-pairs")
     pair = ["rank", "next_rank"]
     in_order = paired.groupBy(*pair).agg(F.count("*").alias("n")).orderBy(*pair)
-    ranks = materialize(in_order.withColumn("new_rank", F.monotonically_increasing_id()), "ranks")
-    return join_counted(paired, ranks, pair, total).drop(*pair, "n").withColumnRenamed("new_rank", "rank")
+    ranks = stored(in_order.withColumn("new_rank", F.monotonically_increasing_id()), "ranks")
+    return join_counted(paired, total, *ranks, pair).drop(*pair, "n").withColumnRenamed("new_rank", "rank")
 
 
 def _first_of_intervals(starts: DataFrame) -> DataFrame:

@@ -33,17 +33,20 @@ def link_groups(members: DataFrame, test: PairTest) -> DataFrame:
     members = members.withColumn("home", F.pmod(F.xxhash64("node"), F.col("blocks")))
     split = members.where("blocks > 1")
     draw = F.xxhash64("group", "node")
-    least = split.groupBy("group", F.pmod(F.xxhash64("node", "group"), F.lit(_ANCHORS))).agg(F.min(draw).alias("draw"))
-    anchors, n_anchors = stored(least.select("draw", F.lit(True).alias("anchor")), "anchors")
-    marked = members.join(broadcast_if_small(anchors, n_anchors), draw == F.col("draw"), "left").fillna(False, "anchor")
+    # The group's least member is among the anchors, so that the links of all blocks lead to the same root.
+    least = split.groupBy("group", F.pmod(draw, F.lit(_ANCHORS))).agg(F.min("node").alias("node"))
+    anchors, n_anchors = stored(least.select("group", "node", F.lit(True).alias("anchor")), "anchors")
+    marked = members.join(broadcast_if_small(anchors, n_anchors), ["group", "node"], "left").fillna(False, "anchor")
     own_blocks = F.when(F.col("anchor"), _up_to("blocks")).otherwise(F.array("home"))
     in_blocks = _dealt(marked, own_blocks, F.array(F.lit(0)), seeks=True, sought=True)
     first = materialize(_link_tiles(in_blocks, test), "block-links")
 
     links = first.where(F.col("node") != F.col("root")).select("node", "root")
     strays = first.where("stray").select("group", "node")
-    if not n_anchors or strays.isEmpty():
+    if not n_anchors:
         return links
+    if strays.isEmpty():
+        return links.distinct()
     flagged = split.join(strays.withColumn("stray", F.lit(True)), ["group", "node"], "left")
     stray_blocks = F.ceil(F.max("blocks") * F.count("stray") / F.count("*")).alias("stray_blocks")
     open_groups, n_open = stored(flagged.groupBy("group").agg(stray_blocks).where("stray_blocks > 0"), "open-groups")
@@ -52,7 +55,7 @@ def link_groups(members: DataFrame, test: PairTest) -> DataFrame:
     seekers = _dealt(involved.where("stray"), _up_to("blocks"), own_stray_block, seeks=True, sought=False)
     sought = _dealt(involved, F.array("home"), _up_to("stray_blocks"), seeks=False, sought=True)
     second = _link_tiles(seekers.unionByName(sought), test)
-    return links.unionByName(second.where(F.col("node") != F.col("root")).select("node", "root"))
+    return links.unionByName(second.where(F.col("node") != F.col("root")).select("node", "root")).distinct()
 
 
 def _up_to(count: str) -> Column:

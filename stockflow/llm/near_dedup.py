@@ -67,8 +67,8 @@ def near_duplicate_groups(
 
     # A set with a third of all documents as copies is looked up once.
     of_copies = copies.groupBy("first").agg(F.count("*").alias("n"))
-    of_copies = materialize(of_copies.join(components.toDF("first", "root"), "first", "left"), "copy-roots")
-    copy_roots = join_counted(copies, of_copies, ["first"], n_copies).select("node", F.coalesce("root", "first"))
+    of_copies = stored(of_copies.join(components.toDF("first", "root"), "first", "left"), "copy-roots")
+    copy_roots = join_counted(copies, n_copies, *of_copies, ["first"]).select("node", F.coalesce("root", "first"))
     component = F.coalesce("root", "node")
     return sketches.join(components.union(copy_roots), "node", "left").select(
         F.col("node").alias("doc_id"),
@@ -114,7 +114,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], shingle_words: int, registers:
 def _equal_sets(sketches: DataFrame, total: int) -> DataFrame:
     """Every ``node`` whose set is that of an earlier document, the ``first``."""
     repeated = sketches.groupBy("digest").agg(F.count("*").alias("n"), F.min("node").alias("first")).where("n > 1")
-    members = join_counted(sketches.select("node", "digest"), materialize(repeated, "set-digests"), ["digest"], total)
+    members = join_counted(sketches.select("node", "digest"), total, *stored(repeated, "set-digests"), ["digest"])
     return members.where(F.col("node") != F.col("first")).select("node", "first")
 
 
@@ -131,8 +131,8 @@ def _buckets(sketches: DataFrame, bands: int, band_registers: int, total: int) -
         .groupBy("n", "least", "members")
         .agg(F.min("group").alias("group"))
     )
-    sizes = materialize(shared.select("group", "n"), "bucket-sizes")
-    return materialize(join_counted(banded, sizes, ["group"], total * bands), "bucket-members")
+    sizes = stored(shared.select("group", "n"), "bucket-sizes")
+    return materialize(join_counted(banded, total * bands, *sizes, ["group"]), "bucket-members")
 
 
 def _thinned(members: DataFrame, sets_of: Callable[[DataFrame, int], DataFrame], threshold: Fraction) -> DataFrame:
@@ -158,10 +158,10 @@ def _thinned(members: DataFrame, sets_of: Callable[[DataFrame, int], DataFrame],
 
 
 def _in_blocks(members: DataFrame, *demands: Column) -> tuple[DataFrame, int]:
-    """The members of groups of several, with as many ``blocks`` as their number or any aggregate in ``demands`` asks."""
+    """The members of groups of several, with as many ``blocks`` as their number or an aggregate in ``demands`` asks."""
     blocks = F.ceil(F.greatest(F.lit(1), F.count("*") / _BLOCK_MEMBERS, *demands)).alias("blocks")
-    sizes = materialize(members.groupBy("group").agg(F.count("*").alias("n"), blocks).where("n > 1"), "group-sizes")
-    sized = join_counted(members, sizes, ["group"], sizes.agg(F.sum("n")).first()[0] or 0)
+    sizes, count = stored(members.groupBy("group").agg(F.count("*").alias("n"), blocks).where("n > 1"), "group-sizes")
+    sized = join_counted(members, sizes.agg(F.sum("n")).first()[0] or 0, sizes, count, ["group"])
     return stored(sized.select("group", "node", "blocks"), "group-members")
 
 

@@ -83,7 +83,7 @@ def search(
     """
     usable = _usable(queries)
     total = usable.count()
-    distinct, _, askers = _distinct(usable, index.graph.centroids.shape[1], total)
+    distinct, n_distinct, askers = _distinct(usable, index.graph.centroids.shape[1], total)
     pruned = partial(CentroidGraph.probes, min_lists=min_lists, ratio=probe_ratio)
     probes = _routed(distinct, index.graph, index.lists_per_shard, _all_lists if math.isinf(probe_ratio) else pruned)
 
@@ -99,7 +99,7 @@ def search(
     )
     others = F.slice(F.filter("found", lambda row: row["vec_id"] != F.col("vec_id")), 1, k)
     return (
-        join_counted(askers, materialize(answers, "answers"), ["first"], total)
+        join_counted(askers, total, materialize(answers, "answers"), n_distinct * (k + 1), ["first"])
         .select(F.col("vec_id").alias("query_id"), F.posexplode(others).alias("at", "row"))
         .select("query_id", (F.col("at") + 1).alias("rank"), "row.vec_id", "row.score")
     )
@@ -125,7 +125,7 @@ def _distinct(usable: DataFrame, dimensions: int, total: int) -> tuple[DataFrame
     )
     copies = keyed.groupBy("hash", "check", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("n"))
     distinct, count = stored(copies, "distinct-vectors")
-    members = join_counted(keyed.drop("embedding"), distinct.drop("embedding"), ["hash", "check"], total)
+    members = join_counted(keyed.drop("embedding"), total, distinct.drop("embedding"), count, ["hash", "check"])
     return distinct, count, materialize(members.select("vec_id", "first"), "vector-copies")
 
 

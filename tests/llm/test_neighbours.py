@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.llm import neighbours
+from stockflow.llm import joins, neighbours
 from stockflow.llm.centroid_graph import build_centroid_graph, unit_length
 from stockflow.llm.neighbours import build_index, measure_recall, search
 from stockflow.llm.queries import nearest_neighbours
@@ -44,6 +44,7 @@ def test_the_graph_finds_the_nearest_centroid_and_lists_are_even_and_pruned():
 
 def test_search_over_many_pages_with_a_hot_vector_and_a_small_sample(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(neighbours, "_PAGE_VALUES", 16 * 40)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     vectors = clustered(3000)
     vectors[::3] = vectors[0]
     table = frame(spark, SCHEMA, *enumerate(vectors.tolist()))

@@ -17,7 +17,7 @@ from stockflow.storage.workspace import materialize
 # Given members and two arrays of row numbers among them, whether each two are linked.
 PairTest = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
-_ANCHORS = 12
+_ANCHOR_LOTS = 8
 _CHUNK_BYTES = 1 << 22
 _TILE = ("group", "block", "stray_block")
 
@@ -25,17 +25,19 @@ _TILE = ("group", "block", "stray_block")
 def link_groups(members: DataFrame, test: PairTest) -> DataFrame:
     """Links that connect exactly what ``test`` would connect if it were put to all pairs within each group.
 
-    ``members`` has ``group``, ``node``, the number of ``blocks`` to cut its group into, and what ``test`` reads. A task
-    gets one block and returns at most one link per member. A few anchors join every block of their group. Members that
-    reach most of the anchors are connected with those that do so in other blocks, so a group of near copies costs
-    about one test per member. Only the rest, the strays, are then tested against the other blocks.
+    ``members`` has ``group``, ``node``, the number of ``blocks`` to cut its group into, a ``centrality`` that guesses
+    how well it is linked, and what ``test`` reads. A task gets one block and returns at most one link per member. A few
+    central members, the anchors, join every block of their group. Members that reach most of the anchors are connected
+    with those that do so in other blocks, so near copies of one original cost about one test each, even if they are
+    not near each other. Only the rest, the strays, are then tested against the other blocks.
     """
     members = members.withColumn("home", F.pmod(F.xxhash64("node"), F.col("blocks")))
     split = members.where("blocks > 1")
     draw = F.xxhash64("group", "node")
-    # The group's least member is among the anchors, so that the links of all blocks lead to the same root.
-    least = split.groupBy("group", F.pmod(draw, F.lit(_ANCHORS))).agg(F.min("node").alias("node"))
-    anchors, n_anchors = stored(least.select("group", "node", F.lit(True).alias("anchor")), "anchors")
+    # The group's least member is an anchor too, so that the links of all blocks lead to the same root.
+    picks = F.array_distinct(F.array(F.max(F.struct("centrality", "node"))["node"], F.min("node"))).alias("picks")
+    lots = split.groupBy("group", F.pmod(draw, F.lit(_ANCHOR_LOTS))).agg(picks).withColumn("anchor", F.lit(True))
+    anchors, n_anchors = stored(lots.select("group", F.explode("picks").alias("node"), "anchor"), "anchors")
     marked = members.join(broadcast_if_small(anchors, n_anchors), ["group", "node"], "left").fillna(False, "anchor")
     own_blocks = F.when(F.col("anchor"), _up_to("blocks")).otherwise(F.array("home"))
     in_blocks = _dealt(marked, own_blocks, F.array(F.lit(0)), seeks=True, sought=True)
@@ -74,7 +76,7 @@ def _link_tiles(dealt: DataFrame, test: PairTest) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_stars(rows, test) for rows in whole_runs(batches, _TILE, _CHUNK_BYTES))
 
-    tiles = dealt.repartition(*_TILE).sortWithinPartitions(*_TILE, "sought", "node")
+    tiles = dealt.repartition(*_TILE).sortWithinPartitions(*_TILE, "sought", F.desc("centrality"), "node")
     return tiles.mapInArrow(link, f"group BIGINT, {LINKS}, stray BOOLEAN")
 
 

@@ -59,10 +59,14 @@ def near_duplicate_groups(
 
     exactly = Fraction(str(threshold)).limit_denominator(10**6)
     sets_of = partial(_with_sets, docs=docs, shingle_words=shingle_words)
-    buckets, n_members = _in_blocks(_thinned(_buckets(distinct, bands, band_registers, total), sets_of, exactly))
-    sketched = materialize(distinct.drop("digest").join(broadcast_if_small(buckets, n_members), "node"), "buckets")
+    buckets = _buckets(distinct, bands, band_registers, total)
+    # An original shares more buckets with its near copies than they share with each other.
+    centrality = broadcast_if_small(*stored(buckets.groupBy("node").agg(F.sum("n").alias("centrality")), "centrality"))
+    candidates = materialize(distinct.drop("digest").join(centrality, "node"), "candidates")
+    members = broadcast_if_small(*_in_blocks(_thinned(buckets, sets_of, exactly)))
+    sketched = materialize(candidates.join(members, "node"), "bucket-sketches")
     families = connected_components(link_groups(sketched, partial(_may_be_similar, threshold=threshold)))
-    relatives = materialize(sets_of(*_family_members(families, sketches)), "family-sets")
+    relatives = materialize(sets_of(*_family_members(families, candidates)), "family-sets")
     components = connected_components(link_groups(relatives, partial(_are_similar, threshold=exactly)))
 
     # A set with a third of all documents as copies is looked up once.
@@ -162,12 +166,12 @@ def _in_blocks(members: DataFrame, *demands: Column) -> tuple[DataFrame, int]:
     blocks = F.ceil(F.greatest(F.lit(1), F.count("*") / _BLOCK_MEMBERS, *demands)).alias("blocks")
     sizes, count = stored(members.groupBy("group").agg(F.count("*").alias("n"), blocks).where("n > 1"), "group-sizes")
     sized = join_counted(members, sizes.agg(F.sum("n")).first()[0] or 0, sizes, count, ["group"])
-    return stored(sized.select("group", "node", "blocks"), "group-members")
+    return stored(sized.drop("n"), "group-members")
 
 
-def _family_members(families: DataFrame, sketches: DataFrame) -> tuple[DataFrame, int]:
+def _family_members(families: DataFrame, candidates: DataFrame) -> tuple[DataFrame, int]:
     members = families.union(families.select("root", "root").distinct()).toDF("node", "group")
-    sized = materialize(members.join(sketches.select("node", "size"), "node"), "family-members")
+    sized = materialize(members.join(candidates.drop("sketch"), "node"), "family-members")
     return _in_blocks(sized, F.sum("size") / _BLOCK_SHINGLES)
 
 

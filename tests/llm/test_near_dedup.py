@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow.llm import joins, near_dedup
 from stockflow.llm.components import LINKS, connected_components
@@ -68,7 +69,8 @@ def test_split_groups_lose_no_link_and_list_no_pairs(spark, many_partitions):
     dice = random.Random(1)
     members = [(1, node, 9, dice.choice([0, 0, 0, dice.randrange(200)])) for node in range(400)]
     members += [(2, node, 5, dice.randrange(300)) for node in range(400, 550)] + [(3, 600, 1, 0), (3, 601, 1, 1)]
-    links = rows(link_groups(frame(spark, "group BIGINT, node BIGINT, blocks BIGINT, value INT", *members), close))
+    table = frame(spark, "group BIGINT, node BIGINT, blocks BIGINT, value INT", *members)
+    links = rows(link_groups(table.withColumn("centrality", F.lit(0)), close))
     pairs = itertools.combinations(members, 2)
     expected = [(one[1], other[1]) for one, other in pairs if one[0] == other[0] and abs(one[3] - other[3]) <= 1]
     nodes = [node for _, node, _, _ in members]
@@ -98,6 +100,20 @@ def test_a_passage_that_all_documents_share_leaves_no_crowded_bucket_and_loses_n
     assert set(column(linked.call_args_list[0].args[0], "blocks")) == {1}
 
 
+def test_copies_that_are_near_only_their_original_cost_about_one_comparison_each(spark, monkeypatch):
+    compared, verify = spark.sparkContext.accumulator(0), near_dedup._are_similar
+
+    def counting(members, one, other, threshold):
+        compared.add(len(one))
+        return verify(members, one, other, threshold)
+
+    monkeypatch.setattr(near_dedup, "_are_similar", counting)
+    texts = [f"{prose(0, 100)} {prose(seed, 20)}" for seed in range(1, 1200)]
+    found = near_duplicate_groups(documents(spark, [*texts[:600], prose(0, 100), *texts[600:]]))
+    assert set(column(found, "component_id")) == {0}
+    assert compared.value < 2 * len(texts)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 

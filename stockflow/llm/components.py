@@ -25,6 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links are dealt out by their greater end, so a root with a third of all nodes under it fills no task. Every pass is
     written to the shared folder.
     """
+    # After this, no node is the greater end of more links than there are chunks.
+    links = links.sortWithinPartitions("node").mapInArrow(_stars, LINKS)
     while True:
         ordered = links.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
         stars = materialize(ordered.repartition("node").sortWithinPartitions("node").mapInArrow(_stars, LINKS), "stars")

@@ -54,7 +54,7 @@ def link_groups(members: DataFrame, test: PairTest) -> DataFrame:
     own_stray_block = F.array(F.pmod(draw, F.col("stray_blocks")))
     seekers = _dealt(involved.where("stray"), _up_to("blocks"), own_stray_block, seeks=True, sought=False)
     sought = _dealt(involved, F.array("home"), _up_to("stray_blocks"), seeks=False, sought=True)
-    second = _link_tiles(seekers.unionByName(sought), test)
+    second = materialize(_link_tiles(seekers.unionByName(sought), test), "stray-links")
     return links.unionByName(second.where(F.col("node") != F.col("root")).select("node", "root"))
 
 

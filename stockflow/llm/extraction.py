@@ -8,51 +8,35 @@ with those. The maximum flow gives the labelling of least total cost.
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.block_classifier import PRIOR_WEIGHTS, Features, log_odds
 from stockflow.llm.html_blocks import Block, text_blocks
 
 # Capacities are whole hundredths, so that the flow is exact.
 _CAPACITY_UNIT = 100
-# A block's length counts between the outer two of these, and at the middle one speaks neither for nor against it.
-_SHORT_CHARS, _NEUTRAL_CHARS, _LONG_CHARS = 25, 80, 600
-_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
 
-class BlockWeights(NamedTuple):
-    """The log-odds that each feature of a block adds, and last the costs of labelling related blocks differently."""
-
-    log_length: float = 1.0
-    prose_tag: float = 1.3
-    ends_sentence: float = 0.5
-    link_share: float = -5.0
-    is_title: float = 1.5
-    is_notice: float = -3.5
-    in_article: float = 4.5
-    beside_article: float = -5.0
-    in_boilerplate: float = -14.0
-    in_side_box: float = -14.0
-    adjacency: float = 0.25
-    proximity: float = 1.75
-
-
-def extract_main_text(pages: DataFrame, weights: BlockWeights = BlockWeights()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, weights: Features = PRIOR_WEIGHTS, adjacency: float = 0.25, proximity: float = 1.75
+) -> DataFrame:
     """Add, or replace, the article ``text`` of each row's whole ``html``: its blocks in order, two line breaks apart.
 
+    ``weights`` come from ``train_block_weights``. ``adjacency`` and ``proximity`` are the costs, in log-odds, of
+    labelling consecutive blocks, and siblings in the tree, differently.
+
     Character references are decoded, and white space within a block, ``<br>`` included, becomes one space. A page
     that is null, empty or all boilerplate gets an empty text. A block whose two labels cost the same is boilerplate.
     """
 
     @F.arrow_udf("STRING")
     def main_text(batch: pa.Array) -> pa.Array:
-        return pa.array((_article(page.as_py() or "", weights) for page in batch), pa.string(), size=len(batch))
+        articles = (_article(page.as_py() or "", weights, adjacency, proximity) for page in batch)
+        return pa.array(articles, pa.string(), size=len(batch))
 
     return pages.withColumn("text", main_text("html"))
 
@@ -96,54 +80,14 @@ def minimum_cut(preferences: Sequence[int], edges: Iterable[tuple[int, int, int]
     return source_side
 
 
-def _article(page: str, weights: BlockWeights) -> str:
+def _article(page: str, weights: Features, adjacency: float, proximity: float) -> str:
     blocks = text_blocks(page)
-    preferences = [round(_CAPACITY_UNIT * odds) for odds in _log_odds(blocks, weights)]
-    return "\n\n".join(blocks[at].text for at in sorted(minimum_cut(preferences, _smoothness(blocks, weights))))
-
-
-def _log_odds(blocks: list[Block], weights: BlockWeights) -> Iterator[float]:
-    wrappers = _wrappers(blocks)
-    plain = [block for block in blocks if block.element.side_box in wrappers and not block.element.in_boilerplate]
-    mark = _article_mark(plain)
-    for text, link_share, element, _ in blocks:
-        yield (
-            weights.log_length * math.log(min(max(len(text), _SHORT_CHARS), _LONG_CHARS) / _NEUTRAL_CHARS)
-            + weights.prose_tag * (element.block_tag in _PROSE_TAGS)
-            + weights.ends_sentence * text.endswith((".", "!", "?", "。"))
-            + weights.link_share * link_share
-            + weights.is_title * (element.block_tag == "h1")
-            + weights.is_notice * text.startswith(("©", "Copyright "))
-            + (0 if mark is None else weights.in_article if getattr(element, mark) else weights.beside_article)
-            + weights.in_boilerplate * element.in_boilerplate
-            + weights.in_side_box * (element.side_box not in wrappers)
-        )
-
-
-def _article_mark(blocks: list[Block]) -> str | None:
-    """The most specific mark that encloses the title or a third of the text. On less, it marks mere teasers."""
-    total = sum(map(_own_chars, blocks))
-    for mark in ("in_article", "in_main", "named_article"):
-        marked = [block for block in blocks if getattr(block.element, mark)]
-        if 3 * sum(map(_own_chars, marked)) > total or any(block.element.block_tag == "h1" for block in marked):
-            return mark
-    return None
-
-
-def _own_chars(block: Block) -> int:
-    return round(len(block.text) * (1 - block.link_share))
-
-
-def _wrappers(blocks: list[Block]) -> set[str]:
-    """Some sites wrap the page in a form or an ill-named box. That has the title, and more text than lies in no box."""
-    candidates = [block for block in blocks if not block.element.in_boilerplate]
-    chars: Counter[str] = Counter()
-    for block in candidates:
-        chars[block.element.side_box] += _own_chars(block)
-    return {"", *(at.side_box for _, _, at, _ in candidates if at.block_tag == "h1" and chars[at.side_box] > chars[""])}
-
-
-def _smoothness(blocks: list[Block], weights: BlockWeights) -> Iterator[tuple[int, int, int]]:
+    preferences = [round(_CAPACITY_UNIT * odds) for odds in log_odds(blocks, weights)]
+    content = minimum_cut(preferences, _smoothness(blocks, adjacency, proximity))
+    return "\n\n".join(blocks[at].text for at in sorted(content))
+
+
+def _smoothness(blocks: list[Block], adjacency: float, proximity: float) -> Iterator[tuple[int, int, int]]:
     """Tie each block to the one before it, and to the nearest earlier one in the tree, the more so for a sibling.
 
     No edge crosses a border that the markup draws, so an advert cannot pull down the paragraphs around it.
@@ -152,10 +96,10 @@ def _smoothness(blocks: list[Block], weights: BlockWeights) -> Iterator[tuple[in
     latest = {}
     for at, (block, region) in enumerate(zip(blocks, regions)):
         if at and regions[at - 1] == region:
-            yield at - 1, at, round(_CAPACITY_UNIT * weights.adjacency)
+            yield at - 1, at, round(_CAPACITY_UNIT * adjacency)
         for steps_up, box in enumerate(block.boxes):
             if (region, box) in latest:
                 other, steps_down = latest[region, box]
-                yield other, at, round(_CAPACITY_UNIT * weights.proximity * (2 / max(steps_up + steps_down, 2)) ** 2)
+                yield other, at, round(_CAPACITY_UNIT * proximity * (2 / max(steps_up + steps_down, 2)) ** 2)
                 break
         latest.update({(region, box): (at, steps) for steps, box in enumerate(block.boxes)})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.block_classifier import train_block_weights
 from stockflow.llm.decontamination import find_contamination
 from stockflow.llm.expressions import is_held_out
 from stockflow.llm.extraction import extract_main_text
@@ -41,8 +42,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's article text and its length."""
-    extracted = extract_main_text(read_as_found(spark, data_dir, "pages"))
+    """Every page's article text and its length, by a block classifier trained on pages that mark their article."""
+    pages = read_as_found(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_block_weights(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 

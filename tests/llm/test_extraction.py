@@ -8,7 +8,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stockflow.llm.block_classifier import PRIOR_WEIGHTS, train_block_weights
 from stockflow.llm.extraction import extract_main_text, minimum_cut
 from stockflow.llm.queries import html_extraction
 from stockflow.sources.tables import read_as_found
@@ -41,6 +43,8 @@ PAGES = {
         f"<div>{LINKS}<p>Follow us.</p>{LINKS}</div><div>&copy; 2020 {prose(4, 12)}.</div>",
         f"Heading\n\n{ONE}\n\nA short line\n\n{TWO}",
     ),
+    "a sentence beside the bulk": (f"<div>{NOISE[-60:]}</div><div><p>{ONE}<p>{TWO}</div><div>&copy; 2020</div>", BOTH),
+    "unmarked sections": (f"<div><p>{ONE}<p>{TWO}<p>{ONE}</div><div><p>{TWO}</div>", f"{BOTH}\n\n{BOTH}"),
     "article among other text": (f"<main><article><p>{ONE}</article><div><p>{NOISE}</div></main>", ONE),
     "teasers as articles": (f"<div><p>{ONE}<p>{TWO}</div><article><a href=x>Read next</a> today</article>", BOTH),
     "table layout": (f"<table><tr><td>{LINKS}<td><P>{ONE}<P>{TWO}<tr><td><a href=x>Imprint</a></table>", BOTH),
@@ -99,3 +103,27 @@ def test_sample_pages_give_the_blocks_of_their_article_element(spark, small_dir)
         parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         assert text == "\n\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
         assert n_chars == len(text)
+
+
+def test_training_helps_on_held_out_pages_without_marks_and_keeps_other_layouts(spark, small_dir):
+    pages = read_as_found(spark, small_dir, "pages")
+    taught, blank = pages.where("page_id % 2 = 0"), PRIOR_WEIGHTS._make([0.0] * len(PRIOR_WEIGHTS))
+    trained = train_block_weights(taught)
+    held_out = extract_main_text(pages.where("page_id % 2 = 1")).withColumnRenamed("text", "article")
+    unmarked = held_out.withColumn("html", F.regexp_replace("html", "<(/?)(article|nav|footer|div)[^>]*>", "<$1div>"))
+    before, after, from_prior = (
+        extract_main_text(unmarked, weights).agg(F.avg((F.col("text") == F.col("article")).cast("int"))).first()[0]
+        for weights in (blank, train_block_weights(taught, prior=blank, stiffness=0.001), trained)
+    )
+    assert after > before and min(after, from_prior) >= 0.95
+    layouts = frame(spark, "html STRING, article STRING", *PAGES.values())
+    assert column(extract_main_text(layouts, trained).where("text != article"), "html") == []
+
+
+def test_training_passes_over_odd_pages_and_ignores_copies_and_partitioning(spark):
+    useless = [[None], [""], [PAGES["no hints"][0]]]
+    assert train_block_weights(frame(spark, "html STRING")) == PRIOR_WEIGHTS
+    assert train_block_weights(frame(spark, "html STRING", *useless)) == PRIOR_WEIGHTS
+    marked = [[PAGES[name][0]] for name in ("semantic tags", "named boxes", "long")]
+    crawl = with_clashing_columns(frame(spark, "html STRING", *marked, *useless, *marked[:1] * 50)).repartition(3)
+    assert train_block_weights(crawl) == train_block_weights(frame(spark, "html STRING", *marked)) != PRIOR_WEIGHTS

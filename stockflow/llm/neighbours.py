@@ -9,7 +9,8 @@ the queries for it stream past, so a query travels once per page, not once per l
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -107,9 +108,34 @@ def search(
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 5, **pruning: float) -> float:
     """The share of the true nearest rows that ``search`` finds; 1 if there are none. It reads all lists per query."""
-    exact, total = stored(search(index, queries, k, math.inf), "exact-neighbours")
-    missed = exact.join(search(index, queries, k, **pruning), ["query_id", "vec_id"], "left_anti").count()
-    return 1 - missed / max(total, 1)
+    exact = stored(search(index, queries, k, math.inf), "exact-neighbours")
+    return _recall(search(index, queries, k, **pruning), *exact)
+
+
+def least_probe_ratio(
+    index: VectorIndex,
+    queries: DataFrame,
+    recall: float = 0.95,
+    k: int = 5,
+    min_lists: int = 16,
+    ratios: Sequence[float] = (1.0, 1.1, 1.2, 1.25, 1.3, 1.5, 2.0),
+) -> float:
+    """The least of ``ratios`` at which ``search`` reaches ``recall`` for some trial queries; infinity if none does.
+
+    Clustered embeddings need far fewer lists than uniform ones, so tune on a few hundred queries before a large search.
+    A greater ratio only adds lists, which allows bisection. The trial queries read all lists once.
+    """
+    exact = stored(search(index, queries, k, math.inf), "exact-neighbours")
+
+    def suffices(ratio: float) -> bool:
+        return _recall(search(index, queries, k, ratio, min_lists), *exact) >= recall
+
+    ascending = sorted(ratios)
+    return [*ascending, math.inf][bisect_left(ascending, True, key=suffices)]
+
+
+def _recall(found: DataFrame, exact: DataFrame, total: int) -> float:
+    return 1 - exact.join(found, ["query_id", "vec_id"], "left_anti").count() / max(total, 1)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm import joins, neighbours
 from stockflow.llm.centroid_graph import build_centroid_graph, unit_length
-from stockflow.llm.neighbours import build_index, measure_recall, search
+from stockflow.llm.neighbours import build_index, least_probe_ratio, measure_recall, search
 from stockflow.llm.queries import nearest_neighbours
 from stockflow.sources.tables import read_as_found
 from tests.llm.corpus import with_clashing_columns
@@ -54,6 +54,13 @@ def test_search_over_many_pages_with_a_hot_vector_and_a_small_sample(spark, monk
     assert measure_recall(index, queries, min_lists=3) >= 0.9
 
 
+def test_tuning_takes_the_least_ratio_that_reaches_the_recall(spark):
+    table = frame(spark, SCHEMA, *enumerate(np.random.default_rng(2).normal(size=(600, 16)).tolist()))
+    index, queries = build_index(table, list_size=16, replicas=1), table.where("vec_id % 20 = 0")
+    # One list of uniform vectors holds few of a query's neighbours, and thrice its distance reaches nearly all lists.
+    assert least_probe_ratio(index, queries, min_lists=1, ratios=(9.0, 1.0, 3.0)) == 3.0
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, 2, 3]]
     usable = [(10, [1, 0]), (10, [1, 0]), (11, [0, 2]), (12, [0, -1]), (13, [-3, 4]), (None, [1, 0])]

@@ -10,6 +10,10 @@ the rows that share one.
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +25,9 @@ from stockflow.llm.line_dedup import remove_repeated_runs
 from stockflow.llm.near_dedup import near_duplicate_groups
 from stockflow.llm.piece_model import load_piece_model
 from stockflow.llm.pieces import encode_texts
+from stockflow.llm.stages import run_stages
+from stockflow.session import build_session
 from stockflow.sources.tables import read_as_found
-from stockflow.storage.workspace import materialize
 
 MIN_LANGUAGE_SCORE = 0.65
 MIN_LANGUAGE_COVERAGE = 0.5
@@ -73,13 +78,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a data folder."""
-    docs = read_as_found(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` of a data folder. With a ``store``, a run that stopped resumes."""
+    return run_stages(spark, STAGES, sf_dir, store)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and log how many documents each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--store", required=True, help="shared folder for the stages' results; a stopped run resumes")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stockflow").setLevel(logging.INFO)
+    run(build_session(), args.data, args.store)
 
 
 def _drop(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return without(one_per_id(docs), broadcast_if_small(*stored(rejected.select("doc_id"), "rejected")))
+
+
+if __name__ == "__main__":
+    main()

@@ -46,7 +46,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated runs of lines, and bring ``n_chars`` up to date.
 
-    Documents that are then null or blank go, as a later exact copy of 50 words or more is.
+    Documents that are then null or blank go, as a later exact copy is unless it is short enough to be chance.
     """
     kept = remove_repeated_runs(docs).where(F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else kept

@@ -19,26 +19,38 @@ from stockflow.llm.joins import broadcast_if_small, join_counted, one_per_id, st
 from stockflow.operators.ordering import RANGE, in_ranges
 from stockflow.storage.workspace import materialize
 
+# A repeat may be chance only if it is both shorter and rarer than this.
+MIN_WORDS = 5
+BOILERPLATE_COPIES = 10
 
-def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
+
+def repeated_runs(
+    docs: DataFrame, min_words: int = MIN_WORDS, boilerplate_copies: int = BOILERPLATE_COPIES
+) -> DataFrame:
     """The maximal runs to delete: ``doc_id``, ``first_line`` (from 0) and ``end_line`` (exclusive).
 
-    A line is deleted if it lies in a run of whole lines, with at least ``min_words`` words, that stands in a document
-    with a smaller id or ends earlier in the same one. So the first copy stays, and ``min_words=1`` deletes every
+    A line is deleted if it lies in a run of whole lines that stands in a document with a smaller id or ends earlier in
+    the same one. Only chance repeats are spared: runs of fewer than ``min_words`` words, none of whose lines occurs
+    ``boilerplate_copies`` times in the corpus. So the first copy stays, and ``min_words=1`` deletes every
     repeated line. Lines end at ``\\n`` and compare exactly but for a final ``\\r``. Blank lines are passed over, and go
     only between deleted lines. Null and empty texts have no runs. Documents without an id are left out, and of those
     that share one the greatest text counts.
     """
-    return _repeated_runs(one_per_id(docs.select("doc_id", "text")), min_words)[0]
+    return _repeated_runs(one_per_id(docs.select("doc_id", "text")), min_words, boilerplate_copies)[0]
 
 
-def remove_repeated_runs(docs: DataFrame, min_words: int = 50, count_as: str | None = None) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame,
+    min_words: int = MIN_WORDS,
+    count_as: str | None = None,
+    boilerplate_copies: int = BOILERPLATE_COPIES,
+) -> DataFrame:
     """The documents without the lines of their ``repeated_runs``, whose number goes to the column ``count_as``.
 
     A text that loses all its lines becomes empty, and a null one stays null. All other columns are kept as they are.
     """
     docs = one_per_id(docs)
-    runs, n_runs = _repeated_runs(docs, min_words)
+    runs, n_runs = _repeated_runs(docs, min_words, boilerplate_copies)
     cuts = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_line", "end_line"))).alias("cuts"))
 
     def remaining(lines: Column) -> Column:
@@ -59,10 +71,13 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, count_as: str | N
     )
 
 
-def _repeated_runs(docs: DataFrame, min_words: int) -> tuple[DataFrame, int]:
+def _repeated_runs(docs: DataFrame, min_words: int, boilerplate_copies: int) -> tuple[DataFrame, int]:
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    suffixes, total = stored(_suffixes(_repeated_lines(docs), min_words), "line-suffixes")
+    # A boilerplate line counts as enough words by itself, however short it is.
+    words = F.when(F.col("n") >= boilerplate_copies, min_words).otherwise(F.col("words"))
+    lines = _repeated_lines(docs).withColumn("words", words).drop("n")
+    suffixes, total = stored(_suffixes(lines, min_words), "line-suffixes")
     deepest = suffixes.agg(F.max(F.array_size("head"))).first()[0] or 1
     depth = 1
     while depth < deepest:
@@ -86,7 +101,7 @@ def _repeated_runs(docs: DataFrame, min_words: int) -> tuple[DataFrame, int]:
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """The non-blank lines that occur twice, with their ``position`` among the non-blank lines and an id as ``rank``."""
+    """The non-blank lines that occur ``n`` > 1 times, with their ``position`` among non-blank lines and a ``rank``."""
 
     def describe(line: Column, number: Column) -> Column:
         content = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -103,7 +118,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     lines, total = stored(numbered.where(known("position")).select("doc_id", "position", "found.*"), "lines")
     counts = lines.groupBy("hash", "check").agg(F.count("*").alias("n")).where("n > 1")
     ids = stored(counts.withColumn("rank", F.monotonically_increasing_id()), "line-ids")
-    return join_counted(lines, total, *ids, ["hash", "check"]).select("doc_id", "position", "line", "words", "rank")
+    return join_counted(lines, total, *ids, ["hash", "check"]).drop("hash", "check")
 
 
 def _suffixes(lines: DataFrame, min_words: int) -> DataFrame:

@@ -89,7 +89,7 @@ def sharding(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without later copies of runs of lines with 50 words or more, and how many lines went."""
+    """Every document's text without later copies of runs of lines, but for chance repeats, and how many lines went."""
     docs = read_as_found(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_runs(docs, count_as="n_lines_removed")
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -12,16 +13,20 @@ from stockflow.sources.tables import read_as_found
 from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, rows
 
+NEVER = 10**9
 
-def brute_force(docs, min_words):
-    first_places = {}
-    for doc, text in sorted(docs):
+
+def brute_force(docs, min_words, boilerplate_copies):
+    docs, first_places = sorted(docs), {}
+    copies = Counter(line.removesuffix("\r") for _, text in docs for line in (text or "").split("\n"))
+    for doc, text in docs:
         lines = (text or "").split("\n")
         filled = [(at, line.removesuffix("\r"), len(words_of(line))) for at, line in enumerate(lines) if words_of(line)]
         gone = set()
         for start in range(len(filled)):
             for end in range(start + 1, min(start + min_words, len(filled)) + 1):
-                if sum(words for _, _, words in filled[start:end]) >= min_words:
+                has_boilerplate = any(copies[line] >= boilerplate_copies for _, line, _ in filled[start:end])
+                if has_boilerplate or sum(words for _, _, words in filled[start:end]) >= min_words:
                     first = first_places.setdefault(tuple(line for _, line, _ in filled[start:end]), (doc, end))
                     if first <= (doc, start):
                         gone.update(range(filled[start][0], filled[end - 1][0] + 1))
@@ -30,8 +35,8 @@ def brute_force(docs, min_words):
         yield doc, text and "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)
 
 
-@pytest.mark.parametrize("min_words", [1, 7])
-def test_random_texts_of_few_lines_match_brute_force(spark, monkeypatch, many_partitions, min_words):
+@pytest.mark.parametrize(("min_words", "copies"), [(1, NEVER), (7, NEVER), (5, 3)])
+def test_random_texts_of_few_lines_match_brute_force(spark, monkeypatch, many_partitions, min_words, copies):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     dice = random.Random(min_words)
     lines = ["a", "a\r", "b", "c d", "e f g", "", " "] * 30 + [f"rare {number}" for number in range(5000)]
@@ -39,16 +44,25 @@ def test_random_texts_of_few_lines_match_brute_force(spark, monkeypatch, many_pa
     texts = [None, "", "\n"] + ["\n".join(dice.choices(lines, weights, k=dice.randint(1, 25))) for _ in range(300)]
     texts += [texts[10]] * 150
     docs = with_clashing_columns(documents(spark, texts, (5, texts[5]), (None, texts[6])))
-    found = remove_repeated_runs(docs, min_words, count_as="n")
+    found = remove_repeated_runs(docs, min_words, count_as="n", boilerplate_copies=copies)
     assert found.columns == docs.columns
-    assert_rows(found.select("doc_id", "text", "n"), brute_force(enumerate(texts), min_words))
+    assert_rows(found.select("doc_id", "text", "n"), brute_force(enumerate(texts), min_words, copies))
 
 
 def test_runs_are_maximal_however_long_and_short_repeats_stay(spark):
     long = [prose(seed, 30) for seed in range(20_000)]
     texts = [[*long, "the end"], ["new", *long[5:], "the end", "newer"], [long[7], "other", long[8]], ["la " * 25] * 9]
-    found = repeated_runs(documents(spark, map("\n".join, texts)))
-    assert_rows(found, [(1, 1, 19_997), (3, 2, 9)])
+    docs = documents(spark, map("\n".join, texts))
+    assert_rows(repeated_runs(docs, min_words=50), [(1, 1, 19_997), (3, 2, 9)])
+    assert_rows(repeated_runs(docs), [(1, 1, 19_997), (2, 0, 1), (2, 2, 3), (3, 1, 9)])
+
+
+def test_boilerplate_of_any_length_goes_and_chance_repeats_stay(spark):
+    going = [prose(1, 9)] * 3 + [prose(2, 30)] * 2 + ["Home\nAbout us\nOur shops"] * 2 + ["Advertisement"] * 10
+    repeats = going + ["Yes."] * 9 + ["So it was said."] * 2
+    texts = [f"start {at}\n{repeat}\nend {at}" for at, repeat in enumerate(repeats)]
+    expected = [(at, f"start {at}\nend {at}" if repeats[at] in going[:at] else text) for at, text in enumerate(texts)]
+    assert_rows(remove_repeated_runs(documents(spark, texts)), expected)
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -57,4 +71,4 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_sample_documents_match_brute_force(spark, small_dir):
     docs = rows(read_as_found(spark, small_dir, "documents").select("doc_id", "text"))
-    assert_rows(line_dedup(spark, small_dir), brute_force(docs, 50))
+    assert_rows(line_dedup(spark, small_dir), brute_force(docs, 5, 10))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import STAGES, run
 from stockflow.llm.piece_model import load_piece_model
 from stockflow.llm.pieces import decode_pieces
-from tests.llm.corpus import edited, prose, with_clashing_columns
+from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 from tests.support import assert_rows, column, frame
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -35,6 +35,12 @@ def test_each_planted_fault_goes_and_clean_documents_come_out_whole(spark, tmp_p
     assert_rows(decoded.select("doc_id", "text", "n_chars"), expected)
 
 
+def test_a_short_footer_stays_only_in_the_first_document(spark, tiny_dir):
+    texts = [f"{prose(seed, 30)}\nFollow us" for seed in range(12)]
+    kept = dict(STAGES)["line_dedup"](spark, documents(spark, texts), tiny_dir)
+    assert_rows(kept, [(0, texts[0]), *((seed, prose(seed, 30)) for seed in range(1, 12))])
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [

@@ -17,11 +17,15 @@ class Rule(NamedTuple):
 CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted")
 # The category of a bare reservation of rights, which any licence in the same text overrides.
 RESERVED = "reserved"
+# The category of a licence with a modified clause, whose terms may forbid anything.
+MODIFIED_CATEGORY = "restricted"
 
-# The standard wording of licence clauses, by identifier. Long clauses are known by their opening words.
+# The standard wording of licence clauses, by identifier, each up to the end of its sentence.
 _CLAUSES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files (the Software), to deal in the Software without restriction",
+    "associated documentation files (the Software), to deal in the Software without restriction, including without "
+    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+    "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or "
     "substantial portions of the Software",
     "mit-warranty": "The software is provided as is, without warranty of any kind, express or implied, including but "
@@ -39,7 +43,8 @@ _CLAUSES = {
     "bsd-endorsement": "Neither the name of the copyright holder nor the names of its contributors may be used to "
     "endorse or promote products derived from this software without specific prior written permission",
     "bsd-warranty": "This software is provided by the copyright holders and contributors as is and any express or "
-    "implied warranties, including, but not limited to, the implied warranties of merchantability and fitness",
+    "implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+    "particular purpose are disclaimed",
     "apache-compliance": "You may not use this file except in compliance with the License",
     "gnu-warranty": "This program is distributed in the hope that it will be useful, but without any warranty",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",

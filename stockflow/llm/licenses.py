@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.expressions import let
-from stockflow.llm.license_rules import CATEGORIES, RESERVED, RULES, SENTENCES, Rule
+from stockflow.llm.license_rules import CATEGORIES, MODIFIED_CATEGORY, RESERVED, RULES, SENTENCES, Rule
 
 # Every known sentence has one of these, so a text or sentence without any needs no closer look.
 _CUES = ("licen", "under", "right", "permi", "warrant", "domain")
@@ -45,11 +45,13 @@ _NORMAL_FORM = (
     (r"^neither name of .{1,100}? nor ", "neither name nor "),
     (r"^provided by .{1,100}? as is ", "provided as is "),
     (r"^(?:copyright|c) .{0,100}all rights reserved$", "all rights reserved"),
-    # Twenty-four words identify a clause, whose further wording often varies.
-    (r"^((?:\w+ ){23}\w+) .*", r"\1"),
 )
 
+# A sentence that opens with this many words of a known one, but ends otherwise, is a modified form of it.
+_OPENING_WORDS = 24
+
 _UNKNOWN = "_"
+_MODIFIED = "~"
 _FIRST_SYMBOL = 0x4E00
 
 
@@ -62,23 +64,33 @@ def scan_licenses(
     ``max_gap`` unknown sentences may stand between two of a rule's. ``licenses`` has the sorted distinct names.
     ``license_category`` is the most restrictive licence's; ``reserved`` if rights are reserved and no licence is
     granted; and ``none`` if nothing matched, as for null and empty texts. Rows are independent of each other.
+
+    Sentences are compared in full. If one opens like a long clause but ends otherwise, its licence is reported as
+    modified, such as ``MIT-modified``, and as ``restricted``.
     """
     symbols = {name: chr(_FIRST_SYMBOL + at) for at, name in enumerate(dict.fromkeys(sentences.values()))}
     known = _known_sentences(sentences, symbols)
-    patterns = [f"{_UNKNOWN}{{0,{max_gap}}}".join(symbols[name] for name in rule.sentences) for rule in rules]
+    openings = _openings(known)
+    gap = f"{_UNKNOWN}{{0,{max_gap}}}"
+    patterns = [gap.join(f"{symbols[name]}{_MODIFIED}?" for name in rule.sentences) for rule in rules]
     first_rules = {"".join(symbols[name] for name in rule.sentences): rule for rule in reversed(rules)}
 
+    def recognised(text: Column) -> Column:
+        return F.coalesce(_look_up(known, text), _look_up(openings, F.substring_index(text, " ", _OPENING_WORDS)))
+
     def symbol(sentence: Column) -> Column:
         # A notice without a full stop, such as an SPDX tag, ends with its line.
         readings = F.array(sentence, F.regexp_extract(sentence, r"\w[^\n]*", 0))
-        found = F.get(F.array_compact(F.transform(readings, lambda text: _look_up(known, _normalised(text)))), 0)
+        found = F.get(F.array_compact(F.transform(F.transform(readings, _normalised), recognised)), 0)
         return F.coalesce(F.when(_has_cue(sentence), found), F.lit(_UNKNOWN))
 
     def described(run: Column) -> Column:
-        key = F.replace(run, F.lit(_UNKNOWN))
+        key, modified = F.translate(run, _UNKNOWN + _MODIFIED, ""), run.contains(_MODIFIED)
+        name = _look_up({at: rule.license for at, rule in first_rules.items()}, key)
+        category = _look_up({at: rule.category for at, rule in first_rules.items()}, key)
         return F.struct(
-            _look_up({at: rule.license for at, rule in first_rules.items()}, key).alias("license"),
-            _look_up({at: rule.category for at, rule in first_rules.items()}, key).alias("category"),
+            F.concat(name, F.when(modified, "-modified").otherwise("")).alias("license"),
+            F.when(modified, MODIFIED_CATEGORY).otherwise(category).alias("category"),
             F.split(_look_up({at: "\n".join(rule.sentences) for at, rule in first_rules.items()}, key), "\n").alias(
                 "sentences"
             ),
@@ -110,9 +122,18 @@ def _known_sentences(sentences: Mapping[str, str], symbols: Mapping[str, str]) -
     return known
 
 
+def _openings(known: Mapping[str, str]) -> dict[str, str]:
+    """The opening of each long wording, with its symbol marked as modified."""
+    return {
+        " ".join(words[:_OPENING_WORDS]): symbol + _MODIFIED
+        for wording, symbol in known.items()
+        if len(words := wording.split(" ")) >= _OPENING_WORDS
+    }
+
+
 def _normalised(sentence: Column) -> Column:
     for pattern, replacement in _NORMAL_FORM:
-        sentence = F.regexp_replace(sentence, pattern, replacement.replace("\\", "$"))
+        sentence = F.regexp_replace(sentence, pattern, replacement)
     return sentence
 
 

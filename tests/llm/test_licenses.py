@@ -54,6 +54,25 @@ def test_notices_are_recognised_in_their_usual_disguises(spark):
     assert rows(scan_licenses(docs).select("licenses", "license_category")) == [case[1:] for case in CASES]
 
 
+def test_a_long_clause_with_another_ending_is_a_modified_licence(spark):
+    # The altered clauses are made up for the test.
+    opening = WORDING["mit-grant"].partition(" without restriction")[0]
+    standard = (
+        f"{opening} without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+        "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
+        "furnished to do so, subject to the following conditions"
+    )
+    cases = [
+        (f"{standard}:\n\n{notice('mit-notice')}", ["MIT"], "permissive"),
+        (notice(f"{opening} for non-commercial purposes only", "mit-notice"), ["MIT-modified"], "restricted"),
+        (notice(standard.replace("and/or sell", "but not sell"), "mit-notice"), ["MIT-modified"], "restricted"),
+        (notice(f"{standard}\nand a yearly fee", "One", "Two", "mit-notice"), ["MIT-modified"], "restricted"),
+        (f"{BSD_START}3. {ENDORSEMENT} and a fee. License: MIT", ["BSD-3-Clause-modified", "MIT"], "restricted"),
+    ]
+    found = scan_licenses(documents(spark, [text for text, _, _ in cases]))
+    assert rows(found.select("licenses", "license_category")) == [case[1:] for case in cases]
+
+
 def test_every_rule_matches_its_own_sentences_and_reports_them(spark):
     found = column(scan_licenses(documents(spark, [notice(*rule.sentences) for rule in RULES])), "license_matches")
     assert found == [[{**rule._asdict(), "sentences": list(rule.sentences)}] for rule in RULES]

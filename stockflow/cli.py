@@ -17,7 +17,7 @@ from stockflow.functions.channels import ALLOWED_CHANNELS, EXCLUDED_CHANNELS, Ch
 from stockflow.functions.sql import register_sql_functions
 from stockflow.plans.batch_load import attempt_batch
 from stockflow.plans.current_plan import CurrentPlanTable
-from stockflow.plans.datasets import DATASET_SOURCES, MANIFEST
+from stockflow.plans.datasets import DATASET_SOURCES, MANIFEST, register_dataset_sources
 from stockflow.plans.loads import Load
 from stockflow.plans.publication import publish
 from stockflow.plans.sales_table import MonthlySalesTable
@@ -92,7 +92,7 @@ def _load(args: argparse.Namespace) -> None:
 def _publish(args: argparse.Namespace) -> None:
     """Publish the six datasets in one common shape."""
     spark = build_session()
-    register_sources(spark, args.data, DATASET_SOURCES, _policy(args))
+    register_dataset_sources(spark, args.data, DATASET_SOURCES, _policy(args))
     _deliver(publish(spark, _as_of(args), args.store), args.out)
 
 

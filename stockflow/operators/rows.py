@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import ColumnOrName
+from stockflow.operators.spread import spread
 
 
 def once(table: DataFrame, row_id: str, *columns: ColumnOrName) -> DataFrame:
     """The given columns, with rows that were delivered several times under one ``row_id`` counted once.
 
-    Only these columns are shuffled. Copies collapse before the shuffle, and the id spreads the rest evenly, so
-    neither a popular SKU nor a much-repeated row makes a large task.
+    Only these columns are shuffled. The id spreads them evenly, however popular a SKU is, over tasks whose number grows
+    with the table. All copies of a row pass through one task, which holds just one of them.
     """
-    return table.select(F.col(row_id).alias("_row_id"), *columns).distinct().drop("_row_id")
+    chosen = table.select(F.col(row_id).alias("_row_id"), *columns)
+    return spread(chosen, ["_row_id"]).distinct().drop("_row_id")
 
 
 def first_per_key(table: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
+from stockflow.operators.spread import spread
 from stockflow.sources.sql_files import SqlFile, run_sql_file
+from stockflow.sources.tables import register_sources
 
 SQL_DIR = resources.files(__package__) / "sql"
 
@@ -45,6 +48,24 @@ MANIFEST = {name: dataset.path for name, dataset in DATASETS.items()}
 # The raw tables that the six SQL files read.
 DATASET_SOURCES = ("shipment_lines", "revenue_postings", "goods_receipts", "plan_revisions", "stock_transfers")
 
+# The id by which the SQL files drop a table's copies or earlier revisions.
+_SOURCE_IDS = {
+    "shipment_lines": "line_id",
+    "revenue_postings": "posting_id",
+    "goods_receipts": "receipt_id",
+    "plan_revisions": "po_line_id",
+}
+
+
+def register_dataset_sources(
+    spark: SparkSession, data_dir: str, names: Sequence[str], policy: ChannelPolicy = DEFAULT_POLICY
+) -> None:
+    """``register_sources``, with large tables spread by their ids, in place of each dataset's first shuffle."""
+    register_sources(spark, data_dir, names, policy)
+    for name in names:
+        if name in _SOURCE_IDS:
+            spread(spark.table(name), [_SOURCE_IDS[name]]).createOrReplaceTempView(name)
+
 
 def query_datasets(spark: SparkSession, as_of: date, names: Iterable[str] = tuple(DATASETS)) -> dict[str, DataFrame]:
     """The datasets as of a date, not yet computed. The sources must be registered (``register_sources``)."""

@@ -15,11 +15,11 @@ from stockflow.periods import REPORT_DATE, same_day_each_month
 from stockflow.plans.backfill import backfill
 from stockflow.plans.batch_load import Manifest, load_batch
 from stockflow.plans.current_plan import CurrentPlanTable
-from stockflow.plans.datasets import DATASET_SOURCES, MANIFEST, query_datasets
+from stockflow.plans.datasets import DATASET_SOURCES, MANIFEST, query_datasets, register_dataset_sources
 from stockflow.plans.loads import loads_cut_at
 from stockflow.plans.report_ingest import ReportLineStore
 from stockflow.plans.stock_sheet import exact_revenue, stock_sheet
-from stockflow.sources.tables import read_table, read_tables, register_sources
+from stockflow.sources.tables import read_table, read_tables
 from stockflow.storage.workspace import new_folder
 
 
@@ -27,7 +27,7 @@ def sales_monthly(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, policy: ChannelPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The sales dataset: net units sold per SKU, allowed channel and month."""
-    register_sources(spark, data_dir, ["shipment_lines"], policy)
+    register_dataset_sources(spark, data_dir, ["shipment_lines"], policy)
     return _dataset(spark, "sales", as_of)
 
 
@@ -35,31 +35,31 @@ def revenue_monthly(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, policy: ChannelPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The revenue dataset: net sales amount per SKU, channel and month, without denied channels."""
-    register_sources(spark, data_dir, ["revenue_postings"], policy)
+    register_dataset_sources(spark, data_dir, ["revenue_postings"], policy)
     return _dataset(spark, "revenue", as_of)
 
 
 def purchase_monthly(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The purchase dataset: net units received per SKU and month."""
-    register_sources(spark, data_dir, ["goods_receipts"])
+    register_dataset_sources(spark, data_dir, ["goods_receipts"])
     return _dataset(spark, "purchase", as_of)
 
 
 def purchase_plan_monthly(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The purchase plan dataset: units due after the as-of date, per SKU and month."""
-    register_sources(spark, data_dir, ["plan_revisions"])
+    register_dataset_sources(spark, data_dir, ["plan_revisions"])
     return _dataset(spark, "purchase_plan", as_of)
 
 
 def invent_eom(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The inventory dataset: each SKU's book stock at the end of every month."""
-    register_sources(spark, data_dir, ["goods_receipts", "shipment_lines"])
+    register_dataset_sources(spark, data_dir, ["goods_receipts", "shipment_lines"])
     return _dataset(spark, "invent_eom", as_of)
 
 
 def transfer_monthly(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """The transfer dataset: units moved between two different channels, per SKU, route and month."""
-    register_sources(spark, data_dir, ["stock_transfers"])
+    register_dataset_sources(spark, data_dir, ["stock_transfers"])
     return _dataset(spark, "transfer", as_of)
 
 
@@ -73,7 +73,7 @@ def dataset_batch_load(
     store: str | None = None,
 ) -> DataFrame:
     """Load the six datasets under one as-of date, keep each as a view of its name, and report their shapes."""
-    register_sources(spark, data_dir, DATASET_SOURCES, policy)
+    register_dataset_sources(spark, data_dir, DATASET_SOURCES, policy)
     return load_batch(spark, manifest, as_of, store=store, inputs=f"{data_dir} {policy}").report().drop("status")
 
 
@@ -81,8 +81,8 @@ def monthly_stock_sheet(
     spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE, policy: ChannelPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """The six datasets side by side, per SKU and month."""
-    register_sources(spark, data_dir, DATASET_SOURCES, policy)
-    revenue = exact_revenue(spark.table("revenue_postings"), as_of, policy)
+    register_dataset_sources(spark, data_dir, DATASET_SOURCES, policy)
+    revenue = exact_revenue(read_table(spark, data_dir, "revenue_postings"), as_of, policy)
     return stock_sheet({**query_datasets(spark, as_of), "revenue": revenue})
 
 

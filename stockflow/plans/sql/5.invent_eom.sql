@@ -1,11 +1,11 @@
 -- Book stock of each SKU at the end of every month from its first movement through the as-of date.
 -- There is no opening stock, and negative stock stays negative.
 WITH movements AS (
-    SELECT 1 AS direction, receipt_id AS row_id, sku, trunc(received_on, 'month') AS month, qty
+    SELECT DISTINCT 1 AS direction, receipt_id AS row_id, sku, trunc(received_on, 'month') AS month, qty
     FROM goods_receipts
     WHERE received_on <= :today AND sku IS NOT NULL AND qty IS NOT NULL
-    UNION
-    SELECT -1, line_id, sku, utc_month(shipped_at), qty
+    UNION ALL
+    SELECT DISTINCT -1, line_id, sku, utc_month(shipped_at), qty
     FROM shipment_lines
     WHERE shipped_at < utc_day_end(:today) AND sku IS NOT NULL AND qty IS NOT NULL
 ),

@@ -12,7 +12,9 @@ from stockflow.functions.channels import DEFAULT_POLICY, ChannelPolicy
 from stockflow.functions.dates import utc_month, within_utc_days
 from stockflow.operators.channels import drop_excluded
 from stockflow.operators.rows import once, stack
+from stockflow.operators.spread import spread_alike
 
+_KEY = ("sku", "month")
 # Sheet column: the dataset and the measure that fill it.
 _COLUMNS = {
     "sold": ("sales", "qty"),
@@ -25,9 +27,10 @@ _COLUMNS = {
 
 
 def exact_revenue(postings: DataFrame, as_of: date, policy: ChannelPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The postings behind the revenue dataset, as decimals. Its own doubles could not be added up exactly."""
+    """The revenue dataset per SKU and month, as decimals. Its own doubles could not be added up exactly."""
     counted = drop_excluded(postings.where(within_utc_days("posted_at", through=as_of)), policy)
-    return once(counted, "posting_id", "sku", utc_month("posted_at").alias("month"), "amount")
+    amounts = once(counted, "posting_id", "sku", utc_month("posted_at").alias("month"), "amount")
+    return amounts.groupBy(*_KEY).agg(F.sum("amount").alias("amount"))
 
 
 def stock_sheet(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -35,12 +38,14 @@ def stock_sheet(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
     A flow is 0.0 where its dataset has no row, and null where it has only unknown values. Stock is a level, so
     without a row it is unknown. Measures are summed in their own type, and only then become doubles.
+
+    The datasets are sums already, with few rows per key, so they are shuffled as they are and summed afterwards.
     """
     entries, cells = [], []
     for position, (column, (dataset, measure)) in enumerate(_COLUMNS.items()):
         origin = F.lit(2**position).alias("origin")
-        entries.append(datasets[dataset].select("sku", "month", F.col(measure).alias(column), origin))
+        entries.append(datasets[dataset].select(*_KEY, F.col(measure).alias(column), origin))
         has_rows = F.bit_get(F.bit_or("origin"), F.lit(position)) == 1
         total = F.sum(column).cast("double")
         cells.append(F.when(has_rows, total).otherwise(None if column == "stock" else 0.0).alias(column))
-    return stack(*entries).where(F.col("sku").isNotNull()).groupBy("sku", "month").agg(*cells)
+    return stack(*spread_alike(entries, _KEY)).where(F.col("sku").isNotNull()).groupBy(*_KEY).agg(*cells)

@@ -14,6 +14,7 @@ from stockflow.inventory.ledger import channel_ledger, net_channel_change
 from stockflow.operators.ordering import MONTHLY_KEY
 from stockflow.operators.rows import latest, stack
 from stockflow.operators.series import fill_months, running_total
+from stockflow.operators.spread import spread, spread_alike
 
 
 def last_count_of_month(counts: DataFrame, through: date | None = None) -> DataFrame:
@@ -21,6 +22,7 @@ def last_count_of_month(counts: DataFrame, through: date | None = None) -> DataF
     usable = counts.where(known("sku") & (F.col("qty") >= 0) & within_utc_days("counted_at", through=through))
     return (
         usable.withColumn("month", utc_month("counted_at"))
+        .transform(spread, ["bin_id", "month"])
         .transform(latest, ["bin_id", "month"], by=["counted_at", "count_id"])
         .select("bin_id", "sku", channel_key().alias("channel"), "month", utc_day("counted_at").alias("day"), "qty")
     )
@@ -48,19 +50,19 @@ def count_variance(
 ) -> DataFrame:
     """Each month's counted stock per SKU and allowed channel, against the books on the last day of counting.
 
-    The counts are slotted into the daily ledger and pick up its running balance, which takes the place of a join on
-    "all movements up to that day".
+    The counts are slotted into the daily ledger, each after its own day's change, and pick up the running balance,
+    which takes the place of a join on "all movements up to that day".
     """
     series = ["sku", "channel"]
     counted = (
         last_count_of_month(counts).groupBy(*MONTHLY_KEY).agg(F.max("day").alias("day"), F.sum("qty").alias("counted"))
     )
+    ledger = channel_ledger(receipts, lines, transfers, through=None)
+    daily = ledger.groupBy(*series, "day").agg(net_channel_change().alias("change"))
     return (
-        stack(counted.drop("month"), channel_ledger(receipts, lines, transfers, through=None))
+        stack(*spread_alike([counted.drop("month").withColumn("change", F.lit(0)), daily], series))
         .where(F.col("channel").isin(*policy.allowed))
-        .groupBy(*series, "day")
-        .agg(net_channel_change().alias("change"), F.sum("counted").alias("counted"))
-        .withColumn("book", running_total("change", series, "day"))
+        .withColumn("book", running_total("change", series, "day", F.asc_nulls_first("counted")))
         .where(known("counted"))
         .select(
             *series,

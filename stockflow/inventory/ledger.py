@@ -16,6 +16,7 @@ from stockflow.functions.dates import months_apart
 from stockflow.functions.numbers import total
 from stockflow.operators.rows import once, stack
 from stockflow.operators.series import running_total
+from stockflow.operators.spread import spread
 from stockflow.sources.movements import moved, received, shipped
 
 CHANNEL_FLOWS = ("received", "moved_in", "moved_out", "shipped")
@@ -96,10 +97,11 @@ def channel_ledger(receipts: DataFrame, lines: DataFrame, transfers: DataFrame,
     return stack(
         arrivals.withColumn("channel", F.lit(RECEIVING_CHANNEL)),
         once(departures, "line_id", "sku", "channel", "day", F.col("qty").alias("shipped")),
-        transfer_legs(transfers, through),
+        transfer_legs(spread(transfers, ["transfer_id"]), through),
     )
 
 
 def net_channel_change() -> Column:
     """Aggregate: the change in a channel's stock over some rows of ``channel_ledger``."""
-    return total("received") + total("moved_in") - total("moved_out") - total("shipped")
+    units = {flow: F.coalesce(F.col(flow).cast("bigint"), F.lit(0)) for flow in CHANNEL_FLOWS}
+    return total(units["received"] + units["moved_in"] - units["moved_out"] - units["shipped"])

@@ -52,13 +52,16 @@ def test_dropping_copies_takes_no_larger_tasks_on_a_larger_table(spark, two_size
     assert 2 * large.count() == tables[1].count()
 
 
-@pytest.mark.parametrize("name", ["monthly_stock_sheet"])
+@pytest.mark.parametrize("name", ["monthly_stock_sheet", "stock_count_variance"])
 def test_a_report_takes_no_larger_tasks_on_larger_tables(spark, two_sizes, name):
     small, large = (QUERIES[name](spark, folder) for folder in two_sizes)
     assert largest_task(large) < 2 * largest_task(small)
 
 
-@pytest.mark.parametrize("name", ["monthly_stock_sheet", "revenue_monthly"])
+@pytest.mark.parametrize(
+    "name",
+    ["monthly_stock_sheet", "revenue_monthly", "stock_count_variance", "counted_stock_eom", "channel_rebalancing"],
+)
 def test_a_report_on_spread_tables_matches_its_sql(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(TASK_BYTES, 4 << 10)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, crosscheck_sql(QUERIES[name]))

@@ -58,6 +58,11 @@ def initial_network(symbol_counts: np.ndarray, hidden: int) -> Network:
     return network.viewing(network.flat().astype(np.float32))
 
 
+def full_load(window: int) -> int:
+    """The number of symbols that fills all lanes. On fewer, ``train`` takes smaller steps."""
+    return window * _MIN_UPDATES * _MAX_LANES
+
+
 def train(network: Network, symbols: np.ndarray, window: int, rate: float) -> Network:
     """One pass of Adam over documents laid end to end, with backpropagation truncated to ``window`` steps.
 

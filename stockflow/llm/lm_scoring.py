@@ -91,7 +91,10 @@ def train_recurrent_model(
     encoded = materialize(parts.mapInArrow(encode, "part INT, symbols BINARY"), "symbols")
     network = gru.initial_network(mass.reshape(classes, classes), hidden)
     for low, high, rate in _STAGES:
-        network = _train_stage(encoded.where(F.col("part").between(low, high - 1)), network, window, rate)
+        # An average of tasks moves no further than each of them, so few tokens are not split among many tasks.
+        tasks = 1 + int(counts.sum()) * (high - low) // (_STAGES[-1][1] * gru.full_load(window))
+        stage = encoded.where(F.col("part").between(low, high - 1)).coalesce(tasks)
+        network = _train_stage(stage, network, window, rate)
     return RecurrentModel(
         vocabulary, network, mass, word_counts, documents, int(counts.sum()), int(types.sum()), smoothing
     )
